@@ -26,7 +26,7 @@ _PLAIN = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = rf'(?:"{_QUOTED_BODY}")?+{_PLAIN}'
 _RECORD = rf'[^"\r\n]++(?={_LINE_END})|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_BODY}"|(?!"))[^,]*+,)*+"{_QUOTED_BODY}\z'
-_WITHOUT_MARK = r"if(startswith(content, '﻿'), substr(content, 2), content)"
+_WITHOUT_MARK = r"if(startswith(content, '\ufeff'), substr(content, 2), content)"
 
 
 def split_fields(text: str) -> Column:

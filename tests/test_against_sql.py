@@ -1,0 +1,22 @@
+"""Each job that SQL can state returns exactly what its statement does."""
+
+import pytest
+
+from tests.jobs import STATED_JOBS
+from tests.odd_city import odd_tables
+from tests.support import assert_same_rows, rows_of, stated_result, write_data_folder
+
+
+@pytest.fixture(scope="module")
+def odd_city(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("odd_city"), **odd_tables())
+
+
+@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("data", ["city", "odd_city"])
+def test_job_matches_its_statement(spark, request, data, job):
+    data_dir = request.getfixturevalue(data)
+    columns, expected = stated_result(STATED_JOBS[job], data_dir)
+    result = job(spark, data_dir)
+    assert result.columns == columns
+    assert_same_rows(rows_of(result), expected)
