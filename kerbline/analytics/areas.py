@@ -79,7 +79,7 @@ def complaint_family_share(requests: DataFrame) -> DataFrame:
         .agg(leader("descriptor", "mentions", has_text("descriptor")).alias("top_descriptor"))
     )
     return (
-        with_overrepresentation(checkpointed(counts), *by)
+        with_overrepresentation(counts, *by)
         .join(descriptors, by)
         .select(
             *by,
@@ -96,7 +96,7 @@ def zip_overrepresentation(requests: DataFrame, at_least: int = 10, limit: int =
     """The types that set each zip most apart from the city, among those with ``at_least`` requests there."""
     by = ["incident_zip", "complaint_type"]
     counts = requests.groupBy(*by).agg(F.count("*").alias("complaint_count")).where(has_valid_zip())
-    ratios = with_overrepresentation(checkpointed(counts), *by)
+    ratios = with_overrepresentation(counts, *by)
     listed = ratios.where(has_text("complaint_type") & (F.col("complaint_count") >= at_least))
     return top_per_group(
         listed.select(*by, "complaint_count", "ratio"), ["incident_zip"], [F.desc("ratio"), "complaint_type"], limit

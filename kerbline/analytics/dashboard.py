@@ -13,7 +13,7 @@ from kerbline.functions.numbers import percent
 from kerbline.functions.rules import HEAT, UNSPECIFIED, has_known_borough, has_text
 from kerbline.functions.times import month_of
 from kerbline.operators.ranking import top_per_group, with_overrepresentation
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 from kerbline.sources.tables import read_requests
 
 
@@ -94,7 +94,7 @@ def heat_share(requests: DataFrame, complaint_type: str = HEAT) -> DataFrame:
 
 def borough_type_ratios(requests: DataFrame) -> DataFrame:
     """Counts, totals and overrepresentation ``ratio`` of every type in every known borough."""
-    return with_overrepresentation(checkpointed(_type_counts(requests)), "borough", "complaint_type")
+    return with_overrepresentation(_type_counts(requests), "borough", "complaint_type")
 
 
 def overrepresented_types(requests: DataFrame, more_than: int = 500, limit: int = 25) -> DataFrame:
@@ -148,8 +148,8 @@ def selected_borough_top_types(requests: DataFrame, borough: str | None = None,
         counts = counts.where(F.col("borough") == borough)
     # The first borough's types lead this order, so one top-k finds both the borough and its types.
     order = ["borough", F.desc("complaint_count"), "complaint_type"]
-    leading = checkpointed(counts.orderBy(*order).limit(limit))
-    return leading.where(F.col("borough") == leading.agg(F.min("borough")).scalar()).orderBy(*order)
+    leading, first_borough = measured_checkpoint(counts.orderBy(*order).limit(limit), F.min("borough"))
+    return leading.where(F.col("borough") == F.lit(first_borough)).orderBy(*order).limit(limit)
 
 
 def run_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.analytics.response_times import valid_closures
 from kerbline.functions.rules import has_created_date, has_known_borough, is_located
 from kerbline.functions.times import HOUR, month_of
-from kerbline.operators.ranking import grand_total
-from kerbline.sources.scratch import checkpointed
+from kerbline.operators.ranking import with_grand_total
 from kerbline.sources.tables import read_requests
 
 
@@ -60,13 +59,13 @@ def approx_frequent_locations(requests: DataFrame, share: float = 0.001) -> Data
     locations = _located(requests).select("latitude", "longitude")
     sketch = locations.select(F.struct("latitude", "longitude").alias("location")).freqItems(["location"], share)
     candidates = sketch.selectExpr("explode(location_freqItems) AS candidate").select("candidate", "candidate.*")
-    counts = checkpointed(
+    counts = (
         locations.join(F.broadcast(candidates.distinct()), ["latitude", "longitude"], "left")
         .groupBy("candidate")
         .agg(F.count("*").alias("estimated_count"))
     )
     return (
-        counts.withColumn("total", grand_total(counts, "estimated_count"))
+        with_grand_total(counts, "total", "estimated_count")
         .where(F.col("candidate").isNotNull() & (F.col("estimated_count") > share * F.col("total")))
         .select("candidate.*", "estimated_count", "total")
     )

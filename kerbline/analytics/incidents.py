@@ -13,6 +13,7 @@ from kerbline.functions.geo import chord_m, great_circle_m
 from kerbline.functions.rules import has_created_date, has_text, is_located
 from kerbline.functions.times import DAY, HOUR, SECOND, day_of, epoch_micros, micros_between
 from kerbline.operators.components import connected_components
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.neighbours import earlier_neighbours
 from kerbline.schema import KEY
 from kerbline.sources.scratch import checkpointed
@@ -75,8 +76,7 @@ def incident_clusters(requests: DataFrame, radius_m: float = NEARBY_M, window: i
     incidents = linked.groupBy("component").agg(
         F.min(KEY).alias("incident_key"), F.count("*").alias("reports"), F.min("created_date").alias("started")
     )
-    # Checkpointed, both sides of the join are plain shuffles, which lets Spark split a huge incident.
-    shared = linked.join(checkpointed(incidents), "component").select(KEY, "incident_key", "reports", "started")
+    shared = linked.join(lookup_side(incidents), "component").select(KEY, "incident_key", "reports", "started")
     return shared.union(labelled.where("component IS NULL").selectExpr(KEY, KEY, "1L", "created_date"))
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import grid_cell
 from kerbline.functions.rules import has_known_borough, has_text, is_heat, is_located
 from kerbline.operators.components import connected_components
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.polygons import with_containing_area
 from kerbline.operators.ranking import leader
 from kerbline.schema import KEY
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 from kerbline.sources.tables import read_requests, read_table
 
 # Cells are numbered row by row, with rows this far apart.
@@ -58,9 +59,9 @@ def hotspot_regions(requests: DataFrame, cells_per_degree: int = 256, factor: in
     A cell is dense if it has at least ``factor`` times the mean count of the cells with requests.
     A region is named after its first cell, from the south and then from the west.
     """
-    cells = checkpointed(_cell_counts(requests, cells_per_degree))
-    cell_count, total = cells.selectExpr("greatest(count(*), 1)", "coalesce(sum(complaint_count), 0)").first()
-    least_dense = (factor * total + cell_count - 1) // cell_count
+    cells = _cell_counts(requests, cells_per_degree)
+    threshold = F.expr(f"({factor:d} * sum(complaint_count) + count(*) - 1) div greatest(count(*), 1)")
+    cells, least_dense = measured_checkpoint(cells, threshold)
     dense = cells.where(F.col("complaint_count") >= least_dense).selectExpr("*", f"cell_y * {_ROW} + cell_x AS node")
 
     # A step of 0 ties each cell to itself, so that lone cells are regions too.
@@ -77,7 +78,7 @@ def hotspot_regions(requests: DataFrame, cells_per_degree: int = 256, factor: in
         F.count("*").alias("region_cells"),
         F.sum("complaint_count").alias("region_requests"),
     )
-    return labelled.join(checkpointed(regions), "component").drop("component", "node")
+    return labelled.join(lookup_side(regions), "component").drop("component", "node")
 
 
 def locate_zip_area(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from kerbline.functions.rules import (
 )
 from kerbline.functions.times import DAY, HOUR, day_of, micros_between, month_of
 from kerbline.operators.calendar import fill_days
-from kerbline.operators.joins import broadcast_if_small, join_null_safe
+from kerbline.operators.joins import join_null_safe, lookup_side
 from kerbline.operators.quantiles import exact_quantiles
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 from kerbline.sources.tables import read_requests
 
 
@@ -77,7 +77,7 @@ def borough_response_gap(requests: DataFrame) -> DataFrame:
     medians = checkpointed(median_durations(both_levels, by))
     city = medians.where("borough IS NULL").selectExpr("complaint_type", "median AS city_median")
     slower = (
-        closures.join(broadcast_if_small(city), "complaint_type")
+        closures.join(lookup_side(city), "complaint_type")
         .groupBy(*by, "city_median")
         .agg(F.expr("count_if(duration > city_median) AS slower_than_city"))
     )
@@ -137,13 +137,13 @@ def open_backlog_daily(requests: DataFrame) -> DataFrame:
         F.struct(day_of("created_date").alias("day"), F.lit(True).alias("is_filing")),
         F.struct(day_of("closed_date").alias("day"), F.lit(False).alias("is_filing")),
     )
-    daily = checkpointed(
+    daily = (
         requests.where(has_consistent_dates())
         .select("agency", F.inline(events))
         .groupBy("agency", "day")
         .agg(F.expr("count_if(is_filing) AS opened"), F.expr("count_if(NOT is_filing) AS closed"))
     )
-    last_filing_day = daily.where("opened > 0").agg(F.max("day")).first()[0]
+    daily, last_filing_day = measured_checkpoint(daily, F.expr("max(if(opened > 0, day, NULL))"))
     backlog = F.sum(F.expr("opened - closed")).over(Window.partitionBy("agency").orderBy("day"))
     return fill_days(daily.where(F.col("day") <= F.lit(last_filing_day)), ["agency"]).withColumn("backlog", backlog)
 

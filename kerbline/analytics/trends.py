@@ -7,25 +7,25 @@ from kerbline.functions.numbers import percent
 from kerbline.functions.rules import has_created_date, has_known_borough, has_text, has_valid_zip
 from kerbline.functions.times import day_of, month_of
 from kerbline.operators.calendar import fill_days
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 from kerbline.sources.tables import read_requests
 
 
 def daily_counts(requests: DataFrame, *by: str) -> DataFrame:
     """The checkpointed ``complaint_count`` per group and ``day`` of filing, without rows for quiet days."""
-    dated = requests.where(has_created_date())
-    return checkpointed(dated.groupBy(*by, day_of("created_date").alias("day")).agg(F.count("*").alias("complaint_count")))
+    days = requests.where(has_created_date()).groupBy(*by, day_of("created_date").alias("day"))
+    return checkpointed(days.agg(F.count("*").alias("complaint_count")))
 
 
 def year_over_year_volume(requests: DataFrame) -> DataFrame:
     """Each month's count per borough and type beside that of a year before. Vanished types show too."""
     by = ["borough", "complaint_type"]
-    counts = checkpointed(
+    counts = (
         requests.where(has_created_date() & has_known_borough() & has_text("complaint_type"))
         .groupBy(month_of("created_date").alias("month"), *by)
         .count()
     )
-    first_month, last_month = counts.agg(F.add_months(F.min("month"), 12), F.max("month")).first()
+    counts, first_month, last_month = measured_checkpoint(counts, F.add_months(F.min("month"), 12), F.max("month"))
     return (
         counts.selectExpr("month", *by, "count AS this_year", "0L AS last_year")
         .union(counts.selectExpr("add_months(month, 12)", *by, "0L", "count"))

@@ -7,30 +7,30 @@ Each parser therefore checks the shape first and leaves only the range check to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes. Group 1 is the part that is cast.
-_KEY = r"([+-]?[0-9]+)(?:\.0*)?"
-_TIME = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
-_NUMBER = r"([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+# The accepted shapes, apart from outer spaces.
+_KEY = r"[+-]?[0-9]++(?:\.0*+)?"
+_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def _cast_if_shaped(column: str, shape: str, data_type: str) -> str:
-    return rf"try_cast(nullif(regexp_extract(`{column}`, r'\A *{shape} *\z', 1), '') AS {data_type})"
+def _has_shape(column: str, shape: str) -> str:
+    return rf"`{column}` RLIKE r'\A *+{shape} *+\z'"
 
 
 def parse_key(column: str) -> Column:
     """A whole number that fits 64 bits: '007.0' is 7, '7.5' is null."""
-    return F.expr(_cast_if_shaped(column, _KEY, "bigint"))
+    return F.expr(f"if({_has_shape(column, _KEY)}, try_cast(substring_index(`{column}`, '.', 1) AS bigint), NULL)")
 
 
 def parse_time(column: str) -> Column:
     """A real calendar time written as date, 'T' or space, time, and up to six decimals of a second."""
-    return F.expr(_cast_if_shaped(column, _TIME, "timestamp_ntz"))
+    return F.expr(f"if({_has_shape(column, _TIME)}, try_cast(`{column}` AS timestamp_ntz), NULL)")
 
 
 def parse_number(column: str) -> Column:
     """A finite decimal number, with optional sign and exponent."""
-    number = _cast_if_shaped(column, _NUMBER, "double")
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    number = f"try_cast(`{column}` AS double)"
+    return F.expr(f"if({_has_shape(column, _NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)")
 
 
 def is_blank(column: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import grid_cell
 from kerbline.functions.rules import has_valid_zip, is_located
 from kerbline.models.holdout import TRAIN_BEFORE, filed_before, model_folder
-from kerbline.operators.joins import broadcast_if_small
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.ranking import leader
 from kerbline.schema import KEY
 from kerbline.sources.tables import read_borough_names, read_requests
@@ -55,8 +55,10 @@ def fit_boroughs(requests: DataFrame, boroughs: Sequence[str]) -> DataFrame:
 
 
 def score_boroughs(model: DataFrame, requests: DataFrame, boroughs: Sequence[str]) -> DataFrame:
-    """Add ``predicted_borough`` from a stored model. Without any known clue it is the commonest borough."""
-    opinions = broadcast_if_small(model).selectExpr("clue", "struct(confidence, vote) AS opinion")
+    """Add ``predicted_borough``. Without any known clue it is the commonest borough."""
+    if not boroughs:
+        raise ValueError("there is no borough to choose from")
+    opinions = lookup_side(model).selectExpr("clue", "struct(confidence, vote) AS opinion")
     scored = requests.withColumn("best", F.struct(F.lit(-1.0).alias("confidence"), F.lit(min(boroughs)).alias("vote")))
     for clue in _clues():
         scored = scored.withColumn("clue", clue).join(opinions, "clue", "left")

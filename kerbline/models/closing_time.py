@@ -19,7 +19,7 @@ from kerbline.functions.rules import CLOSURE_LIMIT, closing_micros, has_consiste
 from kerbline.functions.times import DAY, HOUR, day_of
 from kerbline.models.holdout import TRAIN_BEFORE, filed_before, saved_and_reloaded
 from kerbline.schema import KEY
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.tables import read_requests
 
 SLOW_AFTER = 7 * DAY
@@ -37,9 +37,10 @@ def _fit(cells: DataFrame, estimator: Estimator, prior_labels: list[float]) -> P
     prior = cells.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
     )
-    cells = checkpointed(cells.sortWithinPartitions(*cells.columns).unionByName(prior, allowMissingColumns=True))
+    cells = cells.sortWithinPartitions(*cells.columns).unionByName(prior, allowMissingColumns=True)
+    cells, total_weight = measured_checkpoint(cells, F.sum("weight"))
     # The penalty weighs as much as one request, however many there are.
-    estimator.setRegParam(1 / cells.agg(F.sum("weight")).first()[0])
+    estimator.setRegParam(1 / total_weight)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**15)
     return Pipeline(stages=[hasher, estimator]).fit(cells)
 
@@ -48,7 +49,8 @@ def fit_response_hours(requests: DataFrame) -> PipelineModel:
     """A regression of ``log(1 + hours)`` over the valid closures among the requests."""
     # Summed as whole millionths, the labels don't depend on the order of rows.
     mean_log_hours = F.expr(f"sum(floor(log1p(duration / {HOUR}) * 1e6)) / count(*) / 1e6 AS label")
-    cells = _with_features(valid_closures(requests)).groupBy(*_FEATURES).agg(mean_log_hours, F.count("*").alias("weight"))
+    closures = _with_features(valid_closures(requests))
+    cells = closures.groupBy(*_FEATURES).agg(mean_log_hours, F.count("*").alias("weight"))
     return _fit(cells, LinearRegression(solver="l-bfgs", **_FITTING), prior_labels=[1.0, 5.0])
 
 

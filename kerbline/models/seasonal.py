@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.analytics.trends import daily_counts, gap_days
+from kerbline.analytics.trends import daily_counts
 from kerbline.functions.rules import has_known_borough, has_text
 from kerbline.sources.tables import read_requests, read_table
 
@@ -108,11 +108,19 @@ def _apply_per_series(daily: DataFrame, by: Sequence[str], function, schema: str
 
 
 def _calendar(daily: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all days in the span, and which of them are too far below their neighbours for chance."""
-    first_day, last_day = daily.selectExpr("unix_date(min(day))", "unix_date(max(day))").first()
-    days = np.arange(0) if first_day is None else np.arange(first_day, last_day + 1)
-    gaps = gap_days(daily).where("expected - request_count > 3 * sqrt(expected)")
-    return days, np.isin(days, gaps.agg(F.collect_list(F.unix_date("day"))).first()[0])
+    """The numbers of all days in the span, and which of them a load lost.
+
+    A lost day has less than half the citywide count that its season and weekday suggest, and not by chance.
+    """
+    totals = daily.groupBy(F.unix_date("day").alias("day")).agg(F.sum("complaint_count").alias("complaint_count"))
+    city = totals.toArrow().to_pandas()
+    if city.empty:
+        return np.arange(0), np.zeros(0, dtype=bool)
+    days = np.arange(city["day"].min(), city["day"].max() + 1)
+    counts = _counts_on(days, city)
+    effects, _ = _fit(counts, _seasonal_terms(days, days[-1]), np.ones(len(days)))
+    expected = np.exp(sum(effects.values()))
+    return days, expected - counts > np.maximum(expected / 2, 3 * np.sqrt(expected))
 
 
 def _counts_on(days: np.ndarray, series: pd.DataFrame) -> np.ndarray:

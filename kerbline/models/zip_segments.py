@@ -13,8 +13,8 @@ from kerbline.sources.tables import empty_table, read_requests, read_table
 _RESULT_TYPES = {"zip": "string", "requests": "bigint", "segment": "int", "distance": "double"}
 
 # The start is found on at most this many zips and types. The passes that follow use all of both.
-_SEED_ZIPS = 1000
-_SEED_TYPES = 1000
+SEED_ZIPS = 1000
+SEED_TYPES = 1000
 _MAX_PASSES = 200
 
 
@@ -47,8 +47,8 @@ def zip_complaint_segments(
 
 
 def _starting_members(shares: DataFrame, segments: int) -> DataFrame:
-    zips = shares.select("zip", "requests").distinct().orderBy(F.desc("requests"), "zip").limit(_SEED_ZIPS)
-    types = shares.groupBy("complaint_type").count().orderBy(F.desc("count"), "complaint_type").limit(_SEED_TYPES)
+    zips = shares.select("zip", "requests").distinct().orderBy(F.desc("requests"), "zip").limit(SEED_ZIPS)
+    types = shares.groupBy("complaint_type").count().orderBy(F.desc("count"), "complaint_type").limit(SEED_TYPES)
     seeds = shares.join(zips, "zip", "left_semi").join(types, "complaint_type", "left_semi").toArrow().to_pandas()
     profiles = seeds.pivot(index="zip", columns="complaint_type", values="share").fillna(0)
     labels = starting_labels(profiles.to_numpy(), np.ones(len(profiles)), segments)

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.sources.scratch import checkpointed
+from kerbline.operators.joins import lookup_side
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
@@ -25,8 +26,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
 
 
 def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
-    edges = checkpointed(edges.select("a", "b"))
-    tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+    edges, edge_count = measured_checkpoint(edges.select("a", "b"), F.count("*"))
+    tasks = max(math.ceil(edge_count / edges_per_task), 1)
     parts = (
         edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         .repartitionByRange(tasks, "a", "b")
@@ -36,7 +37,7 @@ def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
         return parts
     seen = checkpointed(parts.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("parts")))
     links = seen.selectExpr("parts[0] AS a", "explode(parts) AS b").where("a != b").distinct()
-    merged = checkpointed(_components(links, edges_per_task, level + 1)).withColumnRenamed("node", "part")
+    merged = lookup_side(_components(links, edges_per_task, level + 1)).withColumnRenamed("node", "part")
     return (
         seen.selectExpr("node", "parts[0] AS part")
         .join(merged, "part", "left")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from kerbline.sources.scratch import measured_checkpoint
+
 BROADCAST_BYTES = 64 * 2**20
 
 
@@ -32,12 +34,16 @@ def _bytes(value: str, data_type: DataType) -> str:
     return "16L"
 
 
-def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark checkpointed rows for broadcast if their measured size allows it; else they join by shuffle.
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows for broadcast if their measured :func:`total_bytes` allow it; else they join by shuffle."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
 
-    Spark cannot tell in advance that an aggregate of a huge table is small, and by the time it has
-    found out it has shuffled the other side. Pass ``size`` if :func:`total_bytes` is already known.
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Checkpoint and measure the smaller side of a join, and mark it for broadcast if it is small enough.
+
+    Spark cannot tell in advance that an aggregate of a huge table is small, and by the time it has found
+    out it has shuffled the other side. A large side still gains: Spark only splits the partition of a hot
+    key when no aggregation lies between the shuffle and the join.
     """
-    if size is None:
-        size = rows.agg(total_bytes(rows)).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return broadcast_if_small(*measured_checkpoint(rows, total_bytes(rows)))

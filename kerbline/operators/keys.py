@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the lowest ``order``.
@@ -28,13 +30,15 @@ def _one_per_key(
     return chosen.select(*(name if name in key else f"chosen.{name}" for name in rows.columns))
 
 
-def rows_with_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch.
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, rows of a large table that can't join a batch on a fixed-width ``key``.
 
-    Keys rise roughly with time, so the batch's range of keys lets Parquet statistics skip most of the
-    table. The batch is on the side that Spark may broadcast if it is small, which an anti or outer
-    join from the batch to the table would rule out.
+    Keys rise roughly with time, so the batch's range of keys lets Parquet statistics skip most of the table.
+    The keys of a batch that is small enough are also broadcast, which the anti or outer join that follows
+    could not do. The result holds every matching row, and may hold others.
     """
-    lowest, highest = batch.agg(F.min(key[0]), F.max(key[0])).first()
-    in_range = table.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(batch.select(*key).distinct(), list(key), "left_semi").select(*table.columns)
+    lowest, highest, keys = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if keys > MAX_BROADCAST_KEYS:
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key).dropna()), key, "left_semi").select(*table.columns)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import chord_m, earth_centred
-from kerbline.operators.joins import broadcast_if_small
-from kerbline.sources.scratch import checkpointed
+from kerbline.operators.joins import broadcast_if_small, lookup_side, total_bytes
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 
 _AXES = ("x", "y", "z")
 _BOX = ["box", "kind"]
@@ -41,22 +41,24 @@ def earlier_neighbours(events: DataFrame, radius_m: float, window: int, leaf_siz
     members = reach.in_own_box(points).selectExpr(*_BOX, f"{point} AS member")
     visitors = reach.in_reachable_boxes(points).selectExpr(*_BOX, f"{point} AS event")
 
-    crowded = checkpointed(members.groupBy(*_BOX).count().where(F.col("count") > leaf_size).drop("count"))
-    if crowded.isEmpty():
+    crowded = members.groupBy(*_BOX).count().where(F.col("count") > leaf_size).drop("count")
+    crowded, crowded_bytes = measured_checkpoint(crowded, total_bytes(crowded))
+    if not crowded_bytes:
         return reach.compare(visitors, members)
-    crowded = broadcast_if_small(crowded)
+    crowded = broadcast_if_small(crowded, crowded_bytes)
     bundles = [reach.compare(visitors.join(crowded, _BOX, "left_anti"), members.join(crowded, _BOX, "left_anti"))]
     members = checkpointed(members.join(crowded, _BOX, "left_semi").selectExpr("box AS parent", "*"))
     visitors = checkpointed(visitors.join(crowded, _BOX, "left_semi"))
     while True:
-        boxes = checkpointed(_outlines(members))
+        boxes = lookup_side(_outlines(members))
         visits = reach.visit(visitors, boxes)
         bundles.append(visits.where("all_near AND all_recent").select("event", "size", "earliest"))
-        unsettled = checkpointed(visits.where("NOT (all_near AND all_recent)").drop("earliest"))
+        unsettled = visits.where("NOT (all_near AND all_recent)").drop("earliest")
+        unsettled, largest = measured_checkpoint(unsettled, F.max("size"))
         bundles.append(reach.compare(unsettled.where(F.col("size") <= leaf_size), members))
-        visitors = unsettled.where(F.col("size") > leaf_size)
-        if visitors.isEmpty():
+        if (largest or 0) <= leaf_size:
             return reduce(DataFrame.union, bundles)
+        visitors = unsettled.where(F.col("size") > leaf_size)
         members = checkpointed(_split(members, boxes, visitors))
 
 
@@ -95,7 +97,7 @@ class _Reach:
         is_compact = self._is_short("high_{axis} - low_{axis}")
         return (
             visitors.selectExpr("box AS parent", "kind", "event")
-            .join(broadcast_if_small(boxes), ["parent", "kind"])
+            .join(boxes, ["parent", "kind"])
             .where(f"latest.time >= event.time - {self._window} AND earliest < event AND {any_near}")
             .selectExpr(
                 *_BOX,
@@ -150,7 +152,6 @@ def _split(members: DataFrame, boxes: DataFrame, visitors: DataFrame) -> DataFra
     chosen = f"CASE WHEN by_space THEN {in_space} WHEN earliest.time < latest.time THEN {in_time} ELSE {by_id} END"
 
     needs = visitors.groupBy(*_BOX).agg(F.expr("count_if(NOT all_near) > count_if(NOT all_recent) AS by_space"))
-    cuts = checkpointed(boxes.drop("parent").join(needs, _BOX))
-    return members.join(broadcast_if_small(cuts), _BOX).selectExpr(
+    return members.join(lookup_side(boxes.drop("parent").join(needs, _BOX)), _BOX).selectExpr(
         "box AS parent", f"struct(earliest.id AS origin, {chosen} AS part) AS box", "kind", "member"
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import grid_cell
-from kerbline.operators.joins import broadcast_if_small
-from kerbline.sources.scratch import checkpointed
+from kerbline.operators.joins import lookup_side
 
 _CELLS_ACROSS_POLYGON = 8
 _SMALLEST_POLYGON_DEGREES = 1e-5
@@ -41,12 +40,12 @@ def with_containing_area(points: DataFrame, areas: DataFrame, labels: Sequence[s
     typical_extent = polygons.selectExpr(f"sqrt(avg(pow({extent}, 2)))").first()[0] or 0
     cells_per_degree = _CELLS_ACROSS_POLYGON / max(typical_extent, _SMALLEST_POLYGON_DEGREES)
 
-    index = checkpointed(_grid_index(polygons, cells_per_degree))
+    index = lookup_side(_grid_index(polygons, cells_per_degree))
     cell = {"cell_y": grid_cell("latitude", cells_per_degree), "cell_x": grid_cell("longitude", cells_per_degree)}
     containing = f"filter(candidates, candidate -> size(filter(candidate.edges, edge -> {_CROSSES})) % 2 = 1)"
     return (
         points.withColumns(cell)
-        .join(broadcast_if_small(index), list(cell), "left")
+        .join(index, list(cell), "left")
         .selectExpr(*points.columns, f"get({containing}, 0).area AS area")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import broadcast_if_small, join_null_safe, total_bytes
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 
 _COARSE_BITS = 10
 _REFINING_BITS = 16
@@ -40,10 +40,10 @@ def exact_quantiles(
 
     shift = max(value_span.bit_length() - _COARSE_BITS, 0)
     values = rows.selectExpr(*by, f"{value} AS value", "1L AS copies", "0L AS below")
-    buckets = _histogram(values, by, shift).withColumn("size", F.sum("copies").over(Window.partitionBy(*by, "parent")))
+    buckets = _histogram(values, by, shift).withColumn("size", F.sum("copies").over(Window.partitionBy(*by)))
     while True:
-        targets = checkpointed(buckets.where(wanted).drop("parent"))
-        largest, target_bytes = targets.agg(F.max("copies"), total_bytes(targets)).first()
+        targets = buckets.where(wanted).drop("parent")
+        targets, largest, target_bytes = measured_checkpoint(targets, F.max("copies"), total_bytes(targets))
         bucketed = values.selectExpr(*by, "value", "copies", f"shiftright(value, {shift}) AS bucket")
         values = join_null_safe(bucketed, broadcast_if_small(targets.drop("copies"), target_bytes), [*by, "bucket"])
         if shift <= _REFINING_BITS or (largest or 0) <= max_bucket_rows:
@@ -62,7 +62,8 @@ def _histogram(values: DataFrame, by: Sequence[str], shift: int) -> DataFrame:
         F.sum("copies").alias("copies")
     )
     running = f"sum(copies) OVER (PARTITION BY {', '.join(by)}, parent ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
-    return counts.selectExpr("*", f"parent + {running} - copies AS below")
+    # A group has few wanted buckets, so one shuffle by group serves this window and whatever follows it.
+    return counts.repartition(*by).selectExpr("*", f"parent + {running} - copies AS below")
 
 
 def _ranks(fraction: Fraction) -> tuple[str, str]:

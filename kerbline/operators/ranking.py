@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import share_ratio
+from kerbline.sources.scratch import measured_checkpoint
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -19,22 +20,22 @@ def leader(value: str, score: str, where: Column) -> Column:
     return F.min(F.when(where, F.expr(f"struct(-{score}, {value} AS value)")))["value"]
 
 
-def grand_total(counts: DataFrame, count: str = "complaint_count") -> Column:
-    """The sum of a column over all rows, as a scalar subquery."""
-    return counts.agg(F.sum(count)).scalar()
+def with_grand_total(counts: DataFrame, name: str, count: str) -> DataFrame:
+    """Add the sum of ``count`` over all rows, taken while they are checkpointed so that they are computed once."""
+    counts, total = measured_checkpoint(counts, F.sum(count))
+    return counts.withColumn(name, F.lit(total).cast("bigint"))
 
 
 def with_overrepresentation(counts: DataFrame, area: str, category: str) -> DataFrame:
     """Compare each area's mix of categories with the whole city's.
 
-    ``counts`` has one row per area and category, with ``complaint_count``, and is read twice.
+    ``counts`` has one row per area and category, with ``complaint_count``.
     Adds ``area_total``, ``category_total``, ``city_total`` and ``ratio``: the category's share of the
     area over its share of the city.
     """
     totals = {
         "area_total": F.sum("complaint_count").over(Window.partitionBy(area)),
         "category_total": F.sum("complaint_count").over(Window.partitionBy(category)),
-        "city_total": grand_total(counts),
     }
     ratio = share_ratio("complaint_count", "area_total", "category_total", "city_total")
-    return counts.withColumns(totals).withColumn("ratio", ratio)
+    return with_grand_total(counts, "city_total", "complaint_count").withColumns(totals).withColumn("ratio", ratio)

@@ -19,6 +19,12 @@ from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive
 
 PAGE_LEDGER = "page_ledger"
+_LEDGER_TYPES = {
+    "page_id": "bigint",
+    "run_id": "bigint",
+    "state": "string",
+    **dict.fromkeys(("records", "keyless", "inserted", "skipped"), "bigint"),
+}
 
 # The reporting quarter that jobs cover unless they are given other days.
 QUARTER_START = date(2024, 1, 1)
@@ -44,15 +50,14 @@ def load_entries(transaction: Transaction, entries: DataFrame) -> DataFrame:
     return insert_new(transaction, records.select(*COLUMNS, "page_id", "record_no"), ["page_id", "record_no"])
 
 
-def load_range(store: Store, pages: DataFrame, start_date: date, end_date: date) -> int:
-    """Load the records created in a range of days, in one commit, and return how many were new.
+def load_range(store: Store, pages: DataFrame, start_date: date, end_date: date) -> DataFrame:
+    """Load the records created in a range of days, in one commit, and return the inserted rows.
 
     Stored requests are never overwritten, so loading the same pages again changes nothing.
     """
     in_range = F.expr("record_no = 0") | within_days(parse_time("created_date"), start_date, end_date)
     with spooled(checked_entries(pages).where(in_range)) as entries, store.transaction() as transaction:
-        inserted = load_entries(transaction, entries)
-    return inserted.count()
+        return load_entries(transaction, entries)
 
 
 def load_pages(store: Store, pages: DataFrame, chunks: int = 1, stop_after: int | None = None) -> None:
@@ -61,25 +66,28 @@ def load_pages(store: Store, pages: DataFrame, chunks: int = 1, stop_after: int
     A chunk's requests, quarantined rows and ledger lines are committed together, in page order. After a
     crash, or a stop after ``stop_after`` chunks, the next call therefore carries on where this one ended.
     """
-    snapshot = store.snapshot()
-    if PAGE_LEDGER in snapshot:
-        pages = pages.join(snapshot.read(PAGE_LEDGER), "page_id", "left_anti")
-    for first_page, last_page in id_ranges(pages, "page_id", chunks)[:stop_after]:
-        chunk = pages.where(F.col("page_id").between(first_page, last_page))
+    with store.transaction() as start:
+        start.ensure(PAGE_LEDGER, _LEDGER_TYPES)
+    pending = pages.join(start.read(PAGE_LEDGER), "page_id", "left_anti")
+    for first_page, last_page in id_ranges(pending, "page_id", chunks)[:stop_after]:
+        chunk = pending.where(F.col("page_id").between(first_page, last_page))
         with spooled(checked_entries(chunk)) as entries, store.transaction() as transaction:
             inserted = load_entries(transaction, entries)
             transaction.append(PAGE_LEDGER, _ledger_lines(entries, inserted))
 
 
 def _ledger_lines(entries: DataFrame, inserted: DataFrame) -> DataFrame:
-    pages = entries.groupBy("page_id", "run_id").agg(
-        F.expr("if(bool_or(record_no = 0 AND fault IS NOT NULL), 'failed', 'loaded') AS state"),
-        F.expr("count_if(record_no > 0) AS records"),
-        F.expr("count_if(fault = 'no_key') AS keyless"),
-    )
     return (
-        pages.join(inserted.groupBy("page_id").agg(F.count("*").alias("inserted")), "page_id", "left")
-        .fillna({"inserted": 0})
+        entries.select("page_id", "run_id", "record_no", "fault")
+        .unionByName(inserted.select("page_id", KEY), allowMissingColumns=True)
+        .groupBy("page_id")
+        .agg(
+            F.max("run_id").alias("run_id"),
+            F.expr("if(bool_or(record_no = 0 AND fault IS NOT NULL), 'failed', 'loaded') AS state"),
+            F.expr("count_if(record_no > 0) AS records"),
+            F.expr("count_if(fault = 'no_key') AS keyless"),
+            F.count(KEY).alias("inserted"),
+        )
         .withColumn("skipped", F.expr("records - keyless - inserted"))
     )
 

@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.cleaning import clean
-from kerbline.operators.joins import broadcast_if_small
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.ordered import id_ranges, with_running_total
 from kerbline.plans.request_table import REQUESTS, ensure_request_table, insert_new, working_copy
 from kerbline.schema import COLUMNS, KEY
 from kerbline.sources.csv_files import LandedCsv, file_entries, quarantine_entries
 from kerbline.sources.replay import land_csv_files
-from kerbline.sources.scratch import checkpointed, spooled
+from kerbline.sources.scratch import spooled
 from kerbline.sources.store import Store, Transaction
 
 FILE_LEDGER = "file_ledger"
+_LEDGER_TYPES = {
+    "file_id": "bigint",
+    "file_name": "string",
+    "file_size": "bigint",
+    "state": "string",
+    **dict.fromkeys(("records", "rejected", "inserted", "skipped", "rows_before"), "bigint"),
+    "commit_no": "int",
+}
 
 # A download that comes again under the same name, but with another size, is a new file.
-_FILE_IDENTITY = ["file_id", "file_name", "file_bytes"]
+_FILE_IDENTITY = ["file_id", "file_name", "file_size"]
 
 ChunkCheck = Callable[[int, DataFrame], None]
 
@@ -38,14 +46,13 @@ def load_csv(store: Store, path: str, chunks: int = 1, check: ChunkCheck | None
     If it raises, or anything else fails, the chunk leaves no trace, and the next call begins with it.
     """
     landed = LandedCsv(store.spark, path)
-    pending = landed.files.select(*_FILE_IDENTITY)
-    snapshot = store.snapshot()
-    if FILE_LEDGER in snapshot:
-        pending = checkpointed(pending.join(snapshot.read(FILE_LEDGER), _FILE_IDENTITY, "left_anti"))
-    pending_ids = broadcast_if_small(pending.select("file_id"))
+    with store.transaction() as start:
+        start.ensure(FILE_LEDGER, _LEDGER_TYPES)
+    pending = lookup_side(landed.files.join(start.read(FILE_LEDGER), _FILE_IDENTITY, "left_anti"))
     for number, (first_id, last_id) in enumerate(id_ranges(pending, "file_id", chunks), start=1):
         files = pending.where(F.col("file_id").between(first_id, last_id))
-        records = landed.records(first_id, last_id).join(pending_ids, "file_id", "left_semi")
+        # Committed files can lie between two that landed late.
+        records = landed.records(first_id, last_id).join(files, "file_id", "left_semi")
         with store.transaction() as transaction:
             ledger_lines = _load_chunk(transaction, files, records)
             if check:
@@ -69,23 +76,19 @@ def _load_chunk(transaction: Transaction, files: DataFrame, records: DataFrame)
 
 
 def _ledger_lines(files: DataFrame, entries: DataFrame, inserted: DataFrame) -> DataFrame:
-    outcomes = entries.groupBy("file_id").agg(
-        F.expr("bool_or(record_no = 0 AND fault IS NULL) AS is_accepted"),
-        F.expr("count_if(record_no > 0) AS records"),
-        F.expr("count_if(record_no > 0 AND fault IS NOT NULL) AS rejected"),
-    )
     return (
-        files.join(outcomes, "file_id", "left")
-        .join(inserted.groupBy("file_id").agg(F.count("*").alias("inserted")), "file_id", "left")
-        .fillna(0)
-        .selectExpr(
-            *_FILE_IDENTITY,
-            "if(is_accepted, 'loaded', 'refused') AS state",
-            "records",
-            "rejected",
-            "inserted",
-            "records - rejected - inserted AS skipped",
+        files.unionByName(entries.select("file_id", "record_no", "fault"), allowMissingColumns=True)
+        .unionByName(inserted.select("file_id", KEY), allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            F.max("file_name").alias("file_name"),
+            F.max("file_size").alias("file_size"),
+            F.expr("if(bool_or(record_no = 0 AND fault IS NULL), 'loaded', 'refused') AS state"),
+            F.expr("count_if(record_no > 0) AS records"),
+            F.expr("count_if(record_no > 0 AND fault IS NOT NULL) AS rejected"),
+            F.count(KEY).alias("inserted"),
         )
+        .withColumn("skipped", F.expr("records - rejected - inserted"))
     )
 
 
@@ -105,16 +108,16 @@ def run_csv_load_table(spark: SparkSession, data_dir: str, csv_path: str | None
 
 
 def run_csv_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rollback drill: fail the second chunk just before its commit, load again, and return the ledger."""
+    """A rollback drill: fail the last of three chunks just before its commit, load again, and return the ledger."""
 
-    def refuse_second_chunk(number: int, ledger_lines: DataFrame) -> None:
-        if number == 2:
+    def refuse_last_chunk(number: int, ledger_lines: DataFrame) -> None:
+        if number == 3:
             raise ChunkRefused("rollback drill")
 
     store = working_copy(spark, data_dir)
     landing = land_csv_files(spark, data_dir)
     with suppress(ChunkRefused):
-        load_csv(store, landing, chunks=2, check=refuse_second_chunk)
+        load_csv(store, landing, chunks=3, check=refuse_last_chunk)
     reopened = Store(spark, store.root)
     load_csv(reopened, landing)
-    return file_ledger(reopened).drop("file_name", "file_bytes")
+    return file_ledger(reopened).drop("file_name", "file_size")

@@ -7,7 +7,6 @@ from kerbline.functions.parsing import is_unset, parse_key
 from kerbline.operators.cleaning import clean
 from kerbline.plans.request_table import REQUESTS, insert_new, reset_request_table, working_copy
 from kerbline.schema import KEY, VALUE_COLUMNS
-from kerbline.sources.scratch import spooled
 from kerbline.sources.store import Store
 from kerbline.sources.tables import read_table
 
@@ -20,8 +19,8 @@ def load_staged(store: Store, staged: DataFrame) -> DataFrame:
     Bad dates and coordinates become null and never reject a row. Row numbers mean nothing outside
     their download, so each load's quarantined rows carry its ``commit_no``.
     """
-    with spooled(clean(staged)) as cleaned, store.transaction() as transaction:
-        inserted = insert_new(transaction, cleaned, ["row_no"])
+    with store.transaction() as transaction:
+        inserted = insert_new(transaction, clean(staged), ["row_no"])
         skipped = _skipped_rows(staged, inserted).withColumn("commit_no", F.lit(transaction.number))
         return transaction.append(STAGED_QUARANTINE, skipped)
 

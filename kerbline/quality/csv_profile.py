@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.parsing import is_blank
 from kerbline.operators.ranking import top_per_group
 from kerbline.quality.staged import SUSPECTS_SHOWN, is_suspect
-from kerbline.sources.csv_files import LandedCsv, field_named, file_records, has_expected_columns
+from kerbline.sources.csv_files import LandedCsv, field_named, file_records
 from kerbline.sources.replay import land_csv_files
 from kerbline.sources.store import Store
 from kerbline.sources.tables import read_borough_names
@@ -43,7 +43,7 @@ def value_statistics() -> list[Column]:
 def profile_files(records: DataFrame, boroughs: Sequence[str]) -> DataFrame:
     """One row per file and column. ``suspect_rows`` is null for files that lack an expected column."""
     flags = {
-        "layout_ok": has_expected_columns(),
+        "layout_ok": F.expr("missing_columns = ''"),
         "is_suspect": is_suspect(field_named("incident_zip"), field_named("status"), boroughs),
     }
     return (

@@ -6,13 +6,12 @@ so a repair only has to find the rotation. Every rotation of every tail of the r
 the values then look like their columns, and the best one is applied if it is clearly better.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import STATUSES, UNSPECIFIED
-from kerbline.operators.projection import with_column_once
 from kerbline.schema import KEY, VALUE_COLUMNS
 from kerbline.sources.scratch import checkpointed
 from kerbline.sources.tables import read_borough_names, read_table
@@ -33,12 +32,13 @@ _EXPECTED_KINDS = {
 }
 _WIDTH = len(VALUE_COLUMNS)
 
-# For every rotation of a tail: the position at which each column's value is found.
-ROTATIONS = [
+# For every rotation of a tail that includes the status: the position at which each column's value is found.
+_ROTATIONS = [
     [*range(start), *range(pivot, _WIDTH), *range(start, pivot)]
-    for start in reversed(range(_WIDTH))
+    for start in range(VALUE_COLUMNS.index("status"), -1, -1)
     for pivot in range(start + 1, _WIDTH)
 ]
+_ROTATION_TABLE = f"array({', '.join(f'array{tuple(layout)}' for layout in _ROTATIONS)})"
 
 # A recognisable value scores 1 in its column and -1 elsewhere, so this asks for two values put right.
 _MIN_GAIN = 4
@@ -50,44 +50,51 @@ def repair_shifted_rows(staged: DataFrame, boroughs: Sequence[str], zip_areas: D
 
     ``repair`` is 'repaired', 'intact', or 'unresolved' for a row with several misplaced values that no
     rotation explains. Where blanks leave several rotations equally good, the one that fits most other
-    rows of the download wins.
+    rows of the download wins. A row with a proper status is in order, and is not even scored.
     """
-    kinds = F.transform("raw", _kind_of_value(boroughs, zip_areas))
-    scored = with_column_once(staged.withColumn("raw", F.array(*VALUE_COLUMNS)), "kinds", kinds)
-    expected = f"array({', '.join(repr(_EXPECTED_KINDS[name]) for name in VALUE_COLUMNS)})"
-    misplaced = f"size(filter(kinds, (kind, place) -> kind != {expected}[place]))"
-    is_doubtful = F.expr(f"2 * {misplaced} >= {_MIN_GAIN}")
-
-    def score(layout: str) -> str:
-        fits = f"transform({layout}, (source, place) -> kinds[source] = {expected}[place])"
-        return f"aggregate({fits}, 0, (total, fits) -> total + coalesce(2 * int(fits) - 1, 0))"
+    has_status = F.col("status").isNotNull() & F.col("status").isin(*STATUSES)
+    doubtful = staged.where(~has_status).select("row_no", KEY, F.array(*VALUE_COLUMNS).alias("raw"))
+    doubtful = checkpointed(_with_best_rotations(doubtful, _kind_of_value(boroughs, zip_areas)))
 
-    rotations = f"array({', '.join(f'array{tuple(layout)}' for layout in ROTATIONS)})"
-    doubtful = with_column_once(
-        scored.where(is_doubtful).withColumn("unmoved", F.expr(score(f"sequence(0, {_WIDTH - 1})"))),
-        "gains",
-        F.expr(f"transform({rotations}, layout -> {score('layout')} - unmoved)"),
-    )
-    is_best = f"gains[option] >= greatest(array_max(gains), {_MIN_GAIN})"
-    best = f"filter(sequence(0, {len(ROTATIONS) - 1}), option -> {is_best}) AS best"
-    doubtful = checkpointed(doubtful.selectExpr("row_no", KEY, "raw", best))
-
-    support = doubtful.selectExpr("explode(best) AS option", "1 / size(best) AS vote").groupBy("option").sum("vote")
-    preference = support.agg(F.expr("sort_array(collect_list(struct(-round(`sum(vote)`, 6), option))).option")).scalar()
+    votes = doubtful.selectExpr("explode(best) AS option", "1000 div size(best) AS vote")
+    support = votes.groupBy("option").agg(F.sum("vote").alias("votes"))
+    preference = support.agg(F.expr("sort_array(collect_list(struct(-votes, option))).option")).scalar()
     repaired = (
         doubtful.withColumn("preference", preference)
-        .withColumn("layout", F.expr(f"get({rotations}, get(array_intersect(preference, best), 0))"))
+        .withColumn("layout", F.expr(f"get({_ROTATION_TABLE}, get(array_intersect(preference, best), 0))"))
         .selectExpr(
             "row_no",
             KEY,
             *(f"raw[coalesce(layout[{place}], {place})] AS {name}" for place, name in enumerate(VALUE_COLUMNS)),
-            "if(layout IS NULL, 'unresolved', 'repaired') AS repair",
+            """CASE WHEN layout IS NOT NULL THEN 'repaired'
+                    WHEN misplaced > 1 THEN 'unresolved'
+                    ELSE 'intact' END AS repair""",
+        )
+    )
+    return staged.where(has_status).selectExpr("row_no", KEY, *VALUE_COLUMNS, "'intact' AS repair").union(repaired)
+
+
+def _with_best_rotations(rows: DataFrame, kind_of: Callable[[Column], Column]) -> DataFrame:
+    """Add the number of ``misplaced`` values in ``raw``, and the ``best`` rotations if they gain enough."""
+    expected = f"array({', '.join(repr(_EXPECTED_KINDS[name]) for name in VALUE_COLUMNS)})"
+
+    def score(layout: str) -> str:
+        fits = f"transform({layout}, (source, place) -> kinds[source] = {expected}[place])"
+        return f"aggregate({fits}, 0, (total, fits) -> total + coalesce(2 * int(fits) - 1, 0))"
+
+    return (
+        rows.withColumn("kinds", F.transform("raw", kind_of))
+        .withColumn("scores", F.expr(f"transform({_ROTATION_TABLE}, layout -> {score('layout')})"))
+        .withColumn("bar", F.expr(f"greatest(array_max(scores), {score(f'sequence(0, {_WIDTH - 1})')} + {_MIN_GAIN})"))
+        .selectExpr(
+            *rows.columns,
+            f"size(filter(kinds, (kind, place) -> kind != {expected}[place])) AS misplaced",
+            "if(array_contains(scores, bar), filter(sequence(0, size(scores) - 1), n -> scores[n] = bar), NULL) AS best",
         )
     )
-    return scored.where(~is_doubtful).selectExpr("row_no", KEY, *VALUE_COLUMNS, "'intact' AS repair").union(repaired)
 
 
-def _kind_of_value(boroughs: Sequence[str], zip_areas: DataFrame):
+def _kind_of_value(boroughs: Sequence[str], zip_areas: DataFrame) -> Callable[[Column], Column]:
     """A function from a raw value to its kind, which is null for blanks and free text."""
     corners = zip_areas.selectExpr("inline(boundary)").where("abs(latitude) <= 90 AND abs(longitude) <= 180")
     south, north, west, east = corners.selectExpr(

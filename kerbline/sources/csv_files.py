@@ -1,12 +1,20 @@
-"""Downloaded CSV files, each read by its own header with all fields as text."""
+"""Downloaded CSV files, each read by its own header with all fields as text.
+
+Readers give a *record frame*. It has one row per record, header included, with ``record_no``, ``text`` and
+``fields``, and with what is known about its file: ``file_id``, ``header``, the ``places`` of the twelve
+expected names in that header, and the ``missing_columns``, which are '' if there are none.
+"""
+
+import math
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import lookup_side
 from kerbline.schema import COLUMNS
 from kerbline.sources.csv_text import cut_contents, cut_lines, with_header
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive, read_table
 
@@ -15,6 +23,8 @@ CSV_QUARANTINE = "csv_quarantine"
 _EXPECTED_NAMES = f"array({', '.join(repr(name) for name in COLUMNS)})"
 _FILE_NUMBER = r"regexp_extract(file_name, r'(?:\A|_)(-?[0-9]+)\.csv(?:\.\w+)?\z', 1)"
 _FILE_ID = f"coalesce(try_cast({_FILE_NUMBER} AS bigint), xxhash64(file_name)) AS file_id"
+_IS_COMPRESSED = r"file_name RLIKE r'\.(?:gz|bz2|deflate|lz4|snappy|zst)\z'"
+_BYTES_PER_TASK = 64 * 2**20
 
 
 class LandedCsv:
@@ -22,76 +32,91 @@ class LandedCsv:
 
     The number that ends a name, as in ``requests_0000237.csv``, is the ``file_id`` and gives the load order.
     Any other file gets an id derived from its name, so its place in the order is arbitrary but stable.
+
+    Files up to ``max_whole_file_bytes`` are read whole. Larger or compressed ones are read line by line,
+    by as many tasks as they have splits. ``files`` lists ``file_id``, ``file_name`` and ``file_size``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_whole_file_bytes: int = 64 * 2**20):
+    def __init__(self, spark: SparkSession, path: str, max_whole_file_bytes: int = _BYTES_PER_TASK):
         self._spark = spark
         self._path = path
-        self._is_large = f"_metadata.file_size > {max_whole_file_bytes:d}"
-        self.files = checkpointed(self._list_files())
-        files, ids, largest = self.files.selectExpr("sum(copies)", "count(DISTINCT file_id)", "max(file_bytes)").first()
-        if (files or 0) != ids:
-            raise ValueError(f"some files at {path} share a name or a number, so their order is undefined")
-        self._has_large_files = (largest or 0) > max_whole_file_bytes
+        self._by_line = F.expr(f"file_size > {max_whole_file_bytes:d} OR {_IS_COMPRESSED}")
+        scan = spark.read.format("binaryFile").load(path)
+        self._contents = _with_file_columns(scan)
+
+        # Scans skip files of zero bytes, so the names come from the listing and only the sizes from the scan.
+        listed = pa.array([file.rsplit("/", 1)[-1] for file in scan.inputFiles()], pa.string())
+        names = spark.createDataFrame(pa.table({"file_name": listed}))
+        cores = spark.sparkContext.defaultParallelism
+        files = (
+            names.selectExpr(_FILE_ID, "file_name", "0L AS file_size")
+            .union(self._contents.selectExpr("file_id", "NULL", "file_size").coalesce(cores))
+            .groupBy("file_id")
+            .agg(F.count("file_name").alias("names"), *(F.max(name).alias(name) for name in ("file_name", "file_size")))
+        )
+        files, clash, self._has_line_files, total_size = measured_checkpoint(
+            files, F.expr("max(if(names > 1, file_name, NULL))"), F.max(self._by_line), F.sum("file_size")
+        )
+        if clash:
+            raise ValueError(f"{clash} shares its name or number with another file at {path}")
+        self.files = files.drop("names")
+        self._tasks = max(cores, math.ceil((total_size or 0) / _BYTES_PER_TASK))
 
     def records(self, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
         """The record frame of all files, or of a range of ids. Files of zero bytes have no row in it."""
-
-        def scan(condition: str, **options) -> DataFrame:
-            text = self._spark.read.text(self._path, **options).where(condition)
-            text = text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS block", "value")
-            text = text.selectExpr(_FILE_ID, "block", "value")
-            return text if first_id is None else text.where(F.col("file_id").between(first_id, last_id))
-
-        whole_files = scan(f"NOT {self._is_large}", wholetext=True)
-        records = cut_contents(whole_files.selectExpr("file_id", "value AS content"))
-        if not self._has_large_files:
+        wanted = F.lit(True) if first_id is None else F.col("file_id").between(first_id, last_id)
+        # Spark would start a task for every 32 files, however small they are.
+        whole_files = self._contents.where(wanted & ~self._by_line).coalesce(self._tasks)
+        records = content_records(whole_files.selectExpr("file_id", "string(content) AS content"))
+        if not self._has_line_files:
             return records
         # One task reads a block from top to bottom, so the ids rise within it, also when the task is retried.
-        lines = scan(self._is_large, lineSep="\n").selectExpr(
-            "file_id", "block", "monotonically_increasing_id() AS line_no", "value AS line"
-        )
-        return records.unionByName(cut_lines(lines))
-
-    def _list_files(self) -> DataFrame:
-        """``file_id``, ``file_name`` and ``file_bytes``. Scans skip empty files, so names come from the listing."""
-        scan = self._spark.read.format("binaryFile").load(self._path)
-        names = pa.array([path.rsplit("/", 1)[-1] for path in scan.inputFiles()], pa.string())
-        listed = self._spark.createDataFrame(pa.table({"file_name": names}))
-        return (
-            listed.selectExpr("file_name", "0L AS file_bytes", "1 AS copies")
-            .union(scan.selectExpr("_metadata.file_name", "length", "0"))
-            .groupBy("file_name")
-            .agg(F.max("file_bytes").alias("file_bytes"), F.sum("copies").alias("copies"))
-            .selectExpr(_FILE_ID, "*")
+        lines = (
+            _with_file_columns(self._spark.read.text(self._path, lineSep="\n"))
+            .where(wanted & self._by_line)
+            .selectExpr("file_id", "block", "monotonically_increasing_id() AS line_no", "value AS line")
         )
+        cut = cut_lines(lines)
+        headers = _with_layout(cut.where("record_no = 0").selectExpr("file_id", "fields AS header"))
+        return records.unionByName(cut.join(lookup_side(headers), "file_id"))
+
+
+def _with_file_columns(scan: DataFrame) -> DataFrame:
+    named = scan.selectExpr("*", "_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start AS block")
+    return named.selectExpr("*", _FILE_ID)
 
 
-def missing_columns() -> Column:
-    """The expected names that ``header`` lacks, in table order. Case and spaces count."""
-    return F.expr(f"array_except({_EXPECTED_NAMES}, header)")
+def _with_layout(headers: DataFrame) -> DataFrame:
+    """Match each header against the expected names, once per file. Case and spaces count."""
+    return headers.selectExpr(
+        "*",
+        f"transform({_EXPECTED_NAMES}, name -> int(array_position(header, name)) - 1) AS places",
+        f"array_join(array_except({_EXPECTED_NAMES}, header), ',') AS missing_columns",
+    )
 
 
-def has_expected_columns() -> Column:
-    return F.expr(" AND ".join(f"array_contains(header, '{name}')" for name in COLUMNS))
+def content_records(files: DataFrame) -> DataFrame:
+    """The record frame of whole files, given as ``content``. Their other columns are kept."""
+    return cut_contents(_with_layout(with_header(files)))
 
 
 def field_named(name: str) -> Column:
-    """A record's value under the first header of that name; '' if the record ends before it."""
-    return F.expr(f"coalesce(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}")
+    """A record's value under the first header of an expected name; '' if the record ends before it."""
+    return F.expr(f"coalesce(get(fields, places[{COLUMNS.index(name)}]), '')")
 
 
 def file_entries(records: DataFrame) -> DataFrame:
-    """Conform a record frame to the twelve columns, matched by name, and mark what cannot be loaded.
+    """Conform a record frame to the twelve columns, and mark what cannot be loaded.
 
     Header rows stay, so that every file is accounted for. A file that lacks a column gives only that row,
     with the ``fault`` 'missing_columns: ...'. A record longer than its header has the fault 'too_many_fields'.
     """
-    refusal = F.concat(F.lit("missing_columns: "), F.array_join(missing_columns(), ","))
-    fault = F.when(F.expr("record_no = 0") & ~has_expected_columns(), refusal)
-    fault = fault.when(F.expr("size(fields) > size(header)"), "too_many_fields")
-    return records.where(F.expr("record_no = 0") | has_expected_columns()).select(
-        "file_id", "record_no", fault.alias("fault"), "text", *(field_named(name) for name in COLUMNS)
+    fault = F.expr(
+        """CASE WHEN missing_columns != '' THEN concat('missing_columns: ', missing_columns)
+                WHEN size(fields) > size(header) THEN 'too_many_fields' END AS fault"""
+    )
+    return records.where("record_no = 0 OR missing_columns = ''").select(
+        "file_id", "record_no", fault, "text", *(field_named(name).alias(name) for name in COLUMNS)
     )
 
 
@@ -103,30 +128,26 @@ def file_records(records: DataFrame) -> DataFrame:
 def quarantine_entries(transaction: Transaction, entries: DataFrame) -> None:
     """Set aside the raw text of the entries that have a ``fault``, unless an earlier load already has."""
     faulty = entries.where("fault IS NOT NULL").selectExpr("file_id", "bigint(record_no) AS record_no", "fault", "text")
-    transaction.append_new(CSV_QUARANTINE, faulty.fillna({"text": ""}), ["file_id", "record_no", "text"])
+    transaction.append_new(CSV_QUARANTINE, faulty, ["file_id", "record_no", "text"])
 
 
 def header_check(headers: DataFrame) -> DataFrame:
     """Judge each file's ``header`` against the expected columns, to find malformed or older downloads."""
-    verdict = (
-        F.when(F.expr("size(header) = 0"), "empty")
-        .when(~has_expected_columns(), "incomplete")
-        .when(F.expr(f"header = {_EXPECTED_NAMES}"), "standard")
-        .otherwise("conformable")
-    )
-    extra_columns = F.expr(f"filter(header, name -> NOT array_contains({_EXPECTED_NAMES}, name))")
-    return headers.select(
+    return _with_layout(headers.select("file_id", "header")).selectExpr(
         "file_id",
-        F.size("header").alias("column_count"),
-        F.array_join(missing_columns(), ",").alias("missing_columns"),
-        F.array_join(extra_columns, ",").alias("extra_columns"),
-        verdict.alias("verdict"),
+        "size(header) AS column_count",
+        "missing_columns",
+        f"array_join(filter(header, name -> NOT array_contains({_EXPECTED_NAMES}, name)), ',') AS extra_columns",
+        f"""CASE WHEN size(header) = 0 THEN 'empty'
+                 WHEN missing_columns != '' THEN 'incomplete'
+                 WHEN header = {_EXPECTED_NAMES} THEN 'standard'
+                 ELSE 'conformable' END AS verdict""",
     )
 
 
 def run_read_csv_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The records of the archived files. Refused files and overlong records go to the quarantine of ``store``."""
-    records = cut_contents(read_archive(spark, data_dir, "csv_files"))
+    records = content_records(read_archive(spark, data_dir, "csv_files"))
     with (store or Store.temporary(spark)).transaction() as transaction:
         quarantine_entries(transaction, file_entries(records))
     return file_records(records)

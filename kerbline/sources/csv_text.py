@@ -8,14 +8,13 @@ The dialect: commas, LF or CRLF line ends, and double-quoted fields that may hol
 doubled quotes. A quote inside an unquoted field and a backslash are ordinary characters. A byte-order
 mark and empty lines are ignored.
 
-Both cutters give *record frames*: the file's columns, its ``header``, and per record its ``record_no``
-(0 for the header), raw ``text`` and ``fields``. A file without any record has a header row with no fields.
+Both cutters give one row per record, with its ``record_no`` (0 for the header), raw ``text`` and ``fields``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import broadcast_if_small
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.projection import with_column_once
 from kerbline.sources.scratch import checkpointed
 
@@ -30,33 +29,36 @@ _WITHOUT_MARK = r"if(startswith(content, '\ufeff'), substr(content, 2), content)
 
 
 def split_fields(text: str) -> Column:
-    """The unquoted fields of one record; none for null or ''."""
+    """The unquoted fields of one record; none for ''."""
     fields = f"regexp_extract_all(concat({text}, ','), r'({_FIELD}),', 1)"
     is_quoted = """startswith(field, '"') AND endswith(field, '"') AND field != '"'"""
     unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
     return F.expr(
-        f"""CASE WHEN coalesce({text}, '') = '' THEN array()
+        f"""CASE WHEN {text} = '' THEN array()
                  WHEN contains({text}, '"') THEN transform({fields}, field -> if({is_quoted}, {unquoted}, field))
                  ELSE split({text}, ',') END"""
     )
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add the ``header`` of whole files, given as ``content``."""
+    """Add the ``header`` of whole files, given as ``content``. It is empty for a file without any record."""
     first_record = F.expr(f"regexp_extract({_WITHOUT_MARK}, r'{_RECORD}', 0)")
-    return files.withColumn("text", first_record).withColumn("header", split_fields("text")).drop("text")
+    return with_column_once(files.withColumn("text", first_record), "header", split_fields("text")).drop("text")
 
 
 def cut_contents(files: DataFrame) -> DataFrame:
-    """The record frame of whole files, given as ``content``. Needs no shuffle, and works on streams."""
+    """Cut whole files, given as ``content``, and keep their other columns. Needs no shuffle, and works on streams.
+
+    A file without any record still gives a header row, without fields.
+    """
     carried = [name for name in files.columns if name != "content"]
     records = f"posexplode_outer(regexp_extract_all({_WITHOUT_MARK}, r'{_RECORD}', 0)) AS (record_no, text)"
-    numbered = with_header(files).selectExpr(*carried, "header", records).fillna({"record_no": 0})
+    numbered = files.selectExpr(*carried, records).fillna({"record_no": 0, "text": ""})
     return with_column_once(numbered, "fields", split_fields("text"))
 
 
 def cut_lines(lines: DataFrame) -> DataFrame:
-    """The record frame of files that are too large for one task.
+    """Cut files that are too large for one task.
 
     ``lines`` has ``file_id``, ``block`` (the offset of the split that read the line), ``line_no`` (rising
     within a block) and ``line``. A block cannot know whether it begins inside a quoted field, so it
@@ -67,7 +69,7 @@ def cut_lines(lines: DataFrame) -> DataFrame:
         *(F.max_by(name, "line_no").alias(name) for name in ("after_0", "after_1", "ended_0", "ended_1"))
     )
     earlier = "OVER (PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    beginnings = checkpointed(
+    beginnings = lookup_side(
         _chain(summaries, "PARTITION BY file_id ORDER BY block")
         .selectExpr("*", f"coalesce(last(after_0) {earlier}, 0) = 1 AS begins_quoted")
         .selectExpr(
@@ -79,7 +81,7 @@ def cut_lines(lines: DataFrame) -> DataFrame:
     )
     settled = [f"if(begins_quoted, {name}_1, {name}_0) AS {name}" for name in ("before", "after", "ended")]
     numbered = (
-        lines.join(broadcast_if_small(beginnings), ["file_id", "block"])
+        lines.join(beginnings, ["file_id", "block"])
         .selectExpr("file_id", "block", "line_no", "line", "earlier_records", *settled)
         .where(r"after = 1 OR line NOT IN ('', '\r')")
         .selectExpr(
@@ -96,9 +98,7 @@ def cut_lines(lines: DataFrame) -> DataFrame:
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(place, text))).text, '\n') AS text"))
     )
     records = numbered.where("is_whole").select(*rejoined.columns).union(rejoined)
-    first_records = checkpointed(records.where("record_no = 0"))
-    headers = broadcast_if_small(first_records).select("file_id", split_fields("text").alias("header"))
-    return with_column_once(records.join(headers, "file_id"), "fields", split_fields("text"))
+    return with_column_once(records, "fields", split_fields("text"))
 
 
 def _follow_both_beginnings(lines: DataFrame) -> DataFrame:

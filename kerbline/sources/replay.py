@@ -48,13 +48,17 @@ def land_in_waves(rows: DataFrame, order: str, landing: str, file_format: str, w
     Each wave is a subfolder of ``landing``. Rows with equal ids land together, and no rows make one empty wave.
     """
     spark = rows.sparkSession
-    starts = [first for first, _ in id_ranges(rows, order, waves)[1:]]
-    wave = F.expr(" + ".join(["0", *(f"int({order} >= {start}L)" for start in starts)]))
+    starts = [first for first, _ in id_ranges(rows, order, waves)]
+    if not starts:
+        rows.write.format(file_format).save(f"{landing}/wave-00000")
+        yield 0
+        return
+    # All waves are written in one pass, out of sight, and each then lands by a rename.
     staging = f"{scratch_folder(spark, 'waves')}/rows"
+    wave = F.expr(" + ".join(f"int({order} >= {start}L)" for start in starts))
     rows.withColumn("wave", wave).write.partitionBy("wave").format(file_format).save(staging)
     files = FileSystem(spark, landing)
-    files.make_folder(landing)
-    for number in range(len(starts) + 1):
+    for number in range(1, len(starts) + 1):
         if files.exists(f"{staging}/wave={number}"):
             files.move(f"{staging}/wave={number}", f"{landing}/wave-{number:05d}")
-        yield number
+            yield number

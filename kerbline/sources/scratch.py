@@ -5,7 +5,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kerbline.sources.filesystem import FileSystem
 
@@ -36,6 +36,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The checkpointed rows followed by the values of some aggregates over them, all from one job."""
+    observation = Observation()
+    named = {f"figure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    rows = checkpointed(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    figures = observation.get
+    return rows, *(figures[name] for name in named)
+
+
 @contextmanager
 def spooled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Keep ``rows`` as Parquet in the shared folder for the length of a block, read through ``spark``.

@@ -12,6 +12,7 @@ readers never see. Nothing is deleted, so readers of an earlier commit are never
 A store takes one writer at a time; a writer that finds its commit number taken fails.
 """
 
+import copy
 import itertools
 import json
 import uuid
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import month_of
-from kerbline.operators.keys import last_per_key, rows_with_keys
+from kerbline.operators.keys import last_per_key, narrow_to_batch
 from kerbline.schema import ddl
 from kerbline.sources.filesystem import FileSystem
 from kerbline.sources.scratch import scratch_folder
@@ -34,6 +35,9 @@ from kerbline.sources.tables import empty_table
 
 MAX_CHANGE_SETS = 16
 
+# Up to this size, joining a whole table is quicker than first narrowing it down to a batch.
+SMALL_TABLE_BYTES = 32 * 2**20
+
 
 @dataclass
 class Table:
@@ -46,6 +50,7 @@ class Table:
     linked: list[str] = field(default_factory=list)  # Parquet paths outside the store, which are only read.
     writes: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)  # Writes whose rows supersede earlier rows of their key.
+    size: int = 0  # Bytes in all of the above.
     revision: int = 0  # The commit that last changed the table.
 
 
@@ -55,8 +60,8 @@ class Snapshot:
     def __init__(self, store: "Store", number: int, state: Mapping):
         self.store = store
         self.number = number
-        self.tables = {name: Table(**table) for name, table in state.get("tables", {}).items()}
-        self.progress = dict(state.get("progress", {}))
+        self.tables = {name: Table(**table) for name, table in state["tables"].items()}
+        self.progress = state["progress"]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -78,10 +83,10 @@ class Snapshot:
         return rows
 
     def matching(self, name: str, batch: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``batch``."""
+        """The part of a table that a join with ``batch`` on the key needs. It may hold other rows too."""
         table = self._table(name)
         rows = self.read(name)
-        return rows_with_keys(rows, batch, table.key) if table.linked or table.writes else rows
+        return rows if table.size <= SMALL_TABLE_BYTES else narrow_to_batch(rows, batch, table.key[0])
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
@@ -131,7 +136,11 @@ class Transaction(Snapshot):
     def link(self, name: str, path: str) -> None:
         """Add existing Parquet data to a table without moving it. Later changes never touch ``path``."""
         table = self._table(name)
-        table.linked.append(FileSystem(self.store.spark, path).qualified(path))
+        files = FileSystem(self.store.spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        table.linked.append(files.qualified(path))
+        table.size += files.total_bytes(path)
         table.revision = self.number
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -146,7 +155,8 @@ class Transaction(Snapshot):
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` the table doesn't hold yet, so that adding them again changes nothing."""
         if name in self:
-            rows = rows.join(rows_with_keys(self.read(name), rows, key), list(key), "left_anti")
+            rows = rows.join(self.matching(name, rows), list(key), "left_anti")
+        self.ensure(name, dict(rows.dtypes), key)
         self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
@@ -170,6 +180,7 @@ class Transaction(Snapshot):
         write = self._write(name, rows)
         table = self.tables[name]
         table.linked, table.writes, table.changes = [], [write], []
+        table.size = self._size(name, write)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, running their Spark jobs side by side."""
@@ -197,6 +208,7 @@ class Transaction(Snapshot):
             rows = rows.sortWithinPartitions(*partition, *table.sort_by)
         write = f"{self.number:08d}-{next(self._write_numbers):03d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition).parquet(self._folder(name, write))
+        table.size += self._size(name, write)
         table.revision = self.number
         return write
 
@@ -206,15 +218,15 @@ class Transaction(Snapshot):
     def _fold_changes(self, name: str) -> None:
         """Merge the change sets into one, or into the table itself once they weigh a quarter of it."""
         table = self.tables[name]
-        changes = [self._folder(name, write) for write in table.changes]
-        base = [*table.linked, *(self._folder(name, write) for write in table.writes)]
-        if 4 * self._total_bytes(changes) >= self._total_bytes(base):
+        changes_size = sum(self._size(name, write) for write in table.changes)
+        if 4 * changes_size >= table.size:
             self.replace(name, self.read(name))
         else:
             table.changes = [self._write(name, self._latest_changes(name))]
+            table.size -= changes_size
 
-    def _total_bytes(self, paths: Sequence[str]) -> int:
-        return sum(FileSystem(self.store.spark, path).total_bytes(path) for path in paths)
+    def _size(self, name: str, write: str) -> int:
+        return self.store.files.total_bytes(self._folder(name, write))
 
 
 class Store:
@@ -222,8 +234,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._files = FileSystem(spark, root)
-        self.root = self._files.qualified(root)
+        self.files = FileSystem(spark, root)
+        self.root = self.files.qualified(root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -240,15 +252,18 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything written in the block at once, or nothing if the block raises."""
         number, state = self._latest_commit()
-        transaction = Transaction(self, number + 1, state)
+        transaction = Transaction(self, number + 1, copy.deepcopy(state))
         yield transaction
         tables = {name: asdict(table) for name, table in transaction.tables.items()}
-        commit = json.dumps({"tables": tables, "progress": transaction.progress}, indent=1)
-        self._files.create_text(self._commit_path(transaction.number), commit)
+        new_state = {"tables": tables, "progress": transaction.progress}
+        if new_state != state:
+            self.files.create_text(self._commit_path(transaction.number), json.dumps(new_state, indent=1))
 
     def _latest_commit(self) -> tuple[int, dict]:
-        number = self._files.count(f"{self.root}/commits/*.json")
-        return number, json.loads(self._files.read_text(self._commit_path(number))) if number else {}
+        number = self.files.count(f"{self.root}/commits/*.json")
+        if not number:
+            return 0, {"tables": {}, "progress": {}}
+        return number, json.loads(self.files.read_text(self._commit_path(number)))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:08d}.json"

@@ -10,6 +10,7 @@ from kerbline.plans.api_load import checked_entries, load_entries
 from kerbline.plans.feed_load import RECENCY, quarantine_keyless, with_previous
 from kerbline.plans.request_table import REQUESTS, ensure_request_table
 from kerbline.schema import COLUMNS, KEY
+from kerbline.sources.scratch import spooled
 from kerbline.sources.store import Store, Transaction
 from kerbline.streaming.runner import replay, start_stream
 
@@ -40,9 +41,10 @@ def keep_one_sighting(
 def ingest_pages(pages: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Store each request once, from its first record, along with the ``page_id``. Pages must land in order."""
 
-    def load_batch(transaction: Transaction, entries: DataFrame) -> None:
+    def load_batch(transaction: Transaction, batch: DataFrame) -> None:
         ensure_request_table(transaction, {"page_id": "bigint"})
-        load_entries(transaction, entries)
+        with spooled(batch, store.spark) as entries:
+            load_entries(transaction, entries)
 
     return start_stream(checked_entries(pages), store, "ingest_pages", load_batch, interval)
 

@@ -18,7 +18,7 @@ from kerbline.plans.feed_load import RECENCY
 from kerbline.schema import KEY
 from kerbline.sources.store import Store, Transaction
 from kerbline.streaming.ingest import keep_one_sighting
-from kerbline.streaming.runner import replay, start_stream
+from kerbline.streaming.runner import BatchHandler, replay, start_stream
 
 LIVE_MONTHLY_VOLUME = "live_monthly_volume"
 LIVE_HEAT_WINDOWS = "live_heat_windows"
@@ -26,12 +26,23 @@ LIVE_TYPE_COUNTS = "live_type_counts"
 LIVE_TOP_TYPES = "live_top_types"
 
 
-def _moves(transaction: Transaction, result: str, batch: DataFrame, columns: Sequence[str], latest: bool) -> DataFrame:
-    """How a batch changes the requests behind a result, each standing by its latest sighting or first arrival."""
+def _follow_moves(
+    feed: DataFrame,
+    store: Store,
+    result: str,
+    columns: Sequence[str],
+    latest: bool,
+    apply_moves: BatchHandler,
+    interval: str | None,
+) -> StreamingQuery:
+    """Pass on each batch's signed moves, a request standing by its latest sighting or else by its first arrival."""
     order = RECENCY if latest else ("arrival_id",)
-    sightings = batch.select(KEY, *order, *columns)
-    changed = keep_one_sighting(transaction, f"{result}_requests", sightings, order, latest, remember=columns)
-    return signed_moves(changed, columns)
+
+    def follow_batch(transaction: Transaction, sightings: DataFrame) -> None:
+        changed = keep_one_sighting(transaction, f"{result}_requests", sightings, order, latest, remember=columns)
+        apply_moves(transaction, signed_moves(changed, columns))
+
+    return start_stream(feed.select(KEY, *order, *columns), store, result, follow_batch, interval)
 
 
 def _updated(transaction: Transaction, table: str, deltas: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -42,49 +53,42 @@ def _updated(transaction: Transaction, table: str, deltas: DataFrame, by: Sequen
 def track_monthly_volume(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Count requests by month and borough, each once, as it first arrived."""
 
-    def count_batch(transaction: Transaction, batch: DataFrame) -> None:
-        moves = _moves(transaction, LIVE_MONTHLY_VOLUME, batch, ["created_date", "borough"], latest=False)
+    def count(transaction: Transaction, moves: DataFrame) -> None:
         counts = _updated(transaction, LIVE_MONTHLY_VOLUME, monthly_counts(moves), ["month", "borough"])
         transaction.replace(LIVE_MONTHLY_VOLUME, counts)
 
-    return start_stream(feed, store, LIVE_MONTHLY_VOLUME, count_batch, interval)
+    columns = ["created_date", "borough"]
+    return _follow_moves(feed, store, LIVE_MONTHLY_VOLUME, columns, latest=False, apply_moves=count, interval=interval)
 
 
 def track_heat_windows(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Watch each borough's share of heat complaints over 24 hours of filing, moving on every 6 hours."""
 
-    def count_batch(transaction: Transaction, batch: DataFrame) -> None:
-        columns = ["created_date", "borough", "complaint_type"]
-        deltas = (
-            _moves(transaction, LIVE_HEAT_WINDOWS, batch, columns, latest=False)
-            .where(has_known_borough())
-            .select(
-                F.window("created_date", "24 hours", "6 hours")["start"].alias("window_start"),
-                "borough",
-                F.col("complaint_count").alias("total"),
-                F.when(is_heat(), F.col("complaint_count")).otherwise(0).alias("heat_cnt"),
-            )
+    def count(transaction: Transaction, moves: DataFrame) -> None:
+        deltas = moves.where(has_known_borough()).select(
+            F.window("created_date", "24 hours", "6 hours")["start"].alias("window_start"),
+            "borough",
+            F.col("complaint_count").alias("total"),
+            F.when(is_heat(), F.col("complaint_count")).otherwise(0).alias("heat_cnt"),
         )
         windows = _updated(transaction, LIVE_HEAT_WINDOWS, deltas, ["window_start", "borough"])
         transaction.replace(LIVE_HEAT_WINDOWS, windows.withColumn("pct_heat", percent("heat_cnt", "total")))
 
-    return start_stream(feed, store, LIVE_HEAT_WINDOWS, count_batch, interval)
+    columns = ["created_date", "borough", "complaint_type"]
+    return _follow_moves(feed, store, LIVE_HEAT_WINDOWS, columns, latest=False, apply_moves=count, interval=interval)
 
 
 def track_top_types(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Publish each borough's ten leading types after every batch, following corrections and closures."""
+    by = ["borough", "complaint_type"]
 
-    def rank_batch(transaction: Transaction, batch: DataFrame) -> None:
-        by = ["borough", "complaint_type"]
-        deltas = (
-            _moves(transaction, LIVE_TOP_TYPES, batch, [*by, "status"], latest=True)
-            .where(has_known_borough())
-            .selectExpr(*by, "complaint_count", f"if(status <=> '{CLOSED}', 0, complaint_count) AS open_count")
-        )
+    def rank(transaction: Transaction, moves: DataFrame) -> None:
+        open_count = f"if(status <=> '{CLOSED}', 0, complaint_count) AS open_count"
+        deltas = moves.where(has_known_borough()).selectExpr(*by, "complaint_count", open_count)
         transaction.replace(LIVE_TYPE_COUNTS, _updated(transaction, LIVE_TYPE_COUNTS, deltas, by))
         transaction.replace(LIVE_TOP_TYPES, rank_types(transaction.read(LIVE_TYPE_COUNTS)))
 
-    return start_stream(feed, store, LIVE_TOP_TYPES, rank_batch, interval)
+    return _follow_moves(feed, store, LIVE_TOP_TYPES, [*by, "status"], latest=True, apply_moves=rank, interval=interval)
 
 
 def run_stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

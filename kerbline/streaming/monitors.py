@@ -10,7 +10,8 @@ from kerbline.functions.rules import CLOSED, CLOSURE_LIMIT
 from kerbline.functions.times import DAY, HOUR, day_of, epoch_micros, micros_between
 from kerbline.quality.csv_profile import column_values, value_statistics
 from kerbline.schema import KEY
-from kerbline.sources.csv_text import cut_contents
+from kerbline.sources.csv_files import content_records
+from kerbline.sources.scratch import spooled
 from kerbline.sources.store import Store, Transaction
 from kerbline.streaming.runner import replay, start_stream
 
@@ -29,7 +30,7 @@ def profile_csv_files(files: DataFrame, store: Store, interval: str | None = Non
     """Profile CSV columns by day of landing and header name, so that a broken download shows the same day."""
     key = ["day", "column_name"]
     profile = (
-        column_values(cut_contents(files.select(day_of("landed_at").alias("day"), "content")))
+        column_values(content_records(files.select(day_of("landed_at").alias("day"), "content")))
         .where("array_position(header, column_name) = place + 1")
         .groupBy(*key)
         .agg(F.expr("count_if(record_no = 0) AS files"), *value_statistics())
@@ -69,7 +70,12 @@ def track_closures(feed: DataFrame, store: Store, interval: str | None = None) -
         F.expr(f"max(if(status != '{CLOSED}', observed_at, NULL)) AS last_seen_open"),
         F.max("observed_at").alias("last_seen"),
     )
-    return start_stream(timelines, store, CLOSURE_OUTCOMES, _record_outcomes, interval)
+
+    def record_batch(transaction: Transaction, batch: DataFrame) -> None:
+        with spooled(batch, store.spark) as changed_timelines:
+            _record_outcomes(transaction, changed_timelines)
+
+    return start_stream(timelines, store, CLOSURE_OUTCOMES, record_batch, interval)
 
 
 def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:

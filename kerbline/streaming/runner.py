@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.schema import INPUT_TYPES, ddl
 from kerbline.sources.replay import land_in_waves
-from kerbline.sources.scratch import scratch_folder, spooled
+from kerbline.sources.scratch import scratch_folder
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_table
 
@@ -51,8 +51,8 @@ def start_stream(
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with spooled(batch, store.spark) as batch_rows, store.transaction() as transaction:
-            handle(transaction, batch_rows)
+        with store.transaction() as transaction:
+            handle(transaction, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

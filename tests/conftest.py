@@ -5,6 +5,8 @@ import pytest
 
 from kerbline.session import build_session
 from kerbline.sources.store import Store
+from tests.odd_city import odd_tables
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,12 @@ def city(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_city(tmp_path_factory) -> str:
+    """A data folder of edge cases."""
+    return write_data_folder(tmp_path_factory.mktemp("odd_city"), **odd_tables())
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -6,11 +6,12 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.schema import INPUT_TYPES
+from kerbline.schema import INPUT_TYPES, ddl
 from kerbline.sql_statements import statement
 
 ARROW_TYPES = {
@@ -33,9 +34,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    table = arrow_table(name, rows)
-    schema = ", ".join(f"{column} {data_type}" for column, data_type in INPUT_TYPES[name].items())
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(arrow_table(name, rows), ddl(INPUT_TYPES[name]))
 
 
 def requests_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -43,6 +42,26 @@ def requests_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, "service_requests", ({"unique_key": key, **row} for key, row in enumerate(rows, start=1)))
 
 
+def sighting(arrival_id: int, key: int | None, **values) -> dict:
+    """A row of the feed."""
+    noon = at("2024-02-01 12:00")
+    return {"arrival_id": arrival_id, "landed_at": noon, "observed_at": noon, "unique_key": key, **values}
+
+
+def read_pandas(data_dir: str, name: str = "service_requests") -> pd.DataFrame:
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+
+
+def closure_hours(requests: pd.DataFrame) -> pd.DataFrame:
+    """The valid closures, with their ``hours``."""
+    hours = (requests.closed_date - requests.created_date) / pd.Timedelta(hours=1)
+    return requests.assign(hours=hours).query("0 <= hours < 720")
+
+
+def located(requests: pd.DataFrame) -> pd.DataFrame:
+    return requests.query("abs(latitude) <= 90 and abs(longitude) <= 180 and (latitude != 0 or longitude != 0)")
+
+
 def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every input table; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -3,13 +3,7 @@
 import pytest
 
 from tests.jobs import STATED_JOBS
-from tests.odd_city import odd_tables
-from tests.support import assert_same_rows, rows_of, stated_result, write_data_folder
-
-
-@pytest.fixture(scope="module")
-def odd_city(tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("odd_city"), **odd_tables())
+from tests.support import assert_same_rows, rows_of, stated_result
 
 
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)

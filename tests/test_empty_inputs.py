@@ -1,0 +1,31 @@
+"""A scheduled job can find nothing to do, and must not fail over it."""
+
+import pytest
+
+from kerbline.models import agency_routing, borough_imputation
+from tests.jobs import OPEN_ENDED_JOBS, STATED_JOBS
+from tests.support import write_data_folder
+
+NEED_EXAMPLES = (agency_routing.run_predict_agency, borough_imputation.run_impute_borough)
+FIXED_ROWS = {
+    "run_summary_kpis": 1,
+    "run_dashboard_refresh": 4,
+    "run_api_to_dashboard": 4,
+    "run_cleaning_loss_report": 5,
+    "run_profile_staged_columns": 12,
+    "run_profile_sample_estimates": 12,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_city(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty_city"))
+
+
+@pytest.mark.parametrize("job", [*STATED_JOBS, *OPEN_ENDED_JOBS], ids=lambda job: job.__name__)
+def test_empty_tables(spark, empty_city, job):
+    if job in NEED_EXAMPLES:
+        with pytest.raises(ValueError):
+            job(spark, empty_city)
+    else:
+        assert len(job(spark, empty_city).collect()) == FIXED_ROWS.get(job.__name__, 0)
