@@ -47,8 +47,10 @@ def earlier_neighbours(events: DataFrame, radius_m: float, window: int, leaf_siz
         return reach.compare(visitors, members)
     crowded = broadcast_if_small(crowded, crowded_bytes)
     bundles = [reach.compare(visitors.join(crowded, _BOX, "left_anti"), members.join(crowded, _BOX, "left_anti"))]
-    members = checkpointed(members.join(crowded, _BOX, "left_semi").selectExpr("box AS parent", "*"))
-    visitors = checkpointed(visitors.join(crowded, _BOX, "left_semi"))
+    # A crowd tends to lie in few files, so it is dealt out by id before the work on it multiplies.
+    members = members.join(crowded, _BOX, "left_semi").selectExpr("box AS parent", "*")
+    members = checkpointed(members.repartition("member.id"))
+    visitors = checkpointed(visitors.join(crowded, _BOX, "left_semi").repartition("event.id"))
     while True:
         boxes = lookup_side(_outlines(members))
         visits = reach.visit(visitors, boxes)

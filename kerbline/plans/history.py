@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import day_of
+from kerbline.functions.times import DAY, HOUR, day_of, micros_between
 from kerbline.operators.keys import last_per_key
+from kerbline.operators.quantiles import exact_quantiles
 from kerbline.schema import KEY
 from kerbline.sources.scratch import checkpointed
 from kerbline.sources.store import Store
@@ -88,6 +89,24 @@ def _day_context(turns: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How often requests go from one status to the next, or change agency, and after how many hours.
+
+    Rows that leave 'Closed' are reopenings, which the stored table cannot show.
+    """
+    following = history.selectExpr(KEY, "version - 1 AS version", "status AS to_status", "agency AS to_agency")
+    steps = history.join(following, [KEY, "version"]).select(
+        F.col("status").alias("from_status"),
+        "to_status",
+        F.expr("agency IS DISTINCT FROM to_agency AS agency_changed"),
+        micros_between("valid_from", "valid_to").alias("wait"),
+    )
+    by = ["from_status", "to_status", "agency_changed"]
+    return exact_quantiles(checkpointed(steps), by, "wait", {"p50": 0.5, "p90": 0.9}, value_span=90 * DAY).selectExpr(
+        *by, "size AS transitions", f"p50 / {HOUR} AS p50_hours", f"p90 / {HOUR} AS p90_hours"
+    )
+
+
 def write_status_history(store: Store, feed: DataFrame) -> DataFrame:
     """Rebuild the history table from the whole feed, and return it as written."""
     with store.transaction() as transaction:
@@ -97,3 +116,7 @@ def write_status_history(store: Store, feed: DataFrame) -> DataFrame:
 
 def run_request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_status_history(Store.temporary(spark), read_table(spark, data_dir, "request_feed"))
+
+
+def run_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status_transitions(run_request_status_history(spark, data_dir))

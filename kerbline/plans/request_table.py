@@ -41,12 +41,20 @@ def reset_request_table(store: Store) -> None:
 
 
 def write_requests(store: Store, requests: DataFrame) -> None:
-    """Make typed rows with unique keys, such as another database's table, the whole content of the table."""
+    """Make typed rows, whose keys are known to be unique, the whole content of the table."""
     with store.transaction() as transaction:
         ensure_request_table(transaction)
         transaction.replace(REQUESTS, requests)
 
 
+def import_requests(store: Store, requests: DataFrame) -> None:
+    """Like :func:`write_requests` for rows from elsewhere, which are refused if a key is null or repeated."""
+    offender = requests.groupBy(KEY).count().where(f"count > 1 OR {KEY} IS NULL").first()
+    if offender:
+        raise ValueError(f"{offender['count']} rows have the key {offender[KEY]}")
+    write_requests(store, requests.select(*REQUEST_TYPES))
+
+
 def working_copy(spark: SparkSession, data_dir: str) -> Store:
     """A scratch store whose request table starts out as the data folder's, sharing its files."""
     store = Store.temporary(spark)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from kerbline.functions.parsing import is_blank
 from kerbline.operators.ranking import top_per_group
 from kerbline.quality.staged import SUSPECTS_SHOWN, is_suspect
-from kerbline.sources.csv_files import LandedCsv, field_named, file_records
+from kerbline.sources.csv_files import LandedCsv, content_records, field_named, file_records
 from kerbline.sources.replay import land_csv_files
 from kerbline.sources.store import Store
-from kerbline.sources.tables import read_borough_names
+from kerbline.sources.tables import read_archive, read_borough_names
 
 CSV_PROFILE = "csv_profile"
 CSV_SUSPECTS = "csv_suspects"
@@ -86,3 +86,7 @@ def run_csv_profile_report(spark: SparkSession, data_dir: str, csv_path: str | N
     """The profile of the files at ``csv_path``, by default the archived ones."""
     path = csv_path or land_csv_files(spark, data_dir)
     return write_profile(Store.temporary(spark), path, read_borough_names(spark, data_dir))
+
+
+def run_csv_row_slice(spark: SparkSession, data_dir: str, start: int = 11, length: int = 10) -> DataFrame:
+    return record_slice(content_records(read_archive(spark, data_dir, "csv_files")), start, length)

@@ -29,17 +29,17 @@ class FileSystem:
         """How many files and folders match a glob pattern."""
         return len(self._matches(pattern))
 
+    def paths(self, pattern: str) -> list[str]:
+        return sorted(match.getPath().toString() for match in self._matches(pattern))
+
     def total_bytes(self, pattern: str) -> int:
         """The size of everything at or under the paths that match a glob pattern."""
         return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in self._matches(pattern))
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a fresh name under ``parent``. It is removed when the application ends."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(path)
+        self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
         return path
 

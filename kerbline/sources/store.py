@@ -15,6 +15,7 @@ A store takes one writer at a time; a writer that finds its commit number taken
 import copy
 import itertools
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,8 @@ from kerbline.sources.filesystem import FileSystem
 from kerbline.sources.scratch import scratch_folder
 from kerbline.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 MAX_CHANGE_SETS = 16
 
 # Up to this size, joining a whole table is quicker than first narrowing it down to a batch.
@@ -88,6 +91,12 @@ class Snapshot:
         rows = self.read(name)
         return rows if table.size <= SMALL_TABLE_BYTES else narrow_to_batch(rows, batch, table.key[0])
 
+    def unused_folders(self) -> list[str]:
+        """Folders of failed or superseded writes up to this commit, which can go once nobody reads older ones."""
+        used = {self._folder(name, write) for name, table in self.tables.items() for write in table.writes + table.changes}
+        folders = self.store.files.paths(self._folder("*", "*"))
+        return [path for path in folders if path not in used and path.rsplit("=", 1)[1] < f"{self.number + 1:08d}"]
+
     def _table(self, name: str) -> Table:
         if name not in self.tables:
             raise LookupError(f"{self.store.root} has no table {name!r}")
@@ -258,6 +267,8 @@ class Store:
         new_state = {"tables": tables, "progress": transaction.progress}
         if new_state != state:
             self.files.create_text(self._commit_path(transaction.number), json.dumps(new_state, indent=1))
+            changed = [name for name, table in tables.items() if table != state["tables"].get(name)]
+            logger.info("Commit %d of %s changed %s", transaction.number, self.root, ", ".join(changed))
 
     def _latest_commit(self) -> tuple[int, dict]:
         number = self.files.count(f"{self.root}/commits/*.json")

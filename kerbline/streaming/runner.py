@@ -6,7 +6,8 @@ and merges by key, so that a repeated batch changes nothing. Together that is ex
 No job sets a watermark, because sightings come weeks late and still have to count.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,14 @@ LANDINGS = {
     "request_feed": ("parquet", "arrival_id"),
 }
 
+# State that is never evicted outgrows the heap, so it is kept on disk, and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 BatchHandler = Callable[[Transaction, DataFrame], object]
 StreamJob = Callable[[DataFrame, Store], StreamingQuery]
 
@@ -55,13 +64,27 @@ def start_stream(
             handle(transaction, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(commit_batch)
-        .outputMode("update")
-        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(rows.sparkSession):
+        return (
+            rows.writeStream.foreachBatch(commit_batch)
+            .outputMode("update")
+            .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query starts and takes its copy."""
+    added = [name for name in _STATE_SETTINGS if name not in spark.conf.getAll]
+    for name in added:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, job: StreamJob, waves: int = 3) -> Store:

@@ -12,7 +12,7 @@ from kerbline.models import (
 )
 from kerbline.operators import cleaning
 from kerbline.plans import api_load, csv_load, feed_load, history, publish, request_table, staged_load
-from kerbline.quality import api_audits, csv_profile, repair, staged
+from kerbline.quality import api_audits, csv_profile, repair, staged, stored
 from kerbline.sources import api_pages, csv_files
 from kerbline.streaming import ingest, live_counts, monitors
 
@@ -59,6 +59,7 @@ STATED_JOBS = {
     feed_load.run_daily_incremental_load: "plans/day_ledger",
     feed_load.run_upsert_latest_requests: "plans/merged_table",
     history.run_request_status_history: "plans/status_history",
+    history.run_status_transitions: "plans/status_transitions",
     publish.run_dashboard_refresh: "plans/dashboard_measures",
     publish.run_api_to_dashboard: "plans/dashboard_of_quarter",
     publish.run_monthly_volume_refresh: "plans/moved_monthly_volume",
@@ -70,11 +71,14 @@ STATED_JOBS = {
     api_audits.run_api_paging_audit: "quality/paging_audit",
     api_audits.run_api_field_drift: "quality/field_drift",
     csv_profile.run_csv_profile_report: "quality/csv_profile",
+    csv_profile.run_csv_row_slice: "quality/csv_row_slice",
     staged.run_profile_staged_columns: "quality/staged_column_profile",
     staged.run_shifted_rows: "quality/shifted_rows",
     staged.run_staged_row_slice: "quality/staged_row_slice",
     staged.run_cleaning_loss_report: "quality/cleaning_loss_report",
     staged.run_duplicate_key_conflicts: "quality/duplicate_key_conflicts",
+    stored.run_stored_table_audit: "quality/stored_table_audit",
+    stored.run_spelling_variants: "quality/spelling_variants",
     api_pages.run_read_api_pages: "sources/page_records",
     csv_files.run_read_csv_files: "sources/csv_records",
     csv_files.run_csv_header_check: "sources/csv_header_check",

@@ -33,6 +33,7 @@ POSITIONS = [
     (90.0, 120.0),
     (0.0, 0.0),
     (91.0, 1.0),
+    (1e300, float("-inf")),
     (float("nan"), 1.0),
     (31.1, None),
     (None, None),
