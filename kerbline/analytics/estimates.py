@@ -57,7 +57,9 @@ def approx_frequent_locations(requests: DataFrame, share: float = 0.001) -> Data
     counts just those, so no false candidate is left and the long tail of addresses is never shuffled.
     """
     locations = _located(requests).select("latitude", "longitude")
-    sketch = locations.select(F.struct("latitude", "longitude").alias("location")).freqItems(["location"], share)
+    # One task merges all sketches, so each core builds one instead of each file.
+    per_core = locations.coalesce(requests.sparkSession.sparkContext.defaultParallelism)
+    sketch = per_core.select(F.struct("latitude", "longitude").alias("location")).freqItems(["location"], share)
     candidates = sketch.selectExpr("explode(location_freqItems) AS candidate").select("candidate", "candidate.*")
     counts = (
         locations.join(F.broadcast(candidates.distinct()), ["latitude", "longitude"], "left")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import chord_m, great_circle_m
 from kerbline.functions.rules import has_created_date, has_text, is_located
-from kerbline.functions.times import DAY, HOUR, SECOND, day_of, epoch_micros, micros_between
+from kerbline.functions.times import DAY, HOUR, SECOND, epoch_micros, hour_number, micros_between
 from kerbline.operators.components import connected_components
 from kerbline.operators.joins import lookup_side
 from kerbline.operators.neighbours import earlier_neighbours
+from kerbline.operators.skew import split_hot_groups
 from kerbline.schema import KEY
 from kerbline.sources.scratch import checkpointed
 from kerbline.sources.tables import read_requests
@@ -24,6 +25,7 @@ NEARBY_M = 100.0
 SHORTLY = 2 * HOUR
 
 _SITE = ("latitude", "longitude", "complaint_type")
+_SOUND_CLOSURE = "if(closed_date >= created_date, closed_date, NULL)"
 
 
 def _reports(requests: DataFrame) -> DataFrame:
@@ -85,41 +87,45 @@ def repeat_location_episodes(requests: DataFrame, max_gap: int = 7 * DAY) -> Dat
 
     ``returns`` counts the requests that came after their predecessor had already been closed.
 
-    An address can hold a large part of all requests, so its history is never sorted in one piece.
-    Requests are summed up per instant, instants are joined within each day, and only then are days joined.
+    An address that holds a large part of all requests is not sorted in one piece. Its requests are summed up
+    per instant and joined within each hour first, which leaves it one run per hour.
     """
-    last_closed = f"max_by(if(closed_date >= created_date, closed_date, NULL), {KEY})"
-    instants = (
-        _reports(requests)
-        .groupBy(*_SITE, "created_date")
-        .agg(
-            F.min(KEY).alias("first_key"),
-            F.count("*").alias("requests"),
-            F.expr(f"count_if(closed_date = created_date) - int({last_closed} <=> created_date) AS returns"),
-            F.expr(f"{last_closed} AS last_closed"),
-        )
-        .withColumns({name: F.col("created_date") for name in ("first_created", "last_created")})
-        .withColumn("day", day_of("created_date"))
+    ordinary, hot = split_hot_groups(_reports(requests), _SITE)
+    times = ["created_date AS first_created", "created_date AS last_created"]
+    runs = ordinary.selectExpr(
+        *_SITE, *times, f"{KEY} AS first_key", f"{_SOUND_CLOSURE} AS last_closed", "1L AS requests", "0L AS returns"
     )
-    episodes = _join_runs(_join_runs(instants, [*_SITE, "day"], max_gap), _SITE, max_gap)
-    return episodes.where("requests > 1").select(
-        "first_key", *_SITE, "first_created", "last_created", "requests", "returns"
+    if hot is not None:
+        instants = _runs_per_instant(hot).selectExpr("*", *times).withColumn("hour", hour_number("created_date"))
+        runs = runs.union(_join_runs(instants, [*_SITE, "hour"], max_gap).select(*runs.columns))
+    episodes = _join_runs(runs, _SITE, max_gap).where("requests > 1")
+    return episodes.select("first_key", *_SITE, "first_created", "last_created", "requests", "returns")
+
+
+def _runs_per_instant(reports: DataFrame) -> DataFrame:
+    """Among simultaneous requests, a request returns if the one with the next lower key was closed at once."""
+    last_closed = f"max_by({_SOUND_CLOSURE}, {KEY})"
+    return reports.groupBy(*_SITE, "created_date").agg(
+        F.min(KEY).alias("first_key"),
+        F.expr(f"{last_closed} AS last_closed"),
+        F.count("*").alias("requests"),
+        F.expr(f"count_if(closed_date = created_date) - int({last_closed} <=> created_date) AS returns"),
     )
 
 
 def _join_runs(runs: DataFrame, by: Sequence[str], max_gap: int) -> DataFrame:
     """Join consecutive runs of requests into longer runs, unless a gap parts them."""
-    in_order = Window.partitionBy(*by).orderBy("first_created")
+    in_order = Window.partitionBy(*by).orderBy("first_created", "first_key")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = {f"previous_{name}": F.lag(f"last_{name}").over(in_order) for name in ("created", "closed")}
     return (
-        runs.withColumn("previous", F.lag(F.struct("last_created", "last_closed")).over(in_order))
-        .withColumn("continues", micros_between("previous.last_created", "first_created") <= max_gap)
-        .withColumn("run", F.count_if(~F.col("continues")).over(so_far))
-        .groupBy(*by, "run")
+        runs.withColumns(previous)
+        .withColumn("continues", micros_between("previous_created", "first_created") <= max_gap)
+        .withColumn("run", F.last(F.expr("if(continues, NULL, first_key)"), ignorenulls=True).over(so_far))
+        .groupBy(*by, F.col("run").alias("first_key"))
         .agg(
-            F.min_by("first_key", "first_created").alias("first_key"),
-            F.max_by("last_closed", "first_created").alias("last_closed"),
-            F.expr("sum(returns) + count_if(continues AND previous.last_closed <= first_created) AS returns"),
+            F.expr("max_by(last_closed, struct(first_created, first_key)) AS last_closed"),
+            F.expr("sum(returns) + count_if(continues AND previous_closed <= first_created) AS returns"),
             F.sum("requests").alias("requests"),
             F.min("first_created").alias("first_created"),
             F.max("last_created").alias("last_created"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.catalog import data_folder_jobs, request_analyses
 from kerbline.operators.cleaning import conform
 from kerbline.plans import api_load, csv_load, feed_load, publish, request_table, staged_load
-from kerbline.plans.request_table import REQUESTS
+from kerbline.plans.request_table import DAY_LEDGER, REQUESTS
 from kerbline.quality import csv_profile
 from kerbline.schema import INPUT_TYPES, ddl
 from kerbline.session import build_session
@@ -64,6 +64,7 @@ _ARGUMENTS = {
     "--borough": {},
     "--complaint-type": {},
     "--agency": {},
+    "--batch-bytes": {"type": int, "default": 64 * 2**30, "help": "most input that one batch takes"},
     "--interval": {"help": "keep running, with a batch this often, as in '1 minute' (default: catch up and stop)"},
 }
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -158,7 +159,7 @@ def load_days(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the new requests of every feed day that isn't loaded yet, and show the ledger."""
     store = Store(spark, args.store)
     feed_load.load_days(store, _read_feed(spark, args.parquet), args.through or date.today() - timedelta(days=1))
-    return store.read(feed_load.DAY_LEDGER).orderBy("load_day", ascending=False)
+    return store.read(DAY_LEDGER).orderBy("load_day", ascending=False)
 
 
 @command("store", "parquet")
@@ -186,11 +187,12 @@ def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     return request_analyses()[args.analysis](Store(spark, args.store).read(REQUESTS))
 
 
-@command("store", "stream", "landing", "--interval")
+@command("store", "stream", "landing", "--interval", "--batch-bytes")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a landing folder."""
     name, job = STREAMS[args.stream]
-    job(read_stream(spark, name, args.landing), Store(spark, args.store), args.interval).awaitTermination()
+    rows = read_stream(spark, name, args.landing, args.batch_bytes)
+    job(rows, Store(spark, args.store), args.interval).awaitTermination()
 
 
 @command("store", "target")

@@ -33,6 +33,11 @@ def epoch_micros(column: str) -> Column:
     return micros_between("TIMESTAMP_NTZ '1970-01-01'", column)
 
 
+def hour_number(column: str) -> Column:
+    """A number that is the same within an hour and never falls as time goes on."""
+    return F.call_function("div", epoch_micros(column), F.lit(HOUR))
+
+
 def within_days(time: Column, first_day: date, last_day: date) -> Column:
     """From 00:00:00 on the first day to 23:59:59 sharp on the last, which is how the source API cuts a range."""
     if first_day > last_day:

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.rules import has_text
 from kerbline.models.holdout import TRAIN_BEFORE, filed_before, saved_and_reloaded
+from kerbline.operators.joins import once_per_input
 from kerbline.schema import KEY
 from kerbline.sources.scratch import checkpointed
 from kerbline.sources.tables import read_requests
 
+_INPUTS = ("descriptor", "location_type")
+
 
 def _with_clues(rows: DataFrame) -> DataFrame:
     """Add ``clues``: the place, and the descriptor and its words, each alone and at that place.
@@ -34,7 +37,7 @@ def fit_agency(requests: DataFrame) -> PipelineModel:
     """Learn from the requests that name an agency. Equal descriptions are counted first and tokenised once."""
     examples = checkpointed(
         requests.where(has_text("agency"))
-        .groupBy("descriptor", "location_type", F.col("agency").alias("known_agency"))
+        .groupBy(*_INPUTS, F.col("agency").alias("known_agency"))
         .agg(F.count("*").alias("weight"))
     )
     if examples.isEmpty():
@@ -51,8 +54,12 @@ def score_agency(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add ``predicted_agency``, which is always one seen in training."""
     indexer, hasher, classifier = model.stages
     names = IndexToString(inputCol="prediction", outputCol="predicted_agency", labels=indexer.labels)
-    scored = names.transform(classifier.transform(hasher.transform(_with_clues(requests))))
-    return scored.select(*requests.columns, "predicted_agency")
+
+    def add_agency(descriptions: DataFrame) -> DataFrame:
+        predictions = classifier.transform(hasher.transform(_with_clues(descriptions)))
+        return names.transform(predictions).select(*_INPUTS, "predicted_agency")
+
+    return once_per_input(requests, _INPUTS, add_agency)
 
 
 def run_predict_agency(

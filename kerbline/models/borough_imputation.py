@@ -14,23 +14,24 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import grid_cell
 from kerbline.functions.rules import has_valid_zip, is_located
 from kerbline.models.holdout import TRAIN_BEFORE, filed_before, model_folder
-from kerbline.operators.joins import lookup_side
+from kerbline.operators.joins import broadcast_if_small, total_bytes
 from kerbline.operators.ranking import leader
 from kerbline.schema import KEY
+from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.tables import read_borough_names, read_requests
 
 _CELLS_PER_DEGREE = (16, 64, 256)
-_ANYWHERE = "anywhere"
+_ANYWHERE = -1
 
 
 def _clues() -> list[Column]:
-    """The places that a request is in; null where it doesn't say."""
+    """The places that a request is in, as numbers; null where it doesn't say. A zip is its own number."""
     cells = [
-        F.concat_ws(" ", F.lit(f"cell {level}"), grid_cell("latitude", level), grid_cell("longitude", level))
+        level * 2**40 + grid_cell("latitude", level).cast("bigint") * 2**20 + grid_cell("longitude", level)
         for level in _CELLS_PER_DEGREE
     ]
-    in_zip = F.when(has_valid_zip(), F.concat(F.lit("zip "), "incident_zip"))
-    return [in_zip, *(F.when(is_located(), cell) for cell in cells), F.lit(_ANYWHERE)]
+    in_zip = F.when(has_valid_zip(), F.col("incident_zip").cast("bigint"))
+    return [in_zip, *(F.when(is_located(), cell) for cell in cells)]
 
 
 def is_labelled(boroughs: Sequence[str]) -> Column:
@@ -41,7 +42,7 @@ def fit_boroughs(requests: DataFrame, boroughs: Sequence[str]) -> DataFrame:
     """One row per ``clue``, with the ``vote`` of the labelled requests there and its ``confidence``."""
     return (
         requests.where(is_labelled(boroughs))
-        .select("borough", F.explode(F.array(*_clues())).alias("clue"))
+        .select("borough", F.explode(F.array(*_clues(), F.lit(_ANYWHERE))).alias("clue"))
         .where("clue IS NOT NULL")
         .groupBy("clue", "borough")
         .agg(F.count("*").alias("votes"))
@@ -49,7 +50,7 @@ def fit_boroughs(requests: DataFrame, boroughs: Sequence[str]) -> DataFrame:
         .agg(
             leader("borough", "votes", F.lit(True)).alias("vote"),
             # One imagined dissenter keeps a handful of votes from outweighing hundreds.
-            F.expr(f"if(clue = '{_ANYWHERE}', 0, max(votes) / (sum(votes) + 1)) AS confidence"),
+            F.expr("max(votes) / (sum(votes) + 1) AS confidence"),
         )
     )
 
@@ -58,12 +59,20 @@ def score_boroughs(model: DataFrame, requests: DataFrame, boroughs: Sequence[str
     """Add ``predicted_borough``. Without any known clue it is the commonest borough."""
     if not boroughs:
         raise ValueError("there is no borough to choose from")
-    opinions = lookup_side(model).selectExpr("clue", "struct(confidence, vote) AS opinion")
-    scored = requests.withColumn("best", F.struct(F.lit(-1.0).alias("confidence"), F.lit(min(boroughs)).alias("vote")))
+    citywide = F.expr(f"max(if(clue = {_ANYWHERE}, vote, NULL))")
+    model, size, commonest = measured_checkpoint(model, total_bytes(model), citywide)
+    scored = requests.withColumns({"predicted_borough": F.lit(commonest or min(boroughs)), "surest": F.lit(0.0)})
     for clue in _clues():
-        scored = scored.withColumn("clue", clue).join(opinions, "clue", "left")
-        scored = scored.selectExpr(*requests.columns, "greatest(best, opinion) AS best")
-    return scored.selectExpr(*requests.columns, "best.vote AS predicted_borough")
+        scored = (
+            scored.withColumn("clue", clue)
+            .join(broadcast_if_small(model, size), "clue", "left")
+            .selectExpr(
+                *requests.columns,
+                "if(confidence > surest, vote, predicted_borough) AS predicted_borough",
+                "greatest(confidence, surest) AS surest",
+            )
+        )
+    return scored.drop("surest")
 
 
 def run_impute_borough(

@@ -11,13 +11,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.analytics.response_times import valid_closures
 from kerbline.functions.rules import CLOSURE_LIMIT, closing_micros, has_consistent_dates
 from kerbline.functions.times import DAY, HOUR, day_of
 from kerbline.models.holdout import TRAIN_BEFORE, filed_before, saved_and_reloaded
+from kerbline.operators.joins import once_per_input
 from kerbline.schema import KEY
 from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.tables import read_requests
@@ -45,6 +46,13 @@ def _fit(cells: DataFrame, estimator: Estimator, prior_labels: list[float]) -> P
     return Pipeline(stages=[hasher, estimator]).fit(cells)
 
 
+def _with_score(model: PipelineModel, requests: DataFrame, score: Column) -> DataFrame:
+    def add_score(cells: DataFrame) -> DataFrame:
+        return model.transform(cells).select(*_FEATURES, score)
+
+    return once_per_input(_with_features(requests), _FEATURES, add_score).drop("weekday")
+
+
 def fit_response_hours(requests: DataFrame) -> PipelineModel:
     """A regression of ``log(1 + hours)`` over the valid closures among the requests."""
     # Summed as whole millionths, the labels don't depend on the order of rows.
@@ -57,7 +65,7 @@ def fit_response_hours(requests: DataFrame) -> PipelineModel:
 def score_response_hours(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add ``predicted_hours``. Null and unseen values simply contribute nothing."""
     hours = F.expr(f"round(least(greatest(expm1(prediction), 0), {CLOSURE_LIMIT // HOUR}), 4) AS predicted_hours")
-    return model.transform(_with_features(requests)).select(*requests.columns, hours)
+    return _with_score(model, requests, hours)
 
 
 def with_slowness(requests: DataFrame) -> DataFrame:
@@ -78,8 +86,7 @@ def fit_slow_closure(requests: DataFrame) -> PipelineModel:
 
 def score_slow_closure(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add ``risk``: the probability that the request is still open after a week."""
-    risk = F.round(vector_to_array("probability")[1], 6).alias("risk")
-    return model.transform(_with_features(requests)).select(*requests.columns, risk)
+    return _with_score(model, requests, F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 
 def run_predict_response_hours(

@@ -6,7 +6,7 @@ plus a few yearly waves. Days that a load lost are left out, and days far from t
 lose their weight.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ _YEAR = 365.25
 _YEARLY_WAVES = 3
 _MAX_TREND_BENDS = 20
 _FITTING_STEPS = 30
+_LONGEST_SILENCE_DAYS = 365
 
 # A day keeps its full weight up to the first, and has none beyond the second, in robust standard deviations.
 _USUAL, _EXTREME = 2.5, 4.0
@@ -40,7 +41,8 @@ def robust_seasonal_trend(requests: DataFrame) -> DataFrame:
     """The daily count of each known borough and named type as ``trend + yearly + weekly + remainder``.
 
     ``day_kind`` is 'lost' for a day that a load lost citywide, 'outlier' for a day that was too far from
-    the fit to have any influence on it, and else 'normal'. Both show up in the remainder only.
+    the fit to have any influence on it, 'stray' for a date that lies over a year from the bulk of the data,
+    and else 'normal'. The first three show up in the remainder only.
     With less than a year and a half of data, ``yearly`` is 0, as it can't be told from the trend.
     """
     by = ["borough", "complaint_type"]
@@ -53,9 +55,8 @@ def robust_seasonal_trend(requests: DataFrame) -> DataFrame:
         trend = np.exp(effects["trend"])
         yearly, weekly = (np.exp(effects[name]) for name in ("yearly", "weekly"))
         trend, yearly, weekly = trend * yearly.mean() * weekly.mean(), yearly / yearly.mean(), weekly / weekly.mean()
-        return pd.DataFrame(
+        parts = pd.DataFrame(
             {
-                **dict(zip(by, key)),
                 "day": days,
                 "complaint_count": counts,
                 "trend": trend,
@@ -65,6 +66,11 @@ def robust_seasonal_trend(requests: DataFrame) -> DataFrame:
                 "day_kind": np.select([is_lost, weights == 0], ["lost", "outlier"], "normal"),
             }
         )
+        strays = series[~series["day"].between(days[0], days[-1])]
+        if len(strays):
+            unexplained = {"trend": 0.0, "yearly": 0.0, "weekly": 0.0, "remainder": strays["complaint_count"]}
+            parts = pd.concat([parts, strays.assign(**unexplained, day_kind="stray")])
+        return parts.assign(**dict(zip(by, key)))
 
     schema = """borough string, complaint_type string, day int, complaint_count bigint,
         trend double, yearly double, weekly double, remainder double, day_kind string"""
@@ -86,7 +92,8 @@ def forecast_daily_volume(
         # A term for the last four weeks lets the forecast start from the current level.
         recent = _Terms((days > past[-1] - 28)[:, None], np.array([0.02]))
         relevance = np.concatenate([~is_lost * 0.5 ** ((past[-1] - past) / (2 * _YEAR)), np.zeros(horizon)])
-        effects, _ = _fit(_counts_on(days, series), {**_seasonal_terms(days, past[-1], 0.1), "recent": recent}, relevance)
+        terms = {**_seasonal_terms(days, past[-1], swing=0.1), "recent": recent}
+        effects, _ = _fit(_counts_on(days, series), terms, relevance)
         rates = np.exp(sum(effects.values()))[len(past) :]
         return pd.DataFrame({"borough": key[0], "day": future, "forecast": rates.round(6)})
 
@@ -100,7 +107,7 @@ def forecast_daily_volume(
     )
 
 
-def _apply_per_series(daily: DataFrame, by: Sequence[str], function, schema: str) -> DataFrame:
+def _apply_per_series(daily: DataFrame, by: Sequence[str], function: Callable, schema: str) -> DataFrame:
     """Call ``function`` on each series, with days as numbers. Fitting costs far more than the few bytes suggest."""
     tasks = daily.sparkSession.sparkContext.defaultParallelism
     numbered = daily.withColumn("day", F.unix_date("day")).repartition(tasks, *by)
@@ -110,13 +117,16 @@ def _apply_per_series(daily: DataFrame, by: Sequence[str], function, schema: str
 def _calendar(daily: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all days in the span, and which of them a load lost.
 
+    The span is the busiest stretch without a very long silence, so that a mistyped year cannot stretch it.
     A lost day has less than half the citywide count that its season and weekday suggest, and not by chance.
     """
     totals = daily.groupBy(F.unix_date("day").alias("day")).agg(F.sum("complaint_count").alias("complaint_count"))
-    city = totals.toArrow().to_pandas()
+    city = totals.toArrow().to_pandas().sort_values("day")
     if city.empty:
         return np.arange(0), np.zeros(0, dtype=bool)
-    days = np.arange(city["day"].min(), city["day"].max() + 1)
+    stretch = (city["day"].diff() > _LONGEST_SILENCE_DAYS).cumsum()
+    span = city["day"][stretch == city["complaint_count"].groupby(stretch).sum().idxmax()]
+    days = np.arange(span.min(), span.max() + 1)
     counts = _counts_on(days, city)
     effects, _ = _fit(counts, _seasonal_terms(days, days[-1]), np.ones(len(days)))
     expected = np.exp(sum(effects.values()))
@@ -124,9 +134,7 @@ def _calendar(daily: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts_on(days: np.ndarray, series: pd.DataFrame) -> np.ndarray:
-    counts = np.zeros(len(days), dtype=np.int64)
-    counts[np.searchsorted(days, series["day"])] = series["complaint_count"]
-    return counts
+    return series.set_index("day")["complaint_count"].reindex(days, fill_value=0).to_numpy()
 
 
 def _seasonal_terms(days: np.ndarray, last_known_day: int, swing: float = 0.5) -> dict[str, _Terms]:
@@ -166,8 +174,8 @@ def _fit(
         coefficients += step / max(largest_move, 1)
         if largest_move < 1e-3:
             break
-    ends = np.cumsum([len(term.spread) for term in terms.values()])
-    return {name: term.columns @ part for (name, term), part in zip(terms.items(), np.split(coefficients, ends))}, weights
+    per_term = np.split(coefficients, np.cumsum([len(term.spread) for term in terms.values()]))
+    return {name: term.columns @ part for (name, term), part in zip(terms.items(), per_term)}, weights
 
 
 def run_robust_seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:

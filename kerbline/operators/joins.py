@@ -1,6 +1,6 @@
 """Join helpers: keys that may be null, and broadcasts behind a size check."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return " + ".join(["16L", *(_bytes(f"{value}.`{part.name}`", part.dataType) for part in data_type)])
     if isinstance(data_type, ArrayType):
-        return f"coalesce(aggregate({value}, 16L, (so_far, item) -> so_far + {_bytes('item', data_type.elementType)}), 16L)"
+        item_bytes = _bytes("item", data_type.elementType)
+        return f"coalesce(aggregate({value}, 16L, (so_far, item) -> so_far + {item_bytes}), 16L)"
     if isinstance(data_type, StringType):
         return f"16L + coalesce(octet_length({value}), 0)"
     return "16L"
@@ -47,3 +48,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     key when no aggregation lies between the shuffle and the join.
     """
     return broadcast_if_small(*measured_checkpoint(rows, total_bytes(rows)))
+
+
+def once_per_input(rows: DataFrame, inputs: Sequence[str], add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add costly columns that depend only on ``inputs``, by computing them for each distinct input and joining back."""
+    return join_null_safe(rows, lookup_side(add_columns(rows.select(*inputs).distinct())), inputs)

@@ -9,7 +9,7 @@ from kerbline.functions.parsing import parse_key, parse_time
 from kerbline.functions.times import within_days
 from kerbline.operators.cleaning import clean
 from kerbline.operators.ordered import id_ranges, with_running_total
-from kerbline.plans.request_table import REQUESTS, insert_new, working_copy
+from kerbline.plans.request_table import PAGE_LEDGER, REQUESTS, insert_new, working_copy
 from kerbline.schema import COLUMNS, KEY
 from kerbline.sources.api_pages import page_entries, page_records, quarantine_entries, read_landed_pages
 from kerbline.sources.csv_export import CsvExport, read_export, write_export
@@ -18,7 +18,6 @@ from kerbline.sources.scratch import scratch_folder, spooled
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive
 
-PAGE_LEDGER = "page_ledger"
 _LEDGER_TYPES = {
     "page_id": "bigint",
     "run_id": "bigint",

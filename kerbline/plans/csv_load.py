@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from kerbline.operators.cleaning import clean
 from kerbline.operators.joins import lookup_side
 from kerbline.operators.ordered import id_ranges, with_running_total
-from kerbline.plans.request_table import REQUESTS, ensure_request_table, insert_new, working_copy
+from kerbline.plans.request_table import FILE_LEDGER, REQUESTS, ensure_request_table, insert_new, working_copy
 from kerbline.schema import COLUMNS, KEY
 from kerbline.sources.csv_files import LandedCsv, file_entries, quarantine_entries
 from kerbline.sources.replay import land_csv_files
 from kerbline.sources.scratch import spooled
 from kerbline.sources.store import Store, Transaction
 
-FILE_LEDGER = "file_ledger"
 _LEDGER_TYPES = {
     "file_id": "bigint",
     "file_name": "string",

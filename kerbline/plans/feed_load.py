@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.times import day_of
 from kerbline.operators.keys import last_per_key
-from kerbline.plans.request_table import REQUESTS, ensure_request_table, insert_new, working_copy
+from kerbline.plans.request_table import DAY_LEDGER, REQUESTS, ensure_request_table, insert_new, working_copy
 from kerbline.schema import COLUMNS, KEY, VALUE_COLUMNS
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_table
 
 FEED_QUARANTINE = "feed_quarantine"
-DAY_LEDGER = "day_ledger"
-LAST_LOADED_DAY = "last_loaded_day"
 
 # The latest state of a request is the one observed last, not the one that arrived last.
 RECENCY = ("observed_at", "arrival_id")
@@ -41,18 +39,21 @@ def load_days(store: Store, feed: DataFrame, through: date) -> None:
     """
     with store.transaction() as transaction:
         due = feed.where(day_of("landed_at") <= through)
-        if LAST_LOADED_DAY in transaction.progress:
-            last_loaded = date.fromisoformat(transaction.progress[LAST_LOADED_DAY])
+        if DAY_LEDGER in transaction:
+            last_loaded = date.fromisoformat(transaction.tables[DAY_LEDGER].bookmark)
             if through <= last_loaded:
                 return
             due = due.where(day_of("landed_at") > last_loaded)
+        # Parquet statistics can skip the other days by their ids, but not by times that have no zone.
+        first_id, last_id = due.agg(F.min("arrival_id"), F.max("arrival_id")).first()
+        due = due.where(F.col("arrival_id").between(first_id, last_id))
         ensure_request_table(transaction)
         rows_before = transaction.read(REQUESTS).count()
         quarantine_keyless(transaction, due)
         due = due.select(*COLUMNS, day_of("landed_at").alias("load_day"), "arrival_id")
         inserted = insert_new(transaction, due, ["load_day", "arrival_id"])
         transaction.append(DAY_LEDGER, _ledger_lines(due, inserted, rows_before))
-        transaction.progress[LAST_LOADED_DAY] = through.isoformat()
+        transaction.tables[DAY_LEDGER].bookmark = through.isoformat()
 
 
 def _ledger_lines(due: DataFrame, inserted: DataFrame, rows_before: int) -> DataFrame:
@@ -100,9 +101,11 @@ def merge_latest(transaction: Transaction, feed: DataFrame) -> DataFrame:
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Commit :func:`merge_latest`, and return the merged table with the ``change`` to each row."""
     with store.transaction() as transaction:
+        ensure_request_table(transaction)
+        before = transaction.read(REQUESTS)
         changed = merge_latest(transaction, feed)
-    changes = changed.selectExpr(KEY, "if(previous IS NULL, 'inserted', 'updated') AS change")
-    return transaction.read(REQUESTS).join(changes, KEY, "left").fillna({"change": "unchanged"})
+    unchanged = before.join(changed, KEY, "left_anti").selectExpr(*COLUMNS, "'unchanged' AS change")
+    return unchanged.union(changed.selectExpr(*COLUMNS, "if(previous IS NULL, 'inserted', 'updated')"))
 
 
 def run_insert_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The history of each request's status and agency, as periods of validity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import DAY, HOUR, day_of, micros_between
+from kerbline.functions.times import DAY, HOUR, hour_number, micros_between
 from kerbline.operators.keys import last_per_key
 from kerbline.operators.quantiles import exact_quantiles
+from kerbline.operators.skew import split_hot_groups
 from kerbline.schema import KEY
 from kerbline.sources.scratch import checkpointed
 from kerbline.sources.store import Store
@@ -13,42 +16,63 @@ from kerbline.sources.tables import read_table
 
 STATUS_HISTORY = "status_history"
 
-_WHOLE_DAY = f"OVER (PARTITION BY {KEY}, day)"
-_IN_DAY = f"OVER (PARTITION BY {KEY}, day ORDER BY observed_at)"
-_EARLIER_DAYS = f"OVER (PARTITION BY {KEY} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_LATER_DAYS = f"OVER (PARTITION BY {KEY} ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_IN_KEY = f"OVER (PARTITION BY {KEY} ORDER BY observed_at)"
+_IN_HOUR = f"OVER (PARTITION BY {KEY}, hour ORDER BY observed_at)"
+_EARLIER_HOURS = f"OVER (PARTITION BY {KEY} ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_LATER_HOURS = f"OVER (PARTITION BY {KEY} ORDER BY hour DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def status_history(feed: DataFrame) -> DataFrame:
     """One row per stretch of time in which a request kept the same status and agency.
 
-    Of the sightings at one instant only the last arrival counts. A key's sightings are never sorted in
-    one piece: changes are found within each day, and one summary row per day ties the days together.
+    Of the sightings at one instant only the last arrival counts.
     """
     keyed = feed.where(f"{KEY} IS NOT NULL").selectExpr(
         KEY, "observed_at", "arrival_id", "struct(status, agency) AS state"
     )
-    # The first sighting of each day, and every later one that differs from the one before it.
-    turns = checkpointed(
-        last_per_key(keyed, [KEY, "observed_at"], ["arrival_id"])
-        .withColumn("day", day_of("observed_at"))
+    ordinary, hot = split_hot_groups(keyed, [KEY])
+    # One shuffle by key serves the aggregation and all the windows after it.
+    periods = _turns(ordinary.repartition(KEY), [KEY]).selectExpr(
+        KEY,
+        f"row_number() {_IN_KEY} AS version",
+        "state.*",
+        "observed_at AS valid_from",
+        f"lead(observed_at) {_IN_KEY} AS valid_to",
+        f"coalesce(lead(place) {_IN_KEY}, size + 1) - place AS sightings",
+    )
+    return periods if hot is None else periods.unionByName(_periods_hour_by_hour(hot))
+
+
+def _turns(sightings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's first sighting and those that differ from the one before, with their ``place`` among ``size``."""
+    group = f"PARTITION BY {', '.join(by)}"
+    return (
+        last_per_key(sightings, [KEY, "observed_at"], ["arrival_id"])
+        .withColumn("hour", hour_number("observed_at"))
         .selectExpr(
-            KEY,
-            "day",
+            *by,
             "observed_at",
             "state",
-            f"row_number() {_IN_DAY} AS place",
-            f"count(*) {_WHOLE_DAY} AS day_size",
-            f"state IS DISTINCT FROM lag(state) {_IN_DAY} AS is_turn",
+            f"row_number() OVER ({group} ORDER BY observed_at) AS place",
+            f"state IS DISTINCT FROM lag(state) OVER ({group} ORDER BY observed_at) AS is_turn",
+            f"count(*) OVER ({group}) AS size",
         )
         .where("is_turn")
     )
-    following = f"coalesce(lead(start) {_IN_DAY}, later_start)"
+
+
+def _periods_hour_by_hour(sightings: DataFrame) -> DataFrame:
+    """The periods of keys that are too large to sort in one piece.
+
+    Changes are found within each hour, and one summary row per hour ties the hours together.
+    """
+    turns = checkpointed(_turns(sightings, [KEY, "hour"]))
+    following = f"coalesce(lead(start) {_IN_HOUR}, later_start)"
     return (
-        turns.join(_day_context(turns), [KEY, "day"])
+        turns.join(_hour_context(turns), [KEY, "hour"])
         .where("place > 1 OR opens_period")
         .selectExpr("*", "struct(observed_at, earlier_sightings + place AS ordinal) AS start")
-        .selectExpr("*", f"{following} AS next", f"int(earlier_periods + row_number() {_IN_DAY}) AS version")
+        .selectExpr("*", f"{following} AS next", f"int(earlier_periods + row_number() {_IN_HOUR}) AS version")
         .selectExpr(
             KEY,
             "version",
@@ -60,31 +84,31 @@ def status_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def _day_context(turns: DataFrame) -> DataFrame:
-    """What each day of a key needs to know about the days before and after it."""
-    days = turns.groupBy(KEY, "day").agg(
+def _hour_context(turns: DataFrame) -> DataFrame:
+    """What each hour of a key needs to know about the hours before and after it."""
+    hours = turns.groupBy(KEY, "hour").agg(
         F.min(F.struct("place", "observed_at", "state")).alias("first_turn"),
         F.expr("min(if(place > 1, struct(place, observed_at, state), NULL)) AS second_turn"),
         F.max_by("state", "place").alias("last_state"),
         F.count("*").alias("turns"),
-        F.max("day_size").alias("day_size"),
+        F.max("size").alias("hour_size"),
     )
     first_start = "if(turn IS NULL, NULL, struct(turn.observed_at, earlier_sightings + turn.place AS ordinal))"
     return (
-        days.selectExpr(
+        hours.selectExpr(
             "*",
-            f"first_turn.state IS DISTINCT FROM last(last_state) {_EARLIER_DAYS} AS opens_period",
-            f"coalesce(sum(day_size) {_EARLIER_DAYS}, 0) AS earlier_sightings",
+            f"first_turn.state IS DISTINCT FROM last(last_state) {_EARLIER_HOURS} AS opens_period",
+            f"coalesce(sum(hour_size) {_EARLIER_HOURS}, 0) AS earlier_sightings",
         )
         .selectExpr("*", "if(opens_period, first_turn, second_turn) AS turn")
         .selectExpr(
             KEY,
-            "day",
+            "hour",
             "opens_period",
             "earlier_sightings",
-            f"coalesce(sum(turns - 1 + int(opens_period)) {_EARLIER_DAYS}, 0) AS earlier_periods",
-            f"last({first_start}, true) {_LATER_DAYS} AS later_start",
-            f"earlier_sightings + day_size + coalesce(sum(day_size) {_LATER_DAYS}, 0) AS all_sightings",
+            f"coalesce(sum(turns - 1 + int(opens_period)) {_EARLIER_HOURS}, 0) AS earlier_periods",
+            f"last({first_start}, true) {_LATER_HOURS} AS later_start",
+            f"earlier_sightings + hour_size + coalesce(sum(hour_size) {_LATER_HOURS}, 0) AS all_sightings",
         )
     )
 

@@ -19,6 +19,11 @@ from kerbline.sources.tables import read_requests, table_path
 
 REQUESTS = "service_requests"
 
+# What the loads have put into the table so far.
+PAGE_LEDGER = "page_ledger"
+FILE_LEDGER = "file_ledger"
+DAY_LEDGER = "day_ledger"
+
 
 def ensure_request_table(transaction: Transaction, extra_types: Mapping[str, str] | None = None) -> None:
     """Create the table unless it exists. ``extra_types`` adds columns that say where each row came from."""
@@ -34,9 +39,8 @@ def ensure_request_table(transaction: Transaction, extra_types: Mapping[str, str
 def reset_request_table(store: Store) -> None:
     """Drop the table, if there is one, and create it again, empty. Loads forget what they had put in it."""
     with store.transaction() as transaction:
-        for name in [name for name in transaction.tables if name == REQUESTS or name.endswith("_ledger")]:
+        for name in (REQUESTS, PAGE_LEDGER, FILE_LEDGER, DAY_LEDGER):
             transaction.drop(name)
-        transaction.progress.clear()
         ensure_request_table(transaction)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import STATUSES, UNSPECIFIED
+from kerbline.operators.projection import with_column_once
 from kerbline.schema import KEY, VALUE_COLUMNS
 from kerbline.sources.scratch import checkpointed
 from kerbline.sources.tables import read_borough_names, read_table
@@ -82,15 +83,14 @@ def _with_best_rotations(rows: DataFrame, kind_of: Callable[[Column], Column]) -
         fits = f"transform({layout}, (source, place) -> kinds[source] = {expected}[place])"
         return f"aggregate({fits}, 0, (total, fits) -> total + coalesce(2 * int(fits) - 1, 0))"
 
-    return (
-        rows.withColumn("kinds", F.transform("raw", kind_of))
-        .withColumn("scores", F.expr(f"transform({_ROTATION_TABLE}, layout -> {score('layout')})"))
-        .withColumn("bar", F.expr(f"greatest(array_max(scores), {score(f'sequence(0, {_WIDTH - 1})')} + {_MIN_GAIN})"))
-        .selectExpr(
-            *rows.columns,
-            f"size(filter(kinds, (kind, place) -> kind != {expected}[place])) AS misplaced",
-            "if(array_contains(scores, bar), filter(sequence(0, size(scores) - 1), n -> scores[n] = bar), NULL) AS best",
-        )
+    rows = with_column_once(rows, "kinds", F.transform("raw", kind_of))
+    rows = with_column_once(rows, "scores", F.expr(f"transform({_ROTATION_TABLE}, layout -> {score('layout')})"))
+    unmoved = score(f"sequence(0, {_WIDTH - 1})")
+    rows = with_column_once(rows, "bar", F.expr(f"greatest(array_max(scores), {unmoved} + {_MIN_GAIN})"))
+    return rows.selectExpr(
+        "* EXCEPT (kinds, scores, bar)",
+        f"size(filter(kinds, (kind, place) -> kind != {expected}[place])) AS misplaced",
+        "filter(sequence(0, size(scores) - 1), option -> scores[option] = bar) AS best",
     )
 
 

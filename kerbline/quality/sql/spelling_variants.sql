@@ -5,7 +5,8 @@ WITH counts AS (
           INTO NAME column_name VALUE value)
     GROUP BY column_name, value
 )
-SELECT column_name, value, requests, first(value) OVER alike AS usual_value, first(requests) OVER alike AS usual_requests
+SELECT column_name, value, requests,
+       first(value) OVER alike AS usual_value, first(requests) OVER alike AS usual_requests
 FROM counts
 WINDOW alike AS (PARTITION BY column_name, folded ORDER BY requests DESC, value)
 QUALIFY value <> usual_value

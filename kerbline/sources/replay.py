@@ -1,5 +1,6 @@
 """Landing archived inputs as files again, to put them through the same readers as live data."""
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -24,7 +25,8 @@ def land_pages(spark: SparkSession, data_dir: str) -> str:
 def land_csv_files(spark: SparkSession, data_dir: str) -> str:
     """Write each archived CSV file, byte for byte, into a new scratch folder, and return it."""
     landing = scratch_folder(spark, "landing")
-    location = FileSystem(spark, landing).uri(landing)
+    # Spark's writers choose their own file names, so the tasks write through Arrow, which knows s3a as s3.
+    location = re.sub(r"^s3a:", "s3:", FileSystem(spark, landing).uri(landing))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = arrow_fs.FileSystem.from_uri(location)

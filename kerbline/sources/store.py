@@ -55,16 +55,17 @@ class Table:
     changes: list[str] = field(default_factory=list)  # Writes whose rows supersede earlier rows of their key.
     size: int = 0  # Bytes in all of the above.
     revision: int = 0  # The commit that last changed the table.
+    bookmark: int | str | None = None  # How far the job that fills the table has come.
+    last_batch: str | None = None  # The stream and micro-batch that last changed the table.
 
 
 class Snapshot:
-    """All tables of a store as one commit left them. ``progress`` holds the jobs' small bookmarks."""
+    """All tables of a store as one commit left them."""
 
     def __init__(self, store: "Store", number: int, state: Mapping):
         self.store = store
         self.number = number
-        self.tables = {name: Table(**table) for name, table in state["tables"].items()}
-        self.progress = state["progress"]
+        self.tables = {name: Table(**table) for name, table in state.items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -93,9 +94,9 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes up to this commit, which can go once nobody reads older ones."""
-        used = {self._folder(name, write) for name, table in self.tables.items() for write in table.writes + table.changes}
-        folders = self.store.files.paths(self._folder("*", "*"))
-        return [path for path in folders if path not in used and path.rsplit("=", 1)[1] < f"{self.number + 1:08d}"]
+        used = {write for table in self.tables.values() for write in table.writes + table.changes}
+        writes = {path: path.rsplit("=", 1)[1] for path in self.store.files.paths(self._folder("*", "*"))}
+        return [path for path, write in writes.items() if write not in used and int(write[:8]) <= self.number]
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
@@ -161,12 +162,12 @@ class Transaction(Snapshot):
         self.tables[name].writes.append(write)
         return self._as_written(name, write, rows)
 
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose ``key`` the table doesn't hold yet, so that adding them again changes nothing."""
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Append the rows whose ``key`` the table doesn't hold yet, so that adding them again changes nothing."""
         if name in self:
             rows = rows.join(self.matching(name, rows), list(key), "left_anti")
         self.ensure(name, dict(rows.dtypes), key)
-        self.append(name, rows)
+        return self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`append`, but each row supersedes the stored row of its key. Keys are unique and not null.
@@ -263,18 +264,15 @@ class Store:
         number, state = self._latest_commit()
         transaction = Transaction(self, number + 1, copy.deepcopy(state))
         yield transaction
-        tables = {name: asdict(table) for name, table in transaction.tables.items()}
-        new_state = {"tables": tables, "progress": transaction.progress}
-        if new_state != state:
+        new_state = {name: asdict(table) for name, table in transaction.tables.items()}
+        changed = [name for name in state | new_state if state.get(name) != new_state.get(name)]
+        if changed:
             self.files.create_text(self._commit_path(transaction.number), json.dumps(new_state, indent=1))
-            changed = [name for name, table in tables.items() if table != state["tables"].get(name)]
             logger.info("Commit %d of %s changed %s", transaction.number, self.root, ", ".join(changed))
 
     def _latest_commit(self) -> tuple[int, dict]:
         number = self.files.count(f"{self.root}/commits/*.json")
-        if not number:
-            return 0, {"tables": {}, "progress": {}}
-        return number, json.loads(self.files.read_text(self._commit_path(number)))
+        return number, json.loads(self.files.read_text(self._commit_path(number))) if number else {}
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:08d}.json"

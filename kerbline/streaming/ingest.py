@@ -46,7 +46,7 @@ def ingest_pages(pages: DataFrame, store: Store, interval: str | None = None) ->
         with spooled(batch, store.spark) as entries:
             load_entries(transaction, entries)
 
-    return start_stream(checked_entries(pages), store, "ingest_pages", load_batch, interval)
+    return start_stream(checked_entries(pages), store, REQUESTS, load_batch, interval)
 
 
 def upsert_latest(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -56,7 +56,7 @@ def upsert_latest(feed: DataFrame, store: Store, interval: str | None = None) ->
         quarantine_keyless(transaction, batch)
         keep_one_sighting(transaction, CURRENT_REQUESTS, batch.select(*COLUMNS, *RECENCY), RECENCY, latest=True)
 
-    return start_stream(feed, store, "upsert_latest", merge_batch, interval)
+    return start_stream(feed, store, CURRENT_REQUESTS, merge_batch, interval)
 
 
 def run_stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,4 @@
-"""Running checks on inputs and on open requests, built on Spark's stateful streaming aggregation."""
-
-from functools import partial
+"""Running checks on inputs and on open requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +15,17 @@ from kerbline.streaming.runner import replay, start_stream
 
 DAILY_CSV_PROFILE = "daily_csv_profile"
 FEED_DELAYS = "feed_delays"
+SEEN_ARRIVALS = "seen_arrivals"
 CLOSURE_OUTCOMES = "closure_outcomes"
-CLOSURE_CLOCK = "closure_clock"
-
 
-def _upsert_groups(table: str, key: list[str], transaction: Transaction, changed_groups: DataFrame) -> None:
-    transaction.ensure(table, dict(changed_groups.dtypes), key)
-    transaction.upsert(table, changed_groups)
+_OUTCOME_TYPES = {
+    KEY: "bigint",
+    "agency": "string",
+    "first_seen": "timestamp_ntz",
+    "closed_seen": "timestamp_ntz",
+    "outcome": "string",
+    "reopened": "boolean",
+}
 
 
 def profile_csv_files(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -35,7 +37,12 @@ def profile_csv_files(files: DataFrame, store: Store, interval: str | None = Non
         .groupBy(*key)
         .agg(F.expr("count_if(record_no = 0) AS files"), *value_statistics())
     )
-    return start_stream(profile, store, DAILY_CSV_PROFILE, partial(_upsert_groups, DAILY_CSV_PROFILE, key), interval)
+
+    def store_changes(transaction: Transaction, changed_groups: DataFrame) -> None:
+        transaction.ensure(DAILY_CSV_PROFILE, dict(changed_groups.dtypes), key)
+        transaction.upsert(DAILY_CSV_PROFILE, changed_groups)
+
+    return start_stream(profile, store, DAILY_CSV_PROFILE, store_changes, interval)
 
 
 def track_late_arrivals(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -46,17 +53,30 @@ def track_late_arrivals(feed: DataFrame, store: Store, interval: str | None = No
         day_of("observed_at").alias("day"),
         micros_between("observed_at", "landed_at").alias("delay"),
     )
-    # Every delivery is counted once without its delay, and the first delivery of a sighting once more with it.
-    counted = deliveries.dropDuplicates(["arrival_id"]).unionByName(deliveries.drop("delay"), allowMissingColumns=True)
-    figures = counted.groupBy("day").agg(
-        F.count("delay").alias("sightings"),
-        F.expr(f"count_if(delay <= {HOUR}) AS on_time"),
-        F.expr(f"count_if(delay > {HOUR} AND delay <= {DAY}) AS delayed"),
-        F.expr(f"count_if(delay > {DAY}) AS late"),
-        F.expr("count_if(delay IS NULL) - count(delay) AS redelivered"),
-        F.max("landed_at").alias("complete_at"),
+    return start_stream(deliveries, store, FEED_DELAYS, _count_deliveries, interval)
+
+
+def _count_deliveries(transaction: Transaction, deliveries: DataFrame) -> None:
+    """Add a batch to the figures. A streaming ``dropDuplicates`` would send all copies of a row to one task."""
+    new_sightings = transaction.append_new(SEEN_ARRIVALS, deliveries.distinct(), ["arrival_id"])
+    # Every delivery comes once without its delay, and the first delivery of a sighting once more with it.
+    counts = {
+        "sightings": "count(delay)",
+        "on_time": f"count_if(delay <= {HOUR})",
+        "delayed": f"count_if(delay > {HOUR} AND delay <= {DAY})",
+        "late": f"count_if(delay > {DAY})",
+        "redelivered": "count_if(delay IS NULL) - count(delay)",
+    }
+    figures = (
+        deliveries.drop("delay")
+        .unionByName(new_sightings, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()), F.max("landed_at").alias("complete_at"))
     )
-    return start_stream(figures, store, FEED_DELAYS, partial(_upsert_groups, FEED_DELAYS, ["day"]), interval)
+    if FEED_DELAYS in transaction:
+        days = figures.unionByName(transaction.read(FEED_DELAYS)).groupBy("day")
+        figures = days.agg(*(F.sum(name).alias(name) for name in counts), F.max("complete_at").alias("complete_at"))
+    transaction.replace(FEED_DELAYS, figures)
 
 
 def track_closures(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -80,9 +100,10 @@ def track_closures(feed: DataFrame, store: Store, interval: str | None = None) -
 
 def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:
     """Store the outcomes of the requests in a batch, and of all others whose deadline the clock has passed."""
-    clock_before = F.lit(transaction.progress.get(CLOSURE_CLOCK))
-    clock = timelines.agg(F.greatest(F.max(epoch_micros("last_seen")), clock_before)).first()[0]
-    transaction.progress[CLOSURE_CLOCK] = clock
+    transaction.ensure(CLOSURE_OUTCOMES, _OUTCOME_TYPES, key=[KEY], sort_by=["outcome"])
+    table = transaction.tables[CLOSURE_OUTCOMES]
+    clock = timelines.agg(F.greatest(F.max(epoch_micros("last_seen")), F.lit(table.bookmark))).first()[0]
+    table.bookmark = clock
     is_due = epoch_micros("first_seen") + CLOSURE_LIMIT <= F.lit(clock)
     time_to_close = micros_between("first_seen", "closed_seen")
     outcome = (
@@ -103,7 +124,6 @@ def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:
             F.expr("coalesce(last_seen_open > closed_seen, false) AS reopened"),
         )
     )
-    transaction.ensure(CLOSURE_OUTCOMES, dict(seen.dtypes), key=[KEY], sort_by=["outcome"])
     expired = (
         transaction.read(CLOSURE_OUTCOMES)
         .where(F.expr("outcome = 'pending'") & is_due)

@@ -1,7 +1,7 @@
 """Reading a landing folder as a stream, and committing each micro-batch to a store.
 
-Spark repeats a micro-batch whose end it didn't see. Every job here commits a batch in one transaction,
-and merges by key, so that a repeated batch changes nothing. Together that is exactly once.
+Spark repeats a micro-batch whose end it didn't see. Everything that a batch changes is committed in one
+transaction, along with the batch's number, so a repeat is recognised and each batch counts exactly once.
 
 No job sets a watermark, because sightings come weeks late and still have to count.
 """
@@ -37,38 +37,41 @@ BatchHandler = Callable[[Transaction, DataFrame], object]
 StreamJob = Callable[[DataFrame, Store], StreamingQuery]
 
 
-def read_stream(spark: SparkSession, name: str, landing: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-    """Watch a folder for files of an input. A backlog is worked off in batches, the oldest files first."""
+def read_stream(spark: SparkSession, name: str, landing: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """Watch a folder for files of an input. With a limit, a backlog is worked off oldest files first."""
     file_format, _ = LANDINGS[name]
-    return spark.readStream.load(
-        landing,
-        format=file_format,
-        schema=ddl(INPUT_TYPES[name]),
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=max_bytes_per_batch,
-        mode="FAILFAST",
-    )
+    reader = spark.readStream.format(file_format).schema(ddl(INPUT_TYPES[name]))
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader.load(landing, recursiveFileLookup=True, mode="FAILFAST")
 
 
 def start_stream(
-    rows: DataFrame, store: Store, name: str, handle: BatchHandler, interval: str | None = None
+    rows: DataFrame, store: Store, result: str, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle`` within a transaction. An aggregation passes only its changed groups.
+    """Pass each micro-batch to ``handle``, which keeps the table ``result``, within a transaction.
 
+    An aggregation passes only its changed groups.
     With an ``interval`` such as '1 minute' the query keeps running; without, it stops once it has caught up.
     Its checkpoint lies in the store, so the two are moved or restored together.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        label = f"{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         with store.transaction() as transaction:
+            if result in transaction and transaction.tables[result].last_batch == label:
+                # Spark's own state advances only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+                return
             handle(transaction, batch)
+            transaction.tables[result].last_batch = label
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_on_disk(rows.sparkSession):
         return (
             rows.writeStream.foreachBatch(commit_batch)
             .outputMode("update")
-            .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+            .option("checkpointLocation", f"{store.root}/checkpoints/{result}")
             .trigger(**trigger)
             .start()
         )

@@ -44,4 +44,4 @@ def odd_city(tmp_path_factory) -> str:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "the store"))

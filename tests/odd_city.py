@@ -10,10 +10,11 @@ from kerbline.schema import COLUMNS
 from tests.support import at
 
 BOROUGHS = ["BRAMMOCK", "KELDWICK", "TULLEN ISLE", "QUIET END"]
+DETAILS = ["NA", "a,b", 'say "hi"', "back\\", "a\nb", "cr\r\nlf", " pad ", "\t", "\xa0", '"', "é😀", "", None]
 TEXTS = {
     "agency": ["HSGB", "HSGB", "CWRD", "cwrd", "", None],
     "complaint_type": ["HEAT/HOT WATER"] * 8 + ["Noise - Venue", "Noise - A - B", " - x", "～", "😀", "", None],
-    "descriptor": ["NA", "a,b", 'say "hi"', "back\\", "one\ntwo", "cr\r\nlf", " pad ", "\t", "\xa0", '"', "é😀", "", None],
+    "descriptor": DETAILS,
     "location_type": ["Flat Block", "#1", "NA", "", None],
     "borough": ["BRAMMOCK"] * 8 + ["KELDWICK", "TULLEN ISLE", "Keldwick", "Unspecified", "UNSPECIFIED", "", None],
     "incident_zip": ["00412", "00412", "00413", "0041", "00412\n", "٠٠٤١٢", "Closed", "KELDWICK", "", None],
@@ -39,10 +40,12 @@ POSITIONS = [
     (None, None),
 ]
 # Month and year ends, a leap day, and hours that daylight saving skips or repeats.
-MOMENTS = ["2022-12-31 23:00", "2023-01-31 23:59:59", "2023-03-12 01:30", "2023-11-05 00:30", "2024-01-15", "2024-02-29"]
+MOMENTS = ["2022-12-31 23:00", "2023-01-31 23:59:59", "2023-03-12 01:30", "2023-11-05 00:30"]
+MOMENTS += ["2024-01-15", "2024-02-29"]
 STEPS = [timedelta(seconds=seconds) for seconds in (0, 1e-6, 0.5, 18, 3600, 7200, 7200.000001, 86400, 7 * 86400)]
 DURATIONS = [*STEPS, timedelta(days=30), timedelta(days=30, microseconds=-1), timedelta(days=900), timedelta(hours=-1)]
-RAW_KEYS = ["", " ", "NA", "R-7", "7.5", "007", " 7 ", "+7.00", "7\n", "\t7", "-3", "1e3", "٧", str(2**63), str(2**63 - 1)]
+RAW_KEYS = ["", " ", "NA", "R-7", "7.5", "007", " 7 ", "+7.00", "7\n", "\t7", "-3", "1e3", "٧"]
+RAW_KEYS += [str(2**63), str(2**63 - 1)]
 RAW_TIMES = [
     "2024-01-01T00:00:00.000",
     "2024-01-15 00:00:00",

@@ -39,7 +39,8 @@ def test_from_pages_to_the_dashboard_directly_and_through_csv(spark, kerbline, o
     assert "incident_zip" in kerbline("profile-csv", through_csv, export, "--boroughs", "KELDWICK")
     assert "2024-" in kerbline("inspect-csv", export, 1, 2)
     assert "loaded" in kerbline("load-csv", through_csv, export)
-    assert kerbline("analyse", through_csv, "summary_kpis").split("|")[6] == kerbline("show", direct, "summary_kpis").split("|")[6]
+    loaded = Store(spark, str(through_csv)).read("service_requests")
+    assert rows_of(loaded, "unique_key") == sorted(request[:1] for request in requests)
 
 
 def test_looking_after_a_table(spark, kerbline, odd_city, tmp_path):

@@ -13,7 +13,8 @@ from kerbline.sources.csv_export import read_export, write_export
 from kerbline.sources.csv_files import LandedCsv, file_records
 from tests.support import frame, rows_of
 
-AWKWARD = ["", "NA", "007", " x ", ",", '"', '""', "\\", '\\"', "\n", "\n\n", "a\r\nb", "a\rb", '",\n"', "é😀", "#", "\t"]
+AWKWARD = ["", "NA", "007", " x ", ",", '"', '""', "\\", '\\"']
+AWKWARD += ["\n", "\n\n", "a\r\nb", "a\rb", '",\n"', "é😀", "#", "\t"]
 
 
 def awkward_csv(seed: int, records: int) -> str:

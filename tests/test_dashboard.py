@@ -33,7 +33,8 @@ def test_the_three_kinds_of_missing_borough(spark):
 
 
 def test_a_tie_for_tenth_place_goes_to_the_lower_type(spark):
-    requests = complaints(spark, *(("B", name, 1) for name in "kjihgfedcba"), ("B", "z", 2), ("A", "y", 1), ("A", "", 5))
+    tied = [("B", name, 1) for name in "kjihgfedcba"]
+    requests = complaints(spark, *tied, ("B", "z", 2), ("A", "y", 1), ("A", "", 5))
     top_of_b = [("B", "z", 2), *(("B", name, 1) for name in "abcdefghi")]
     assert in_order(dashboard.top_complaint_types(requests)) == [("A", "y", 1), *top_of_b]
     assert in_order(dashboard.selected_borough_top_types(requests)) == [("A", "y", 1)]

@@ -8,9 +8,9 @@ import pytest
 from kerbline.analytics.dashboard import monthly_volume
 from kerbline.plans.api_load import QUARTER_END, QUARTER_START, load_pages, load_range, page_ledger
 from kerbline.plans.csv_load import ChunkRefused, file_ledger, load_csv
-from kerbline.plans.feed_load import DAY_LEDGER, FEED_QUARANTINE, insert_feed, load_days, merge_feed
+from kerbline.plans.feed_load import FEED_QUARANTINE, insert_feed, load_days, merge_feed
 from kerbline.plans.publish import MONTHLY_VOLUME, dashboard_measures, load_and_publish, refresh_monthly_volume
-from kerbline.plans.request_table import REQUESTS, reset_request_table, working_copy, write_requests
+from kerbline.plans.request_table import DAY_LEDGER, REQUESTS, reset_request_table, working_copy, write_requests
 from kerbline.plans.staged_load import STAGED_QUARANTINE, load_staged
 from kerbline.quality.csv_profile import CSV_SUSPECTS, write_profile
 from kerbline.schema import COLUMNS
@@ -159,7 +159,8 @@ def test_refreshed_volume_equals_a_recount_even_after_other_loads(spark, store):
 
 
 def test_running_everything_twice_publishes_the_same_dashboard(store, pages):
-    first, second = (rows_of(dashboard_measures(load_and_publish(store, pages, QUARTER_START, QUARTER_END))) for _ in "12")
+    first = rows_of(dashboard_measures(load_and_publish(store, pages, QUARTER_START, QUARTER_END)))
+    second = rows_of(dashboard_measures(load_and_publish(store, pages, QUARTER_START, QUARTER_END)))
     assert first == second
     assert ("summary_kpis", None, None, "total_requests", 1, None) in second
     assert store.read("heat_share").columns == ["borough", "heat_cnt", "total", "pct_heat"]

@@ -38,7 +38,8 @@ def test_risk_ranks_slow_requests_first(spark, city):
     assert result.is_slow.equals(is_slow[~is_training].sort_index())
     slow, quick = result.is_slow.sum(), (~result.is_slow).sum()
     assert (result.risk.rank()[result.is_slow].sum() - slow * (slow + 1) / 2) / (slow * quick) >= 0.8
-    assert np.square(result.risk - result.is_slow).mean() < np.square(is_slow[is_training].mean() - result.is_slow).mean()
+    naive_error = np.square(is_slow[is_training].mean() - result.is_slow).mean()
+    assert np.square(result.risk - result.is_slow).mean() < naive_error
 
 
 def test_predictions_know_nothing_of_held_out_outcomes(spark, odd_city, tmp_path):
@@ -101,7 +102,8 @@ def test_the_forecast_beats_repeating_the_last_week_and_ignores_the_future(spark
 
     past = read_requests(spark, city).where("year(created_date) < 2024")
     blind = seasonal.forecast_daily_volume(past, read_table(spark, city, "boroughs"))
-    assert rows_of(blind, "borough", "day", "forecast") == sorted((row.borough, row.day, row.forecast) for row in result)
+    forecasts = sorted((row.borough, row.day, row.forecast) for row in result)
+    assert rows_of(blind, "borough", "day", "forecast") == forecasts
 
 
 def test_seasons_are_recovered_despite_storms_and_lost_days(spark):
@@ -115,11 +117,13 @@ def test_seasons_are_recovered_despite_storms_and_lost_days(spark):
     filed = (at("2022-01-01") + timedelta(int(day)) for day in np.repeat(days, counts))
     rows = [{"borough": "A", "complaint_type": "Noise", "created_date": time} for time in filed]
     rows += [{**rows[0], "complaint_type": "Rare"}, {**rows[0], "borough": None}, {**rows[0], "created_date": None}]
+    rows += [{**rows[0], "created_date": at("1923-05-05")}]
 
     result = seasonal.robust_seasonal_trend(requests_of(spark, rows)).toPandas().sort_values("day")
-    assert len(result) == 2 * len(days)
+    assert len(result) == 2 * len(days) + 1
+    assert (result.day.iloc[0], result.day_kind.iloc[0]) == (date(1923, 5, 5), "stray")
     assert np.allclose(result.trend + result.yearly + result.weekly + result.remainder, result.complaint_count)
-    noise = result[result.complaint_type == "Noise"]
+    noise = result[result.complaint_type == "Noise"].iloc[1:]
     assert np.array_equal(noise.complaint_count, counts)
     assert np.allclose(noise.trend, trend, rtol=0.05)
     assert np.allclose(noise.yearly, trend * (yearly - 1), atol=4)
@@ -161,7 +165,8 @@ def assert_centres_fit(centres: pd.DataFrame, points: np.ndarray) -> None:
 def test_demand_centres_fit_the_city_whatever_the_partitioning(spark, city):
     points = read_pandas(city).query("30.9 <= latitude <= 31.5 and -44.4 <= longitude <= -43.6")
     requests = read_requests(spark, city)
-    centres, again = (demand_centers(rows).orderBy("center_id").toPandas() for rows in (requests, requests.repartition(7)))
+    centres = demand_centers(requests).orderBy("center_id").toPandas()
+    again = demand_centers(requests.repartition(7)).orderBy("center_id").toPandas()
     assert_centres_fit(centres, points[["latitude", "longitude"]].to_numpy())
     assert centres.drop(columns="squared_error").equals(again.drop(columns="squared_error"))
 

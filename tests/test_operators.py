@@ -8,13 +8,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from kerbline.analytics.incidents import incident_clusters, nearby_duplicate_reports
-from kerbline.operators import joins, keys
+from kerbline.analytics.incidents import incident_clusters, nearby_duplicate_reports, run_repeat_location_episodes
+from kerbline.operators import joins, keys, skew
 from kerbline.operators.components import connected_components
 from kerbline.operators.ordered import id_ranges, slice_by_position, with_running_total
 from kerbline.operators.polygons import with_containing_area
 from kerbline.operators.quantiles import exact_quantiles
-from tests.support import assert_same_rows, at, frame, requests_of, rows_of
+from kerbline.plans.history import run_request_status_history
+from tests.jobs import STATED_JOBS
+from tests.support import assert_same_rows, at, frame, requests_of, rows_of, stated_result
 
 
 def groups_of(pairs) -> set[frozenset]:
@@ -79,6 +81,21 @@ def test_narrowing_keeps_every_matching_row(spark, monkeypatch, max_keys, expect
     assert [key for (key,) in rows_of(keys.narrow_to_batch(spark.range(10), batch, "id"))] == expected
 
 
+def test_a_hot_group_is_split_off_whole(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 10000, -1, id) AS key")
+    ordinary, hot = skew.split_hot_groups(rows, ["key"])
+    assert hot.where("key = -1").count() == 10_000 and hot.count() < 10_100
+    assert ordinary.count() + hot.count() == 30_000
+    assert skew.split_hot_groups(spark.range(30_000), ["id"])[1] is None
+
+
+@pytest.mark.parametrize("job", [run_repeat_location_episodes, run_request_status_history])
+@pytest.mark.parametrize("min_hot_rows", [0, 30], ids=["all groups hot", "some groups hot"])
+def test_hot_groups_give_the_same_result(spark, odd_city, monkeypatch, min_hot_rows, job):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
+    assert_same_rows(rows_of(job(spark, odd_city)), stated_result(STATED_JOBS[job], odd_city)[1])
+
+
 @pytest.mark.parametrize("edges_per_task", [10_000, 100])
 def test_components_of_chains_and_hubs(spark, edges_per_task):
     draw = random.Random(0)

@@ -1,4 +1,5 @@
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ def test_a_failed_transaction_leaves_no_trace(spark, store):
     with pytest.raises(ZeroDivisionError), store.transaction() as transaction:
         transaction.replace("numbers", spark.range(5))
         transaction.append("others", spark.range(1))
-        transaction.progress["step"] = 1
+        transaction.tables["numbers"].bookmark = 1
         assert transaction.read("numbers").count() == 5
         raise ZeroDivisionError
 
     snapshot = Store(spark, store.root).snapshot()
     assert rows_of(snapshot.read("numbers")) == [(0,), (1,)]
-    assert "others" not in snapshot and not snapshot.progress
+    assert "others" not in snapshot and snapshot.tables["numbers"].bookmark is None
 
 
 def test_a_snapshot_outlives_later_commits(spark, store):
@@ -72,6 +73,17 @@ def test_spooled_rows_are_removed_afterwards(spark, store):
     assert not any(map(store.files.exists, files))
 
 
+def test_only_a_single_machine_falls_back_on_a_temporary_folder():
+    def session_without_folder(master: str, chosen: list) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    chosen = []
+    assert [shared_folder(session_without_folder("local[8]", chosen))] == chosen
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_folder("yarn", chosen))
+
+
 def test_a_reset_table_is_empty_and_typed_whether_or_not_it_existed(spark, store):
     for _ in range(2):
         reset_request_table(store)

@@ -18,13 +18,13 @@ from tests.odd_city import odd_tables
 from tests.support import arrow_table, assert_same_rows, at, rows_of, sighting, stated_result
 
 STREAMS = {
-    ingest.upsert_latest: ("request_feed", ingest.CURRENT_REQUESTS, "plans/latest_sightings"),
-    live_counts.track_monthly_volume: ("request_feed", live_counts.LIVE_MONTHLY_VOLUME, "streaming/live_monthly_volume"),
-    live_counts.track_heat_windows: ("request_feed", live_counts.LIVE_HEAT_WINDOWS, "streaming/live_heat_windows"),
-    live_counts.track_top_types: ("request_feed", live_counts.LIVE_TOP_TYPES, "streaming/live_top_types"),
-    monitors.track_late_arrivals: ("request_feed", monitors.FEED_DELAYS, "streaming/feed_delays"),
-    monitors.track_closures: ("request_feed", monitors.CLOSURE_OUTCOMES, "streaming/closure_outcomes"),
-    monitors.profile_csv_files: ("csv_files", monitors.DAILY_CSV_PROFILE, "streaming/daily_csv_profile"),
+    ingest.upsert_latest: (ingest.CURRENT_REQUESTS, "plans/latest_sightings"),
+    live_counts.track_monthly_volume: (live_counts.LIVE_MONTHLY_VOLUME, "streaming/live_monthly_volume"),
+    live_counts.track_heat_windows: (live_counts.LIVE_HEAT_WINDOWS, "streaming/live_heat_windows"),
+    live_counts.track_top_types: (live_counts.LIVE_TOP_TYPES, "streaming/live_top_types"),
+    monitors.track_late_arrivals: (monitors.FEED_DELAYS, "streaming/feed_delays"),
+    monitors.track_closures: (monitors.CLOSURE_OUTCOMES, "streaming/closure_outcomes"),
+    monitors.profile_csv_files: (monitors.DAILY_CSV_PROFILE, "streaming/daily_csv_profile"),
 }
 
 
@@ -62,7 +62,8 @@ def crash_after_commit(job, name: str, landing: Path, store) -> None:
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_and_repeated_batches_change_nothing(store, landing, odd_city, monkeypatch, job):
     monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 0)
-    name, table, statement = STREAMS[job]
+    name = "csv_files" if job is monitors.profile_csv_files else "request_feed"
+    table, statement = STREAMS[job]
     rows = odd_tables()[name]
     land(landing, name, rows[0::3])
     catch_up(job, name, landing, store)
@@ -71,7 +72,9 @@ def test_shuffled_and_repeated_batches_change_nothing(store, landing, odd_city,
     land(landing, name, rows[2::3])
     catch_up(job, name, landing, store)
 
-    assert store.snapshot().number == 4
+    snapshot = store.snapshot()
+    query_id = json.loads(store.files.read_text(f"{store.root}/checkpoints/{table}/metadata"))["id"]
+    assert (snapshot.number, snapshot.tables[table].last_batch) == (3, f"{query_id}/2")
     assert_same_rows(rows_of(store.read(table)), stated_result(statement, odd_city)[1])
     if job is ingest.upsert_latest:
         keyless = sorted({(row["arrival_id"],) for row in rows if row["unique_key"] is None})
