@@ -18,7 +18,7 @@ from kerbline.session import build_session
 from kerbline.sources.api_fetch import SourceApi, fetch_pages
 from kerbline.sources.api_pages import read_landed_pages
 from kerbline.sources.csv_files import LandedCsv
-from kerbline.sources.store import Store
+from kerbline.sources.store import MissingTable, Store
 from kerbline.streaming import ingest, live_counts, monitors
 from kerbline.streaming.runner import read_stream
 
@@ -250,7 +250,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
-    result = args.function(SparkSession.getActiveSession() or build_session(args.master), args)
+    try:
+        result = args.function(SparkSession.getActiveSession() or build_session(args.master), args)
+    except MissingTable as error:
+        raise SystemExit(f"kerbline: {error}") from error
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

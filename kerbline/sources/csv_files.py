@@ -22,7 +22,7 @@ CSV_QUARANTINE = "csv_quarantine"
 
 _EXPECTED_NAMES = f"array({', '.join(repr(name) for name in COLUMNS)})"
 _FILE_NUMBER = r"regexp_extract(file_name, r'(?:\A|_)(-?[0-9]+)\.csv(?:\.\w+)?\z', 1)"
-_FILE_ID = f"coalesce(try_cast({_FILE_NUMBER} AS bigint), xxhash64(file_name)) AS file_id"
+_FILE_ID = f"coalesce(try_cast(nullif({_FILE_NUMBER}, '') AS bigint), xxhash64(file_name)) AS file_id"
 _IS_COMPRESSED = r"file_name RLIKE r'\.(?:gz|bz2|deflate|lz4|snappy|zst)\z'"
 _BYTES_PER_TASK = 64 * 2**20
 
@@ -70,13 +70,8 @@ class LandedCsv:
         records = content_records(whole_files.selectExpr("file_id", "string(content) AS content"))
         if not self._has_line_files:
             return records
-        # One task reads a block from top to bottom, so the ids rise within it, also when the task is retried.
-        lines = (
-            _with_file_columns(self._spark.read.text(self._path, lineSep="\n"))
-            .where(wanted & self._by_line)
-            .selectExpr("file_id", "block", "monotonically_increasing_id() AS line_no", "value AS line")
-        )
-        cut = cut_lines(lines)
+        lines = _with_file_columns(self._spark.read.text(self._path, lineSep="\n")).where(wanted & self._by_line)
+        cut = cut_lines(lines.selectExpr("file_id", "block", "value AS line"))
         headers = _with_layout(cut.where("record_no = 0").selectExpr("file_id", "fields AS header"))
         return records.unionByName(cut.join(lookup_side(headers), "file_id"))
 

@@ -11,11 +11,17 @@ mark and empty lines are ignored.
 Both cutters give one row per record, with its ``record_no`` (0 for the header), raw ``text`` and ``fields``.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_side
 from kerbline.operators.projection import with_column_once
+from kerbline.schema import ddl
 from kerbline.sources.scratch import checkpointed
 
 # All quantifiers are possessive, so matching never backtracks and needs no stack on long fields.
@@ -27,6 +33,10 @@ _RECORD = rf'[^"\r\n]++(?={_LINE_END})|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_BODY}"|(?!"))[^,]*+,)*+"{_QUOTED_BODY}\z'
 _WITHOUT_MARK = r"if(startswith(content, '\ufeff'), substr(content, 2), content)"
 
+# What is known about a line if its block begins outside (0) or inside (1) quotes: whether the text before
+# and after the line is inside quotes, and how many of the block's records have ended with it.
+_STATES = ("before_0", "after_0", "ended_0", "before_1", "after_1", "ended_1")
+
 
 def split_fields(text: str) -> Column:
     """The unquoted fields of one record; none for ''."""
@@ -60,30 +70,25 @@ def cut_contents(files: DataFrame) -> DataFrame:
 def cut_lines(lines: DataFrame) -> DataFrame:
     """Cut files that are too large for one task.
 
-    ``lines`` has ``file_id``, ``block`` (the offset of the split that read the line), ``line_no`` (rising
-    within a block) and ``line``. A block cannot know whether it begins inside a quoted field, so it
-    follows both possibilities. One summary row per block then settles which of the two is real.
+    ``lines`` is an unshuffled scan with ``file_id``, ``block`` (the offset of the split that read the line)
+    and ``line``. A block cannot know whether it begins inside a quoted field, so it follows both possibilities.
+    One summary row per block then settles which is real. Only records that span lines are shuffled.
     """
-    lines = checkpointed(_follow_both_beginnings(lines))
-    summaries = lines.groupBy("file_id", "block").agg(
-        *(F.max_by(name, "line_no").alias(name) for name in ("after_0", "after_1", "ended_0", "ended_1"))
-    )
-    earlier = "OVER (PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    beginnings = lookup_side(
-        _chain(summaries, "PARTITION BY file_id ORDER BY block")
-        .selectExpr("*", f"coalesce(last(after_0) {earlier}, 0) = 1 AS begins_quoted")
-        .selectExpr(
-            "file_id",
-            "block",
-            "begins_quoted",
-            f"coalesce(sum(if(begins_quoted, ended_1, ended_0)) {earlier}, 0) AS earlier_records",
-        )
+    # One task reads a block from top to bottom, so line numbers rise within it, also when the task is retried.
+    steps = lines.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS line_no",
+        r"line IN ('', '\r') AS is_empty",
+        f"""contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}' AS opens_quotes""",
+        f"""NOT contains(line, '"') OR concat('"', line) RLIKE r'{_ENDS_IN_QUOTES}' AS keeps_quotes""",
     )
+    followed = ddl(dict(steps.dtypes) | dict.fromkeys(_STATES, "bigint"))
+    lines = checkpointed(steps.mapInArrow(_follow_both_beginnings, followed))
     settled = [f"if(begins_quoted, {name}_1, {name}_0) AS {name}" for name in ("before", "after", "ended")]
     numbered = (
-        lines.join(beginnings, ["file_id", "block"])
+        lines.join(lookup_side(_block_beginnings(lines)), ["file_id", "block"])
         .selectExpr("file_id", "block", "line_no", "line", "earlier_records", *settled)
-        .where(r"after = 1 OR line NOT IN ('', '\r')")
+        .where("after = 1 OR NOT is_empty")
         .selectExpr(
             "file_id",
             "earlier_records + ended - 1 + after AS record_no",
@@ -101,32 +106,48 @@ def cut_lines(lines: DataFrame) -> DataFrame:
     return with_column_once(records, "fields", split_fields("text"))
 
 
-def _follow_both_beginnings(lines: DataFrame) -> DataFrame:
-    """Add, for a block that begins outside (0) or inside (1) quotes, the state around each line.
+def _follow_both_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the states to each line.
 
-    ``before_N`` and ``after_N`` are 1 inside quotes. ``ended_N`` counts the block's records that have ended.
+    A line keeps the state, flips it, or forces it whatever it was. So the state after a line is the last
+    forced one, or else the one at the beginning, flipped as often as since then.
     """
-    in_block = "PARTITION BY file_id, block ORDER BY line_no"
-    steps = lines.selectExpr(
-        "*",
-        f"""int(contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}') AS after_0""",
-        f"""int(NOT contains(line, '"') OR concat('"', line) RLIKE r'{_ENDS_IN_QUOTES}') AS after_1""",
+    carried = {}
+    for lines in _within_blocks(batches):
+        block = lines["file_id"][0].as_py(), lines["block"][0].as_py()
+        opens, keeps, is_empty = (np.asarray(lines[name]) for name in ("opens_quotes", "keeps_quotes", "is_empty"))
+        flips = np.cumsum(opens & ~keeps)
+        last_forced = np.maximum.accumulate(np.where(opens == keeps, np.arange(len(lines)), -1))
+        states = []
+        for beginning in (0, 1):
+            state, ended = carried.get((block, beginning), (beginning, 0))
+            after = (flips + np.where(last_forced >= 0, (opens + flips)[last_forced], state)) % 2
+            ended = ended + np.cumsum((after == 0) & ~is_empty)
+            states += [np.append(state, after[:-1]), after, ended]
+            carried[block, beginning] = after[-1], ended[-1]
+        yield pa.record_batch([*lines.columns, *states], names=[*lines.column_names, *_STATES])
+
+
+def _within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["file_id"]) | np.diff(batch["block"])) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]))
+
+
+def _block_beginnings(lines: DataFrame) -> DataFrame:
+    """Whether each block really begins inside quotes, and after how many records. Blocks chain just as lines do."""
+    so_far = "OVER (PARTITION BY file_id ORDER BY block)"
+    earlier = "OVER (PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        lines.groupBy("file_id", "block")
+        .agg(*(F.max_by(name, "line_no").alias(name) for name in _STATES))
+        .selectExpr("*", f"count_if(after_0 > after_1) {so_far} AS flips")
+        .selectExpr("*", f"coalesce(last(if(after_0 = after_1, after_0 + flips, NULL), true) {so_far}, 0) AS forced")
+        .selectExpr("*", f"coalesce(last((forced + flips) % 2) {earlier}, 0) = 1 AS begins_quoted")
+        .selectExpr(
+            "file_id",
+            "block",
+            "begins_quoted",
+            f"coalesce(sum(if(begins_quoted, ended_1, ended_0)) {earlier}, 0) AS earlier_records",
+        )
     )
-    before = [f"lag(after_{state}, 1, {state}) OVER ({in_block}) AS before_{state}" for state in (0, 1)]
-    ended = [
-        rf"count_if(after_{state} = 0 AND line NOT IN ('', '\r')) OVER ({in_block}) AS ended_{state}"
-        for state in (0, 1)
-    ]
-    return _chain(steps, in_block).selectExpr("*", *before, *ended)
-
-
-def _chain(steps: DataFrame, window: str) -> DataFrame:
-    """Turn the state after each step alone into the state after all steps so far.
-
-    ``after_0`` and ``after_1`` are the outcomes of entering outside and inside quotes. A step keeps the
-    state, flips it or forces it, so the chained state is the last forced one, flipped as often as since.
-    """
-    flips = f"count_if(after_0 > after_1) OVER ({window}) AS flips"
-    forced = f"last(if(after_0 = after_1, after_0 + flips, NULL), true) OVER ({window}) AS forced"
-    chained = {f"after_{state}": F.expr(f"int((flips + coalesce(forced, {state})) % 2)") for state in (0, 1)}
-    return steps.selectExpr("*", flips).selectExpr("*", forced).withColumns(chained).drop("flips", "forced")

@@ -42,6 +42,10 @@ MAX_CHANGE_SETS = 16
 SMALL_TABLE_BYTES = 32 * 2**20
 
 
+class MissingTable(LookupError):
+    """The store has no table of that name."""
+
+
 @dataclass
 class Table:
     """What a commit records about one table."""
@@ -100,7 +104,7 @@ class Snapshot:
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
-            raise LookupError(f"{self.store.root} has no table {name!r}")
+            raise MissingTable(f"{self.store.root} has no table {name!r}")
         return self.tables[name]
 
     def _folder(self, name: str, write: str) -> str:

@@ -30,9 +30,12 @@ def awkward_csv(seed: int, records: int) -> str:
 
 @pytest.fixture
 def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    settings = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.mark.parametrize("max_whole_file_bytes", [10**6, 1000], ids=["whole files", "split files"])
