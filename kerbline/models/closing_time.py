@@ -4,6 +4,7 @@ Both models are linear in the agency, type, borough and weekday. Requests that a
 interchangeable, so one scan reduces them to weighted cells, and the optimizer iterates only over the cells.
 """
 
+import math
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -26,6 +27,7 @@ from kerbline.sources.tables import read_requests
 SLOW_AFTER = 7 * DAY
 
 _FEATURES = ["agency", "complaint_type", "borough", "weekday"]
+_CELLS_PER_TASK = 200_000
 _FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-4}
 
 
@@ -38,8 +40,11 @@ def _fit(cells: DataFrame, estimator: Estimator, prior_labels: list[float]) -> P
     prior = cells.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
     )
-    cells = cells.sortWithinPartitions(*cells.columns).unionByName(prior, allowMissingColumns=True)
-    cells, total_weight = measured_checkpoint(cells, F.sum("weight"))
+    cells = cells.unionByName(prior, allowMissingColumns=True)
+    cells, cell_count, total_weight = measured_checkpoint(cells, F.count("*"), F.sum("weight"))
+    # Laid out by their values alone, the cells give the same model however the requests were partitioned.
+    tasks = math.ceil(cell_count / _CELLS_PER_TASK)
+    cells = cells.repartition(tasks, *_FEATURES).sortWithinPartitions(*cells.columns)
     # The penalty weighs as much as one request, however many there are.
     estimator.setRegParam(1 / total_weight)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**15)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 2**22
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,15 +30,31 @@ def _one_per_key(
     return chosen.select(*(name if name in key else f"chosen.{name}" for name in rows.columns))
 
 
-def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, rows of a large table that can't join a batch on a fixed-width ``key``.
+class BatchKeys:
+    """A bounded summary of a batch's bigint keys, by which a large table is filtered without being shuffled.
 
-    Keys rise roughly with time, so the batch's range of keys lets Parquet statistics skip most of the table.
-    The keys of a batch that is small enough are also broadcast, which the anti or outer join that follows
-    could not do. The result holds every matching row, and may hold others.
+    A small batch is summed up by its keys. A larger one is summed up by the blocks of consecutive keys that it
+    touches, made wide enough that there can be no more of them than may be broadcast. Keys rise roughly with
+    time, so a batch touches few blocks, and Parquet statistics skip the files outside its range altogether.
     """
-    lowest, highest, keys = batch.agg(F.min(key), F.max(key), F.count(key)).first()
-    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if keys > MAX_BROADCAST_KEYS:
-        return in_range
-    return in_range.join(F.broadcast(batch.select(key).dropna()), key, "left_semi").select(*table.columns)
+
+    def __init__(self, batch: DataFrame, key: str):
+        self._key = key
+        self._keys = batch.select(key).dropna()
+        lowest, highest, count = self._keys.agg(F.min(key), F.max(key), F.count(key)).first()
+        self._shift = 0 if count <= MAX_BROADCAST_KEYS else ((highest - lowest) // MAX_BROADCAST_KEYS).bit_length()
+        self._in_range = F.col(key).between(F.lit(lowest), F.lit(highest))
+        block = F.shiftright(key, self._shift)
+        self._blocks = F.broadcast(self._keys.select(block.alias("key_block")).distinct())
+        self._in_block = block == F.col("key_block")
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """Every row whose key is in the batch, and perhaps some others."""
+        return table.where(self._in_range).join(self._blocks, self._in_block, "left_semi")
+
+    def remove_from(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is not in the batch. Only the rows of touched blocks are shuffled."""
+        untouched = table.join(self._blocks, self._in_block & self._in_range, "left_anti")
+        if not self._shift:
+            return untouched
+        return untouched.unionByName(self.narrow(table).join(self._keys, self._key, "left_anti"))

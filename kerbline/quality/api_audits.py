@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.parsing import parse_key
 from kerbline.functions.times import month_of
 from kerbline.operators.cleaning import clean
-from kerbline.operators.keys import last_per_key, narrow_to_batch
+from kerbline.operators.keys import BatchKeys, last_per_key
 from kerbline.schema import COLUMNS, KEY, VALUE_COLUMNS
 from kerbline.sources.api_pages import page_records, record_type, with_records
 from kerbline.sources.scratch import checkpointed
@@ -92,7 +92,7 @@ def reconcile_month(pages: DataFrame, requests: DataFrame, month: date) -> DataF
     in_month = month_of("created_date").eqNullSafe(first_day)
     records = clean(page_records(pages), keep_empty_text=True).where(f"{KEY} IS NOT NULL")
     source = checkpointed(last_per_key(records, [KEY], ["page_id", "record_no"]))
-    stored = requests.where(in_month).union(narrow_to_batch(requests.where(~in_month), source.where(in_month), KEY))
+    stored = requests.where(in_month).union(BatchKeys(source.where(in_month), KEY).narrow(requests.where(~in_month)))
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(KEY, F.struct(*VALUE_COLUMNS, in_month.alias("in_month")).alias(side))

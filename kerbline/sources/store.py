@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import month_of
-from kerbline.operators.keys import last_per_key, narrow_to_batch
+from kerbline.operators.keys import BatchKeys, last_per_key
 from kerbline.schema import ddl
 from kerbline.sources.filesystem import FileSystem
 from kerbline.sources.scratch import scratch_folder
@@ -62,6 +62,10 @@ class Table:
     bookmark: int | str | None = None  # How far the job that fills the table has come.
     last_batch: str | None = None  # The stream and micro-batch that last changed the table.
 
+    @property
+    def is_worth_narrowing(self) -> bool:
+        return self.size > SMALL_TABLE_BYTES and [self.types[name] for name in self.key] == ["bigint"]
+
 
 class Snapshot:
     """All tables of a store as one commit left them."""
@@ -77,24 +81,28 @@ class Snapshot:
     def read(self, name: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a table. Days skip the files of other months; the caller still filters the rows."""
         table = self._table(name)
-        rows = self._scan(name, table.writes, table.types)
-        if table.month_column and first_day:
-            rows = rows.where(F.col("stored_month") >= first_day.replace(day=1))
-        if table.month_column and last_day:
-            rows = rows.where(F.col("stored_month") <= last_day)
-        rows = rows.select(*table.types)
-        if table.linked:
-            rows = rows.union(self.store.spark.read.schema(ddl(table.types)).parquet(*table.linked))
-        if table.changes:
-            changed = self._latest_changes(name)
-            rows = rows.join(changed, table.key, "left_anti").select(*table.types).union(changed)
-        return rows
+        rows = self._base_rows(name, first_day, last_day).drop("write")
+        if not table.changes:
+            return rows
+        changes = self._scan(name, table.changes, table.types)
+        if table.is_worth_narrowing:
+            rows = BatchKeys(changes, *table.key).remove_from(rows)
+        else:
+            rows = rows.join(changes, table.key, "left_anti")
+        return self._latest_changes(name).unionByName(rows)
+
+    def versions(self, name: str) -> DataFrame:
+        """All rows of a table, superseded ones included, each with the ``write`` that orders it. Needs no shuffle."""
+        table = self._table(name)
+        return self._base_rows(name).union(self._scan(name, table.changes, table.types).select(*table.types, "write"))
 
     def matching(self, name: str, batch: DataFrame) -> DataFrame:
         """The part of a table that a join with ``batch`` on the key needs. It may hold other rows too."""
         table = self._table(name)
-        rows = self.read(name)
-        return rows if table.size <= SMALL_TABLE_BYTES else narrow_to_batch(rows, batch, table.key[0])
+        if not table.is_worth_narrowing:
+            return self.read(name)
+        rows = BatchKeys(batch, *table.key).narrow(self.versions(name))
+        return (last_per_key(rows, table.key, ["write"]) if table.changes else rows).drop("write")
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes up to this commit, which can go once nobody reads older ones."""
@@ -117,6 +125,18 @@ class Snapshot:
         reader = self.store.spark.read.schema(ddl(types)).option("basePath", f"{self.store.root}/{name}")
         return reader.parquet(*(self._folder(name, write) for write in writes))
 
+    def _base_rows(self, name: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        table = self.tables[name]
+        rows = self._scan(name, table.writes, table.types)
+        if table.month_column and first_day:
+            rows = rows.where(F.col("stored_month") >= first_day.replace(day=1))
+        if table.month_column and last_day:
+            rows = rows.where(F.col("stored_month") <= last_day)
+        rows = rows.select(*table.types)
+        if table.linked:
+            rows = rows.union(self.store.spark.read.schema(ddl(table.types)).parquet(*table.linked))
+        return rows.withColumn("write", F.lit(""))
+
     def _latest_changes(self, name: str) -> DataFrame:
         table = self.tables[name]
         changed = self._scan(name, table.changes, table.types)

@@ -25,6 +25,7 @@ _OUTCOME_TYPES = {
     "closed_seen": "timestamp_ntz",
     "outcome": "string",
     "reopened": "boolean",
+    "deadline": "bigint",  # In microseconds, by which Parquet statistics can skip rows, as they can't by times.
 }
 
 
@@ -100,37 +101,33 @@ def track_closures(feed: DataFrame, store: Store, interval: str | None = None) -
 
 def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:
     """Store the outcomes of the requests in a batch, and of all others whose deadline the clock has passed."""
-    transaction.ensure(CLOSURE_OUTCOMES, _OUTCOME_TYPES, key=[KEY], sort_by=["outcome"])
+    transaction.ensure(CLOSURE_OUTCOMES, _OUTCOME_TYPES, key=[KEY], sort_by=["deadline"])
     table = transaction.tables[CLOSURE_OUTCOMES]
-    clock = timelines.agg(F.greatest(F.max(epoch_micros("last_seen")), F.lit(table.bookmark))).first()[0]
-    table.bookmark = clock
-    is_due = epoch_micros("first_seen") + CLOSURE_LIMIT <= F.lit(clock)
-    time_to_close = micros_between("first_seen", "closed_seen")
+    clock_before = F.lit(table.bookmark)
+    table.bookmark = timelines.agg(F.greatest(F.max(epoch_micros("last_seen")), clock_before)).first()[0]
+    clock, deadline = F.lit(table.bookmark), F.col("deadline")
+
     outcome = (
-        F.when(time_to_close < CLOSURE_LIMIT, "closed")
-        .when(time_to_close >= CLOSURE_LIMIT, "closed_late")
-        .when(is_due, "overdue")
+        F.when(epoch_micros("closed_seen") < deadline, "closed")
+        .when(F.col("closed_seen").isNotNull(), "closed_late")
+        .when(deadline <= clock, "overdue")
         .otherwise("pending")
     )
     seen = (
         timelines.where(f"{KEY} IS NOT NULL")
         .selectExpr("*", "first_sighting.agency", "first_sighting.observed_at AS first_seen")
-        .select(
-            KEY,
-            "agency",
-            "first_seen",
-            "closed_seen",
-            outcome.alias("outcome"),
-            F.expr("coalesce(last_seen_open > closed_seen, false) AS reopened"),
-        )
+        .withColumn("deadline", epoch_micros("first_seen") + CLOSURE_LIMIT)
+        .withColumns({"outcome": outcome, "reopened": F.expr("coalesce(last_seen_open > closed_seen, false)")})
+        .select(*_OUTCOME_TYPES)
     )
+    has_expired = F.expr("outcome = 'pending'") & deadline.between(clock_before, clock)
     expired = (
-        transaction.read(CLOSURE_OUTCOMES)
-        .where(F.expr("outcome = 'pending'") & is_due)
+        transaction.matching(CLOSURE_OUTCOMES, transaction.versions(CLOSURE_OUTCOMES).where(has_expired))
+        .where(has_expired)
         .join(seen, KEY, "left_anti")
         .withColumn("outcome", F.lit("overdue"))
     )
-    transaction.upsert(CLOSURE_OUTCOMES, expired.unionByName(seen))
+    transaction.upsert(CLOSURE_OUTCOMES, seen.unionByName(expired))
 
 
 def run_stream_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +139,4 @@ def run_stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_closure_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, data_dir, "request_feed", track_closures).read(CLOSURE_OUTCOMES)
+    return replay(spark, data_dir, "request_feed", track_closures).read(CLOSURE_OUTCOMES).drop("deadline")

@@ -67,7 +67,7 @@ def start_stream(
             transaction.tables[result].last_batch = label
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         return (
             rows.writeStream.foreachBatch(commit_batch)
             .outputMode("update")
@@ -78,11 +78,13 @@ def start_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a query starts and takes its copy."""
-    added = [name for name in _STATE_SETTINGS if name not in spark.conf.getAll]
+    # The number of state partitions is fixed at the first start and never adapts, so it follows the cores.
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    added = defaults.keys() - spark.conf.getAll.keys()
     for name in added:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

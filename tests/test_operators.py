@@ -74,11 +74,19 @@ def test_id_ranges_cover_all_ids_once(spark):
     assert id_ranges(spark.range(0), "id", 3) == []
 
 
-@pytest.mark.parametrize("max_keys, expected", [(10, [3, 6]), (2, [3, 4, 5, 6])])
-def test_narrowing_keeps_every_matching_row(spark, monkeypatch, max_keys, expected):
+@pytest.mark.parametrize("max_keys, narrowed", [(4, [-7, 3, 6]), (3, [-7, -6, -5, -4, -3, -2, -1, *range(7)])])
+def test_a_batch_filters_a_table_by_its_keys_or_by_their_blocks(spark, monkeypatch, max_keys, narrowed):
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", max_keys)
-    batch = spark.createDataFrame([(3,), (3,), (6,), (None,)], "id bigint")
-    assert [key for (key,) in rows_of(keys.narrow_to_batch(spark.range(10), batch, "id"))] == expected
+    batch = keys.BatchKeys(spark.createDataFrame([(-7,), (3,), (3,), (6,), (None,)], "id bigint"), "id")
+    table = spark.range(-20, 20)
+    assert [key for (key,) in rows_of(batch.narrow(table))] == narrowed
+    assert [key for (key,) in rows_of(batch.remove_from(table))] == sorted(set(range(-20, 20)) - {-7, 3, 6})
+
+
+def test_one_old_key_does_not_draw_in_the_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 500)
+    batch = keys.BatchKeys(spark.range(99_000, 100_000).union(spark.range(1)), "id")
+    assert 1001 <= batch.narrow(spark.range(100_000)).count() < 1500
 
 
 def test_a_hot_group_is_split_off_whole(spark):

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.operators import keys
 from kerbline.plans.request_table import REQUESTS, compare_tables, lookup, mirror, reset_request_table, write_requests
 from kerbline.schema import REQUEST_TYPES
 from kerbline.sources import store as store_module
@@ -54,6 +55,8 @@ def test_rows_of_the_wrong_shape_are_refused(spark, store):
 @pytest.mark.parametrize("rows", [5, 50_000], ids=["folded into the table", "merged with each other"])
 def test_upserts_survive_the_folding_of_change_sets(spark, store, monkeypatch, rows):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 100_000)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 2)
     expected = {}
     for version, ids in enumerate([range(rows), range(-1, 2), range(1, 3), range(2, 4), range(0), range(-2, 0)]):
         with store.transaction() as transaction:
@@ -96,13 +99,13 @@ def test_lookups_take_any_filters_and_read_only_their_months(spark, store):
     filed = [at("2022-12-31 23:59:59"), at("2023-01-15"), at("2023-02-01"), None]
     write_requests(store, requests_of(spark, [{"created_date": time, "agency": "HSGB"} for time in filed]))
 
-    def keys(**filters) -> list[int]:
+    def found(**filters) -> list[int]:
         return [key for (key,) in rows_of(lookup(store, **filters), "unique_key")]
 
-    assert keys() == keys(agency="HSGB") == [1, 2, 3, 4]
-    assert keys(agency="hsgb") == keys(borough="") == []
-    assert keys(created_from=date(2023, 1, 15)) == [2, 3]
-    assert keys(created_before=date(2023, 2, 1)) == [1, 2]
+    assert found() == found(agency="HSGB") == [1, 2, 3, 4]
+    assert found(agency="hsgb") == found(borough="") == []
+    assert found(created_from=date(2023, 1, 15)) == [2, 3]
+    assert found(created_before=date(2023, 2, 1)) == [1, 2]
     assert store.snapshot().read(REQUESTS, date(2023, 1, 20), date(2023, 1, 31)).count() == 1
 
 

@@ -75,7 +75,8 @@ def test_shuffled_and_repeated_batches_change_nothing(store, landing, odd_city,
     snapshot = store.snapshot()
     query_id = json.loads(store.files.read_text(f"{store.root}/checkpoints/{table}/metadata"))["id"]
     assert (snapshot.number, snapshot.tables[table].last_batch) == (3, f"{query_id}/2")
-    assert_same_rows(rows_of(store.read(table)), stated_result(statement, odd_city)[1])
+    columns, expected = stated_result(statement, odd_city)
+    assert_same_rows(rows_of(store.read(table), *columns), expected)
     if job is ingest.upsert_latest:
         keyless = sorted({(row["arrival_id"],) for row in rows if row["unique_key"] is None})
         assert rows_of(store.read(FEED_QUARANTINE), "arrival_id") == keyless
