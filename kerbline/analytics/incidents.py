@@ -45,18 +45,18 @@ def _earlier_reports(requests: DataFrame, radius_m: float, window: int) -> DataF
 
 def nearby_duplicate_reports(requests: DataFrame, radius_m: float = NEARBY_M, window: int = SHORTLY) -> DataFrame:
     """Requests that probably repeat another: how many they might repeat, and the earliest of those."""
-    distance = great_circle_m("event.latitude", "event.longitude", "original.latitude", "original.longitude")
+    original = F.struct(
+        "earliest.time",
+        F.col("earliest.id").alias("original_key"),
+        F.expr(f"(event.time - earliest.time) / {SECOND} AS gap_seconds"),
+        great_circle_m("event.latitude", "event.longitude", "earliest.latitude", "earliest.longitude").alias("metres"),
+    )
     return (
         _earlier_reports(requests, radius_m, window)
-        .groupBy(F.col("event.id").alias(KEY))
-        .agg(F.first("event").alias("event"), F.sum("size").alias("candidates"), F.min("earliest").alias("original"))
-        .select(
-            KEY,
-            F.col("original.id").alias("original_key"),
-            "candidates",
-            F.expr(f"(event.time - original.time) / {SECOND} AS gap_seconds"),
-            distance.alias("distance_m"),
-        )
+        .select(F.col("event.id").alias(KEY), "size", original.alias("original"))
+        .groupBy(KEY)
+        .agg(F.sum("size").alias("candidates"), F.min("original").alias("original"))
+        .selectExpr(KEY, "original.original_key", "candidates", "original.gap_seconds", "original.metres AS distance_m")
     )
 
 

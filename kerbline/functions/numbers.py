@@ -13,7 +13,7 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient of two whole numbers as decimal(12,2), halves away from zero; null for a zero denominator.
 
     Cutting after the third decimal by integer division cannot carry a value across a half,
-    whereas a decimal or floating-point division rounds once before the final rounding.
+    whereas the result of a decimal or floating-point division has already been rounded once.
     """
     thousandths = F.call_function("div", wide(numerator) * 1000, wide(F.nullifzero(denominator)))
     return (thousandths.cast("decimal(19,0)") / 1000).cast("decimal(12,2)")

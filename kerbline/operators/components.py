@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import lookup_side
 from kerbline.sources.scratch import checkpointed, measured_checkpoint
 
+# This bounds the memory of a task.
+_MAX_EDGES_PER_TASK = 2_000_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+
+def connected_components(edges: DataFrame, min_edges_per_task: int = 100_000) -> DataFrame:
     """For each ``node`` of the undirected edges (``a``, ``b``), a ``component``: one of the nodes it is connected to.
 
     Each task takes a range of nodes with their edges and merges whatever it sees to be connected. A node
@@ -22,12 +25,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     same way. Tasks name their parts after a pseudo-random member, so even a long chain shrinks by a constant
     factor per level. A node with very many edges is spread over several tasks.
     """
-    return _components(edges, edges_per_task, level=0)
+    return _components(edges, min_edges_per_task, level=0)
 
 
-def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
+def _components(edges: DataFrame, min_edges_per_task: int, level: int) -> DataFrame:
     edges, edge_count = measured_checkpoint(edges.select("a", "b"), F.count("*"))
-    tasks = max(math.ceil(edge_count / edges_per_task), 1)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(edge_count // min_edges_per_task, cores), math.ceil(edge_count / _MAX_EDGES_PER_TASK), 1)
     parts = (
         edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         .repartitionByRange(tasks, "a", "b")
@@ -37,7 +41,7 @@ def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
         return parts
     seen = checkpointed(parts.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("parts")))
     links = seen.selectExpr("parts[0] AS a", "explode(parts) AS b").where("a != b").distinct()
-    merged = lookup_side(_components(links, edges_per_task, level + 1)).withColumnRenamed("node", "part")
+    merged = lookup_side(_components(links, min_edges_per_task, level + 1)).withColumnRenamed("node", "part")
     return (
         seen.selectExpr("node", "parts[0] AS part")
         .join(merged, "part", "left")

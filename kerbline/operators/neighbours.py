@@ -6,6 +6,7 @@ in reach is taken as one row, a box wholly out of reach is dropped, and any othe
 again. A million reports from one address thus cost each of them a few dozen rows, and the result is exact.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -46,21 +47,30 @@ def earlier_neighbours(events: DataFrame, radius_m: float, window: int, leaf_siz
     if not crowded_bytes:
         return reach.compare(visitors, members)
     crowded = broadcast_if_small(crowded, crowded_bytes)
-    bundles = [reach.compare(visitors.join(crowded, _BOX, "left_anti"), members.join(crowded, _BOX, "left_anti"))]
+    direct = reach.compare(visitors.join(crowded, _BOX, "left_anti"), members.join(crowded, _BOX, "left_anti"))
     # A crowd tends to lie in few files, so it is dealt out by id before the work on it multiplies.
+    tasks = events.sparkSession.sparkContext.defaultParallelism
     members = members.join(crowded, _BOX, "left_semi").selectExpr("box AS parent", "*")
-    members = checkpointed(members.repartition("member.id"))
-    visitors = checkpointed(visitors.join(crowded, _BOX, "left_semi").repartition("event.id"))
+    members = checkpointed(members.repartition(tasks, "member.id"))
+    visitors = checkpointed(visitors.join(crowded, _BOX, "left_semi").repartition(tasks, "event.id"))
+    return reduce(DataFrame.union, _descend(reach, visitors, members, leaf_size), direct)
+
+
+def _descend(reach: "_Reach", visitors: DataFrame, members: DataFrame, leaf_size: int) -> Iterator[DataFrame]:
+    """Yield the bundles in crowded boxes, level by level, until no visitor is unsure about a crowded box."""
+    is_leaf = F.col("size") <= leaf_size
     while True:
         boxes = lookup_side(_outlines(members))
         visits = reach.visit(visitors, boxes)
-        bundles.append(visits.where("all_near AND all_recent").select("event", "size", "earliest"))
+        yield visits.where("all_near AND all_recent").select("event", "size", "earliest")
         unsettled = visits.where("NOT (all_near AND all_recent)").drop("earliest")
-        unsettled, largest = measured_checkpoint(unsettled, F.max("size"))
-        bundles.append(reach.compare(unsettled.where(F.col("size") <= leaf_size), members))
+        unsettled, smallest, largest = measured_checkpoint(unsettled, F.min("size"), F.max("size"))
+        if smallest and smallest <= leaf_size:
+            leaf_members = members.join(boxes.where(is_leaf), _BOX, "left_semi")
+            yield reach.compare(unsettled.where(is_leaf), leaf_members)
         if (largest or 0) <= leaf_size:
-            return reduce(DataFrame.union, bundles)
-        visitors = unsettled.where(F.col("size") > leaf_size)
+            return
+        visitors = unsettled.where(~is_leaf)
         members = checkpointed(_split(members, boxes, visitors))
 
 

@@ -24,7 +24,7 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     value_span: int,
-    max_bucket_rows: int = 1_000_000,
+    max_bucket_rows: int = 50_000,
 ) -> DataFrame:
     """One row per group, with its ``size`` and a double column for each name in ``quantiles``.
 

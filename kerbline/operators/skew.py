@@ -17,9 +17,11 @@ def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Dat
     fixed number of hash buckets, and all groups of a bucket with several times the mean count are hot.
     """
     bucket = F.shiftright(F.xxhash64(*by), 64 - _BUCKET_BITS)
-    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pandas().set_index("bucket")["count"]
-    hot_buckets = sizes.index[sizes > max(MIN_HOT_ROWS, _TIMES_THE_MEAN * sizes.sum() / 2**_BUCKET_BITS)]
-    if hot_buckets.empty:
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    large_buckets = f"collect_list(if(count > {MIN_HOT_ROWS}, struct(bucket, count), NULL))"
+    total, candidates = sizes.selectExpr("sum(count)", large_buckets).first()
+    hot_buckets = [number for number, size in candidates if size > _TIMES_THE_MEAN * total / 2**_BUCKET_BITS]
+    if not hot_buckets:
         return rows, None
-    is_hot = bucket.isin(hot_buckets.tolist())
+    is_hot = bucket.isin(hot_buckets)
     return rows.where(~is_hot), rows.where(is_hot)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import day_of
-from kerbline.operators.keys import last_per_key
+from kerbline.operators.keys import BatchKeys, last_per_key
 from kerbline.plans.request_table import DAY_LEDGER, REQUESTS, ensure_request_table, insert_new, working_copy
 from kerbline.schema import COLUMNS, KEY, VALUE_COLUMNS
 from kerbline.sources.store import Store, Transaction
@@ -104,7 +104,7 @@ def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
         ensure_request_table(transaction)
         before = transaction.read(REQUESTS)
         changed = merge_latest(transaction, feed)
-    unchanged = before.join(changed, KEY, "left_anti").selectExpr(*COLUMNS, "'unchanged' AS change")
+    unchanged = BatchKeys(changed, KEY).remove_from(before).selectExpr(*COLUMNS, "'unchanged' AS change")
     return unchanged.union(changed.selectExpr(*COLUMNS, "if(previous IS NULL, 'inserted', 'updated')"))
 
 

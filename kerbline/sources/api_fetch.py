@@ -48,11 +48,11 @@ class SourceApi:
     get: Callable[[str], Response] = http_get
 
     def page_url(self, day: date, offset: int) -> str:
-        # Ordering by the key as well makes the order total, so that pages neither overlap nor skip a record.
+        # The API's query options. Ordering by the key too keeps pages from overlapping or skipping a record.
         options = {
+            "$select": ",".join(COLUMNS),
             "$where": f"created_date >= '{day}' AND created_date < '{day + date.resolution}'",
             "$order": "created_date,unique_key",
-            "$select": ",".join(COLUMNS),
             "$limit": self.page_size,
             "$offset": offset,
         }

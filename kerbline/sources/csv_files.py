@@ -25,6 +25,7 @@ _FILE_NUMBER = r"regexp_extract(file_name, r'(?:\A|_)(-?[0-9]+)\.csv(?:\.\w+)?\z
 _FILE_ID = f"coalesce(try_cast(nullif({_FILE_NUMBER}, '') AS bigint), xxhash64(file_name)) AS file_id"
 _IS_COMPRESSED = r"file_name RLIKE r'\.(?:gz|bz2|deflate|lz4|snappy|zst)\z'"
 _BYTES_PER_TASK = 64 * 2**20
+_TINY_FILE_BYTES = 256 * 2**10
 
 
 class LandedCsv:
@@ -41,32 +42,26 @@ class LandedCsv:
         self._spark = spark
         self._path = path
         self._by_line = F.expr(f"file_size > {max_whole_file_bytes:d} OR {_IS_COMPRESSED}")
-        scan = spark.read.format("binaryFile").load(path)
-        self._contents = _with_file_columns(scan)
-
-        # Scans skip files of zero bytes, so the names come from the listing and only the sizes from the scan.
-        listed = pa.array([file.rsplit("/", 1)[-1] for file in scan.inputFiles()], pa.string())
-        names = spark.createDataFrame(pa.table({"file_name": listed}))
-        cores = spark.sparkContext.defaultParallelism
-        files = (
-            names.selectExpr(_FILE_ID, "file_name", "0L AS file_size")
-            .union(self._contents.selectExpr("file_id", "NULL", "file_size").coalesce(cores))
-            .groupBy("file_id")
-            .agg(F.count("file_name").alias("names"), *(F.max(name).alias(name) for name in ("file_name", "file_size")))
-        )
-        files, clash, self._has_line_files, total_size = measured_checkpoint(
-            files, F.expr("max(if(names > 1, file_name, NULL))"), F.max(self._by_line), F.sum("file_size")
+        self._scan = spark.read.format("binaryFile").load(path)
+        files, clash, self._has_line_files, self._mean_size, self._total_size = measured_checkpoint(
+            _list_files(self._scan),
+            F.expr("max(if(names > 1, file_name, NULL))"),
+            F.max(self._by_line),
+            F.expr("coalesce(avg(file_size), 0)"),
+            F.expr("coalesce(sum(file_size), 0)"),
         )
         if clash:
             raise ValueError(f"{clash} shares its name or number with another file at {path}")
         self.files = files.drop("names")
-        self._tasks = max(cores, math.ceil((total_size or 0) / _BYTES_PER_TASK))
 
     def records(self, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
         """The record frame of all files, or of a range of ids. Files of zero bytes have no row in it."""
         wanted = F.lit(True) if first_id is None else F.col("file_id").between(first_id, last_id)
-        # Spark would start a task for every 32 files, however small they are.
-        whole_files = self._contents.where(wanted & ~self._by_line).coalesce(self._tasks)
+        whole_files = _with_file_columns(self._scan).where(wanted & ~self._by_line)
+        if self._mean_size < _TINY_FILE_BYTES:
+            # Spark starts a task for every 32 files, however tiny, so their text is gathered into fuller tasks.
+            tasks = max(self._spark.sparkContext.defaultParallelism, math.ceil(self._total_size / _BYTES_PER_TASK))
+            whole_files = whole_files.coalesce(tasks).repartition(tasks, "file_id")
         records = content_records(whole_files.selectExpr("file_id", "string(content) AS content"))
         if not self._has_line_files:
             return records
@@ -81,6 +76,19 @@ def _with_file_columns(scan: DataFrame) -> DataFrame:
     return named.selectExpr("*", _FILE_ID)
 
 
+def _list_files(scan: DataFrame) -> DataFrame:
+    """One row per id, with how many ``names`` have it. Scans skip empty files, so names come from the listing."""
+    spark = scan.sparkSession
+    listed = pa.array([file.rsplit("/", 1)[-1] for file in scan.inputFiles()], pa.string())
+    names = spark.createDataFrame(pa.table({"file_name": listed})).selectExpr(_FILE_ID, "file_name", "0L AS file_size")
+    sizes = _with_file_columns(scan).select("file_id", "file_size").coalesce(spark.sparkContext.defaultParallelism)
+    return (
+        names.unionByName(sizes, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(F.count("file_name").alias("names"), *(F.max(name).alias(name) for name in ("file_name", "file_size")))
+    )
+
+
 def _with_layout(headers: DataFrame) -> DataFrame:
     """Match each header against the expected names, once per file. Case and spaces count."""
     return headers.selectExpr(
@@ -127,7 +135,7 @@ def quarantine_entries(transaction: Transaction, entries: DataFrame) -> None:
 
 
 def header_check(headers: DataFrame) -> DataFrame:
-    """Judge each file's ``header`` against the expected columns, to find malformed or older downloads."""
+    """Compare each file's ``header`` with the expected columns, to find malformed or older downloads."""
     return _with_layout(headers.select("file_id", "header")).selectExpr(
         "file_id",
         "size(header) AS column_count",

@@ -64,7 +64,7 @@ class Table:
 
     @property
     def is_worth_narrowing(self) -> bool:
-        return self.size > SMALL_TABLE_BYTES and [self.types[name] for name in self.key] == ["bigint"]
+        return self.size > SMALL_TABLE_BYTES and bool(self.key) and self.types[self.key[0]] == "bigint"
 
 
 class Snapshot:
@@ -85,8 +85,8 @@ class Snapshot:
         if not table.changes:
             return rows
         changes = self._scan(name, table.changes, table.types)
-        if table.is_worth_narrowing:
-            rows = BatchKeys(changes, *table.key).remove_from(rows)
+        if table.is_worth_narrowing and len(table.key) == 1:
+            rows = BatchKeys(changes, table.key[0]).remove_from(rows)
         else:
             rows = rows.join(changes, table.key, "left_anti")
         return self._latest_changes(name).unionByName(rows)
@@ -101,7 +101,7 @@ class Snapshot:
         table = self._table(name)
         if not table.is_worth_narrowing:
             return self.read(name)
-        rows = BatchKeys(batch, *table.key).narrow(self.versions(name))
+        rows = BatchKeys(batch, table.key[0]).narrow(self.versions(name))
         return (last_per_key(rows, table.key, ["write"]) if table.changes else rows).drop("write")
 
     def unused_folders(self) -> list[str]:

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any step that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from kerbline.analytics.dashboard import monthly_volume
-from kerbline.plans.api_load import QUARTER_END, QUARTER_START, load_pages, load_range, page_ledger
+from kerbline.plans.api_load import QUARTER_END, QUARTER_START, export_range, load_pages, load_range, page_ledger
 from kerbline.plans.csv_load import ChunkRefused, file_ledger, load_csv
 from kerbline.plans.feed_load import FEED_QUARANTINE, insert_feed, load_days, merge_feed
 from kerbline.plans.publish import MONTHLY_VOLUME, dashboard_measures, load_and_publish, refresh_monthly_volume
@@ -69,6 +70,22 @@ def test_a_page_load_that_keeps_stopping_ends_like_an_uninterrupted_one(spark, o
         assert_same_rows(rows_of(halting.read(table)), rows_of(steady.read(table)))
 
 
+def test_tasks_that_die_halfway_double_nothing(spark, odd_city, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    archive = read_table(spark, odd_city, "api_pages").repartition(3, "page_id")
+    unsteady = archive.mapInArrow(die_on_first_attempt, archive.schema)
+    store = working_copy(spark, odd_city)
+    load_range(store, unsteady, QUARTER_START, QUARTER_END)
+    export = export_range(unsteady, QUARTER_START, QUARTER_END, str(tmp_path / "export"))
+
+    assert_same_rows(rows_of(store.read(REQUESTS)), stated_result("plans/table_after_api_load", odd_city)[1])
+    assert export.rows == len(stated_result("plans/exported_records", odd_city)[1])
+
+
 def test_a_refused_chunk_is_rolled_back_and_loaded_on_restart(store, tmp_path):
     write_csv(tmp_path / "in", 1, "1,,,first", "NA")
     landing = write_csv(tmp_path / "in", 3, "1,,,second", "2", "3" + "," * 12)

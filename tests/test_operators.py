@@ -104,14 +104,14 @@ def test_hot_groups_give_the_same_result(spark, odd_city, monkeypatch, min_hot_r
     assert_same_rows(rows_of(job(spark, odd_city)), stated_result(STATED_JOBS[job], odd_city)[1])
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 100])
-def test_components_of_chains_and_hubs(spark, edges_per_task):
+@pytest.mark.parametrize("min_edges_per_task", [10_000, 100])
+def test_components_of_chains_and_hubs(spark, min_edges_per_task):
     draw = random.Random(0)
     interleaved_chains = [(node, node + 40) for node in range(800)]
     hub = [(-(2**63), 2**63 - 1 - spoke) for spoke in range(400)]
     scattered = [(draw.randrange(1000, 1500), draw.randrange(1000, 1500)) for _ in range(250)]
     edges = [*interleaved_chains, *hub, *scattered, (5000, 5000)]
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task).collect()
+    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), min_edges_per_task).collect()
     members = defaultdict(list)
     for node, component in labels:
         members[component].append(node)
