@@ -34,7 +34,7 @@ def valid_closures(requests: DataFrame) -> DataFrame:
 
 def duration_quantiles(closures: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """The number of ``closures`` per group and quantiles of their duration, in microseconds."""
-    return exact_quantiles(closures, by, "duration", quantiles, CLOSURE_LIMIT).withColumnRenamed("size", "closures")
+    return exact_quantiles(closures, by, "duration", quantiles).withColumnRenamed("size", "closures")
 
 
 def median_durations(closures: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -14,56 +14,60 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import broadcast_if_small, join_null_safe, total_bytes
 from kerbline.sources.scratch import checkpointed, measured_checkpoint
 
-_COARSE_BITS = 10
-_REFINING_BITS = 16
+# Fourth roots give narrow buckets where durations are short and dense, and only 1,270 buckets for 30 days.
+_FIRST_BUCKET = "floor(sqrt(sqrt(greatest(value, 0))))"
+
+# A finer bucket is named after its lower edge, which keeps the parts of different buckets apart.
+_FINER_BUCKET = "value - (value - low) % ((high - low) div 4096 + 1)"
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    value_span: int,
-    max_bucket_rows: int = 50_000,
+    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], max_bucket_rows: int = 50_000
 ) -> DataFrame:
     """One row per group, with its ``size`` and a double column for each name in ``quantiles``.
 
     The quantile q is the value at place ``q * (size - 1)`` of the sorted values, interpolated between
     neighbours. ``value`` is a bigint column without nulls; null keys form groups of their own.
-    ``value_span`` is the expected distance from the lowest to the highest value, and only sizes the buckets.
-    A bucket of more than ``max_bucket_rows`` rows is narrowed further before one task sorts it.
+    A bucket of more than ``max_bucket_rows`` rows is narrowed further, without another scan, before it is sorted.
     """
     fractions = {name: Fraction(str(quantile)) for name, quantile in quantiles.items()}
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("quantiles must lie between 0 and 1")
     wanted = " OR ".join(_holds(rank) for fraction in fractions.values() for rank in _ranks(fraction))
 
-    shift = max(value_span.bit_length() - _COARSE_BITS, 0)
     values = rows.selectExpr(*by, f"{value} AS value", "1L AS copies", "0L AS below")
-    buckets = _histogram(values, by, shift).withColumn("size", F.sum("copies").over(Window.partitionBy(*by)))
+    values = values.withColumn("bucket", F.expr(_FIRST_BUCKET))
+    buckets = _histogram(values, by).withColumn("size", F.sum("copies").over(Window.partitionBy(*by)))
     while True:
-        targets = buckets.where(wanted).drop("parent")
-        targets, largest, target_bytes = measured_checkpoint(targets, F.max("copies"), total_bytes(targets))
-        bucketed = values.selectExpr(*by, "value", "copies", f"shiftright(value, {shift}) AS bucket")
-        values = join_null_safe(bucketed, broadcast_if_small(targets.drop("copies"), target_bytes), [*by, "bucket"])
-        if shift <= _REFINING_BITS or (largest or 0) <= max_bucket_rows:
+        targets = buckets.where(wanted).drop("copies")
+        targets, most_rows, target_bytes = measured_checkpoint(targets, F.max("row_count"), total_bytes(targets))
+        values = values.select(*by, "bucket", "value", "copies")
+        values = join_null_safe(values, broadcast_if_small(targets, target_bytes), [*by, "bucket"])
+        if (most_rows or 0) <= max_bucket_rows:
             break
-        shift -= _REFINING_BITS
-        values = checkpointed(values.groupBy(*by, "size", "below", "value").agg(F.sum("copies").alias("copies")))
-        buckets = _histogram(values, [*by, "size"], shift)
+        distinct = values.groupBy(*by, "size", "below", "low", "high", "value").agg(F.sum("copies").alias("copies"))
+        values = checkpointed(distinct).withColumn("bucket", F.expr(_FINER_BUCKET))
+        buckets = _histogram(values, [*by, "size"])
 
     interpolated = [F.expr(_interpolate(fraction)).alias(name) for name, fraction in fractions.items()]
-    return _histogram(values, [*by, "size"], 0).where(wanted).groupBy(*by, "size").agg(*interpolated)
+    return _ranked(values, by, "value").where(wanted).groupBy(*by, "size").agg(*interpolated)
 
 
-def _histogram(values: DataFrame, by: Sequence[str], shift: int) -> DataFrame:
-    """Split each bucket into finer ones. ``below`` counts the group's values in all lower buckets."""
-    counts = values.groupBy(*by, F.expr("below AS parent"), F.expr(f"shiftright(value, {shift}) AS bucket")).agg(
-        F.sum("copies").alias("copies")
+def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    buckets = values.groupBy(*by, "below", "bucket").agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("row_count"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
-    running = f"sum(copies) OVER (PARTITION BY {', '.join(by)}, parent ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
+    return _ranked(buckets, by, "bucket")
+
+
+def _ranked(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Turn ``below`` from the number of values below a part's bucket into the number below the part itself."""
+    running = f"sum(copies) OVER (PARTITION BY {', '.join(by)}, below ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     # A group has few wanted buckets, so one shuffle by group serves this window and whatever follows it.
-    return counts.repartition(*by).selectExpr("*", f"parent + {running} - copies AS below")
+    return parts.repartition(*by).withColumn("below", F.expr(f"below + {running} - copies"))
 
 
 def _ranks(fraction: Fraction) -> tuple[str, str]:
@@ -77,6 +81,6 @@ def _holds(rank: str) -> str:
 
 
 def _interpolate(fraction: Fraction) -> str:
-    lower, upper = (f"max(if({_holds(rank)}, bucket, NULL))" for rank in _ranks(fraction))
+    lower, upper = (f"max(if({_holds(rank)}, value, NULL))" for rank in _ranks(fraction))
     weight = f"(size - 1) * {fraction.numerator} % {fraction.denominator} / {fraction.denominator}"
     return f"{lower} + ({upper} - {lower}) * ({weight})"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import DAY, HOUR, hour_number, micros_between
+from kerbline.functions.times import HOUR, hour_number, micros_between
 from kerbline.operators.keys import last_per_key
 from kerbline.operators.quantiles import exact_quantiles
 from kerbline.operators.skew import split_hot_groups
@@ -126,7 +126,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
         micros_between("valid_from", "valid_to").alias("wait"),
     )
     by = ["from_status", "to_status", "agency_changed"]
-    return exact_quantiles(checkpointed(steps), by, "wait", {"p50": 0.5, "p90": 0.9}, value_span=90 * DAY).selectExpr(
+    return exact_quantiles(checkpointed(steps), by, "wait", {"p50": 0.5, "p90": 0.9}).selectExpr(
         *by, "size AS transitions", f"p50 / {HOUR} AS p50_hours", f"p90 / {HOUR} AS p90_hours"
     )
 

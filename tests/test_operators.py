@@ -43,7 +43,7 @@ def test_exact_quantiles(spark, monkeypatch, max_bucket_rows, broadcast_bytes):
     }
     quantiles = {"low": 0, "median": 0.5, "p90": 0.9, "p99": 0.99, "high": 1}
     rows = spark.createDataFrame([(name, v) for name, group in values.items() for v in group], "name string, v bigint")
-    result = exact_quantiles(rows, ["name"], "v", quantiles, 2**44, max_bucket_rows)
+    result = exact_quantiles(rows, ["name"], "v", quantiles, max_bucket_rows)
     found = {name: figures for name, *figures in result.collect()}
     assert found.keys() == values.keys()
     for name, group in values.items():
