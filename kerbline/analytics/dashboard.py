@@ -1,7 +1,8 @@
 """The counts behind the dashboard, and its two borough selectors.
 
-Every function takes request rows, or their :func:`rollup` when several results are wanted from
-one scan. Text always compares exactly: case, spaces and accents count.
+Every function takes request rows, or rows that each stand for ``complaint_count`` requests, such as the
+:func:`rollup` from which several results come with one scan. Text always compares exactly: case, spaces
+and accents count.
 """
 
 from collections.abc import Sequence
@@ -28,14 +29,14 @@ def rollup(requests: DataFrame) -> DataFrame:
 
 def _cells(requests: DataFrame) -> DataFrame:
     """Add whichever columns of a rollup are missing, so that each plain request becomes a cell of one."""
+    if "created_date" not in requests.columns:
+        return requests
     defaults = {
         "month": month_of("created_date"),
         "complaint_count": F.expr("1L"),
         "min_date": F.expr("created_date"),
         "max_date": F.expr("created_date"),
     }
-    if "created_date" not in requests.columns:
-        return requests
     return requests.withColumns({name: value for name, value in defaults.items() if name not in requests.columns})
 
 

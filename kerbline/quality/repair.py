@@ -1,9 +1,9 @@
 """Putting the values of shifted CSV rows back into their columns.
 
-A download that appends pages without fixing the column order writes some stretches with the last
-columns rotated: a field that a page first mentions late ends up behind the others. Nothing is lost,
-so a repair only has to find the rotation. Every rotation of every tail of the row is scored by how well
-the values then look like their columns, and the best one is applied if it is clearly better.
+A download that appends pages without fixing the column order writes some stretches in another order:
+fields that a page first mentions late end up behind the others. Nothing is lost, so a repair only has to
+find that order. Every likely layout is scored by how well the values then look like their columns, and
+the best one is applied if it is clearly better and leaves next to nothing misplaced.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import STATUSES, UNSPECIFIED
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.projection import with_column_once
 from kerbline.schema import KEY, VALUE_COLUMNS
 from kerbline.sources.scratch import checkpointed
@@ -33,61 +34,71 @@ _EXPECTED_KINDS = {
 }
 _WIDTH = len(VALUE_COLUMNS)
 
-# For every rotation of a tail that includes the status: the position at which each column's value is found.
-_ROTATIONS = [
-    [*range(start), *range(pivot, _WIDTH), *range(start, pivot)]
-    for start in range(VALUE_COLUMNS.index("status"), -1, -1)
-    for pivot in range(start + 1, _WIDTH)
-]
-_ROTATION_TABLE = f"array({', '.join(f'array{tuple(layout)}' for layout in _ROTATIONS)})"
-
-# A recognisable value scores 1 in its column and -1 elsewhere, so this asks for two values put right.
-_MIN_GAIN = 4
+# A recognisable value scores 1 in its column and -1 elsewhere. A layout must gain at least this much,
+# and may fall short of a perfect score by at most this much, as swapped coordinates do.
+_TWO_VALUES = 4
 _CITY_MARGIN_DEGREES = 0.5
 
 
+def _likely_layouts() -> str:
+    """A SQL array of layouts, each giving the position at which every column's value is found.
+
+    Any run of columns that begins no later than the status may have gone to the end. The closing date,
+    which open requests lack, may have gone behind even those.
+    """
+    status, closed = VALUE_COLUMNS.index("status"), VALUE_COLUMNS.index("closed_date")
+    orders = [
+        (*range(start), *range(end, _WIDTH), *range(start, end))
+        for start in range(status, -1, -1)
+        for end in range(start + 1, _WIDTH)
+    ]
+    orders += [(*(column for column in order if column != closed), closed) for order in orders]
+    layouts = [f"array{tuple(map(order.index, range(_WIDTH)))}" for order in dict.fromkeys(orders)]
+    return f"array({', '.join(layouts)})"
+
+
 def repair_shifted_rows(staged: DataFrame, boroughs: Sequence[str], zip_areas: DataFrame) -> DataFrame:
     """All staged rows, still as raw text, with shifted values moved back. Values are never changed or invented.
 
     ``repair`` is 'repaired', 'intact', or 'unresolved' for a row with several misplaced values that no
-    rotation explains. Where blanks leave several rotations equally good, the one that fits most other
+    layout explains. Where blanks leave several layouts equally good, the one that fits most other
     rows of the download wins. A row with a proper status is in order, and is not even scored.
     """
     has_status = F.col("status").isNotNull() & F.col("status").isin(*STATUSES)
     doubtful = staged.where(~has_status).select("row_no", KEY, F.array(*VALUE_COLUMNS).alias("raw"))
-    doubtful = checkpointed(_with_best_rotations(doubtful, _kind_of_value(boroughs, zip_areas)))
+    doubtful = checkpointed(doubtful.withColumn("kinds", F.transform("raw", _kind_of_value(boroughs, zip_areas))))
+    verdicts = _verdicts(doubtful.groupBy("kinds").agg(F.count("*").alias("row_count")))
+    moved = [f"raw[coalesce(layout[{place}], {place})] AS {name}" for place, name in enumerate(VALUE_COLUMNS)]
+    repaired = doubtful.join(lookup_side(verdicts), "kinds").selectExpr("row_no", KEY, *moved, "repair")
+    return staged.where(has_status).selectExpr("row_no", KEY, *VALUE_COLUMNS, "'intact' AS repair").union(repaired)
+
 
-    votes = doubtful.selectExpr("explode(best) AS option", "1000 div size(best) AS vote")
+def _verdicts(patterns: DataFrame) -> DataFrame:
+    """The ``layout`` and ``repair`` for each pattern of ``kinds``. Even a huge download has few patterns."""
+    patterns = checkpointed(_with_best_layouts(patterns))
+    votes = patterns.selectExpr("explode(best) AS option", "1000 * row_count div size(best) AS vote")
     support = votes.groupBy("option").agg(F.sum("vote").alias("votes"))
     preference = support.agg(F.expr("sort_array(collect_list(struct(-votes, option))).option")).scalar()
-    repaired = (
-        doubtful.withColumn("preference", preference)
-        .withColumn("layout", F.expr(f"get({_ROTATION_TABLE}, get(array_intersect(preference, best), 0))"))
-        .selectExpr(
-            "row_no",
-            KEY,
-            *(f"raw[coalesce(layout[{place}], {place})] AS {name}" for place, name in enumerate(VALUE_COLUMNS)),
-            """CASE WHEN layout IS NOT NULL THEN 'repaired'
-                    WHEN misplaced > 1 THEN 'unresolved'
-                    ELSE 'intact' END AS repair""",
-        )
+    return patterns.withColumn("preference", preference).selectExpr(
+        "kinds",
+        f"get({_likely_layouts()}, get(array_intersect(preference, best), 0)) AS layout",
+        "CASE WHEN size(best) > 0 THEN 'repaired' WHEN misplaced > 1 THEN 'unresolved' ELSE 'intact' END AS repair",
     )
-    return staged.where(has_status).selectExpr("row_no", KEY, *VALUE_COLUMNS, "'intact' AS repair").union(repaired)
 
 
-def _with_best_rotations(rows: DataFrame, kind_of: Callable[[Column], Column]) -> DataFrame:
-    """Add the number of ``misplaced`` values in ``raw``, and the ``best`` rotations if they gain enough."""
+def _with_best_layouts(patterns: DataFrame) -> DataFrame:
+    """Add the number of ``misplaced`` values, and the ``best`` layouts if they are good enough."""
     expected = f"array({', '.join(repr(_EXPECTED_KINDS[name]) for name in VALUE_COLUMNS)})"
 
     def score(layout: str) -> str:
         fits = f"transform({layout}, (source, place) -> kinds[source] = {expected}[place])"
         return f"aggregate({fits}, 0, (total, fits) -> total + coalesce(2 * int(fits) - 1, 0))"
 
-    rows = with_column_once(rows, "kinds", F.transform("raw", kind_of))
-    rows = with_column_once(rows, "scores", F.expr(f"transform({_ROTATION_TABLE}, layout -> {score('layout')})"))
+    scores = F.expr(f"transform({_likely_layouts()}, layout -> {score('layout')})")
     unmoved = score(f"sequence(0, {_WIDTH - 1})")
-    rows = with_column_once(rows, "bar", F.expr(f"greatest(array_max(scores), {unmoved} + {_MIN_GAIN})"))
-    return rows.selectExpr(
+    bar = f"greatest(array_max(scores), {unmoved} + {_TWO_VALUES}, size(array_compact(kinds)) - {_TWO_VALUES})"
+    scored = with_column_once(with_column_once(patterns, "scores", scores), "bar", F.expr(bar))
+    return scored.selectExpr(
         "* EXCEPT (kinds, scores, bar)",
         f"size(filter(kinds, (kind, place) -> kind != {expected}[place])) AS misplaced",
         "filter(sequence(0, size(scores) - 1), option -> scores[option] = bar) AS best",

@@ -16,7 +16,7 @@ from kerbline.schema import INPUT_TYPES, ddl
 from kerbline.sources.replay import land_in_waves
 from kerbline.sources.scratch import scratch_folder
 from kerbline.sources.store import Store, Transaction
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_archive, read_table
 
 # For each input that can be streamed: the format it lands in, and the id that gives its order of arrival.
 LANDINGS = {
@@ -97,6 +97,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, job: StreamJob, waves:
     store = Store.temporary(spark)
     landing = scratch_folder(spark, "landing")
     file_format, order = LANDINGS[name]
-    for _ in land_in_waves(read_table(spark, data_dir, name), order, landing, file_format, waves):
+    read = read_table if name == "request_feed" else read_archive
+    for _ in land_in_waves(read(spark, data_dir, name), order, landing, file_format, waves):
         job(read_stream(spark, name, landing), store).awaitTermination()
     return store

@@ -61,6 +61,20 @@ def test_looking_after_a_table(spark, kerbline, odd_city, tmp_path):
     assert "TULLEN ISLE" in found and "BRAMMOCK" not in found
 
 
+def test_a_stream_and_a_ledger_load_store_the_same_requests(spark, kerbline, odd_city, tmp_path):
+    pages = land_pages(spark, odd_city)
+    kerbline("stream", tmp_path / "streamed", "ingest-pages", pages)
+    assert "failed" in kerbline("load-pages", tmp_path / "loaded", pages)
+    streamed, loaded = (Store(spark, str(tmp_path / name)).read("service_requests") for name in ("streamed", "loaded"))
+    assert rows_of(streamed.drop("page_id")) == rows_of(loaded) != []
+
+
+def test_running_a_job_and_asking_for_a_missing_table(kerbline, odd_city, tmp_path):
+    assert "total_requests" in kerbline("run", "summary_kpis", odd_city)
+    with pytest.raises(SystemExit, match="has no table 'heat_share'"):
+        kerbline("show", tmp_path, "heat_share")
+
+
 def test_an_import_with_a_repeated_key_is_refused(spark, kerbline, tmp_path):
     requests_of(spark, [{"unique_key": 7}] * 2).write.parquet(str(tmp_path / "rows"))
     with pytest.raises(ValueError, match="2 rows have the key 7"):

@@ -32,6 +32,7 @@ def test_rotated_rows_come_back_and_others_stay(spark, city):
     cases = [(row, row, "intact") for row in untouched] + [(scrambled, scrambled, "unresolved")]
     for row in (SOUND, SOUND, sparse, with_values(status="\t"), with_values(borough="Unspecified", incident_zip="")):
         cases += [(rotated(row, *shift), row, "repaired") for shift in ((6, 1), (6, 2), (2, -1), (1, 4))]
+    cases += [(rotated(rotated(SOUND, 6, 2), 2, -1), SOUND, "repaired")]
 
     staged = frame(spark, "staged_rows", [{"row_no": n, **dict(zip(COLUMNS, case[0]))} for n, case in enumerate(cases)])
     result = repair_shifted_rows(staged, read_borough_names(spark, city), read_table(spark, city, "zip_areas"))
