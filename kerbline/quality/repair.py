@@ -99,7 +99,7 @@ def _with_best_layouts(patterns: DataFrame) -> DataFrame:
     bar = f"greatest(array_max(scores), {unmoved} + {_TWO_VALUES}, size(array_compact(kinds)) - {_TWO_VALUES})"
     scored = with_column_once(with_column_once(patterns, "scores", scores), "bar", F.expr(bar))
     return scored.selectExpr(
-        "* EXCEPT (kinds, scores, bar)",
+        *patterns.columns,
         f"size(filter(kinds, (kind, place) -> kind != {expected}[place])) AS misplaced",
         "filter(sequence(0, size(scores) - 1), option -> scores[option] = bar) AS best",
     )
