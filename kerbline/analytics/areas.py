@@ -146,24 +146,30 @@ def zip_rate_map(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:
 
 
 def run_borough_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line of findings per borough."""
     return borough_scorecard(read_requests(spark, data_dir))
 
 
 def run_monthly_borough_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly league table of boroughs."""
     return monthly_borough_ranking(read_requests(spark, data_dir))
 
 
 def run_complaint_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borough profiles with related types, such as all noise, taken together."""
     return complaint_family_share(read_requests(spark, data_dir))
 
 
 def run_zip_overrepresentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three signature complaints of each zip."""
     return zip_overrepresentation(read_requests(spark, data_dir))
 
 
 def run_per_capita_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume that is fair to small and large boroughs."""
     return per_capita_volume(read_requests(spark, data_dir), read_table(spark, data_dir, "boroughs"))
 
 
 def run_zip_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values by which a map of zip areas is shaded."""
     return zip_rate_map(read_requests(spark, data_dir), read_table(spark, data_dir, "zip_areas"))

@@ -154,26 +154,32 @@ def selected_borough_top_types(requests: DataFrame, borough: str | None = None,
 
 
 def run_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures at the top of the dashboard."""
     return summary_kpis(read_requests(spark, data_dir))
 
 
 def run_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's bar chart of requests per month and borough."""
     return monthly_volume(read_requests(spark, data_dir))
 
 
 def run_top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each borough complains about most."""
     return top_complaint_types(read_requests(spark, data_dir))
 
 
 def run_heat_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each borough's volume is about heat and hot water."""
     return heat_share(read_requests(spark, data_dir))
 
 
 def run_overrepresented_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 pairs of borough and type that stand out most from the city."""
     return overrepresented_types(read_requests(spark, data_dir))
 
 
 def run_borough_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dashboard's borough selectors offer."""
     return borough_options(read_requests(spark, data_dir))
 
 
@@ -187,4 +193,5 @@ def run_selected_borough_volume(
 
 
 def run_selected_borough_top_types(spark: SparkSession, data_dir: str, borough: str | None = None) -> DataFrame:
+    """What the dashboard shows when one borough is picked."""
     return selected_borough_top_types(read_requests(spark, data_dir), borough)

@@ -74,12 +74,15 @@ def approx_frequent_locations(requests: DataFrame, share: float = 0.001) -> Data
 
 
 def run_approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing times by agency and month from a single scan."""
     return approx_response_quantiles(read_requests(spark, data_dir))
 
 
 def run_approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether many addresses complain, or few complain often."""
     return approx_distinct_locations(read_requests(spark, data_dir))
 
 
 def run_approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses behind more than one request in a thousand."""
     return approx_frequent_locations(read_requests(spark, data_dir))

@@ -134,12 +134,15 @@ def _join_runs(runs: DataFrame, by: Sequence[str], max_gap: int) -> DataFrame:
 
 
 def run_nearby_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that inflate the counts by repeating a neighbour's."""
     return nearby_duplicate_reports(read_requests(spark, data_dir))
 
 
 def run_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct problems behind the reports."""
     return incident_clusters(read_requests(spark, data_dir))
 
 
 def run_repeat_location_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses where trouble persists, or comes back after a closure."""
     return repeat_location_episodes(read_requests(spark, data_dir))

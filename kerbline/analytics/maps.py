@@ -96,12 +96,15 @@ def locate_zip_area(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:
 
 
 def run_map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles of a density map at three zoom levels."""
     return map_grid_density(read_requests(spark, data_dir))
 
 
 def run_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlines of the city's busiest places."""
     return hotspot_regions(read_requests(spark, data_dir))
 
 
 def run_locate_zip_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A check of every stated borough against the map."""
     return locate_zip_area(read_requests(spark, data_dir), read_table(spark, data_dir, "zip_areas"))

@@ -170,32 +170,40 @@ def closure_curve(requests: DataFrame) -> DataFrame:
 
 
 def run_median_response_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each agency typically takes."""
     return median_response_hours(read_requests(spark, data_dir))
 
 
 def run_median_response_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each agency typically takes, for the dashboard."""
     return median_response_days(read_requests(spark, data_dir))
 
 
 def run_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile hours, to set service targets by."""
     return response_percentiles(read_requests(spark, data_dir))
 
 
 def run_borough_response_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where residents wait longer than others with the same complaint."""
     return borough_response_gap(read_requests(spark, data_dir))
 
 
 def run_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ready answers for any combination of month, borough and type filters."""
     return volume_cube(read_requests(spark, data_dir))
 
 
 def run_response_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each agency's median can be trusted."""
     return response_exclusion_audit(read_requests(spark, data_dir))
 
 
 def run_open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each agency keeps up with what comes in."""
     return open_backlog_daily(read_requests(spark, data_dir))
 
 
 def run_closure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each agency's requests that is still open, by age in days."""
     return closure_curve(read_requests(spark, data_dir))

@@ -98,16 +98,20 @@ def load_gap_days(requests: DataFrame) -> DataFrame:
 
 
 def run_year_over_year_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth and decline with the seasons taken out."""
     return year_over_year_volume(read_requests(spark, data_dir))
 
 
 def run_trend_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume with the weekly rhythm set apart from the trend."""
     return trend_decomposition(read_requests(spark, data_dir))
 
 
 def run_daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traces of storms, cold snaps and outages."""
     return daily_volume_spikes(read_requests(spark, data_dir))
 
 
 def run_load_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspiciously quiet days, as a list of what to download again."""
     return load_gap_days(read_requests(spark, data_dir))

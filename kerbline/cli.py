@@ -209,7 +209,7 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("store", "table")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table that many small loads have fragmented."""
+    """Rewrite a table in one piece, so that reading it no longer applies earlier merges."""
     with Store(spark, args.store).transaction() as transaction:
         transaction.replace(args.table, transaction.read(args.table))
 
@@ -220,11 +220,18 @@ def status(spark: SparkSession, args: Namespace) -> None:
     snapshot = Store(spark, args.store).snapshot()
     print(f"{snapshot.store.root} is at commit {snapshot.number}")
     for name, table in sorted(snapshot.tables.items()):
-        print(f"{name}: {table.size} bytes in {len(table.linked + table.writes + table.changes)} parts")
+        print(f"{name}: {table.size} bytes in {len(table.parts)} parts")
     for folder in snapshot.unused_folders():
         print(f"unused: {folder}")
 
 
+@command()
+def jobs(spark: SparkSession, args: Namespace) -> None:
+    """List the jobs that run on a data folder."""
+    for name, job in data_folder_jobs().items():
+        print(f"{name}: {job.__doc__}")
+
+
 @command("job", "data_dir")
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a job on a data folder, which it only reads. Whatever it loads goes to a scratch store."""

@@ -111,4 +111,5 @@ def _worst_served(assigned: DataFrame, count: int) -> list[Position]:
 
 
 def run_demand_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty places from which crews would be close to most complaints."""
     return demand_centers(read_requests(spark, data_dir))

@@ -179,8 +179,10 @@ def _fit(
 
 
 def run_robust_seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The underlying course of every borough's complaint types."""
     return robust_seasonal_trend(read_requests(spark, data_dir))
 
 
 def run_forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-week forecast for staffing, beside the weeks that followed."""
     return forecast_daily_volume(read_requests(spark, data_dir), read_table(spark, data_dir, "boroughs"))

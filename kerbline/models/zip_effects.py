@@ -88,4 +88,5 @@ def _solve(
 
 
 def run_adjusted_response_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which zips are served slowly for reasons other than what they report."""
     return adjusted_response_effects(read_requests(spark, data_dir))

@@ -87,4 +87,5 @@ def _reassigned(scored: DataFrame) -> DataFrame:
 
 
 def run_zip_complaint_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five kinds of neighbourhood, told apart by what they report."""
     return zip_complaint_segments(read_requests(spark, data_dir), read_table(spark, data_dir, "zip_areas"))

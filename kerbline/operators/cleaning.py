@@ -44,4 +44,5 @@ def clean(rows: DataFrame, keep_empty_text: bool = False) -> DataFrame:
 
 
 def run_clean_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging area as a load would type it."""
     return clean(read_table(spark, data_dir, "staged_rows"))

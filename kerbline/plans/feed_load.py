@@ -109,6 +109,7 @@ def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def run_insert_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that the feed adds to the request table."""
     return insert_feed(working_copy(spark, data_dir), read_table(spark, data_dir, "request_feed"))
 
 
@@ -124,4 +125,5 @@ def run_daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table after the feed's closures and corrections have been merged in."""
     return merge_feed(working_copy(spark, data_dir), read_table(spark, data_dir, "request_feed"))

@@ -139,8 +139,10 @@ def write_status_history(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def run_request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table of the feed, for asking what was true when."""
     return write_status_history(Store.temporary(spark), read_table(spark, data_dir, "request_feed"))
 
 
 def run_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that requests take through the statuses, and how long each step lasts."""
     return status_transitions(run_request_status_history(spark, data_dir))

@@ -104,6 +104,7 @@ def _publish_monthly_volume_if_stale(transaction: Transaction) -> None:
 
 
 def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard of the data folder's requests, and return it as read back."""
     return dashboard_measures(refresh_dashboard(working_copy(spark, data_dir)))
 
 
@@ -121,4 +122,5 @@ def run_api_to_dashboard(
 
 
 def run_monthly_volume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the published monthly volume that the feed moves."""
     return refresh_monthly_volume(working_copy(spark, data_dir), read_table(spark, data_dir, "request_feed"))

@@ -152,4 +152,5 @@ def run_request_lookup(
 
 
 def run_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the data folder's requests into a scratch store, and report on the copy."""
     return mirror(read_requests(spark, data_dir), Store.temporary(spark))

@@ -114,12 +114,15 @@ def reconcile_month(pages: DataFrame, requests: DataFrame, month: date) -> DataF
 
 
 def run_api_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the archived downloads are complete."""
     return paging_audit(read_archive(spark, data_dir, "api_pages"))
 
 
 def run_api_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that came or went between the archived downloads."""
     return field_drift(read_archive(spark, data_dir, "api_pages"))
 
 
 def run_source_table_reconcile(spark: SparkSession, data_dir: str, month: date = date(2024, 1, 1)) -> DataFrame:
+    """The requests of one month that are missing or out of date."""
     return reconcile_month(read_archive(spark, data_dir, "api_pages"), read_requests(spark, data_dir), month)

@@ -89,4 +89,5 @@ def run_csv_profile_report(spark: SparkSession, data_dir: str, csv_path: str | N
 
 
 def run_csv_row_slice(spark: SparkSession, data_dir: str, start: int = 11, length: int = 10) -> DataFrame:
+    """The same run of raw records from every archived file."""
     return record_slice(content_records(read_archive(spark, data_dir, "csv_files")), start, length)

@@ -130,5 +130,6 @@ def _kind_of_value(boroughs: Sequence[str], zip_areas: DataFrame) -> Callable[[C
 
 
 def run_repair_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging area with its shifted rows made fit to load."""
     staged = read_table(spark, data_dir, "staged_rows")
     return repair_shifted_rows(staged, read_borough_names(spark, data_dir), read_table(spark, data_dir, "zip_areas"))

@@ -109,14 +109,17 @@ def duplicate_key_conflicts(staged: DataFrame) -> DataFrame:
 
 
 def run_profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the staging area, column by column."""
     return profile_columns(read_table(spark, data_dir, "staged_rows"))
 
 
 def run_profile_sample_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick profile of a staging area of any size."""
     return profile_sample(read_table(spark, data_dir, "staged_rows"))
 
 
 def run_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Examples of staged rows whose values sit in the wrong columns."""
     return shifted_rows(read_table(spark, data_dir, "staged_rows"), read_borough_names(spark, data_dir))
 
 
@@ -126,8 +129,10 @@ def run_staged_row_slice(spark: SparkSession, data_dir: str, start: int = 101, l
 
 
 def run_cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What typing the staging area would turn into null."""
     return cleaning_loss_report(read_table(spark, data_dir, "staged_rows"))
 
 
 def run_duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeping one staged row per key would discard."""
     return duplicate_key_conflicts(read_table(spark, data_dir, "staged_rows"))

@@ -62,9 +62,11 @@ def spelling_variants(requests: DataFrame, columns: Sequence[str] = CATEGORIES)
 
 
 def run_stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consistency of the stored requests, month by month."""
     zip_areas = read_table(spark, data_dir, "zip_areas")
     return stored_table_audit(read_requests(spark, data_dir), read_borough_names(spark, data_dir), zip_areas)
 
 
 def run_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt categories, as a list of corrections to ask the source for."""
     return spelling_variants(read_requests(spark, data_dir))

@@ -157,4 +157,5 @@ def run_read_csv_files(spark: SparkSession, data_dir: str, store: Store | None =
 
 
 def run_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on the layout of each archived file."""
     return header_check(with_header(read_table(spark, data_dir, "csv_files")))

@@ -17,7 +17,7 @@ import itertools
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -36,7 +36,9 @@ from kerbline.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
-MAX_CHANGE_SETS = 16
+# A table gathers this many change sets, or this many small writes, before they are merged.
+MAX_PARTS = 16
+SMALL_WRITE_BYTES = 64 * 2**20
 
 # Up to this size, joining a whole table is quicker than first narrowing it down to a batch.
 SMALL_TABLE_BYTES = 32 * 2**20
@@ -48,20 +50,27 @@ class MissingTable(LookupError):
 
 @dataclass
 class Table:
-    """What a commit records about one table."""
+    """What a commit records about one table. Its parts are listed by name, with their size in bytes."""
 
     types: dict[str, str]
     key: list[str] = field(default_factory=list)
     month_column: str | None = None  # Files are partitioned by the month of this column.
     sort_by: list[str] = field(default_factory=list)
-    linked: list[str] = field(default_factory=list)  # Parquet paths outside the store, which are only read.
-    writes: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)  # Writes whose rows supersede earlier rows of their key.
-    size: int = 0  # Bytes in all of the above.
+    linked: dict[str, int] = field(default_factory=dict)  # Parquet paths outside the store, which are only read.
+    writes: dict[str, int] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)  # Writes whose rows supersede earlier rows of their key.
     revision: int = 0  # The commit that last changed the table.
     bookmark: int | str | None = None  # How far the job that fills the table has come.
     last_batch: str | None = None  # The stream and micro-batch that last changed the table.
 
+    @property
+    def parts(self) -> dict[str, int]:
+        return self.linked | self.writes | self.changes
+
+    @property
+    def size(self) -> int:
+        return sum(self.parts.values())
+
     @property
     def is_worth_narrowing(self) -> bool:
         return self.size > SMALL_TABLE_BYTES and bool(self.key) and self.types[self.key[0]] == "bigint"
@@ -106,7 +115,7 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes up to this commit, which can go once nobody reads older ones."""
-        used = {write for table in self.tables.values() for write in table.writes + table.changes}
+        used = {write for table in self.tables.values() for write in table.parts}
         writes = {path: path.rsplit("=", 1)[1] for path in self.store.files.paths(self._folder("*", "*"))}
         return [path for path, write in writes.items() if write not in used and int(write[:8]) <= self.number]
 
@@ -118,7 +127,7 @@ class Snapshot:
     def _folder(self, name: str, write: str) -> str:
         return f"{self.store.root}/{name}/write={write}"
 
-    def _scan(self, name: str, writes: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    def _scan(self, name: str, writes: Collection[str], types: Mapping[str, str]) -> DataFrame:
         types = {**types, "write": "string", "stored_month": "date"}
         if not writes:
             return empty_table(self.store.spark, types)
@@ -173,8 +182,7 @@ class Transaction(Snapshot):
         files = FileSystem(self.store.spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
-        table.linked.append(files.qualified(path))
-        table.size += files.total_bytes(path)
+        table.linked[files.qualified(path)] = files.total_bytes(path)
         table.revision = self.number
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -183,7 +191,8 @@ class Transaction(Snapshot):
         Columns beyond the table's own, such as where a row came from, show only in the returned rows.
         """
         write = self._write(name, rows)
-        self.tables[name].writes.append(write)
+        self._merge_small_writes(name)
+        self.tables[name].writes |= write
         return self._as_written(name, write, rows)
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -201,20 +210,19 @@ class Transaction(Snapshot):
         table = self._table(name)
         if not table.key:
             raise ValueError(f"table {name!r} has no key")
-        if not (table.linked or table.writes):
+        if not table.parts:
             return self.append(name, rows)
-        if len(table.changes) >= MAX_CHANGE_SETS:
+        if len(table.changes) >= MAX_PARTS:
             self._fold_changes(name)
         write = self._write(name, rows)
-        table.changes.append(write)
+        table.changes |= write
         return self._as_written(name, write, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table, creating it if need be."""
         write = self._write(name, rows)
         table = self.tables[name]
-        table.linked, table.writes, table.changes = [], [write], []
-        table.size = self._size(name, write)
+        table.linked, table.writes, table.changes = {}, write, {}
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, running their Spark jobs side by side."""
@@ -226,7 +234,8 @@ class Transaction(Snapshot):
         for job in jobs:
             job.result()
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
+        """Write rows to a new folder, which is not part of the table yet, and return its name and size."""
         types = dict(rows.dtypes)
         self.ensure(name, types)
         table = self.tables[name]
@@ -242,25 +251,27 @@ class Transaction(Snapshot):
             rows = rows.sortWithinPartitions(*partition, *table.sort_by)
         write = f"{self.number:08d}-{next(self._write_numbers):03d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition).parquet(self._folder(name, write))
-        table.size += self._size(name, write)
         table.revision = self.number
-        return write
+        return {write: self.store.files.total_bytes(self._folder(name, write))}
 
-    def _as_written(self, name: str, write: str, rows: DataFrame) -> DataFrame:
-        return self._scan(name, [write], dict(rows.dtypes)).select(*rows.columns)
+    def _as_written(self, name: str, write: Collection[str], rows: DataFrame) -> DataFrame:
+        return self._scan(name, write, dict(rows.dtypes)).select(*rows.columns)
+
+    def _merge_small_writes(self, name: str) -> None:
+        """Keep a stream of small batches from leaving a folder each."""
+        table = self.tables[name]
+        small = [write for write, size in table.writes.items() if size < SMALL_WRITE_BYTES]
+        if len(small) >= MAX_PARTS:
+            merged = self._write(name, self._scan(name, small, table.types).select(*table.types))
+            table.writes = {write: size for write, size in table.writes.items() if write not in small} | merged
 
     def _fold_changes(self, name: str) -> None:
         """Merge the change sets into one, or into the table itself once they weigh a quarter of it."""
         table = self.tables[name]
-        changes_size = sum(self._size(name, write) for write in table.changes)
-        if 4 * changes_size >= table.size:
+        if 4 * sum(table.changes.values()) >= table.size:
             self.replace(name, self.read(name))
         else:
-            table.changes = [self._write(name, self._latest_changes(name))]
-            table.size -= changes_size
-
-    def _size(self, name: str, write: str) -> int:
-        return self.store.files.total_bytes(self._folder(name, write))
+            table.changes = self._write(name, self._latest_changes(name))
 
 
 class Store:
@@ -270,6 +281,7 @@ class Store:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        self._last_seen = self.files.count(f"{self.root}/commits/*.json")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -295,7 +307,10 @@ class Store:
             logger.info("Commit %d of %s changed %s", transaction.number, self.root, ", ".join(changed))
 
     def _latest_commit(self) -> tuple[int, dict]:
-        number = self.files.count(f"{self.root}/commits/*.json")
+        number = self._last_seen
+        while self.files.exists(self._commit_path(number + 1)):
+            number += 1
+        self._last_seen = number
         return number, json.loads(self.files.read_text(self._commit_path(number))) if number else {}
 
     def _commit_path(self, number: int) -> str:

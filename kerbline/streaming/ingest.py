@@ -60,8 +60,10 @@ def upsert_latest(feed: DataFrame, store: Store, interval: str | None = None) ->
 
 
 def run_stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table that streaming the archived pages builds from nothing."""
     return replay(spark, data_dir, "api_pages", ingest_pages).read(REQUESTS)
 
 
 def run_stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's current state after the archived feed has been streamed."""
     return replay(spark, data_dir, "request_feed", upsert_latest).read(CURRENT_REQUESTS)

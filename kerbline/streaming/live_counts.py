@@ -92,12 +92,15 @@ def track_top_types(feed: DataFrame, store: Store, interval: str | None = None)
 
 
 def run_stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live monthly volume after the archived feed has been streamed."""
     return replay(spark, data_dir, "request_feed", track_monthly_volume).read(LIVE_MONTHLY_VOLUME)
 
 
 def run_stream_heat_share_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding heat shares after the archived feed has been streamed."""
     return replay(spark, data_dir, "request_feed", track_heat_windows).read(LIVE_HEAT_WINDOWS)
 
 
 def run_stream_top_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last ranking of types published while the archived feed was streamed."""
     return replay(spark, data_dir, "request_feed", track_top_types).read(LIVE_TOP_TYPES)

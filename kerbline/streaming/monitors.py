@@ -131,12 +131,15 @@ def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:
 
 
 def run_stream_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily column profile after the archived files have been streamed."""
     return replay(spark, data_dir, "csv_files", profile_csv_files).read(DAILY_CSV_PROFILE)
 
 
 def run_stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How punctual the archived feed was, and when each day's figures were complete."""
     return replay(spark, data_dir, "request_feed", track_late_arrivals).read(FEED_DELAYS)
 
 
 def run_stream_closure_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requests of the archived feed met the 30-day deadline."""
     return replay(spark, data_dir, "request_feed", track_closures).read(CLOSURE_OUTCOMES).drop("deadline")

@@ -21,6 +21,7 @@ def kerbline(spark, capsys):
 
 def test_every_job_in_the_catalog_is_tested():
     assert set(data_folder_jobs().values()) == {*STATED_JOBS, *OPEN_ENDED_JOBS}
+    assert all(job.__doc__ for job in data_folder_jobs().values())
     assert "heat_share" in request_analyses() and "zip_rate_map" not in request_analyses()
 
 

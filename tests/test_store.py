@@ -54,7 +54,7 @@ def test_rows_of_the_wrong_shape_are_refused(spark, store):
 
 @pytest.mark.parametrize("rows", [5, 50_000], ids=["folded into the table", "merged with each other"])
 def test_upserts_survive_the_folding_of_change_sets(spark, store, monkeypatch, rows):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 100_000)
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 2)
     expected = {}
@@ -65,10 +65,21 @@ def test_upserts_survive_the_folding_of_change_sets(spark, store, monkeypatch, r
         expected |= dict.fromkeys(ids, version)
     table = store.snapshot().tables["versions"]
     assert len(table.changes) <= 2
-    assert table.writes[0].startswith("00000001") == (rows > 5)
+    assert min(table.writes).startswith("00000001") == (rows > 5)
     assert rows_of(store.read("versions")) == sorted(expected.items())
 
 
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    monkeypatch.setattr(store_module, "SMALL_WRITE_BYTES", 50_000)
+    for first, last in [(0, 50_000), *((n, n + 1) for n in range(50_000, 50_005))]:
+        with store.transaction() as transaction:
+            assert transaction.append("numbers", spark.range(first, last)).count() == last - first
+    writes = store.snapshot().tables["numbers"].writes
+    assert len(writes) == 3 and min(writes).startswith("00000001")
+    assert rows_of(store.read("numbers")) == [(n,) for n in range(50_005)]
+
+
 def test_spooled_rows_are_removed_afterwards(spark, store):
     with spooled(spark.range(3)) as rows:
         files = rows.inputFiles()
