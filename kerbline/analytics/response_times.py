@@ -143,9 +143,9 @@ def open_backlog_daily(requests: DataFrame) -> DataFrame:
         .groupBy("agency", "day")
         .agg(F.expr("count_if(is_filing) AS opened"), F.expr("count_if(NOT is_filing) AS closed"))
     )
-    daily, last_filing_day = measured_checkpoint(daily, F.expr("max(if(opened > 0, day, NULL))"))
+    daily, last_filing_day = measured_checkpoint(daily, F.expr("max(if(opened > 0, unix_date(day), NULL))"))
     backlog = F.sum(F.expr("opened - closed")).over(Window.partitionBy("agency").orderBy("day"))
-    return fill_days(daily.where(F.col("day") <= F.lit(last_filing_day)), ["agency"]).withColumn("backlog", backlog)
+    return fill_days(daily.where(F.unix_date("day") <= last_filing_day), ["agency"]).withColumn("backlog", backlog)
 
 
 def closure_curve(requests: DataFrame) -> DataFrame:

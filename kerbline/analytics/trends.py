@@ -25,11 +25,13 @@ def year_over_year_volume(requests: DataFrame) -> DataFrame:
         .groupBy(month_of("created_date").alias("month"), *by)
         .count()
     )
-    counts, first_month, last_month = measured_checkpoint(counts, F.add_months(F.min("month"), 12), F.max("month"))
+    # As day numbers, even mistyped years survive the trip through Python.
+    span = (F.unix_date(F.add_months(F.min("month"), 12)), F.unix_date(F.max("month")))
+    counts, first_month, last_month = measured_checkpoint(counts, *span)
     return (
         counts.selectExpr("month", *by, "count AS this_year", "0L AS last_year")
         .union(counts.selectExpr("add_months(month, 12)", *by, "0L", "count"))
-        .where(F.col("month").between(F.lit(first_month), F.lit(last_month)))
+        .where(F.unix_date("month").between(first_month, last_month))
         .groupBy("month", *by)
         .agg(F.sum("this_year").alias("complaint_count"), F.sum("last_year").alias("prior_count"))
         .withColumn("change_pct", percent(F.expr("complaint_count - prior_count"), "prior_count"))

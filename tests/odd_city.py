@@ -11,6 +11,7 @@ from tests.support import at
 
 BOROUGHS = ["BRAMMOCK", "KELDWICK", "TULLEN ISLE", "QUIET END"]
 DETAILS = ["NA", "a,b", 'say "hi"', "back\\", "a\nb", "cr\r\nlf", " pad ", "\t", "\xa0", '"', "é😀", "", None]
+DETAILS += ["a\x00b", "a\rb", "\N{LINE SEPARATOR}", "'"]
 TEXTS = {
     "agency": ["HSGB", "HSGB", "CWRD", "cwrd", "", None],
     "complaint_type": ["HEAT/HOT WATER"] * 8 + ["Noise - Venue", "Noise - A - B", " - x", "～", "😀", "", None],
