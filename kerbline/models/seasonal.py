@@ -21,7 +21,7 @@ from kerbline.sources.tables import read_requests, read_table
 
 _EPOCH = date(1970, 1, 1)
 _YEAR = 365.25
-_YEARLY_WAVES = 3
+_YEARLY_WAVES = 6
 _MAX_TREND_BENDS = 20
 _FITTING_STEPS = 30
 _LONGEST_SILENCE_DAYS = 365
@@ -29,6 +29,13 @@ _LONGEST_SILENCE_DAYS = 365
 # A day keeps its full weight up to the first, and has none beyond the second, in robust standard deviations.
 _USUAL, _EXTREME = 2.5, 4.0
 
+# However large the counts, a standard deviation is at least this fraction of the rate.
+_LEAST_SCATTER = 0.04
+
+# A forecast starts from the level of the last days, which is expected to be about this far off the fit.
+_RECENT_DAYS = 21
+_LEVEL_DRIFT = 0.03
+
 
 class _Terms(NamedTuple):
     """Columns of a regression, one row per day, and the prior standard deviation of each coefficient."""
@@ -52,9 +59,10 @@ def robust_seasonal_trend(requests: DataFrame) -> DataFrame:
     def decompose(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
         counts = _counts_on(days, series)
         effects, weights = _fit(counts, _seasonal_terms(days, days[-1]), (~is_lost).astype(float))
-        trend = np.exp(effects["trend"])
-        yearly, weekly = (np.exp(effects[name]) for name in ("yearly", "weekly"))
-        trend, yearly, weekly = trend * yearly.mean() * weekly.mean(), yearly / yearly.mean(), weekly / weekly.mean()
+        trend, yearly, weekly = (np.exp(effects[name]) for name in ("trend", "yearly", "weekly"))
+        # Each season is scaled to average 1 over one whole cycle, and the trend takes up the difference.
+        year_mean, week_mean = yearly[: round(_YEAR)].mean(), weekly[:7].mean()
+        trend, yearly, weekly = trend * year_mean * week_mean, yearly / year_mean, weekly / week_mean
         parts = pd.DataFrame(
             {
                 "day": days,
@@ -88,13 +96,7 @@ def forecast_daily_volume(
     future = (first_day - _EPOCH).days + np.arange(horizon)
 
     def forecast(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        days = np.concatenate([past, future])
-        # A term for the last four weeks lets the forecast start from the current level.
-        recent = _Terms((days > past[-1] - 28)[:, None], np.array([0.02]))
-        relevance = np.concatenate([~is_lost * 0.5 ** ((past[-1] - past) / (2 * _YEAR)), np.zeros(horizon)])
-        terms = {**_seasonal_terms(days, past[-1], swing=0.1), "recent": recent}
-        effects, _ = _fit(_counts_on(days, series), terms, relevance)
-        rates = np.exp(sum(effects.values()))[len(past) :]
+        rates = _extrapolate(_counts_on(past, series), past, is_lost, future)
         return pd.DataFrame({"borough": key[0], "day": future, "forecast": rates.round(6)})
 
     forecasts = _apply_per_series(history, ["borough"], forecast, "borough string, day int, forecast double")
@@ -137,6 +139,18 @@ def _counts_on(days: np.ndarray, series: pd.DataFrame) -> np.ndarray:
     return series.set_index("day")["complaint_count"].reindex(days, fill_value=0).to_numpy()
 
 
+def _extrapolate(counts: np.ndarray, past: np.ndarray, is_lost: np.ndarray, future: np.ndarray) -> np.ndarray:
+    """The expected counts of future days. A day of two years ago counts half as much as yesterday."""
+    relevance = ~is_lost * 0.5 ** ((past[-1] - past) / (2 * _YEAR))
+    terms = _seasonal_terms(np.concatenate([past, future]), past[-1], swing=0.1)
+    effects, _ = _fit(np.pad(counts, (0, len(future))), terms, np.pad(relevance, (0, len(future))))
+    fitted, ahead = np.split(np.exp(sum(effects.values())), [len(past)])
+    # The recent level is trusted as far as its counts are large enough to tell it from chance.
+    actual, expected = counts[~is_lost][-_RECENT_DAYS:], fitted[~is_lost][-_RECENT_DAYS:]
+    trust = 1 / (1 + np.pi / 2 / (_LEVEL_DRIFT**2 * expected.sum()))
+    return ahead * (1 + trust * (np.median(actual / expected) - 1))
+
+
 def _seasonal_terms(days: np.ndarray, last_known_day: int, swing: float = 0.5) -> dict[str, _Terms]:
     """The terms of trend and seasons. ``swing`` is how far a season may plausibly move the log rate."""
     years = (days - last_known_day) / _YEAR
@@ -166,7 +180,7 @@ def _fit(
     for _ in range(_FITTING_STEPS):
         rates = np.exp(design @ coefficients)
         surprise = 2 * np.abs(np.sqrt(counts + 3 / 8) - np.sqrt(rates + 3 / 8))
-        scale = max(1.4826 * np.median(surprise[known]), 1)
+        scale = np.maximum(max(1.4826 * np.median(surprise[known]), 1), _LEAST_SCATTER * np.sqrt(rates))
         weights = relevance * np.clip((_EXTREME - surprise / scale) / (_EXTREME - _USUAL), 0, 1)
         curvature = design.T @ (design * (weights * rates)[:, None]) + np.diag(precision)
         step = np.linalg.solve(curvature, design.T @ (weights * (counts - rates)) - precision * coefficients)

@@ -106,6 +106,15 @@ def test_the_forecast_beats_repeating_the_last_week_and_ignores_the_future(spark
     assert rows_of(blind, "borough", "day", "forecast") == forecasts
 
 
+def test_the_forecast_follows_a_recent_change_of_level(spark):
+    daily = spark.range(400).selectExpr("id", "explode(sequence(1, if(id < 380, 1000, 1500)))")
+    requests = daily.selectExpr("'A' AS borough", "to_timestamp_ntz(DATE '2024-01-01' - int(400 - id)) AS created_date")
+    boroughs = spark.createDataFrame([("A",), ("QUIET",)], "borough string")
+    forecasts = seasonal.forecast_daily_volume(requests, boroughs).toPandas().set_index("borough").forecast
+    assert np.allclose(forecasts["A"], 1500, rtol=0.05)
+    assert forecasts["QUIET"].tolist() == [0] * 28
+
+
 def test_seasons_are_recovered_despite_storms_and_lost_days(spark):
     days = np.arange(800)
     trend = 60 * np.exp(days / 2000)
