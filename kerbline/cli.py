@@ -16,7 +16,7 @@ from kerbline.quality import csv_profile
 from kerbline.schema import INPUT_TYPES, ddl
 from kerbline.session import build_session
 from kerbline.sources.api_fetch import SourceApi, fetch_pages
-from kerbline.sources.api_pages import read_landed_pages
+from kerbline.sources.api_pages import read_landed_pages, read_response_files
 from kerbline.sources.csv_files import LandedCsv
 from kerbline.sources.store import MissingTable, Store
 from kerbline.streaming import ingest, live_counts, monitors
@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "--created-before": _DAY,
     "--through": {**_DAY, "help": "last day to load (default: yesterday)"},
     "--download": {"type": int, "required": True, "help": "a number higher than that of any earlier download"},
+    "--bare": {"action": "store_true", "help": "each file is one saved response, not a file of landed pages"},
     "--page-size": {"type": int, "default": SourceApi.page_size},
     "--chunks": {"type": int, "default": 1, "help": "number of commits to spread the load over"},
     "--boroughs": {"nargs": "+", "required": True, "help": "the city's boroughs, by which shifted rows are spotted"},
@@ -80,6 +81,10 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _read_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return (read_response_files if args.bare else read_landed_pages)(spark, args.pages)
+
+
 def _read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TYPES["request_feed"])).parquet(path)
 
@@ -103,26 +108,26 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     fetch_pages(spark, api, args.start_date, args.end_date, args.download).write.json(args.pages, mode="append")
 
 
-@command("store", "pages", "--start-date", "--end-date")
+@command("store", "pages", "--start-date", "--end-date", "--bare")
 def load_range(spark: SparkSession, args: Namespace) -> None:
     """Load the new requests of a range of days from landed pages."""
-    pages = read_landed_pages(spark, args.pages)
+    pages = _read_pages(spark, args)
     inserted = api_load.load_range(Store(spark, args.store), pages, args.start_date, args.end_date)
     print(f"{inserted.count()} new requests")
 
 
-@command("store", "pages", "--chunks")
+@command("store", "pages", "--chunks", "--bare")
 def load_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load every landed page that isn't in the ledger yet, and show the ledger."""
     store = Store(spark, args.store)
-    api_load.load_pages(store, read_landed_pages(spark, args.pages), args.chunks)
+    api_load.load_pages(store, _read_pages(spark, args), args.chunks)
     return api_load.page_ledger(store)
 
 
-@command("pages", "export", "--start-date", "--end-date")
+@command("pages", "export", "--start-date", "--end-date", "--bare")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export the raw records of a range of days as CSV."""
-    export = api_load.export_range(read_landed_pages(spark, args.pages), args.start_date, args.end_date, args.export)
+    export = api_load.export_range(_read_pages(spark, args), args.start_date, args.end_date, args.export)
     print(f"{export.rows} rows in {export.folder}")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.projection import with_column_once
 from kerbline.schema import COLUMNS, INPUT_TYPES, RAW_TYPES, ddl
+from kerbline.sources.file_names import with_file_columns
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive
 
@@ -25,6 +26,15 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).json(path, mode="FAILFAST")
 
 
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read responses that another tool has saved, one per file, as the pages of a single run.
+
+    The number that ends a file's name, as in ``page_00012.json``, is its ``page_id`` and must not repeat.
+    """
+    files = with_file_columns(spark.read.text(path, wholetext=True))
+    return files.selectExpr("file_id AS page_id", "0L AS run_id", "200 AS http_status", "value AS body")
+
+
 def record_type(fields: Sequence[str] = COLUMNS) -> str:
     """The declared type of one record: the given fields as text."""
     return f"struct<{', '.join(f'{name}: {RAW_TYPES[name]}' for name in fields)}>"

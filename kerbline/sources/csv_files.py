@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import lookup_side
 from kerbline.schema import COLUMNS
 from kerbline.sources.csv_text import cut_contents, cut_lines, with_header
+from kerbline.sources.file_names import file_id, with_file_columns
 from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive, read_table
@@ -21,8 +22,6 @@ from kerbline.sources.tables import read_archive, read_table
 CSV_QUARANTINE = "csv_quarantine"
 
 _EXPECTED_NAMES = f"array({', '.join(repr(name) for name in COLUMNS)})"
-_FILE_NUMBER = r"regexp_extract(file_name, r'(?:\A|_)(-?[0-9]+)\.csv(?:\.\w+)?\z', 1)"
-_FILE_ID = f"coalesce(try_cast(nullif({_FILE_NUMBER}, '') AS bigint), xxhash64(file_name)) AS file_id"
 _IS_COMPRESSED = r"file_name RLIKE r'\.(?:gz|bz2|deflate|lz4|snappy|zst)\z'"
 _BYTES_PER_TASK = 64 * 2**20
 _TINY_FILE_BYTES = 256 * 2**10
@@ -57,7 +56,7 @@ class LandedCsv:
     def records(self, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
         """The record frame of all files, or of a range of ids. Files of zero bytes have no row in it."""
         wanted = F.lit(True) if first_id is None else F.col("file_id").between(first_id, last_id)
-        whole_files = _with_file_columns(self._scan).where(wanted & ~self._by_line)
+        whole_files = with_file_columns(self._scan).where(wanted & ~self._by_line)
         if self._mean_size < _TINY_FILE_BYTES:
             # Spark starts a task for every 32 files, however tiny, so their text is gathered into fuller tasks.
             tasks = max(self._spark.sparkContext.defaultParallelism, math.ceil(self._total_size / _BYTES_PER_TASK))
@@ -65,25 +64,21 @@ class LandedCsv:
         records = content_records(whole_files.selectExpr("file_id", "string(content) AS content"))
         if not self._has_line_files:
             return records
-        lines = _with_file_columns(self._spark.read.text(self._path, lineSep="\n")).where(wanted & self._by_line)
+        lines = with_file_columns(self._spark.read.text(self._path, lineSep="\n")).where(wanted & self._by_line)
         cut = cut_lines(lines.selectExpr("file_id", "block", "value AS line"))
         headers = _with_layout(cut.where("record_no = 0").selectExpr("file_id", "fields AS header"))
         return records.unionByName(cut.join(lookup_side(headers), "file_id"))
 
 
-def _with_file_columns(scan: DataFrame) -> DataFrame:
-    named = scan.selectExpr("*", "_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start AS block")
-    return named.selectExpr("*", _FILE_ID)
-
-
 def _list_files(scan: DataFrame) -> DataFrame:
     """One row per id, with how many ``names`` have it. Scans skip empty files, so names come from the listing."""
     spark = scan.sparkSession
     listed = pa.array([file.rsplit("/", 1)[-1] for file in scan.inputFiles()], pa.string())
-    names = spark.createDataFrame(pa.table({"file_name": listed})).selectExpr(_FILE_ID, "file_name", "0L AS file_size")
-    sizes = _with_file_columns(scan).select("file_id", "file_size").coalesce(spark.sparkContext.defaultParallelism)
+    names = spark.createDataFrame(pa.table({"file_name": listed}))
+    sizes = with_file_columns(scan).select("file_id", "file_size").coalesce(spark.sparkContext.defaultParallelism)
     return (
-        names.unionByName(sizes, allowMissingColumns=True)
+        names.withColumns({"file_id": file_id(), "file_size": F.lit(0)})
+        .unionByName(sizes, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(F.count("file_name").alias("names"), *(F.max(name).alias(name) for name in ("file_name", "file_size")))
     )

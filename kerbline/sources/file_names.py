@@ -1,0 +1,16 @@
+"""The order of landed files, as their names give it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def file_id() -> Column:
+    """The number that ends a ``file_name``, as in ``requests_0000237.csv``, or else a hash of the name."""
+    number = r"regexp_extract(file_name, r'(?:\A|_)(-?[0-9]+)(?:\.[a-zA-Z]\w*)+\z', 1)"
+    return F.expr(f"coalesce(try_cast(nullif({number}, '') AS bigint), xxhash64(file_name))")
+
+
+def with_file_columns(scan: DataFrame) -> DataFrame:
+    """Add ``file_name``, ``file_size``, ``file_id``, and the offset of the split being read as ``block``."""
+    named = scan.selectExpr("*", "_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start AS block")
+    return named.withColumn("file_id", file_id())

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from kerbline.catalog import data_folder_jobs, request_analyses
@@ -70,6 +72,15 @@ def test_a_stream_and_a_ledger_load_store_the_same_requests(spark, kerbline, odd
     assert rows_of(streamed.drop("page_id")) == rows_of(loaded) != []
 
 
+def test_saved_responses_load_in_the_order_of_their_numbers(spark, kerbline, tmp_path):
+    (tmp_path / "pages").mkdir()
+    for number in (9, 10):
+        record = {"unique_key": "1", "created_date": "2024-01-02T00:00:00.000", "descriptor": f"page {number}"}
+        (tmp_path / "pages" / f"page_{number}.json").write_text(json.dumps([record], indent=1))
+    kerbline("load-range", tmp_path / "store", tmp_path / "pages", "--bare", *QUARTER)
+    assert rows_of(Store(spark, str(tmp_path / "store")).read("service_requests"), "descriptor") == [("page 9",)]
+
+
 def test_running_a_job_and_asking_for_a_missing_table(kerbline, odd_city, tmp_path):
     assert "total_requests" in kerbline("run", "summary_kpis", odd_city)
     with pytest.raises(SystemExit, match="has no table 'heat_share'"):
