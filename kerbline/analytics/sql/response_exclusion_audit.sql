@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE WHEN created_date IS NULL THEN 'no_created'
                    WHEN closed_date IS NULL THEN 'no_closed'
                    WHEN closed_date < created_date THEN 'negative'
@@ -12,5 +12,5 @@ SELECT agency, count(*) AS requests, count(*) FILTER (class = 'no_created') AS n
        count(*) FILTER (closed_date = created_date) AS instant,
        count(*) FILTER (status = 'Closed' AND closed_date IS NULL) AS closed_without_date,
        ((20000 * used + requests) // (2 * requests) / 100)::DECIMAL(12, 2) AS pct_used
-FROM judged
+FROM classified
 GROUP BY agency

@@ -1,4 +1,4 @@
-"""Splitting by time of filing, so that models are judged on requests that came after all they learnt from."""
+"""Splitting by time of filing, so that models are tested on requests that came after all they learnt from."""
 
 from datetime import date
 

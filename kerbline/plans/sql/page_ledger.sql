@@ -7,7 +7,7 @@ WITH records AS (
     SELECT page_id, run_id, CASE WHEN is_good THEN 'loaded' ELSE 'failed' END AS state,
            count(is_new) AS records, count(is_new) - count(unique_key) AS keyless,
            count(*) FILTER (is_new) AS inserted, count(unique_key) FILTER (NOT is_new) AS skipped
-    FROM (${sources/judged_pages})
+    FROM (${sources/checked_pages})
     LEFT JOIN records USING (page_id)
     GROUP BY ALL
 )

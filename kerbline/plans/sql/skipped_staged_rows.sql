@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT row_no, staged_rows.unique_key AS raw_key, cleaned.unique_key,
            min(row_no) OVER (PARTITION BY cleaned.unique_key) AS first_row_no,
            CASE WHEN replace(coalesce(raw_key, ''), ' ', '') = '' THEN 'no_key'
@@ -9,5 +9,5 @@ WITH judged AS (
     JOIN (${operators/clean_staged_rows}) AS cleaned USING (row_no)
 )
 SELECT row_no, raw_key, unique_key, reason, CASE WHEN reason = 'repeat' THEN first_row_no END AS kept_row_no
-FROM judged
+FROM classified
 WHERE reason IS NOT NULL

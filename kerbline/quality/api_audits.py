@@ -85,22 +85,23 @@ def field_drift(pages: DataFrame) -> DataFrame:
 def reconcile_month(pages: DataFrame, requests: DataFrame, month: date) -> DataFrame:
     """The requests on which the source's last record and the stored table disagree.
 
-    A key is compared if either side says that it was filed in the month. Only that month's stored
-    rows and the few others with such a key are shuffled, not the table.
+    A key is compared if either side says that it was filed in the month. Each side is narrowed to that
+    month and the other side's keys of it before the two are joined.
     """
     first_day = month.replace(day=1)
     in_month = month_of("created_date").eqNullSafe(first_day)
     records = clean(page_records(pages), keep_empty_text=True).where(f"{KEY} IS NOT NULL")
     source = checkpointed(last_per_key(records, [KEY], ["page_id", "record_no"]))
-    stored = requests.where(in_month).union(BatchKeys(source.where(in_month), KEY).narrow(requests.where(~in_month)))
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(KEY, F.struct(*VALUE_COLUMNS, in_month.alias("in_month")).alias(side))
+    def in_scope(rows: DataFrame, other: DataFrame, side: str) -> DataFrame:
+        redated = BatchKeys(other.where(in_month), KEY).narrow(rows.where(~in_month))
+        values = F.struct(*VALUE_COLUMNS, in_month.alias("in_month"))
+        return rows.where(in_month).union(redated).select(KEY, values.alias(side))
 
     differing = ", ".join(f"if(source.{name} <=> stored.{name}, NULL, '{name}')" for name in VALUE_COLUMNS)
     return (
-        packed(source, "source")
-        .join(packed(stored, "stored"), KEY, "full")
+        in_scope(source, requests, "source")
+        .join(in_scope(requests, source, "stored"), KEY, "full")
         .where("source.in_month OR stored.in_month")
         .selectExpr(
             KEY,

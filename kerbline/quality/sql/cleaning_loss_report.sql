@@ -5,7 +5,7 @@ WITH cells AS (
                    c.latitude IS NULL, c.longitude IS NULL]) AS is_null
     FROM staged_rows AS s
     JOIN (${operators/clean_staged_rows}) AS c USING (row_no)
-), judged AS (
+), classified AS (
     SELECT *, is_null AND replace(coalesce(value, ''), ' ', '') <> '' AS is_lost,
            count(*) OVER (PARTITION BY column_name, value) AS copies
     FROM cells
@@ -13,5 +13,5 @@ WITH cells AS (
 SELECT column_name, count(*) FILTER (is_null AND NOT is_lost) AS blank, count(*) FILTER (NOT is_null) AS parsed,
        count(*) FILTER (is_lost) AS lost, first(value ORDER BY copies DESC, value) FILTER (is_lost) AS top_lost_value,
        coalesce(max(copies) FILTER (is_lost), 0) AS top_lost_count
-FROM judged
+FROM classified
 GROUP BY column_name

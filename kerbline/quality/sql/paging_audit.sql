@@ -1,4 +1,4 @@
-WITH pages AS (${sources/judged_pages}), chosen AS (
+WITH pages AS (${sources/checked_pages}), chosen AS (
     SELECT run_id, page_offset, min(page_id) AS page_id FROM pages WHERE is_good GROUP BY ALL
 ), found AS (
     SELECT run_id, record_no, unique_key, count(DISTINCT page_offset) OVER (PARTITION BY run_id, unique_key) AS offsets

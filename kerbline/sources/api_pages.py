@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.projection import with_column_once
-from kerbline.schema import COLUMNS, INPUT_TYPES, RAW_TYPES, ddl
+from kerbline.schema import COLUMNS, INPUT_TYPES, KEY, RAW_TYPES, ddl
 from kerbline.sources.file_names import with_file_columns
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive
@@ -86,6 +86,7 @@ def quarantine_entries(transaction: Transaction, entries: DataFrame) -> None:
 def run_read_api_pages(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The records of the archived pages. Failed pages go to the quarantine of ``store``."""
     pages = read_archive(spark, data_dir, "api_pages")
+    failed = with_records(pages, record_type([KEY])).where("records IS NULL").drop("records")
     with (store or Store.temporary(spark)).transaction() as transaction:
-        quarantine_entries(transaction, page_entries(pages))
+        quarantine_entries(transaction, page_entries(failed))
     return page_records(pages)

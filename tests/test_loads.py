@@ -16,8 +16,8 @@ from kerbline.plans.staged_load import STAGED_QUARANTINE, load_staged
 from kerbline.quality.csv_profile import CSV_SUSPECTS, write_profile
 from kerbline.schema import COLUMNS
 from kerbline.sources import store as store_module
-from kerbline.sources.api_pages import API_QUARANTINE
-from kerbline.sources.csv_files import CSV_QUARANTINE
+from kerbline.sources.api_pages import API_QUARANTINE, run_read_api_pages
+from kerbline.sources.csv_files import CSV_QUARANTINE, run_read_csv_files
 from kerbline.sources.tables import read_table
 from tests.support import assert_same_rows, at, frame, requests_of, rows_of, sighting, stated_result
 
@@ -47,6 +47,23 @@ def write_csv(folder: Path, number: int, *lines: str) -> str:
     return str(folder)
 
 
+def test_readers_quarantine_exactly_what_they_leave_out(spark, store, odd_city):
+    run_read_api_pages(spark, odd_city, store)
+    failed_pages = [(page[0], page[-2]) for page in stated_result("sources/checked_pages", odd_city)[1] if not page[-1]]
+    assert_same_rows(rows_of(store.read(API_QUARANTINE), "page_id", "body"), failed_pages)
+
+    run_read_csv_files(spark, odd_city, store)
+    refused = {file_id for file_id, _, missing, *_ in stated_result("sources/csv_header_check", odd_city)[1] if missing}
+    overlong = [
+        (file_id, record_no)
+        for file_id, _, record_no, _, fields, header in stated_result("sources/split_csv_records", odd_city)[1]
+        if len(fields) > len(header) and file_id not in refused
+    ]
+    assert refused and overlong
+    left_out = [*overlong, *((file_id, 0) for file_id in refused)]
+    assert_same_rows(rows_of(store.read(CSV_QUARANTINE), "file_id", "record_no"), left_out)
+
+
 def test_reloading_pages_doubles_neither_requests_nor_quarantine(store, pages):
     assert load_range(store, pages, QUARTER_START, QUARTER_END).count() == 1
     assert load_range(store, pages, QUARTER_START, QUARTER_END).count() == 0

@@ -1,4 +1,4 @@
-"""Models are judged on held-out requests, against exact solutions, or on signals planted for the test."""
+"""Models are tested on held-out requests, against exact solutions, or on signals planted for the test."""
 
 from datetime import date, timedelta
 
