@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.parsing import parse_key, parse_time
 from kerbline.functions.times import within_days
 from kerbline.operators.cleaning import clean
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.ordered import id_ranges, with_running_total
 from kerbline.plans.request_table import PAGE_LEDGER, REQUESTS, insert_new, working_copy
 from kerbline.schema import COLUMNS, KEY
@@ -67,9 +68,12 @@ def load_pages(store: Store, pages: DataFrame, chunks: int = 1, stop_after: int
     """
     with store.transaction() as start:
         start.ensure(PAGE_LEDGER, _LEDGER_TYPES)
-    pending = pages.join(start.read(PAGE_LEDGER), "page_id", "left_anti")
-    for first_page, last_page in id_ranges(pending, "page_id", chunks)[:stop_after]:
-        chunk = pending.where(F.col("page_id").between(first_page, last_page))
+    committed = start.read(PAGE_LEDGER).select("page_id")
+    pending_ranges = id_ranges(pages.join(committed, "page_id", "left_anti"), "page_id", chunks)
+    for first_page, last_page in pending_ranges[:stop_after]:
+        # Few committed pages lie within a pending range, so leaving them out needs no shuffle of the bodies.
+        in_range = F.col("page_id").between(first_page, last_page)
+        chunk = pages.where(in_range).join(lookup_side(committed.where(in_range)), "page_id", "left_anti")
         with spooled(checked_entries(chunk)) as entries, store.transaction() as transaction:
             inserted = load_entries(transaction, entries)
             transaction.append(PAGE_LEDGER, _ledger_lines(entries, inserted))
