@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import kerbline
+_JOB_PACKAGES = ("analytics", "models", "operators", "plans", "quality", "sources", "streaming")
 
 
 def data_folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ``run_NAME(spark, data_dir)`` function of the subpackages, by NAME."""
+    """Every ``run_NAME(spark, data_dir)`` function over service requests, by NAME."""
     jobs = {}
-    for found in pkgutil.walk_packages(kerbline.__path__, "kerbline."):
-        if found.name.count(".") == 2:
+    for package in (importlib.import_module(f"kerbline.{name}") for name in _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             jobs |= {name.removeprefix("run_"): job for name, job in functions if name.startswith("run_")}
     return dict(sorted(jobs.items()))

@@ -32,11 +32,9 @@ def _components(edges: DataFrame, min_edges_per_task: int, level: int) -> DataFr
     edges, edge_count = measured_checkpoint(edges.select("a", "b"), F.count("*"))
     cores = edges.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(edge_count // min_edges_per_task, cores), math.ceil(edge_count / _MAX_EDGES_PER_TASK), 1)
-    parts = (
-        edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        .repartitionByRange(tasks, "a", "b")
-        .mapInArrow(partial(_label_partition, salt=level), "node bigint, component bigint")
-    )
+    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    dealt = edges.repartition(1) if tasks == 1 else both_ways.repartitionByRange(tasks, "a", "b")
+    parts = dealt.mapInArrow(partial(_label_partition, salt=level), "node bigint, component bigint")
     if tasks == 1:
         return parts
     seen = checkpointed(parts.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("parts")))
