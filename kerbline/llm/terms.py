@@ -20,6 +20,17 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
 
 
+class Occurrences(NamedTuple):
+    """Terms with their places among the characters of all texts, and how many of those belong to each text."""
+
+    terms: np.ndarray
+    places: np.ndarray
+    text_sizes: np.ndarray
+
+    def texts(self) -> np.ndarray:
+        return np.searchsorted(offsets_of(self.text_sizes), self.places, "right") - 1
+
+
 def count_terms(texts: np.ndarray, terms: np.ndarray, text_count: int, term_bits: int) -> TermCounts:
     """Count occurrences, each given by the number of its text and a term of at most ``term_bits`` bits."""
     key_type = np.uint32 if text_count << term_bits < 2**32 else np.uint64
@@ -46,8 +57,8 @@ def letter_grams(texts: pa.Array, bits: int) -> tuple[TermCounts, np.ndarray]:
     return counts, np.diff(np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.uint32)))
 
 
-def words_and_stems(texts: pa.Array, stem_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and 32-bit hashes of all runs of letters or digits, and of the stems of the long enough ones."""
+def words_and_stems(texts: pa.Array, stem_length: int) -> Occurrences:
+    """32-bit hashes of all runs of letters or digits, and of the stems of those that are long enough."""
     points, sizes = _folded(texts, str.isalnum)
     starts, ends = (np.flatnonzero(np.diff(points != 0)) + 1).reshape(-1, 2).T
     stems = starts[ends - starts >= stem_length]
@@ -59,7 +70,7 @@ def words_and_stems(texts: pa.Array, stem_length: int) -> tuple[np.ndarray, np.n
     unscale = np.uint64(pow(_BASE, -len(points), 2**64))
     hashes = (sums[ends - 1] - sums[starts - 1]) * powers[::-1][starts] * unscale + is_stem
     hashes = (hashes ^ hashes >> 29) * np.uint64(_BASE) >> 32
-    return np.searchsorted(offsets_of(sizes), starts, "right") - 1, hashes.astype(np.int64)
+    return Occurrences(hashes.astype(np.int64), starts, sizes)
 
 
 def _folded(texts: pa.Array, is_kept: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,11 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Terms are words and word stems. *Cues* are the terms that toxic training texts have significantly more often,
-and *context* is the commonest of the rest. A cue counts in full however long the text is, so that padding can't
-hide an insult, while the context terms of a text share one unit of weight. The machine's factors let any two of
-them count together, such as an insult with the mention of a group, where neither would alone.
+and *context* is the commonest of the rest. A cue weighs by how often it occurs for the length of the text, while
+the context terms share one unit of weight. The machine's factors let any two terms count together, such as an
+insult with the mention of a group, where neither would alone.
+
+A long text is scored passage by passage and takes its worst score, so that no amount of harmless text hides abuse.
 """
 
 from dataclasses import dataclass
@@ -14,20 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import lists_of, offsets_of, share, sizes_of, sliced_udf
-from kerbline.llm.corpus import in_fold, read_corpus_table, read_texts
+from kerbline.llm.batches import lists_of, offsets_of, ranges, share, sizes_of, sliced_udf, structs_of
+from kerbline.llm.corpus import in_fold, read_corpus_table, read_texts, text_or_empty
 from kerbline.llm.factorization import FactorizationMachine, SparseRows, fit_machine
-from kerbline.llm.terms import count_terms, words_and_stems
+from kerbline.llm.terms import Occurrences, count_terms, words_and_stems
 from kerbline.sources.scratch import measured_checkpoint
 
 THRESHOLD = 0.7
 STEM_LENGTH = 5
+PASSAGE_CHARS = 4000
 
 _SLICE_BYTES = 2**18
 # The G statistic that one in a thousand unrelated terms reaches by chance.
 _CUE_EVIDENCE = 10.83
-_CUE_PENALTY = 1e-3
-_CONTEXT_PENALTY = 1e-3
+_PENALTY = 0.01
+# One cue among this many terms weighs 1. Texts below the second length count as having it.
+_USUAL_TERMS, _FEWEST_TERMS = 300, 50
 
 
 @dataclass(frozen=True)
@@ -37,18 +41,17 @@ class Vocabulary:
     terms: pa.Array
     cue_count: int
 
-    def features(self, texts: np.ndarray, terms: np.ndarray, text_count: int) -> pa.ListArray:
-        """The distinct feature numbers of each text, from the text number and hash of each occurrence."""
-        features = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
-        is_known = features >= 0
-        counted = count_terms(texts[is_known], features[is_known], text_count, len(self.terms).bit_length())
-        return lists_of(np.diff(counted.offsets), counted.terms.astype(np.int32))
-
-    def weighted(self, features: pa.ListArray) -> SparseRows:
-        sizes, numbers = sizes_of(features), features.flatten().to_numpy()
-        rows = SparseRows(offsets_of(sizes), numbers, (numbers >= self.cue_count).astype(np.float32))
-        context_weights = (rows.row_sums(rows.values).clip(min=1) ** -0.5).astype(np.float32)
-        return rows._replace(values=np.where(rows.values, np.repeat(context_weights, sizes), 1))
+    def features(self, found: Occurrences) -> SparseRows:
+        texts, text_count = found.texts(), len(found.text_sizes)
+        numbers = pc.index_in(found.terms, self.terms).fill_null(-1).to_numpy()
+        is_known = numbers >= 0
+        counted = count_terms(texts[is_known], numbers[is_known], text_count, len(self.terms).bit_length())
+        owners = np.repeat(np.arange(text_count), np.diff(counted.offsets))
+        is_cue = counted.terms < self.cue_count
+        lengths = np.bincount(texts).clip(min=_FEWEST_TERMS) / _USUAL_TERMS
+        squared_norms = np.where(is_cue, lengths[owners], np.bincount(owners, ~is_cue)[owners])
+        values = np.where(is_cue, np.log2(1 + counted.counts), 1) / np.sqrt(squared_norms)
+        return SparseRows(counted.offsets, counted.terms, values)
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,11 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        features = self.vocabulary.features(*words_and_stems(texts, STEM_LENGTH), len(texts))
-        return pa.array(self.machine.probabilities(self.vocabulary.weighted(features)))
+        found = words_and_stems(texts, STEM_LENGTH)
+        passages = -(-found.text_sizes // PASSAGE_CHARS)
+        equal_shares = ranges(found.text_sizes, passages) // np.repeat(passages, passages)
+        scores = self.machine.probabilities(self.vocabulary.features(found._replace(text_sizes=equal_shares)))
+        return pa.array(np.maximum.reduceat(scores, offsets_of(passages)[:-1]))
 
 
 def fit_toxicity_model(
@@ -68,35 +74,33 @@ def fit_toxicity_model(
     max_cues: int = 4096,
     max_context: int = 512,
     rank: int = 8,
-    steps: int = 600,
+    steps: int = 500,
 ) -> ToxicityModel:
     """Learn from the whole texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     The fit takes at most ``rows_per_label`` documents of each label, chosen by hash. Null ids and labels teach
-    nothing, a document with both labels is toxic, and texts with equal terms and label count once.
+    nothing, a document with both labels is toxic, and equal texts with equal labels count once.
     Without examples of both labels every text scores the smoothed share of toxic ones, 0.5 if there are none.
     """
-
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        counted = count_terms(*words_and_stems(texts, STEM_LENGTH), len(texts), 32)
-        return lists_of(np.diff(counted.offsets), counted.terms.astype(np.uint32).view(np.int32))
-
     labelled = docs.select("doc_id", "text").join(F.broadcast(_sample_labels(labels, rows_per_label)), "doc_id")
-    examples = labelled.select("toxic", sliced_udf(distinct_terms, "array<int>", _SLICE_BYTES)("text").alias("terms"))
-    examples, total, toxic = measured_checkpoint(examples.distinct(), F.count("*"), F.count_if(F.col("toxic") == 1))
+    examples = labelled.select("toxic", text_or_empty("text").alias("text")).distinct()
+    examples, total, toxic = measured_checkpoint(examples, F.count("*"), F.count_if(F.col("toxic") == 1))
     vocabulary, evidence = _choose_terms(examples, total, toxic, max_cues, max_context)
 
-    def known_features(terms: pa.ListArray) -> pa.Array:
-        texts = np.repeat(np.arange(len(terms)), sizes_of(terms))
-        return vocabulary.features(texts, terms.flatten().to_numpy().view(np.uint32).astype(np.int64), len(terms))
-
-    features = sliced_udf(known_features, "array<int>")("terms").alias("features")
-    sample = examples.select("toxic", F.xxhash64("terms", "toxic").alias("draw"), features)
-    sample = sample.orderBy("draw").limit(2 * rows_per_label).toArrow()
-    rows = vocabulary.weighted(sample["features"].combine_chunks())
-    # The weaker the evidence for a cue, the harder its parameters are held to zero.
-    penalties = np.full(len(vocabulary.terms), _CONTEXT_PENALTY)
-    penalties[: len(evidence)] = _CUE_PENALTY * (_CUE_EVIDENCE / evidence) ** 2
+    def feature_lists(texts: pa.Array) -> pa.Array:
+        offsets, features, values = vocabulary.features(words_and_stems(texts, STEM_LENGTH))
+        return lists_of(np.diff(offsets), structs_of(feature=features.astype(np.int32), value=values.astype(np.float32)))
+
+    features = sliced_udf(feature_lists, "array<struct<feature int, value float>>", _SLICE_BYTES)("text")
+    sample = examples.select("toxic", F.xxhash64("text", "toxic").alias("draw"), features.alias("features"))
+    if total > 2 * rows_per_label:
+        sample = sample.orderBy("draw").limit(2 * rows_per_label)
+    sample = sample.toArrow().sort_by("draw")
+    lists = sample["features"].combine_chunks()
+    rows = SparseRows(offsets_of(sizes_of(lists)), *(part.to_numpy() for part in lists.flatten().flatten()))
+    # The stronger the evidence for a cue, the less its parameters are held to zero.
+    penalties = np.full(len(vocabulary.terms), _PENALTY)
+    penalties[: len(evidence)] *= (_CUE_EVIDENCE / evidence) ** 2
     return ToxicityModel(vocabulary, fit_machine(rows, sample["toxic"].to_numpy(), penalties, rank, steps))
 
 
@@ -113,7 +117,14 @@ def _choose_terms(
     examples: DataFrame, total: int, toxic: int, max_cues: int, max_context: int
 ) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary, and the G statistic of each of its cues."""
-    counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+
+    def distinct_terms(texts: pa.Array) -> pa.Array:
+        found = words_and_stems(texts, STEM_LENGTH)
+        counted = count_terms(found.texts(), found.terms, len(texts), 32)
+        return lists_of(np.diff(counted.offsets), counted.terms)
+
+    terms = sliced_udf(distinct_terms, "array<bigint>", _SLICE_BYTES)("text")
+    counts = examples.select("toxic", F.explode(terms).alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
 
     def likelihood(hits: Column, trials: Column) -> Column:
@@ -128,8 +139,7 @@ def _choose_terms(
     commonest = counts.where("NOT is_cue").orderBy(F.desc("texts"), "term").limit(max_context)
     chosen = strongest.union(commonest).toArrow().sort_by([("is_cue", "descending"), ("term", "ascending")])
     cues = chosen.filter(chosen["is_cue"])
-    terms = pa.array(chosen["term"].to_numpy().view(np.uint32).astype(np.int64))
-    return Vocabulary(terms, len(cues)), cues["evidence"].to_numpy()
+    return Vocabulary(chosen["term"].combine_chunks(), len(cues)), cues["evidence"].to_numpy()
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
