@@ -24,7 +24,7 @@ from kerbline.sources.scratch import measured_checkpoint
 
 THRESHOLD = 0.7
 STEM_LENGTH = 5
-PASSAGE_CHARS = 4000
+PASSAGE_CHARS = 2000
 
 _SLICE_BYTES = 2**18
 # The G statistic that one in a thousand unrelated terms reaches by chance.
