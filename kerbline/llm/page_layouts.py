@@ -40,28 +40,31 @@ class _Layout:
         self._paragraph_words = self._pick(12, 30, 60, 120)
         self._paragraph_tag = self._pick("p", "p", "p", "p", "p", "div")
         self._paragraph_class = self._maybe(0.2, lambda: f' class="{self._letters(4, 6)}"')
+        self._clutter = self._pick(0, 0.3, 0.6, 1, 1, 1, 1, 1, 1, 1)
         self._lines: list[str] = []
 
     def page(self) -> dict[str, str]:
         site, headline = self._words(1, 3), self._words(2, 12).capitalize() + self._pick("", "", ".")
         title = self._pick(headline, headline, f"{headline} | {site}", site, self._words(3, 8), "")
-        top = [self._maybe(0.6, lambda: self._masthead(site)), self._maybe(0.75, self._menu)]
-        top.insert(self._random.randint(0, 2), self._maybe(0.3, self._notice))
-        top += [self._maybe(0.4, self._advert), self._maybe(0.1, self._form)]
+        top = [self._some({lambda: self._masthead(site): 0.6}), self._some({self._menu: 0.8})]
+        top.insert(self._random.randint(0, 2), self._some({self._notice: 0.35}))
+        top.append(self._some({self._advert: 0.45, self._form: 0.1}))
 
-        column = self._maybe(0.2, self._menu) + self._maybe(0.93, lambda: self._article(headline))
+        column = self._some({self._menu: 0.2}) + self._maybe(0.93, lambda: self._article(headline))
         column += self._some({self._sidebar: 0.2, self._advert: 0.2, self._comments: 0.45, self._form: 0.15})
         columns = [self._pick(column, f"<div>{column}</div>", self._main(column))]
         for chance in (0.5, 0.15):
-            columns.insert(self._pick(0, len(columns), len(columns)), self._maybe(chance, self._sidebar))
+            columns.insert(self._pick(0, len(columns), len(columns)), self._some({self._sidebar: chance}))
         if self._chance(0.1):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
 
-        bottom = self._maybe(0.9, self._footer) + self._maybe(0.2, self._notice)
+        bottom = self._some({self._footer: 0.9}) + self._some({self._notice: 0.2})
         body = self._wrapped("".join(top) + self._wrapped("".join(columns)) + bottom)
         return {"html": f"<title>{title}</title><body>{body}</body>", "main_text": "\n".join(self._lines)}
 
     def _article(self, headline: str) -> str:
+        if not self._clutter and self._chance(0.25):
+            return self._pick(self._paragraph, lambda: self._kept(self._prose(1, self._paragraph_words)))()
         tag = self._pick("h1", "h1", "h1", "h1", "h1", "h2", "h2", "div")
         heading = self._maybe(0.88, lambda: f"<{tag}>{self._kept(headline)}</{tag}>")
         heading += self._maybe(0.15, lambda: self._part("meta", self._words(2, 6), told=True))
@@ -75,7 +78,7 @@ class _Layout:
         body += self._some({self._share_bar: 0.15, lambda: self._comments(told=True): 0.1})
         if self._chance(0.1):
             return heading + self._part("content", body)
-        return heading + body if self._chance(0.06) else self._part("content", heading + body)
+        return heading + body if self._chance(0.06 if self._clutter else 0.5) else self._part("content", heading + body)
 
     def _section(self) -> str:
         heading = self._maybe(0.7, lambda: self._kept_block("h2", 1, 8))
@@ -234,8 +237,8 @@ class _Layout:
         return "".join(draw() for _ in range(self._random.randint(fewest, most)))
 
     def _some(self, chances: dict[Callable[[], str], float]) -> str:
-        """Each part by its own chance, in any order."""
-        parts = [self._maybe(chance, draw) for draw, chance in chances.items()]
+        """Each piece of furniture by its own chance, which is lower on plain pages, in any order."""
+        parts = [self._maybe(self._clutter * chance, draw) for draw, chance in chances.items()]
         return "".join(self._random.sample(parts, len(parts)))
 
     def _maybe(self, chance: float, draw: Callable[[], str]) -> str:
