@@ -163,7 +163,15 @@ def _spherical_kmeans(vectors: TermCounts, wanted: int) -> np.ndarray:
         sums = sums[:, members >= min(_TEXTS_PER_CENTROID, members.max())]
         return np.ascontiguousarray(sums / np.linalg.norm(sums, axis=0).clip(min=1e-12), np.float32)
 
-    centroids = means(np.arange(len(sizes)) % np.clip(len(sizes) // _TEXTS_PER_CENTROID, 1, wanted))
+    # Each centroid starts as a text, drawn by its squared distance from those before it.
+    random = np.random.default_rng(0)
+    centroids, distances = np.zeros((2**GRAM_BITS, wanted), np.float32), np.ones(len(sizes))
+    for number in range(wanted):
+        odds = np.square(distances) + 1e-12
+        text = random.choice(len(sizes), p=odds / odds.sum())
+        run = slice(*vectors.offsets[text : text + 2])
+        centroids[vectors.terms[run], number] = vectors.counts[run]
+        distances = 1 - _cosines(vectors, centroids).max(axis=1).astype(np.float64)
     for _ in range(_KMEANS_STEPS):
         centroids = means(_cosines(vectors, centroids).argmax(axis=1))
     return centroids
