@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="kerbline-")
+        local = Path(tempfile.gettempdir()).resolve().as_uri()
+        folder = FileSystem(spark, local).make_temporary_folder(local, "kerbline")
     if not in_use or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
     return folder

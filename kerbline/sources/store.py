@@ -60,8 +60,10 @@ class Table:
     writes: dict[str, int] = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)  # Writes whose rows supersede earlier rows of their key.
     revision: int = 0  # The commit that last changed the table.
-    bookmark: int | str | None = None  # How far the job that fills the table has come.
+    bookmark: int | None = None  # How far the job that fills the table has come.
     last_batch: str | None = None  # The stream and micro-batch that last changed the table.
+    counted_parts: list[str] = field(default_factory=list)  # The parts that the table had when it was last counted.
+    counted_rows: int = 0
 
     @property
     def parts(self) -> dict[str, int]:
@@ -113,6 +115,14 @@ class Snapshot:
         rows = BatchKeys(batch, table.key[0]).narrow(self.versions(name))
         return (last_per_key(rows, table.key, ["write"]) if table.changes else rows).drop("write")
 
+    def file_types(self, name: str) -> list[tuple[str, str]]:
+        """The columns and types that the footers of a table's files state, whatever the commit declares."""
+        table = self._table(name)
+        paths = [part if part in table.linked else self._folder(name, part) for part, size in table.parts.items() if size]
+        if not paths:
+            return list(table.types.items())
+        return self.store.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).dtypes
+
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes up to this commit, which can go once nobody reads older ones."""
         used = {write for table in self.tables.values() for write in table.parts}
@@ -172,6 +182,22 @@ class Transaction(Snapshot):
         """Create an empty table unless it exists."""
         self.tables.setdefault(name, Table(dict(types), list(key), month_column, list(sort_by), revision=self.number))
 
+    def add_columns(self, name: str, types: Mapping[str, str]) -> None:
+        """Give a table the columns that it lacks. They are null in files that were written without them."""
+        table = self._table(name)
+        table.types |= {column: data_type for column, data_type in types.items() if column not in table.types}
+
+    def row_count(self, name: str) -> int:
+        """The number of rows. It is kept with the commit, so that next time only rows appended since are counted."""
+        table = self._table(name)
+        appended = [write for write in table.writes if write not in table.counted_parts]
+        if table.parts.keys() != {*table.counted_parts, *appended}:
+            table.counted_rows = self.read(name).count()
+        elif appended:
+            table.counted_rows += self._scan(name, appended, table.types).count()
+        table.counted_parts = list(table.parts)
+        return table.counted_rows
+
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
         self.tables.pop(name, None)

@@ -132,3 +132,18 @@ def test_comparing_tables_finds_missing_extra_and_changed_rows(spark):
     assert rows_of(compare_tables(source, copy), "source_rows", "mirror_rows", "differing_rows") == [(3, 4, 4)]
     with pytest.raises(ValueError, match="columns"):
         compare_tables(source, copy.select(*reversed(copy.columns)))
+
+
+def test_a_kept_row_count_spares_reading_old_rows_again(spark, store, monkeypatch):
+    with store.transaction() as transaction:
+        transaction.ensure("numbers", {"id": "bigint"}, key=["id"])
+        transaction.append("numbers", spark.range(10))
+        transaction.upsert("numbers", spark.range(8, 12))
+        assert transaction.row_count("numbers") == 12
+    with monkeypatch.context() as patch, store.transaction() as transaction:
+        patch.setattr(transaction, "read", None)
+        transaction.append("numbers", spark.range(20, 23))
+        assert transaction.row_count("numbers") == transaction.row_count("numbers") == 15
+    with store.transaction() as transaction:
+        transaction.replace("numbers", spark.range(2))
+        assert transaction.row_count("numbers") == 2
