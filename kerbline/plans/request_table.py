@@ -27,13 +27,16 @@ DAY_LEDGER = "day_ledger"
 
 def ensure_request_table(transaction: Transaction, extra_types: Mapping[str, str] | None = None) -> None:
     """Create the table unless it exists. ``extra_types`` adds columns that say where each row came from."""
-    transaction.ensure(
-        REQUESTS,
-        {**REQUEST_TYPES, **(extra_types or {})},
-        key=[KEY],
-        month_column="created_date",
-        sort_by=["borough", "complaint_type", "agency"],
-    )
+    sort_by = ["borough", "complaint_type", "agency"]
+    transaction.ensure(REQUESTS, REQUEST_TYPES, key=[KEY], month_column="created_date", sort_by=sort_by)
+    transaction.add_columns(REQUESTS, extra_types or {})
+
+
+def with_unknown_origin(transaction: Transaction, rows: DataFrame) -> DataFrame:
+    """Add, as nulls, the columns that another kind of load gave the table to say where its rows came from."""
+    types = transaction.tables[REQUESTS].types
+    missing = [name for name in types if name not in REQUEST_TYPES and name not in rows.columns]
+    return rows.select("*", *(F.lit(None).cast(types[name]).alias(name) for name in missing))
 
 
 def reset_request_table(store: Store) -> None:
@@ -48,7 +51,7 @@ def write_requests(store: Store, requests: DataFrame) -> None:
     """Make typed rows, whose keys are known to be unique, the whole content of the table."""
     with store.transaction() as transaction:
         ensure_request_table(transaction)
-        transaction.replace(REQUESTS, requests)
+        transaction.replace(REQUESTS, with_unknown_origin(transaction, requests))
 
 
 def import_requests(store: Store, requests: DataFrame) -> None:
@@ -76,7 +79,7 @@ def insert_new(transaction: Transaction, rows: DataFrame, order: Sequence[str])
     ensure_request_table(transaction)
     keyed = rows.where(f"{KEY} IS NOT NULL")
     new = first_per_key(keyed, [KEY], order).join(transaction.matching(REQUESTS, keyed), KEY, "left_anti")
-    return transaction.append(REQUESTS, new.select(*rows.columns))
+    return transaction.append(REQUESTS, with_unknown_origin(transaction, new)).select(*rows.columns)
 
 
 def lookup(
@@ -101,15 +104,36 @@ def lookup(
 
 
 def mirror(requests: DataFrame, target: Store) -> DataFrame:
-    """Copy the requests into another store, replacing its table, and report on the copy as read back."""
-    write_requests(target, requests)
-    return compare_tables(requests, target.read(REQUESTS))
+    """Copy the requests into another store, replacing its table, and report on the copy as read back.
+
+    Raises ``ValueError``, and commits nothing, unless the source begins with the twelve columns of a request and
+    the footers of the written files state the source's names, order and types.
+    """
+    if requests.dtypes[: len(REQUEST_TYPES)] != list(REQUEST_TYPES.items()):
+        raise ValueError(f"the source has the columns {requests.dtypes}, not those of a request table")
+    with target.transaction() as transaction:
+        transaction.drop(REQUESTS)
+        ensure_request_table(transaction, dict(requests.dtypes))
+        transaction.replace(REQUESTS, requests)
+        _require_same_columns(requests.dtypes, transaction.file_types(REQUESTS))
+    return compare_tables(requests, transaction.read(REQUESTS))
+
+
+def mirror_files(path: str, target: Store) -> DataFrame:
+    """:func:`mirror` Parquet files, whose footers must together state exactly the twelve columns."""
+    requests = target.spark.read.parquet(path, mergeSchema=True)
+    _require_same_columns(list(REQUEST_TYPES.items()), requests.dtypes)
+    return mirror(requests, target)
+
+
+def _require_same_columns(wanted: list[tuple[str, str]], found: list[tuple[str, str]]) -> None:
+    if found != wanted:
+        raise ValueError(f"found the columns {found} instead of {wanted}")
 
 
 def compare_tables(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Per month of filing: the rows on each side, the keys that are missing or differ, and figures of the copy."""
-    if source.dtypes != copy.dtypes:
-        raise ValueError(f"the copy has the columns {copy.dtypes}, but the source has {source.dtypes}")
+    _require_same_columns(source.dtypes, copy.dtypes)
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(KEY, F.struct(*VALUE_COLUMNS).alias(side))
@@ -153,4 +177,4 @@ def run_request_lookup(
 
 def run_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the data folder's requests into a scratch store, and report on the copy."""
-    return mirror(read_requests(spark, data_dir), Store.temporary(spark))
+    return mirror_files(table_path(data_dir, REQUESTS), Store.temporary(spark))
