@@ -7,26 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.cleaning import clean
-from kerbline.operators.joins import lookup_side
 from kerbline.operators.ordered import id_ranges, with_running_total
 from kerbline.plans.request_table import FILE_LEDGER, REQUESTS, ensure_request_table, insert_new, working_copy
 from kerbline.schema import COLUMNS, KEY
 from kerbline.sources.csv_files import LandedCsv, file_entries, quarantine_entries
 from kerbline.sources.replay import land_csv_files
-from kerbline.sources.scratch import spooled
+from kerbline.sources.scratch import checkpointed, spooled
 from kerbline.sources.store import Store, Transaction
 
 _LEDGER_TYPES = {
     "file_id": "bigint",
     "file_name": "string",
     "file_size": "bigint",
+    "modified_at": "timestamp",
     "state": "string",
     **dict.fromkeys(("records", "rejected", "inserted", "skipped", "rows_before"), "bigint"),
     "commit_no": "int",
 }
 
-# A download that comes again under the same name, but with another size, is a new file.
-_FILE_IDENTITY = ["file_id", "file_name", "file_size"]
+# A download that comes again under the same name is a new file, even if it is just as long.
+_FILE_IDENTITY = ["file_name", "file_size", "modified_at"]
+
+# The file, or the folder of files, directly below the loaded path.
+SOURCE_FILE = "substring_index(file_name, '/', 1) AS source_file"
 
 ChunkCheck = Callable[[int, DataFrame], None]
 
@@ -35,32 +38,32 @@ class ChunkRefused(Exception):
     """Raised by a chunk check to roll the chunk back and stop the load."""
 
 
-def load_csv(store: Store, path: str, chunks: int = 1, check: ChunkCheck | None = None) -> None:
+def load_csv(store: Store, path: str, chunks: int = 1, check: ChunkCheck | None = None, by_name: bool = False) -> None:
     """Load the CSV files at ``path`` that the ledger doesn't list yet, in ``chunks`` commits.
 
-    A stored key keeps its row; a new key takes its first record, by file and then by position.
+    A stored key keeps its row; a new key takes its first record, by file and then by position. A numbered
+    series of files loads in the order of its numbers, unless ``by_name``; any other files load in name order.
     Files that lack a column, overlong records and records without a usable key go to the quarantine.
 
     ``check`` gets each chunk's number and ledger lines when it is written but not yet committed.
     If it raises, or anything else fails, the chunk leaves no trace, and the next call begins with it.
     """
-    landed = LandedCsv(store.spark, path)
+    landed = LandedCsv(store.spark, path, by_name=by_name)
     with store.transaction() as start:
         start.ensure(FILE_LEDGER, _LEDGER_TYPES)
-    pending = lookup_side(landed.files.join(start.read(FILE_LEDGER), _FILE_IDENTITY, "left_anti"))
+        start.add_columns(FILE_LEDGER, _LEDGER_TYPES)
+    pending = checkpointed(landed.files.join(start.read(FILE_LEDGER), _FILE_IDENTITY, "left_anti"))
     for number, (first_id, last_id) in enumerate(id_ranges(pending, "file_id", chunks), start=1):
         files = pending.where(F.col("file_id").between(first_id, last_id))
-        # Committed files can lie between two that landed late.
-        records = landed.records(first_id, last_id).join(files, "file_id", "left_semi")
         with store.transaction() as transaction:
-            ledger_lines = _load_chunk(transaction, files, records)
+            ledger_lines = _load_chunk(transaction, files, landed.records(files))
             if check:
                 check(number, ledger_lines)
 
 
 def _load_chunk(transaction: Transaction, files: DataFrame, records: DataFrame) -> DataFrame:
     ensure_request_table(transaction)
-    rows_before = transaction.read(REQUESTS).count()
+    rows_before = transaction.row_count(REQUESTS)
     checked = (
         clean(file_entries(records))
         .withColumn("fault", F.expr(f"coalesce(fault, if(record_no > 0 AND {KEY} IS NULL, 'no_key', NULL))"))
@@ -68,8 +71,9 @@ def _load_chunk(transaction: Transaction, files: DataFrame, records: DataFrame)
     )
     with spooled(checked) as entries:
         quarantine_entries(transaction, entries)
-        sound = entries.where("record_no > 0 AND fault IS NULL").select(*COLUMNS, "file_id", "record_no")
-        inserted = insert_new(transaction, sound, ["file_id", "record_no"])
+        sound = entries.where("record_no > 0 AND fault IS NULL")
+        order = ["file_id", "record_no"]
+        inserted = insert_new(transaction, sound.selectExpr(*COLUMNS, *order, SOURCE_FILE), order)
         chunk = {"commit_no": F.lit(transaction.number), "rows_before": F.lit(rows_before).cast("bigint")}
         return transaction.append(FILE_LEDGER, _ledger_lines(files, entries, inserted).withColumns(chunk))
 
@@ -80,8 +84,7 @@ def _ledger_lines(files: DataFrame, entries: DataFrame, inserted: DataFrame) ->
         .unionByName(inserted.select("file_id", KEY), allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
-            F.max("file_name").alias("file_name"),
-            F.max("file_size").alias("file_size"),
+            *(F.max(name).alias(name) for name in _FILE_IDENTITY),
             F.expr("if(bool_or(record_no = 0 AND fault IS NULL), 'loaded', 'refused') AS state"),
             F.expr("count_if(record_no > 0) AS records"),
             F.expr("count_if(record_no > 0 AND fault IS NOT NULL) AS rejected"),
@@ -94,9 +97,8 @@ def _ledger_lines(files: DataFrame, entries: DataFrame, inserted: DataFrame) ->
 def file_ledger(store: Store) -> DataFrame:
     """What became of every committed file, with the size of the request table after it as ``table_rows``."""
     ledger = with_running_total(store.read(FILE_LEDGER), "added", "inserted", "file_id", by=["commit_no"])
-    return ledger.selectExpr(
-        *_FILE_IDENTITY, "state", "records", "rejected", "inserted", "skipped", "rows_before + added AS table_rows"
-    )
+    counts = ["records", "rejected", "inserted", "skipped", "rows_before + added AS table_rows"]
+    return ledger.selectExpr("file_id", *_FILE_IDENTITY, "state", *counts)
 
 
 def run_csv_load_table(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -119,4 +121,4 @@ def run_csv_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         load_csv(store, landing, chunks=3, check=refuse_last_chunk)
     reopened = Store(spark, store.root)
     load_csv(reopened, landing)
-    return file_ledger(reopened).drop("file_name", "file_size")
+    return file_ledger(reopened).drop(*_FILE_IDENTITY)

@@ -10,6 +10,7 @@ from kerbline.operators.ranking import top_per_group
 from kerbline.quality.staged import SUSPECTS_SHOWN, is_suspect
 from kerbline.sources.csv_files import LandedCsv, content_records, field_named, file_records
 from kerbline.sources.replay import land_csv_files
+from kerbline.sources.scratch import spooled
 from kerbline.sources.store import Store
 from kerbline.sources.tables import read_archive, read_borough_names
 
@@ -65,8 +66,9 @@ def first_suspects(records: DataFrame, boroughs: Sequence[str], limit: int = SUS
 
 def write_profile(store: Store, path: str, boroughs: Sequence[str]) -> DataFrame:
     """Profile the files at ``path``, store the report and the first suspicious records, and return the report."""
-    records = LandedCsv(store.spark, path).records()
-    with store.transaction() as transaction:
+    # The files are parsed once, and neither output needs the raw text.
+    parsed = LandedCsv(store.spark, path).records().withColumn("text", F.lit(""))
+    with spooled(parsed) as records, store.transaction() as transaction:
         transaction.replace_all(
             {CSV_PROFILE: profile_files(records, boroughs), CSV_SUSPECTS: first_suspects(records, boroughs)}
         )

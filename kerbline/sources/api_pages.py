@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import lookup_side
 from kerbline.operators.projection import with_column_once
 from kerbline.schema import COLUMNS, INPUT_TYPES, KEY, RAW_TYPES, ddl
-from kerbline.sources.file_names import with_file_columns
+from kerbline.sources.landed_files import LandedFiles
+from kerbline.sources.scratch import checkpointed
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive
 
@@ -19,6 +21,7 @@ API_QUARANTINE = "api_quarantine"
 PAGE_SCHEMA = ddl(INPUT_TYPES["api_pages"])
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PLACE_BITS = 24
 
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -29,10 +32,20 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     """Read responses that another tool has saved, one per file, as the pages of a single run.
 
-    The number that ends a file's name, as in ``page_00012.json``, is its ``page_id`` and must not repeat.
+    Page ids follow the load order of :class:`LandedFiles`. The ``run_id`` within them is a hash of all names,
+    sizes and times, so a new download gets new ids even if its files are named like those of the last.
     """
-    files = with_file_columns(spark.read.text(path, wholetext=True))
-    return files.selectExpr("file_id AS page_id", "0L AS run_id", "200 AS http_status", "value AS body")
+    landed = LandedFiles(spark, path)
+    stamp, count = landed.files.selectExpr("bit_xor(xxhash64(file_name, file_size, modified_at))", "count(*)").first()
+    if count >= 2**_PLACE_BITS:
+        raise ValueError(f"{path} holds too many files for one download")
+    run_id = (stamp or 0) % 2 ** (63 - _PLACE_BITS)
+    # This window sees one short row per file.
+    page_id = f"{run_id << _PLACE_BITS}L + row_number() OVER (ORDER BY file_id) AS page_id"
+    ids = lookup_side(landed.files.selectExpr("file_name", page_id, "file_size = 0 AS is_empty"))
+    bodies = landed.contents().select("file_name", "content").union(ids.where("is_empty").selectExpr("file_name", "''"))
+    pages = bodies.join(ids, "file_name")
+    return pages.selectExpr("page_id", f"{run_id}L AS run_id", "200 AS http_status", "content AS body")
 
 
 def record_type(fields: Sequence[str] = COLUMNS) -> str:
@@ -45,11 +58,14 @@ def with_records(pages: DataFrame, element_type: str) -> DataFrame:
 
     A page is good if its status is 200 and its body is one complete JSON array of objects.
     ``from_json`` alone would accept a lone object and ignore text after the array, so the body is
-    parsed as the first of two elements of an outer array, where both faults are errors.
+    parsed as the first of two elements of an outer array, where both faults are errors. The second holds
+    a record whose key is the body's hash, which the body can't supply itself to end the array early.
     """
-    wrapped = F.expr("if(http_status = 200, concat('[', body, ',[]]'), NULL)")
+    seal = "string(xxhash64(body))"
+    wrapped = F.expr(f"""if(http_status = 200, concat('[', body, ',[{{"{KEY}":"', {seal}, '"}}]]'), NULL)""")
     parsed = F.from_json(wrapped, f"array<array<{element_type}>>", _STRICT_JSON)
-    is_good = "size(parsed) = 2 AND size(get(parsed, 1)) = 0 AND NOT exists(get(parsed, 0), item -> item IS NULL)"
+    is_sealed = f"size(parsed) = 2 AND get(get(parsed, 1), 0)['{KEY}'] = {seal}"
+    is_good = f"{is_sealed} AND NOT exists(get(parsed, 0), item -> item IS NULL)"
     records = F.expr(f"if({is_good}, get(parsed, 0), NULL)")
     return with_column_once(pages, "parsed", parsed).withColumn("records", records).drop("parsed")
 
@@ -74,7 +90,11 @@ def page_entries(pages: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """The records of the good pages, repeats included. Absent fields are null, and extra fields are dropped."""
-    return page_entries(pages).where("record_no > 0").select("page_id", "record_no", *COLUMNS)
+    return _records(page_entries(pages))
+
+
+def _records(entries: DataFrame) -> DataFrame:
+    return entries.where("record_no > 0").select("page_id", "record_no", *COLUMNS)
 
 
 def quarantine_entries(transaction: Transaction, entries: DataFrame) -> None:
@@ -85,8 +105,7 @@ def quarantine_entries(transaction: Transaction, entries: DataFrame) -> None:
 
 def run_read_api_pages(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The records of the archived pages. Failed pages go to the quarantine of ``store``."""
-    pages = read_archive(spark, data_dir, "api_pages")
-    failed = with_records(pages, record_type([KEY])).where("records IS NULL").drop("records")
+    entries = checkpointed(page_entries(read_archive(spark, data_dir, "api_pages")))
     with (store or Store.temporary(spark)).transaction() as transaction:
-        quarantine_entries(transaction, page_entries(failed))
-    return page_records(pages)
+        quarantine_entries(transaction, entries)
+    return _records(entries)

@@ -1,21 +1,20 @@
 """Downloaded CSV files, each read by its own header with all fields as text.
 
 Readers give a *record frame*. It has one row per record, header included, with ``record_no``, ``text`` and
-``fields``, and with what is known about its file: ``file_id``, ``header``, the ``places`` of the twelve
-expected names in that header, and the ``missing_columns``, which are '' if there are none.
+``fields``, and with what is known about its file: ``file_id``, ``file_name``, ``header``, the ``places`` of the
+twelve expected names in that header, and the ``missing_columns``, which are '' if there are none.
 """
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import lookup_side
+from kerbline.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from kerbline.schema import COLUMNS
 from kerbline.sources.csv_text import cut_contents, cut_lines, with_header
-from kerbline.sources.file_names import file_id, with_file_columns
-from kerbline.sources.scratch import measured_checkpoint
+from kerbline.sources.landed_files import LandedFiles
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_archive, read_table
 
@@ -27,61 +26,46 @@ _BYTES_PER_TASK = 64 * 2**20
 _TINY_FILE_BYTES = 256 * 2**10
 
 
-class LandedCsv:
-    """The CSV files at a path, which may be one file, a folder or a glob pattern.
+class LandedCsv(LandedFiles):
+    """The CSV files at a path.
 
-    The number that ends a name, as in ``requests_0000237.csv``, is the ``file_id`` and gives the load order.
-    Any other file gets an id derived from its name, so its place in the order is arbitrary but stable.
-
-    Files up to ``max_whole_file_bytes`` are read whole. Larger or compressed ones are read line by line,
-    by as many tasks as they have splits. ``files`` lists ``file_id``, ``file_name`` and ``file_size``.
+    Files up to ``max_whole_file_bytes`` are read whole. Larger or compressed ones are read in chunks of lines,
+    by as many tasks as they have splits. Both ways give the same records.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_whole_file_bytes: int = _BYTES_PER_TASK):
-        self._spark = spark
-        self._path = path
+    def __init__(self, spark: SparkSession, path: str, max_whole_file_bytes: int = _BYTES_PER_TASK, by_name: bool = False):
+        super().__init__(spark, path, by_name)
         self._by_line = F.expr(f"file_size > {max_whole_file_bytes:d} OR {_IS_COMPRESSED}")
-        self._scan = spark.read.format("binaryFile").load(path)
-        files, clash, self._has_line_files, self._mean_size, self._total_size = measured_checkpoint(
-            _list_files(self._scan),
-            F.expr("max(if(names > 1, file_name, NULL))"),
+
+    def records(self, files: DataFrame | None = None) -> DataFrame:
+        """The record frame of some of the listed ``files``, or of all. Files of zero bytes have no row in it."""
+        files = self.files if files is None else files
+        files, first, last, oldest, has_line_files, count, size, listing_size = measured_checkpoint(
+            files,
+            F.min(self.order),
+            F.max(self.order),
+            F.unix_micros(F.min("modified_at")),
             F.max(self._by_line),
-            F.expr("coalesce(avg(file_size), 0)"),
+            F.count("*"),
             F.expr("coalesce(sum(file_size), 0)"),
+            total_bytes(files),
         )
-        if clash:
-            raise ValueError(f"{clash} shares its name or number with another file at {path}")
-        self.files = files.drop("names")
-
-    def records(self, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
-        """The record frame of all files, or of a range of ids. Files of zero bytes have no row in it."""
-        wanted = F.lit(True) if first_id is None else F.col("file_id").between(first_id, last_id)
-        whole_files = with_file_columns(self._scan).where(wanted & ~self._by_line)
-        if self._mean_size < _TINY_FILE_BYTES:
+        # The filter keeps most other files from being opened, and the join drops the rest.
+        is_near = self.order.between(F.lit(first), F.lit(last)) & (F.unix_micros("modified_at") >= F.lit(oldest))
+        ids = broadcast_if_small(files.select("file_id", "file_name"), listing_size)
+
+        whole_files = self.contents().where(is_near & ~self._by_line).join(ids, "file_name")
+        if size < count * _TINY_FILE_BYTES:
             # Spark starts a task for every 32 files, however tiny, so their text is gathered into fuller tasks.
-            tasks = max(self._spark.sparkContext.defaultParallelism, math.ceil(self._total_size / _BYTES_PER_TASK))
+            tasks = max(self._spark.sparkContext.defaultParallelism, math.ceil(size / _BYTES_PER_TASK))
             whole_files = whole_files.coalesce(tasks).repartition(tasks, "file_id")
-        records = content_records(whole_files.selectExpr("file_id", "string(content) AS content"))
-        if not self._has_line_files:
+        records = content_records(whole_files.select("file_id", "file_name", "content"))
+        if not has_line_files:
             return records
-        lines = with_file_columns(self._spark.read.text(self._path, lineSep="\n")).where(wanted & self._by_line)
-        cut = cut_lines(lines.selectExpr("file_id", "block", "value AS line"))
-        headers = _with_layout(cut.where("record_no = 0").selectExpr("file_id", "fields AS header"))
-        return records.unionByName(cut.join(lookup_side(headers), "file_id"))
-
-
-def _list_files(scan: DataFrame) -> DataFrame:
-    """One row per id, with how many ``names`` have it. Scans skip empty files, so names come from the listing."""
-    spark = scan.sparkSession
-    listed = pa.array([file.rsplit("/", 1)[-1] for file in scan.inputFiles()], pa.string())
-    names = spark.createDataFrame(pa.table({"file_name": listed}))
-    sizes = with_file_columns(scan).select("file_id", "file_size").coalesce(spark.sparkContext.defaultParallelism)
-    return (
-        names.withColumns({"file_id": file_id(), "file_size": F.lit(0)})
-        .unionByName(sizes, allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(F.count("file_name").alias("names"), *(F.max(name).alias(name) for name in ("file_name", "file_size")))
-    )
+        cut = cut_lines(self.lines().where(is_near & self._by_line))
+        headers = cut.where("earlier_records = 0 AND record_no = 0").selectExpr("file_name", "fields AS header")
+        layouts = lookup_side(_with_layout(headers.join(ids, "file_name")))
+        return records.unionByName(cut.drop("earlier_records").join(layouts, "file_name"))
 
 
 def _with_layout(headers: DataFrame) -> DataFrame:
@@ -111,22 +95,32 @@ def file_entries(records: DataFrame) -> DataFrame:
     """
     fault = F.expr(
         """CASE WHEN missing_columns != '' THEN concat('missing_columns: ', missing_columns)
-                WHEN size(fields) > size(header) THEN 'too_many_fields' END AS fault"""
+                WHEN size(fields) > size(header) THEN 'too_many_fields' END"""
     )
     return records.where("record_no = 0 OR missing_columns = ''").select(
-        "file_id", "record_no", fault, "text", *(field_named(name).alias(name) for name in COLUMNS)
+        "file_id",
+        "file_name",
+        "record_no",
+        fault.alias("fault"),
+        "text",
+        *(field_named(name).alias(name) for name in COLUMNS),
     )
 
 
 def file_records(records: DataFrame) -> DataFrame:
     """The sound records of a record frame as untrimmed text. Values are never null, and 'NA' stays."""
-    return file_entries(records).where("record_no > 0 AND fault IS NULL").drop("fault", "text")
+    return _sound(file_entries(records))
+
+
+def _sound(entries: DataFrame) -> DataFrame:
+    return entries.where("record_no > 0 AND fault IS NULL").select("file_id", "record_no", *COLUMNS)
 
 
 def quarantine_entries(transaction: Transaction, entries: DataFrame) -> None:
     """Set aside the raw text of the entries that have a ``fault``, unless an earlier load already has."""
-    faulty = entries.where("fault IS NOT NULL").selectExpr("file_id", "bigint(record_no) AS record_no", "fault", "text")
-    transaction.append_new(CSV_QUARANTINE, faulty, ["file_id", "record_no", "text"])
+    faulty = entries.where("fault IS NOT NULL")
+    rows = faulty.selectExpr("file_id", "file_name", "bigint(record_no) AS record_no", "fault", "text")
+    transaction.append_new(CSV_QUARANTINE, rows, ["file_id", "record_no", "text"])
 
 
 def header_check(headers: DataFrame) -> DataFrame:
@@ -145,10 +139,10 @@ def header_check(headers: DataFrame) -> DataFrame:
 
 def run_read_csv_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The records of the archived files. Refused files and overlong records go to the quarantine of ``store``."""
-    records = content_records(read_archive(spark, data_dir, "csv_files"))
+    entries = checkpointed(file_entries(content_records(read_archive(spark, data_dir, "csv_files"))))
     with (store or Store.temporary(spark)).transaction() as transaction:
-        quarantine_entries(transaction, file_entries(records))
-    return file_records(records)
+        quarantine_entries(transaction, entries)
+    return _sound(entries)
 
 
 def run_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

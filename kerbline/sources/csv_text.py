@@ -1,41 +1,46 @@
 """Cutting CSV text into numbered records and fields.
 
 Spark's CSV reader applies one header to all files, has no record numbers, reads '' and a missing field
-alike, and cannot split a file whose quoted fields may hold line breaks. Downloads need all of that, so
-records are cut with regular expressions, inside the JVM.
+alike, and lets one unclosed quote swallow the records after it. So records are cut with a regular expression,
+inside the JVM, and files of every size go through that same expression.
 
 The dialect: commas, LF or CRLF line ends, and double-quoted fields that may hold commas, line breaks and
-doubled quotes. A quote inside an unquoted field and a backslash are ordinary characters. A byte-order
-mark and empty lines are ignored.
-
-Both cutters give one row per record, with its ``record_no`` (0 for the header), raw ``text`` and ``fields``.
+doubled quotes. A field runs over several lines only if a quote closes it, just before a comma or a line end,
+within ``MAX_FIELD_LINES``. Any other unclosed quote is an ordinary character and harms only its own line, and so
+are a quote inside an unquoted field and a backslash. A byte-order mark and empty lines are ignored.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_side
 from kerbline.operators.projection import with_column_once
-from kerbline.schema import ddl
-from kerbline.sources.scratch import checkpointed
+from kerbline.sources.scratch import checkpointed, measured_checkpoint
+
+MAX_FIELD_LINES = 10_000
+LINES_PER_CHUNK = 2**14
 
 # All quantifiers are possessive, so matching never backtracks and needs no stack on long fields.
-_QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_LINE = r'[^"\n]*+(?:""[^"\n]*+)*+'
+_MORE_LINES = rf"(?:\n{_QUOTED_LINE}){{1,{MAX_FIELD_LINES - 1}}}+"
 _LINE_END = r"\r?(?:\n|\z)"
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_FIELD = rf'(?:"{_QUOTED_BODY}")?+{_PLAIN}'
-_RECORD = rf'[^"\r\n]++(?={_LINE_END})|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_BODY}"|(?!"))[^,]*+,)*+"{_QUOTED_BODY}\z'
-_WITHOUT_MARK = r"if(startswith(content, '\ufeff'), substr(content, 2), content)"
+_CLOSING = rf'"(?=,|{_LINE_END})'
+_WITHOUT_MARK = r"if(startswith(content, '﻿'), substr(content, 2), content)"
+
+
+def _field(closing: str) -> str:
+    return rf'(?:"{_QUOTED_LINE}(?:"|{_MORE_LINES}(?:{closing})))?+{_PLAIN}'
+
+
+def _record(field: str) -> str:
+    return rf'[^"\r\n]++(?={_LINE_END})|(?!{_LINE_END}){field}(?:,{field})*+'
 
-# What is known about a line if its block begins outside (0) or inside (1) quotes: whether the text before
-# and after the line is inside quotes, and how many of the block's records have ended with it.
-_STATES = ("before_0", "after_0", "ended_0", "before_1", "after_1", "ended_1")
+
+_FIELD = _field(_CLOSING)
+_RECORD = _record(_FIELD)
+# In a text that will be continued, a field that is still open at the end may yet be closed.
+_RECORD_SO_FAR = _record(_field(rf"{_CLOSING}|\z"))
 
 
 def split_fields(text: str) -> Column:
@@ -57,97 +62,73 @@ def with_header(files: DataFrame) -> DataFrame:
 
 
 def cut_contents(files: DataFrame) -> DataFrame:
-    """Cut whole files, given as ``content``, and keep their other columns. Needs no shuffle, and works on streams.
+    """One row per record of whole files, given as ``content``: ``record_no`` (0 for the header), ``text``, ``fields``.
 
-    A file without any record still gives a header row, without fields.
+    Other columns are kept. A file without any record still gives a header row, without fields.
+    Needs no shuffle, and works on streams.
     """
-    carried = [name for name in files.columns if name != "content"]
-    records = f"posexplode_outer(regexp_extract_all({_WITHOUT_MARK}, r'{_RECORD}', 0)) AS (record_no, text)"
-    numbered = files.selectExpr(*carried, records).fillna({"record_no": 0, "text": ""})
+    return _cut(files, _WITHOUT_MARK)
+
+
+def _cut(texts: DataFrame, content: str) -> DataFrame:
+    carried = [name for name in texts.columns if name != "content"]
+    records = f"posexplode_outer(regexp_extract_all({content}, r'{_RECORD}', 0)) AS (record_no, text)"
+    numbered = texts.selectExpr(*carried, records).fillna({"record_no": 0, "text": ""})
     return with_column_once(numbered, "fields", split_fields("text"))
 
 
 def cut_lines(lines: DataFrame) -> DataFrame:
-    """Cut files that are too large for one task.
+    """The rows of :func:`cut_contents` for files that are too large for one task.
 
-    ``lines`` is an unshuffled scan with ``file_id``, ``block`` (the offset of the split that read the line)
-    and ``line``. A block cannot know whether it begins inside a quoted field, so it follows both possibilities.
-    One summary row per block then settles which is real. Only records that span lines are shuffled.
+    ``lines`` is an unshuffled scan with ``file_name``, ``block`` (the offset of the split that read the line) and
+    ``line``. They are gathered into chunks of bounded size. A chunk that ends within a record hands that record
+    to the next, and is then cut like a small file. A filter on ``earlier_records`` skips whole chunks.
     """
     # One task reads a block from top to bottom, so line numbers rise within it, also when the task is retried.
-    steps = lines.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS line_no",
-        r"line IN ('', '\r') AS is_empty",
-        f"""contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}' AS opens_quotes""",
-        f"""NOT contains(line, '"') OR concat('"', line) RLIKE r'{_ENDS_IN_QUOTES}' AS keeps_quotes""",
-    )
-    followed = ddl(dict(steps.dtypes) | dict.fromkeys(_STATES, "bigint"))
-    lines = checkpointed(steps.mapInArrow(_follow_both_beginnings, followed))
-    settled = [f"if(begins_quoted, {name}_1, {name}_0) AS {name}" for name in ("before", "after", "ended")]
-    numbered = (
-        lines.join(lookup_side(_block_beginnings(lines)), ["file_id", "block"])
-        .selectExpr("file_id", "block", "line_no", "line", "earlier_records", *settled)
-        .where("after = 1 OR NOT is_empty")
-        .selectExpr(
-            "file_id",
-            "earlier_records + ended - 1 + after AS record_no",
-            "struct(block, line_no) AS place",
-            r"if(after = 0 AND endswith(line, '\r'), left(line, length(line) - 1), line) AS text",
-            "before + after = 0 AS is_whole",
-        )
-    )
-    rejoined = (
-        numbered.where("NOT is_whole")
-        .groupBy("file_id", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(place, text))).text, '\n') AS text"))
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("chunk", F.expr(f"struct(block, line_no div {LINES_PER_CHUNK})"))
+    place = ["file_name", "chunk"]
+    text = r"concat(array_join(sort_array(collect_list(struct(line_no, line))).line, '\n'), '\n') AS content"
+    chunks = checkpointed(numbered.repartition(*place).groupBy(*place).agg(F.expr(text)))
+    whole_records = "left(concat(received, content), length(received) + length(content) - length(handed_on))"
+    return (
+        _cut(chunks.join(lookup_side(_handovers(chunks)), place), whole_records)
+        .where("text != '' OR is_last AND earlier_records = 0")
+        .selectExpr("file_name", "earlier_records + record_no AS record_no", "text", "fields", "earlier_records")
     )
-    records = numbered.where("is_whole").select(*rejoined.columns).union(rejoined)
-    return with_column_once(records, "fields", split_fields("text"))
 
 
-def _follow_both_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the states to each line.
+def _handovers(chunks: DataFrame) -> DataFrame:
+    """For each chunk: the start of a record that it ``received``, one that it ``handed_on``, and ``earlier_records``.
 
-    A line keeps the state, flips it, or forces it whatever it was. So the state after a line is the last
-    forced one, or else the one at the beginning, flipped as often as since then.
+    At first no chunk receives anything. Those for which that proves wrong are looked at again, until all agree
+    with their predecessors. One repeat is nearly always enough, and a file without line breaks in fields needs none.
     """
-    carried = {}
-    for lines in _within_blocks(batches):
-        block = lines["file_id"][0].as_py(), lines["block"][0].as_py()
-        opens, keeps, is_empty = (np.asarray(lines[name]) for name in ("opens_quotes", "keeps_quotes", "is_empty"))
-        flips = np.cumsum(opens & ~keeps)
-        last_forced = np.maximum.accumulate(np.where(opens == keeps, np.arange(len(lines)), -1))
-        states = []
-        for beginning in (0, 1):
-            state, ended = carried.get((block, beginning), (beginning, 0))
-            after = (flips + np.where(last_forced >= 0, (opens + flips)[last_forced], state)) % 2
-            ended = ended + np.cumsum((after == 0) & ~is_empty)
-            states += [np.append(state, after[:-1]), after, ended]
-            carried[block, beginning] = after[-1], ended[-1]
-        yield pa.record_batch([*lines.columns, *states], names=[*lines.column_names, *_STATES])
-
-
-def _within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["file_id"]) | np.diff(batch["block"])) + 1
-        yield from (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]))
-
-
-def _block_beginnings(lines: DataFrame) -> DataFrame:
-    """Whether each block really begins inside quotes, and after how many records. Blocks chain just as lines do."""
-    so_far = "OVER (PARTITION BY file_id ORDER BY block)"
-    earlier = "OVER (PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        lines.groupBy("file_id", "block")
-        .agg(*(F.max_by(name, "line_no").alias(name) for name in _STATES))
-        .selectExpr("*", f"count_if(after_0 > after_1) {so_far} AS flips")
-        .selectExpr("*", f"coalesce(last(if(after_0 = after_1, after_0 + flips, NULL), true) {so_far}, 0) AS forced")
-        .selectExpr("*", f"coalesce(last((forced + flips) % 2) {earlier}, 0) = 1 AS begins_quoted")
-        .selectExpr(
-            "file_id",
-            "block",
-            "begins_quoted",
-            f"coalesce(sum(if(begins_quoted, ended_1, ended_0)) {earlier}, 0) AS earlier_records",
-        )
+    place, in_file = ["file_name", "chunk"], Window.partitionBy("file_name").orderBy("chunk")
+    from_neighbours = {
+        "offered": F.lag("handed_on", default="").over(in_file),
+        "earlier_records": F.sum("records").over(in_file) - F.col("records"),
+        "is_last": F.lead("chunk").over(in_file).isNull(),
+    }
+    endings = _endings(chunks.withColumn("received", F.lit("")))
+    while True:
+        chained, stale = measured_checkpoint(endings.withColumns(from_neighbours), F.expr("any(offered != received)"))
+        if not stale:
+            handed_on = "if(is_last, '', handed_on) AS handed_on"
+            return chained.selectExpr(*place, "received", handed_on, "earlier_records", "is_last")
+        again = chained.where("offered != received").selectExpr(*place, "offered AS received")
+        settled = chained.where("offered = received").select(*endings.columns)
+        endings = settled.union(_endings(chunks.join(lookup_side(again), place)))
+
+
+def _endings(chunks: DataFrame) -> DataFrame:
+    """Only a record that is still open at the end of a chunk takes in the chunk's last line break."""
+    found = F.expr(f"regexp_extract_all(concat(received, content), r'{_RECORD_SO_FAR}', 0)")
+    is_open = r"coalesce(endswith(try_element_at(found, -1), '\n'), false)"
+    return with_column_once(chunks, "found", found).selectExpr(
+        "file_name",
+        "chunk",
+        "received",
+        f"if({is_open}, element_at(found, -1), '') AS handed_on",
+        f"size(found) - int({is_open}) AS records",
     )

@@ -1,5 +1,6 @@
 """Small metadata operations on whichever file system Spark is configured for (local, HDFS, object stores)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def folder_depth(self, pattern: str) -> int:
+        """How many names lead to the innermost folder that is sure to hold whatever a path or glob pattern names."""
+        fixed = self._path(re.sub(r"[^/]*[*?\[{].*", "", self.qualified(pattern)))
+        return fixed.depth() - self._fs.isFile(fixed)
+
     def count(self, pattern: str) -> int:
         """How many files and folders match a glob pattern."""
         return len(self._matches(pattern))
