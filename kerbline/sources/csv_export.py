@@ -1,7 +1,8 @@
 """CSV exports in the fixed layout of the twelve columns.
 
-Each export is a numbered subfolder of the output folder, and the highest number replaces all others.
-It gets its number only once it is complete, so a failed export never costs the previous one.
+An export is a folder of CSV files at a fixed path. It is written out of sight and takes that path only once it is
+complete, so a failed export never costs the previous one. That one is kept beside it, as ``.NAME.replaced-...``,
+where readers of the path and of its parent don't see it.
 """
 
 import logging
@@ -27,32 +28,26 @@ class CsvExport:
 
 
 def write_export(records: DataFrame, output: str) -> CsvExport:
-    """Write raw records as CSV files with a header. Null and '' both become an empty field."""
+    """Write raw records as CSV files with a header, which keep the records' order by their names.
+
+    Null and '' both become an empty field. A folder that holds anything but an earlier export is refused.
+    """
     files = FileSystem(records.sparkSession, output)
-    written = Observation()
-    draft = f"{output}/draft-{uuid.uuid4().hex}"
+    parent, name = files.qualified(output).rsplit("/", 1)
+    if files.count(f"{output}/[^._]*") > files.count(f"{output}/part-*"):
+        raise FileExistsError(f"{output} holds files that are not an export")
+    written, attempt = Observation(), uuid.uuid4().hex
+    draft = f"{parent}/.{name}.draft-{attempt}"
     counted = records.select(*COLUMNS).observe(written, F.count("*").alias("rows"))
     counted.write.csv(draft, emptyValue="", **_DIALECT)
-    export = CsvExport(_export_folder(output, _export_count(files, output) + 1), written.get["rows"])
-    files.move(draft, export.folder)
+    if files.exists(output):
+        files.move(output, f"{parent}/.{name}.replaced-{attempt}")
+    files.move(draft, output)
+    export = CsvExport(output, written.get["rows"])
     logger.info("Wrote %d rows to %s", export.rows, export.folder)
     return export
 
 
-def current_export(spark: SparkSession, output: str) -> str:
-    """The folder with the files of the latest complete export."""
-    return _export_folder(output, _export_count(FileSystem(spark, output), output))
-
-
 def read_export(spark: SparkSession, output: str) -> DataFrame:
-    """The latest export, with '' for empty fields."""
-    reader = spark.read.schema(ddl(RAW_TYPES))
-    return reader.csv(current_export(spark, output), multiLine=True, lineSep="\n", **_DIALECT).fillna("")
-
-
-def _export_count(files: FileSystem, output: str) -> int:
-    return files.count(f"{output}/export-*")
-
-
-def _export_folder(output: str, number: int) -> str:
-    return f"{output}/export-{number:06d}"
+    """An export as written, with '' for empty fields."""
+    return spark.read.schema(ddl(RAW_TYPES)).csv(output, multiLine=True, lineSep="\n", **_DIALECT).fillna("")

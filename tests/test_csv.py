@@ -9,6 +9,7 @@ import pytest
 
 from kerbline.quality.csv_profile import record_slice
 from kerbline.schema import COLUMNS
+from kerbline.sources import csv_text
 from kerbline.sources.csv_export import read_export, write_export
 from kerbline.sources.csv_files import LandedCsv, file_records
 from tests.support import frame, rows_of
@@ -44,7 +45,7 @@ def test_records_match_the_standard_library(spark, tmp_path, tiny_splits, max_wh
     contents = {1: awkward_csv(1, 400), 2: awkward_csv(2, 10), 3: field_over_many_splits, 4: awkward_csv(4, 30)}
     (tmp_path / "part_1.csv").write_bytes(contents[1].encode("utf-8-sig"))
     (tmp_path / "part_2.csv").write_bytes(contents[2].encode())
-    (tmp_path / "a name with spaces_3.csv").write_bytes(contents[3].encode())
+    (tmp_path / "part_3 with spaces, 100% + more.csv").write_bytes(contents[3].encode())
     (tmp_path / "part_4.csv.gz").write_bytes(gzip.compress(contents[4].encode()))
     expected = []
     for file_id, content in contents.items():
@@ -61,13 +62,50 @@ def test_very_long_fields_need_no_deep_stack(spark, tmp_path):
     assert tuple(records.selectExpr("length(fields[0])", "size(fields)").first()) == (600_000, 50_001)
 
 
-def test_listing_includes_empty_files_and_refuses_clashing_numbers(spark, tmp_path):
-    (tmp_path / "a_1.csv").write_text("")
-    (tmp_path / "a_02.csv").write_text("h\n")
-    assert rows_of(LandedCsv(spark, str(tmp_path)).files) == [(1, "a_1.csv", 0), (2, "a_02.csv", 2)]
-    (tmp_path / "b_2.csv").write_text("h\n")
-    with pytest.raises(ValueError, match="b_2.csv"):
-        LandedCsv(spark, str(tmp_path))
+def test_broken_quotes_give_the_same_records_small_split_or_gzipped(spark, tmp_path, tiny_splits, monkeypatch):
+    monkeypatch.setattr(csv_text, "LINES_PER_CHUNK", 64)
+    sound = [f"{n},text" for n in range(200)]
+    stray = "\n".join(["key,value", '0,"unclosed', *sound, '1,"quoted"', '2,"unclosed at the end', *sound[:50]])
+    soup = "".join(random.Random(0).choices(['"', '""', ",", "\n", "\r\n", "ab"], [1, 1, 3, 2, 1, 5], k=1500))
+    for kind, content in {"stray": stray, "soup": soup, "blank": "\n" * 700}.items():
+        (tmp_path / f"{kind}.csv").write_bytes(content.encode())
+        (tmp_path / f"{kind}.csv.gz").write_bytes(gzip.compress(content.encode()))
+    columns = "file_name", "record_no", "text", "fields"
+    whole, split = (rows_of(LandedCsv(spark, str(tmp_path), limit).records(), *columns) for limit in (10**6, 0))
+
+    assert split == whole
+    gzipped = [(name.removesuffix(".gz"), *record) for name, *record in whole if name.endswith(".gz")]
+    assert gzipped == [row for row in whole if row[0].endswith(".csv")]
+    assert [text for name, _, text, _ in whole if name == "stray.csv"] == stray.split("\n")
+
+
+@pytest.mark.parametrize("name", ["long.csv", "long.csv.gz"])
+def test_an_open_quote_reaches_only_so_far(spark, tmp_path, name):
+    lines = csv_text.MAX_FIELD_LINES
+    content = ('h\n"' + "x\n" * (lines - 1) + '"\n"' + "y\n" * lines + 'z"\n').encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    records = LandedCsv(spark, str(tmp_path)).records()
+    assert tuple(records.selectExpr("max(record_no)", "max(length(text))").first()) == (lines + 2, 2 * lines)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        {"a_9.csv": 9, "a_10.csv": 10, "a_-1.csv.gz": -1},
+        {"q2_2024.csv": 2, "q1_2024.csv": 1, "q4_2023.csv": 3},
+        {"a_1.csv": 2, "a_01.csv": 1},
+        {"a/z.csv": 1, "a.csv": 2, "b.csv": 3},
+    ],
+    ids=["numbered series", "other names", "clashing numbers", "folders"],
+)
+def test_files_are_listed_in_load_order_without_passing_through_python(spark, tmp_path, monkeypatch, ids):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    for size, name in enumerate(ids):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("h" * size)
+    files = LandedCsv(spark, f"{tmp_path}/*").files
+    expected = sorted((file_id, name, size) for size, (name, file_id) in enumerate(ids.items()))
+    assert rows_of(files, "file_id", "file_name", "file_size") == expected
 
 
 def test_a_slice_shows_damaged_records_as_they_are(spark, tmp_path):
@@ -85,4 +123,12 @@ def test_an_export_round_trips_and_replaces_the_one_before(spark, tmp_path):
     expected = sorted((text or "",) * 12 for text in texts)
     assert export.rows == len(texts)
     assert rows_of(read_export(spark, output)) == expected
+    plain = spark.read.csv(str(tmp_path / "new"), header=True, recursiveFileLookup=True)
+    assert plain.where("unique_key = 'NA'").count() == 1 and plain.where("unique_key = 'superseded'").isEmpty()
     assert rows_of(file_records(LandedCsv(spark, export.folder).records()), *COLUMNS) == expected
+
+
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_export(frame(spark, "staged_rows", []), str(tmp_path))
