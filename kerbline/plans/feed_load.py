@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.times import day_of
 from kerbline.operators.keys import BatchKeys, last_per_key
-from kerbline.plans.request_table import DAY_LEDGER, REQUESTS, ensure_request_table, insert_new, working_copy
+from kerbline.plans.request_table import (
+    DAY_LEDGER,
+    REQUESTS,
+    ensure_request_table,
+    insert_new,
+    with_unknown_origin,
+    working_copy,
+)
 from kerbline.schema import COLUMNS, KEY, VALUE_COLUMNS
 from kerbline.sources.store import Store, Transaction
 from kerbline.sources.tables import read_table
@@ -32,28 +39,29 @@ def insert_feed(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def load_days(store: Store, feed: DataFrame, through: date) -> None:
-    """Load every day of landing after the last loaded one, up to and including ``through``.
+    """Load every day of landing that the ledger doesn't list yet, up to and including ``through``.
 
     Missed days are caught up in one pass, with the same table and ledger as if each had been loaded
-    on its own. A day is loaded only once, so ``through`` should be a day that has ended.
+    on its own, and a day that turns up late is loaded then. A day is loaded only once, so ``through`` should
+    be a day that has ended.
     """
     with store.transaction() as transaction:
         due = feed.where(day_of("landed_at") <= through)
         if DAY_LEDGER in transaction:
-            last_loaded = date.fromisoformat(transaction.tables[DAY_LEDGER].bookmark)
-            if through <= last_loaded:
-                return
-            due = due.where(day_of("landed_at") > last_loaded)
+            # The ledger has one row per calendar day.
+            loaded = F.broadcast(transaction.read(DAY_LEDGER).select("load_day"))
+            due = due.join(loaded, day_of("landed_at") == F.col("load_day"), "left_anti")
         # Parquet statistics can skip the other days by their ids, but not by times that have no zone.
         first_id, last_id = due.agg(F.min("arrival_id"), F.max("arrival_id")).first()
+        if first_id is None and DAY_LEDGER in transaction:
+            return
         due = due.where(F.col("arrival_id").between(first_id, last_id))
         ensure_request_table(transaction)
-        rows_before = transaction.read(REQUESTS).count()
+        rows_before = transaction.row_count(REQUESTS)
         quarantine_keyless(transaction, due)
         due = due.select(*COLUMNS, day_of("landed_at").alias("load_day"), "arrival_id")
         inserted = insert_new(transaction, due, ["load_day", "arrival_id"])
         transaction.append(DAY_LEDGER, _ledger_lines(due, inserted, rows_before))
-        transaction.tables[DAY_LEDGER].bookmark = through.isoformat()
 
 
 def _ledger_lines(due: DataFrame, inserted: DataFrame, rows_before: int) -> DataFrame:
@@ -95,7 +103,8 @@ def merge_latest(transaction: Transaction, feed: DataFrame) -> DataFrame:
     quarantine_keyless(transaction, feed)
     latest = last_per_key(feed.where(f"{KEY} IS NOT NULL"), [KEY], RECENCY).select(*COLUMNS, *RECENCY)
     compared = with_previous(transaction, REQUESTS, latest, VALUE_COLUMNS)
-    return transaction.upsert(REQUESTS, compared.where(~F.struct(*VALUE_COLUMNS).eqNullSafe(F.col("previous"))))
+    changed = compared.where(~F.struct(*VALUE_COLUMNS).eqNullSafe(F.col("previous")))
+    return transaction.upsert(REQUESTS, with_unknown_origin(transaction, changed))
 
 
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
