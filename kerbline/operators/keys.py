@@ -34,20 +34,31 @@ class BatchKeys:
     """A bounded summary of a batch's bigint keys, by which a large table is filtered without being shuffled.
 
     A small batch is summed up by its keys. A larger one is summed up by the blocks of consecutive keys that it
-    touches, made wide enough that there can be no more of them than may be broadcast. Keys rise roughly with
-    time, so a batch touches few blocks, and Parquet statistics skip the files outside its range altogether.
+    touches, made just wide enough that they may be broadcast. Keys rise roughly with time, so a batch touches few
+    blocks, a stray key adds only one, and Parquet statistics skip the files outside the batch's range altogether.
     """
 
     def __init__(self, batch: DataFrame, key: str):
         self._key = key
         self._keys = batch.select(key).dropna()
         lowest, highest, count = self._keys.agg(F.min(key), F.max(key), F.count(key)).first()
-        self._shift = 0 if count <= MAX_BROADCAST_KEYS else ((highest - lowest) // MAX_BROADCAST_KEYS).bit_length()
+        self._shift = 0 if count <= MAX_BROADCAST_KEYS else self._narrowest_shift()
         self._in_range = F.col(key).between(F.lit(lowest), F.lit(highest))
         block = F.shiftright(key, self._shift)
         self._blocks = F.broadcast(self._keys.select(block.alias("key_block")).distinct())
         self._in_block = block == F.col("key_block")
 
+    def _narrowest_shift(self) -> int:
+        """One pass estimates the occupied blocks of every width, and an exact count confirms the choice."""
+        shifts = range(0, 64, 3)
+        blocks = [F.shiftright(self._key, shift) for shift in shifts]
+        estimates = self._keys.agg(*map(F.approx_count_distinct, blocks)).first()
+        return next(
+            shift
+            for shift, block, estimate in zip(shifts, blocks, estimates)
+            if estimate <= MAX_BROADCAST_KEYS and self._keys.select(block).distinct().count() <= MAX_BROADCAST_KEYS
+        )
+
     def narrow(self, table: DataFrame) -> DataFrame:
         """Every row whose key is in the batch, and perhaps some others."""
         return table.where(self._in_range).join(self._blocks, self._in_block, "left_semi")

@@ -74,7 +74,7 @@ def test_id_ranges_cover_all_ids_once(spark):
     assert id_ranges(spark.range(0), "id", 3) == []
 
 
-@pytest.mark.parametrize("max_keys, narrowed", [(4, [-7, 3, 6]), (3, [-7, -6, -5, -4, -3, -2, -1, *range(7)])])
+@pytest.mark.parametrize("max_keys, narrowed", [(4, [-7, 3, 6]), (3, [-7, 3, 6]), (2, [*range(-7, 7)])])
 def test_a_batch_filters_a_table_by_its_keys_or_by_their_blocks(spark, monkeypatch, max_keys, narrowed):
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", max_keys)
     batch = keys.BatchKeys(spark.createDataFrame([(-7,), (3,), (3,), (6,), (None,)], "id bigint"), "id")
@@ -89,6 +89,13 @@ def test_one_old_key_does_not_draw_in_the_whole_table(spark, monkeypatch):
     assert 1001 <= batch.narrow(spark.range(100_000)).count() < 1500
 
 
+def test_stray_keys_at_both_ends_do_not_widen_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 500)
+    strays = spark.createDataFrame([(7,), (2**63 - 1,)], "id bigint")
+    batch = keys.BatchKeys(spark.range(990_000, 1_000_000).union(strays), "id")
+    assert 10_001 <= batch.narrow(spark.range(1_000_000)).count() < 10_200
+
+
 def test_a_hot_group_is_split_off_whole(spark):
     rows = spark.range(30_000).selectExpr("if(id < 10000, -1, id) AS key")
     ordinary, hot = skew.split_hot_groups(rows, ["key"])
