@@ -1,12 +1,14 @@
 """Sketch-based figures, for when exact ones cost too much. Every row is read, but only sketches are shuffled."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.analytics.response_times import valid_closures
 from kerbline.functions.rules import has_created_date, has_known_borough, is_located
 from kerbline.functions.times import HOUR, month_of
-from kerbline.operators.ranking import with_grand_total
+from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.tables import read_requests
 
 
@@ -53,23 +55,20 @@ def approx_distinct_locations(requests: DataFrame, precision: int = 15) -> DataF
 def approx_frequent_locations(requests: DataFrame, share: float = 0.001) -> DataFrame:
     """The addresses with more than ``share`` of all located requests.
 
-    A frequent-items sketch names at most ``1 / share`` candidates and misses no such address. A second scan
-    counts just those, so no false candidate is left and the long tail of addresses is never shuffled.
+    A first scan counts the requests in a fixed number of hash buckets, and fewer than ``1 / share`` of those can
+    be full enough to hold such an address. A second scan counts the addresses in just these, so none is missed,
+    the counts are exact, and the long tail of addresses is never shuffled.
     """
     locations = _located(requests).select("latitude", "longitude")
-    # One task merges all sketches, so each core builds one instead of each file.
-    per_core = locations.coalesce(requests.sparkSession.sparkContext.defaultParallelism)
-    sketch = per_core.select(F.struct("latitude", "longitude").alias("location")).freqItems(["location"], share)
-    candidates = sketch.selectExpr("explode(location_freqItems) AS candidate").select("candidate", "candidate.*")
-    counts = (
-        locations.join(F.broadcast(candidates.distinct()), ["latitude", "longitude"], "left")
-        .groupBy("candidate")
-        .agg(F.count("*").alias("estimated_count"))
-    )
+    locations = locations.withColumn("bucket", F.pmod(F.xxhash64("latitude", "longitude"), math.ceil(32 / share)))
+    buckets, total = measured_checkpoint(locations.groupBy("bucket").count(), F.expr("coalesce(sum(count), 0)"))
+    is_frequent = F.col("count") > share * total
     return (
-        with_grand_total(counts, "total", "estimated_count")
-        .where(F.col("candidate").isNotNull() & (F.col("estimated_count") > share * F.col("total")))
-        .select("candidate.*", "estimated_count", "total")
+        locations.join(F.broadcast(buckets.where(is_frequent)), "bucket", "left_semi")
+        .groupBy("latitude", "longitude")
+        .count()
+        .where(is_frequent)
+        .selectExpr("latitude", "longitude", "count AS estimated_count", f"{total}L AS total")
     )
 
 

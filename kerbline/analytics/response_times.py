@@ -22,7 +22,7 @@ from kerbline.functions.rules import (
 from kerbline.functions.times import DAY, HOUR, day_of, micros_between, month_of
 from kerbline.operators.calendar import fill_days
 from kerbline.operators.joins import join_null_safe, lookup_side
-from kerbline.operators.quantiles import exact_quantiles
+from kerbline.operators.quantiles import at_levels, cube_quantiles, exact_quantiles
 from kerbline.sources.scratch import checkpointed, measured_checkpoint
 from kerbline.sources.tables import read_requests
 
@@ -96,19 +96,14 @@ def volume_cube(requests: DataFrame) -> DataFrame:
 
     ``level`` tells a column that is left out from a real null: 4 for month, plus 2 for borough, plus 1 for type.
     """
-    bits = {"month": 4, "borough": 2, "complaint_type": 1}
-    by = ["level", *bits]
-
-    def at_every_level(rows: DataFrame, measure: str) -> DataFrame:
-        kept = [f"if(level & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items()]
-        return rows.selectExpr("*", "explode(sequence(0, 7)) AS level").selectExpr("level", *kept, measure)
-
+    dimensions = ["month", "borough", "complaint_type"]
+    by = ["level", *dimensions]
     requests = requests.withColumn("month", month_of("created_date"))
-    cells = at_every_level(requests.groupBy(*bits).count(), "count")
+    cells = at_levels(requests.groupBy(*dimensions).count(), dimensions)
     counts = cells.groupBy(*by).agg(F.sum("count").alias("complaint_count"))
-    medians = median_durations(at_every_level(valid_closures(requests), "duration"), by)
+    medians = cube_quantiles(valid_closures(requests), dimensions, "duration", {"median": 0.5})
     return join_null_safe(counts, medians, by, "left").selectExpr(
-        *by, "complaint_count", "coalesce(closures, 0) AS closures", f"median / {HOUR} AS median_hours"
+        *by, "complaint_count", "coalesce(size, 0) AS closures", f"median / {HOUR} AS median_hours"
     )
 
 

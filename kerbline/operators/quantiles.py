@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import broadcast_if_small, join_null_safe, total_bytes
+from kerbline.operators.joins import broadcast_if_small, join_null_safe, lookup_side, total_bytes
 from kerbline.sources.scratch import checkpointed, measured_checkpoint
 
 # Fourth roots give narrow buckets where durations are short and dense, and only 1,270 buckets for 30 days.
@@ -30,14 +30,67 @@ def exact_quantiles(
     neighbours. ``value`` is a bigint column without nulls; null keys form groups of their own.
     A bucket of more than ``max_bucket_rows`` rows is narrowed further, without another scan, before it is sorted.
     """
-    fractions = {name: Fraction(str(quantile)) for name, quantile in quantiles.items()}
-    if not all(0 <= fraction <= 1 for fraction in fractions.values()):
+    values = _bucketed(rows, by, value)
+    return _within_buckets(values, _histogram(_counted(values, by), by), by, _fractions(quantiles), max_bucket_rows)
+
+
+def cube_quantiles(
+    rows: DataFrame, dimensions: Sequence[str], value: str, quantiles: Mapping[str, float], max_bucket_rows: int = 50_000
+) -> DataFrame:
+    """:func:`exact_quantiles` for every subset of the dimensions, each with its ``level`` as in :func:`at_levels`.
+
+    Buckets are the same at every level, so the finest histogram is built once and rolled up. The second scan
+    copies a row only to the levels that want its bucket.
+    """
+    fractions, by = _fractions(quantiles), ["level", *dimensions]
+    values = _bucketed(rows, dimensions, value)
+    finest = checkpointed(_counted(values, dimensions)).withColumn("cell", F.struct(*dimensions))
+    parts = at_levels(finest, dimensions)
+    rolled_up = parts.groupBy(*by, "below", "bucket").agg(
+        *(F.sum(name).alias(name) for name in ("copies", "row_count")),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    targets = lookup_side(_histogram(rolled_up, by).where(_wanted(fractions)))
+    wanted_at = (
+        join_null_safe(parts.select(*by, "bucket", "cell"), targets, [*by, "bucket"])
+        .groupBy("cell", "bucket")
+        .agg(F.collect_list("level").alias("levels"))
+        .select("cell.*", "bucket", "levels")
+    )
+    values = join_null_safe(values, lookup_side(wanted_at), [*dimensions, "bucket"])
+    return _within_buckets(at_levels(values, dimensions, "levels"), targets, by, fractions, max_bucket_rows)
+
+
+def at_levels(rows: DataFrame, dimensions: Sequence[str], levels: str | None = None) -> DataFrame:
+    """A copy of each row for each ``level`` in an array column, or for all, with null for the dimensions left out.
+
+    A level has a bit for each dimension that it leaves out, and the last dimension has the lowest.
+    """
+    copies = rows.withColumn("level", F.explode(F.expr(levels or f"sequence(0, {2 ** len(dimensions) - 1})")))
+    kept = {name: f"if(level & {2**bit} = 0, {name}, NULL)" for bit, name in enumerate(reversed(dimensions))}
+    return copies.withColumns({name: F.expr(value) for name, value in kept.items()})
+
+
+def _fractions(quantiles: Mapping[str, float]) -> dict[str, Fraction]:
+    if not all(0 <= quantile <= 1 for quantile in quantiles.values()):
         raise ValueError("quantiles must lie between 0 and 1")
-    wanted = " OR ".join(_holds(rank) for fraction in fractions.values() for rank in _ranks(fraction))
+    return {name: Fraction(str(quantile)) for name, quantile in quantiles.items()}
+
+
+def _wanted(fractions: Mapping[str, Fraction]) -> str:
+    return " OR ".join(_holds(rank) for fraction in fractions.values() for rank in _ranks(fraction))
+
 
+def _bucketed(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     values = rows.selectExpr(*by, f"{value} AS value", "1L AS copies", "0L AS below")
-    values = values.withColumn("bucket", F.expr(_FIRST_BUCKET))
-    buckets = _histogram(values, by).withColumn("size", F.sum("copies").over(Window.partitionBy(*by)))
+    return values.withColumn("bucket", F.expr(_FIRST_BUCKET))
+
+
+def _within_buckets(
+    values: DataFrame, buckets: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction], max_bucket_rows: int
+) -> DataFrame:
+    wanted = _wanted(fractions)
     while True:
         targets = buckets.where(wanted).drop("copies")
         targets, most_rows, target_bytes = measured_checkpoint(targets, F.max("row_count"), total_bytes(targets))
@@ -47,20 +100,23 @@ def exact_quantiles(
             break
         distinct = values.groupBy(*by, "size", "below", "low", "high", "value").agg(F.sum("copies").alias("copies"))
         values = checkpointed(distinct).withColumn("bucket", F.expr(_FINER_BUCKET))
-        buckets = _histogram(values, [*by, "size"])
+        buckets = _ranked(_counted(values, [*by, "size"]), [*by, "size"], "bucket")
 
     interpolated = [F.expr(_interpolate(fraction)).alias(name) for name, fraction in fractions.items()]
     return _ranked(values, by, "value").where(wanted).groupBy(*by, "size").agg(*interpolated)
 
 
-def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    buckets = values.groupBy(*by, "below", "bucket").agg(
+def _counted(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    return values.groupBy(*by, "below", "bucket").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("row_count"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    return _ranked(buckets, by, "bucket")
+
+
+def _histogram(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _ranked(counted, by, "bucket").withColumn("size", F.sum("copies").over(Window.partitionBy(*by)))
 
 
 def _ranked(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from kerbline.analytics import dashboard, incidents, maps, response_times
+from kerbline.analytics import dashboard, estimates, incidents, maps, response_times
 from kerbline.plans import history, request_table
 from kerbline.sources import api_pages, csv_files
 
@@ -48,6 +48,17 @@ def test_medians_neither_shuffle_requests_nor_gather_a_group(plan_of):
     assert not re.search("SortMergeJoin|percentile|collect_list", plan)
 
 
+def test_the_cube_copies_a_closure_only_to_the_levels_that_want_it(plan_of):
+    plan = plan_of(response_times.run_volume_cube)
+    generators = re.findall(r"Generate.*\nInput \[\d+\]: (.*)\nArguments: explode\((\w*)", plan)
+    assert {source for columns, source in generators if "value#" in columns} == {"levels"}
+
+
+def test_frequent_locations_are_counted_by_all_tasks(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "coalesce", None)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(estimates.run_approx_frequent_locations)
+
+
 def test_locating_requests_needs_no_shuffle(plan_of):
     assert "hashpartitioning" not in plan_of(maps.run_locate_zip_area)
 
