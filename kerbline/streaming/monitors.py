@@ -25,6 +25,8 @@ _OUTCOME_TYPES = {
     "closed_seen": "timestamp_ntz",
     "outcome": "string",
     "reopened": "boolean",
+    "first_arrival": "bigint",
+    "last_seen_open": "timestamp_ntz",
     "deadline": "bigint",  # In microseconds, by which Parquet statistics can skip rows, as they can't by times.
 }
 
@@ -85,26 +87,44 @@ def track_closures(feed: DataFrame, store: Store, interval: str | None = None) -
 
     The deadline is 30 days after the first sighting. The clock is the latest observation in the whole feed.
     """
-    timelines = feed.groupBy(KEY).agg(
-        F.min(F.struct("observed_at", "arrival_id", "agency")).alias("first_sighting"),
-        F.expr(f"min(if(status = '{CLOSED}', observed_at, NULL)) AS closed_seen"),
-        F.expr(f"max(if(status != '{CLOSED}', observed_at, NULL)) AS last_seen_open"),
-        F.max("observed_at").alias("last_seen"),
+    sightings = feed.selectExpr(
+        KEY,
+        "agency",
+        "observed_at AS first_seen",
+        "arrival_id AS first_arrival",
+        f"if(status = '{CLOSED}', observed_at, NULL) AS closed_seen",
+        f"if(status != '{CLOSED}', observed_at, NULL) AS last_seen_open",
     )
 
     def record_batch(transaction: Transaction, batch: DataFrame) -> None:
-        with spooled(batch, store.spark) as changed_timelines:
-            _record_outcomes(transaction, changed_timelines)
-
-    return start_stream(timelines, store, CLOSURE_OUTCOMES, record_batch, interval)
+        with spooled(batch, store.spark) as new_sightings:
+            _record_outcomes(transaction, new_sightings)
+
+    return start_stream(sightings, store, CLOSURE_OUTCOMES, record_batch, interval)
+
+
+def _merged_timelines(transaction: Transaction, sightings: DataFrame) -> DataFrame:
+    """A stored row sums up a request's earlier sightings in the shape of one, so the table is the only state."""
+    keyed = sightings.where(f"{KEY} IS NOT NULL")
+    stored = transaction.matching(CLOSURE_OUTCOMES, keyed).join(keyed.select(KEY).distinct(), KEY, "left_semi")
+    return (
+        keyed.union(stored.select(*keyed.columns))
+        .groupBy(KEY)
+        .agg(
+            F.min(F.struct("first_seen", "first_arrival", "agency")).alias("first"),
+            F.min("closed_seen").alias("closed_seen"),
+            F.max("last_seen_open").alias("last_seen_open"),
+        )
+        .select(KEY, "first.*", "closed_seen", "last_seen_open")
+    )
 
 
-def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:
+def _record_outcomes(transaction: Transaction, sightings: DataFrame) -> None:
     """Store the outcomes of the requests in a batch, and of all others whose deadline the clock has passed."""
     transaction.ensure(CLOSURE_OUTCOMES, _OUTCOME_TYPES, key=[KEY], sort_by=["deadline"])
     table = transaction.tables[CLOSURE_OUTCOMES]
     clock_before = F.lit(table.bookmark)
-    table.bookmark = timelines.agg(F.greatest(F.max(epoch_micros("last_seen")), clock_before)).first()[0]
+    table.bookmark = sightings.agg(F.greatest(F.max(epoch_micros("first_seen")), clock_before)).first()[0]
     clock, deadline = F.lit(table.bookmark), F.col("deadline")
 
     outcome = (
@@ -114,8 +134,7 @@ def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:
         .otherwise("pending")
     )
     seen = (
-        timelines.where(f"{KEY} IS NOT NULL")
-        .selectExpr("*", "first_sighting.agency", "first_sighting.observed_at AS first_seen")
+        _merged_timelines(transaction, sightings)
         .withColumn("deadline", epoch_micros("first_seen") + CLOSURE_LIMIT)
         .withColumns({"outcome": outcome, "reopened": F.expr("coalesce(last_seen_open > closed_seen, false)")})
         .select(*_OUTCOME_TYPES)
@@ -124,7 +143,7 @@ def _record_outcomes(transaction: Transaction, timelines: DataFrame) -> None:
     expired = (
         transaction.matching(CLOSURE_OUTCOMES, transaction.versions(CLOSURE_OUTCOMES).where(has_expired))
         .where(has_expired)
-        .join(seen, KEY, "left_anti")
+        .join(sightings.select(KEY).distinct(), KEY, "left_anti")
         .withColumn("outcome", F.lit("overdue"))
     )
     transaction.upsert(CLOSURE_OUTCOMES, seen.unionByName(expired))
@@ -142,4 +161,5 @@ def run_stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_closure_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requests of the archived feed met the 30-day deadline."""
-    return replay(spark, data_dir, "request_feed", track_closures).read(CLOSURE_OUTCOMES).drop("deadline")
+    outcomes = replay(spark, data_dir, "request_feed", track_closures).read(CLOSURE_OUTCOMES)
+    return outcomes.select(KEY, "agency", "first_seen", "closed_seen", "outcome", "reopened")

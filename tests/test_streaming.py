@@ -77,6 +77,8 @@ def test_shuffled_and_repeated_batches_change_nothing(store, landing, odd_city,
     assert (snapshot.number, snapshot.tables[table].last_batch) == (3, f"{query_id}/2")
     columns, expected = stated_result(statement, odd_city)
     assert_same_rows(rows_of(store.read(table), *columns), expected)
+    if job is monitors.track_closures:
+        assert not store.files.exists(f"{store.root}/checkpoints/{table}/state")
     if job is ingest.upsert_latest:
         keyless = sorted({(row["arrival_id"],) for row in rows if row["unique_key"] is None})
         assert rows_of(store.read(FEED_QUARANTINE), "arrival_id") == keyless
