@@ -62,15 +62,14 @@ def repair_shifted_rows(staged: DataFrame, boroughs: Sequence[str], zip_areas: D
 
     ``repair`` is 'repaired', 'intact', or 'unresolved' for a row with several misplaced values that no
     layout explains. Where blanks leave several layouts equally good, the one that fits most other
-    rows of the download wins. A row with a proper status is in order, and is not even scored.
+    rows of the download wins. Every value of every row is examined, since two shifts can cancel in any one column.
+    Coordinates that are merely swapped are a fault of the source, and count as intact.
     """
-    has_status = F.col("status").isNotNull() & F.col("status").isin(*STATUSES)
-    doubtful = staged.where(~has_status).select("row_no", KEY, F.array(*VALUE_COLUMNS).alias("raw"))
-    doubtful = checkpointed(doubtful.withColumn("kinds", F.transform("raw", _kind_of_value(boroughs, zip_areas))))
-    verdicts = _verdicts(doubtful.groupBy("kinds").agg(F.count("*").alias("row_count")))
+    rows = staged.select("row_no", KEY, F.array(*VALUE_COLUMNS).alias("raw"))
+    rows = checkpointed(rows.withColumn("kinds", F.transform("raw", _kind_of_value(boroughs, zip_areas))))
+    verdicts = _verdicts(rows.groupBy("kinds").agg(F.count("*").alias("row_count")))
     moved = [f"raw[coalesce(layout[{place}], {place})] AS {name}" for place, name in enumerate(VALUE_COLUMNS)]
-    repaired = doubtful.join(lookup_side(verdicts), "kinds").selectExpr("row_no", KEY, *moved, "repair")
-    return staged.where(has_status).selectExpr("row_no", KEY, *VALUE_COLUMNS, "'intact' AS repair").union(repaired)
+    return rows.join(lookup_side(verdicts), "kinds").selectExpr("row_no", KEY, *moved, "repair")
 
 
 def _verdicts(patterns: DataFrame) -> DataFrame:
@@ -97,10 +96,11 @@ def _with_best_layouts(patterns: DataFrame) -> DataFrame:
     scores = F.expr(f"transform({_likely_layouts()}, layout -> {score('layout')})")
     unmoved = score(f"sequence(0, {_WIDTH - 1})")
     bar = f"greatest(array_max(scores), {unmoved} + {_TWO_VALUES}, size(array_compact(kinds)) - {_TWO_VALUES})"
+    is_swapped = " AND ".join(f"{kind} IN ('latitude', 'longitude')" for kind in ("kind", f"{expected}[place]"))
     scored = with_column_once(with_column_once(patterns, "scores", scores), "bar", F.expr(bar))
     return scored.selectExpr(
         *patterns.columns,
-        f"size(filter(kinds, (kind, place) -> kind != {expected}[place])) AS misplaced",
+        f"size(filter(kinds, (kind, place) -> kind != {expected}[place] AND NOT ({is_swapped}))) AS misplaced",
         "filter(sequence(0, size(scores) - 1), option -> scores[option] = bar) AS best",
     )
 

@@ -32,7 +32,7 @@ def test_rotated_rows_come_back_and_others_stay(spark, city):
     cases = [(row, row, "intact") for row in untouched] + [(scrambled, scrambled, "unresolved")]
     for row in (SOUND, SOUND, sparse, with_values(status="\t"), with_values(borough="Unspecified", incident_zip="")):
         cases += [(rotated(row, *shift), row, "repaired") for shift in ((6, 1), (6, 2), (2, -1), (1, 4))]
-    cases += [(rotated(rotated(SOUND, 6, 2), 2, -1), SOUND, "repaired")]
+    cases += [(rotated(rotated(SOUND, 6, places), 2, -1), SOUND, "repaired") for places in (1, 2)]
 
     staged = frame(spark, "staged_rows", [{"row_no": n, **dict(zip(COLUMNS, case[0]))} for n, case in enumerate(cases)])
     result = repair_shifted_rows(staged, read_borough_names(spark, city), read_table(spark, city, "zip_areas"))
@@ -47,3 +47,8 @@ def test_a_repaired_download_has_the_same_values_and_no_suspects(spark, city):
     assert rows_of(repaired.selectExpr(*values)) == rows_of(staged.selectExpr(*values))
     assert not shifted_rows(staged, boroughs).isEmpty()
     assert shifted_rows(repaired, boroughs).isEmpty()
+
+
+def test_no_time_is_left_among_the_coordinates(spark, data_root):
+    repaired = run_repair_shifted_rows(spark, str(data_root / "sf0.1"))
+    assert repaired.where("repair != 'unresolved' AND longitude LIKE '202_-__-__T%'").isEmpty()
