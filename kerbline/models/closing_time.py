@@ -2,8 +2,10 @@
 
 Both models are linear in the agency, type, borough and weekday. Requests that agree in those are
 interchangeable, so one scan reduces them to weighted cells, and the optimizer iterates only over the cells.
+A fit that uses up its ``max_steps`` without converging logs a warning.
 """
 
+import logging
 import math
 from datetime import date
 
@@ -24,11 +26,14 @@ from kerbline.schema import KEY
 from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.tables import read_requests
 
+logger = logging.getLogger(__name__)
+
 SLOW_AFTER = 7 * DAY
+MAX_STEPS = 200
 
 _FEATURES = ["agency", "complaint_type", "borough", "weekday"]
 _CELLS_PER_TASK = 200_000
-_FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-4}
+_FITTING = {"weightCol": "weight", "standardization": False, "tol": 1e-4}
 
 
 def _with_features(requests: DataFrame) -> DataFrame:
@@ -48,7 +53,10 @@ def _fit(cells: DataFrame, estimator: Estimator, prior_labels: list[float]) -> P
     # The penalty weighs as much as one request, however many there are.
     estimator.setRegParam(1 / total_weight)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**15)
-    return Pipeline(stages=[hasher, estimator]).fit(cells)
+    model = Pipeline(stages=[hasher, estimator]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= estimator.getMaxIter():
+        logger.warning("The fit had not converged after %d steps", estimator.getMaxIter())
+    return model
 
 
 def _with_score(model: PipelineModel, requests: DataFrame, score: Column) -> DataFrame:
@@ -58,13 +66,13 @@ def _with_score(model: PipelineModel, requests: DataFrame, score: Column) -> Dat
     return once_per_input(_with_features(requests), _FEATURES, add_score).drop("weekday")
 
 
-def fit_response_hours(requests: DataFrame) -> PipelineModel:
+def fit_response_hours(requests: DataFrame, max_steps: int = MAX_STEPS) -> PipelineModel:
     """A regression of ``log(1 + hours)`` over the valid closures among the requests."""
     # Summed as whole millionths, the labels don't depend on the order of rows.
     mean_log_hours = F.expr(f"sum(floor(log1p(duration / {HOUR}) * 1e6)) / count(*) / 1e6 AS label")
     closures = _with_features(valid_closures(requests))
     cells = closures.groupBy(*_FEATURES).agg(mean_log_hours, F.count("*").alias("weight"))
-    return _fit(cells, LinearRegression(solver="l-bfgs", **_FITTING), prior_labels=[1.0, 5.0])
+    return _fit(cells, LinearRegression(solver="l-bfgs", maxIter=max_steps, **_FITTING), prior_labels=[1.0, 5.0])
 
 
 def score_response_hours(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -79,14 +87,14 @@ def with_slowness(requests: DataFrame) -> DataFrame:
     return requests.where(has_consistent_dates()).withColumn("is_slow", is_slow)
 
 
-def fit_slow_closure(requests: DataFrame) -> PipelineModel:
+def fit_slow_closure(requests: DataFrame, max_steps: int = MAX_STEPS) -> PipelineModel:
     """A logistic regression of slowness. The requests should be over a week old, or open ones look slow."""
     cells = (
         _with_features(with_slowness(requests))
         .groupBy(*_FEATURES, F.col("is_slow").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    return _fit(cells, LogisticRegression(family="binomial", **_FITTING), prior_labels=[0.0, 1.0])
+    return _fit(cells, LogisticRegression(family="binomial", maxIter=max_steps, **_FITTING), prior_labels=[0.0, 1.0])
 
 
 def score_slow_closure(model: PipelineModel, requests: DataFrame) -> DataFrame:

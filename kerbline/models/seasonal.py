@@ -3,9 +3,10 @@
 Spark counts the requests per day and deals the series out to tasks; a series is never longer than the
 calendar. Each gets a Poisson regression whose log rate is a piecewise linear trend, plus weekday effects,
 plus a few yearly waves. Days that a load lost are left out, and days far from the fit, such as storms,
-lose their weight.
+lose their weight. After weeks without any request citywide, the level starts afresh.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -17,14 +18,21 @@ from pyspark.sql import functions as F
 
 from kerbline.analytics.trends import daily_counts
 from kerbline.functions.rules import has_known_borough, has_text
+from kerbline.sources.scratch import measured_checkpoint
 from kerbline.sources.tables import read_requests, read_table
 
+logger = logging.getLogger(__name__)
+
 _EPOCH = date(1970, 1, 1)
 _YEAR = 365.25
 _YEARLY_WAVES = 6
-_MAX_TREND_BENDS = 20
-_FITTING_STEPS = 30
-_LONGEST_SILENCE_DAYS = 365
+# The prior standard deviation of a log level, wide enough to allow any.
+_ANY_LEVEL = 20
+
+# A citywide silence this long is a gap in the data, and not a run of quiet days.
+_GAP_DAYS = 28
+# Fewer days than this, with over a year of silence around them, are taken for mistyped years.
+_FEWEST_DAYS, _ISOLATION_DAYS = 7, 365
 
 # A day keeps its full weight up to the first, and has none beyond the second, in robust standard deviations.
 _USUAL, _EXTREME = 2.5, 4.0
@@ -44,24 +52,50 @@ class _Terms(NamedTuple):
     spread: np.ndarray
 
 
-def robust_seasonal_trend(requests: DataFrame) -> DataFrame:
+class FitSettings(NamedTuple):
+    """The trend may bend once in ``days_per_bend`` observed days. With fewer than ``days_for_yearly_season`` that
+    season is 0, as it can't be told from the trend. A fit that needs over ``max_steps`` is not ``converged``.
+    """
+
+    days_per_bend: int = 365
+    days_for_yearly_season: int = 548
+    max_steps: int = 200
+
+
+class _Calendar(NamedTuple):
+    """The numbers of the days to explain, which of them lie in a gap, and which a load lost, gaps included."""
+
+    days: np.ndarray
+    in_gap: np.ndarray
+    is_lost: np.ndarray
+
+
+class _Fit(NamedTuple):
+    """Each term's part of the log rate, and each day's weight."""
+
+    effects: dict[str, np.ndarray]
+    weights: np.ndarray
+    converged: bool
+
+
+def robust_seasonal_trend(requests: DataFrame, settings: FitSettings = FitSettings()) -> DataFrame:
     """The daily count of each known borough and named type as ``trend + yearly + weekly + remainder``.
 
-    ``day_kind`` is 'lost' for a day that a load lost citywide, 'outlier' for a day that was too far from
-    the fit to have any influence on it, 'stray' for a date that lies over a year from the bulk of the data,
-    and else 'normal'. The first three show up in the remainder only.
-    With less than a year and a half of data, ``yearly`` is 0, as it can't be told from the trend.
+    ``day_kind`` is 'lost' for a day that a load lost citywide, 'outlier' for a day that was too far from the fit
+    to have any influence on it, 'stray' for one of a few dates that lie over a year from all others, and else
+    'normal'. The first three show up in the remainder only. The days of a silence of over a year have no rows.
     """
     by = ["borough", "complaint_type"]
     daily = daily_counts(requests.where(has_known_borough() & has_text("complaint_type")), *by)
-    days, is_lost = _calendar(daily)
+    calendar = _calendar(daily, settings)
+    days, _, is_lost = calendar
 
     def decompose(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
         counts = _counts_on(days, series)
-        effects, weights = _fit(counts, _seasonal_terms(days, days[-1]), (~is_lost).astype(float))
-        trend, yearly, weekly = (np.exp(effects[name]) for name in ("trend", "yearly", "weekly"))
+        fit = _fit(counts, _seasonal_terms(days, calendar, settings), (~is_lost).astype(float), settings)
+        trend, yearly, weekly = (np.exp(fit.effects[name]) for name in ("trend", "yearly", "weekly"))
         # Each season is scaled to average 1 over one whole cycle, and the trend takes up the difference.
-        year_mean, week_mean = yearly[: round(_YEAR)].mean(), weekly[:7].mean()
+        year_mean, week_mean = yearly[-round(_YEAR) :].mean(), weekly[-7:].mean()
         trend, yearly, weekly = trend * year_mean * week_mean, yearly / year_mean, weekly / week_mean
         parts = pd.DataFrame(
             {
@@ -71,40 +105,51 @@ def robust_seasonal_trend(requests: DataFrame) -> DataFrame:
                 "yearly": trend * (yearly - 1),
                 "weekly": trend * yearly * (weekly - 1),
                 "remainder": counts - trend * yearly * weekly,
-                "day_kind": np.select([is_lost, weights == 0], ["lost", "outlier"], "normal"),
+                "day_kind": np.select([is_lost, fit.weights == 0], ["lost", "outlier"], "normal"),
             }
         )
-        strays = series[~series["day"].between(days[0], days[-1])]
+        strays = series[~series["day"].isin(days)]
         if len(strays):
             unexplained = {"trend": 0.0, "yearly": 0.0, "weekly": 0.0, "remainder": strays["complaint_count"]}
             parts = pd.concat([parts, strays.assign(**unexplained, day_kind="stray")])
-        return parts.assign(**dict(zip(by, key)))
+        return parts.assign(**dict(zip(by, key)), converged=fit.converged)
 
     schema = """borough string, complaint_type string, day int, complaint_count bigint,
-        trend double, yearly double, weekly double, remainder double, day_kind string"""
+        trend double, yearly double, weekly double, remainder double, day_kind string, converged boolean"""
     return _apply_per_series(daily, by, decompose, schema)
 
 
 def forecast_daily_volume(
-    requests: DataFrame, boroughs: DataFrame, first_day: date = date(2024, 1, 1), horizon: int = 28
+    requests: DataFrame,
+    boroughs: DataFrame,
+    first_day: date = date(2024, 1, 1),
+    horizon: int = 28,
+    settings: FitSettings = FitSettings(),
 ) -> DataFrame:
-    """Each borough's ``forecast`` for ``horizon`` days, learnt from earlier days only, beside the ``actual`` count."""
+    """Each borough's ``forecast`` for ``horizon`` days, learnt from earlier days only, beside the ``actual`` count.
+
+    The newest of those days always count, however long the silence before them. An unconverged fit logs a warning.
+    """
     names = boroughs.select("borough")
     daily = daily_counts(requests, "borough").join(names, "borough")
     history = daily.where(F.col("day") < first_day)
-    past, is_lost = _calendar(history)
+    past = _calendar(history, settings, keep_newest=True)
     future = (first_day - _EPOCH).days + np.arange(horizon)
 
     def forecast(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        rates = _extrapolate(_counts_on(past, series), past, is_lost, future)
-        return pd.DataFrame({"borough": key[0], "day": future, "forecast": rates.round(6)})
-
-    forecasts = _apply_per_series(history, ["borough"], forecast, "borough string, day int, forecast double")
+        rates, converged = _extrapolate(_counts_on(past.days, series), past, future, settings)
+        return pd.DataFrame({"borough": key[0], "day": future, "forecast": rates.round(6), "converged": converged})
+
+    schema = "borough string, day int, forecast double, converged boolean"
+    forecasts = _apply_per_series(history, ["borough"], forecast, schema)
+    forecasts, unsettled = measured_checkpoint(forecasts, F.expr("collect_set(if(converged, NULL, borough))"))
+    if unsettled:
+        logger.warning("The fits of %s had not converged after %d steps", sorted(unsettled), settings.max_steps)
     calendar = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=horizon - 1)))
     return (
         names.withColumn("day", F.explode(calendar))
         .join(daily.withColumnRenamed("complaint_count", "actual"), ["borough", "day"], "left")
-        .join(forecasts, ["borough", "day"], "left")
+        .join(forecasts.drop("converged"), ["borough", "day"], "left")
         .fillna(0)
     )
 
@@ -116,68 +161,80 @@ def _apply_per_series(daily: DataFrame, by: Sequence[str], function: Callable, s
     return numbered.groupBy(*by).applyInPandas(function, schema).withColumn("day", F.date_from_unix_date("day"))
 
 
-def _calendar(daily: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all days in the span, and which of them a load lost.
+def _calendar(daily: DataFrame, settings: FitSettings, keep_newest: bool = False) -> _Calendar:
+    """Every stretch of days with requests, except for isolated dates, so that a mistyped year stretches nothing.
 
-    The span is the busiest stretch without a very long silence, so that a mistyped year cannot stretch it.
     A lost day has less than half the citywide count that its season and weekday suggest, and not by chance.
     """
     totals = daily.groupBy(F.unix_date("day").alias("day")).agg(F.sum("complaint_count").alias("complaint_count"))
     city = totals.toArrow().to_pandas().sort_values("day")
     if city.empty:
-        return np.arange(0), np.zeros(0, dtype=bool)
-    stretch = (city["day"].diff() > _LONGEST_SILENCE_DAYS).cumsum()
-    span = city["day"][stretch == city["complaint_count"].groupby(stretch).sum().idxmax()]
-    days = np.arange(span.min(), span.max() + 1)
+        return _Calendar(np.arange(0), *np.zeros((2, 0), dtype=bool))
+    busy = city["day"].to_numpy()
+    stretches = np.split(busy, np.flatnonzero(np.diff(busy) > _ISOLATION_DAYS) + 1)
+    fewest = min(_FEWEST_DAYS, max(map(len, stretches)))
+    kept = [days for days in stretches if len(days) >= fewest or (keep_newest and days is stretches[-1])]
+    days = np.concatenate([np.arange(stretch[0], stretch[-1] + 1) for stretch in kept])
+    in_gap = busy[np.searchsorted(busy, days)] - busy[np.searchsorted(busy, days, "right") - 1] > _GAP_DAYS
+
     counts = _counts_on(days, city)
-    effects, _ = _fit(counts, _seasonal_terms(days, days[-1]), np.ones(len(days)))
-    expected = np.exp(sum(effects.values()))
-    return days, expected - counts > np.maximum(expected / 2, 3 * np.sqrt(expected))
+    terms = _seasonal_terms(days, _Calendar(days, in_gap, in_gap), settings)
+    expected = np.exp(sum(_fit(counts, terms, (~in_gap).astype(float), settings).effects.values()))
+    return _Calendar(days, in_gap, in_gap | (expected - counts > np.maximum(expected / 2, 3 * np.sqrt(expected))))
 
 
 def _counts_on(days: np.ndarray, series: pd.DataFrame) -> np.ndarray:
     return series.set_index("day")["complaint_count"].reindex(days, fill_value=0).to_numpy()
 
 
-def _extrapolate(counts: np.ndarray, past: np.ndarray, is_lost: np.ndarray, future: np.ndarray) -> np.ndarray:
-    """The expected counts of future days. A day of two years ago counts half as much as yesterday."""
-    relevance = ~is_lost * 0.5 ** ((past[-1] - past) / (2 * _YEAR))
-    terms = _seasonal_terms(np.concatenate([past, future]), past[-1], swing=0.1)
-    effects, _ = _fit(np.pad(counts, (0, len(future))), terms, np.pad(relevance, (0, len(future))))
-    fitted, ahead = np.split(np.exp(sum(effects.values())), [len(past)])
+def _extrapolate(
+    counts: np.ndarray, past: _Calendar, future: np.ndarray, settings: FitSettings
+) -> tuple[np.ndarray, bool]:
+    """The expected counts of future days, and whether the fit converged. Two years halve the weight of a day."""
+    relevance = ~past.is_lost * 0.5 ** ((past.days[-1] - past.days) / (2 * _YEAR))
+    terms = _seasonal_terms(np.concatenate([past.days, future]), past, settings, swing=0.1)
+    fit = _fit(np.pad(counts, (0, len(future))), terms, np.pad(relevance, (0, len(future))), settings)
+    fitted, ahead = np.split(np.exp(sum(fit.effects.values())), [len(past.days)])
     # The recent level is trusted as far as its counts are large enough to tell it from chance.
-    actual, expected = counts[~is_lost][-_RECENT_DAYS:], fitted[~is_lost][-_RECENT_DAYS:]
+    actual, expected = counts[~past.is_lost][-_RECENT_DAYS:], fitted[~past.is_lost][-_RECENT_DAYS:]
     trust = 1 / (1 + np.pi / 2 / (_LEVEL_DRIFT**2 * expected.sum()))
-    return ahead * (1 + trust * (np.median(actual / expected) - 1))
+    return ahead * (1 + trust * (np.median(actual / expected) - 1)), fit.converged
 
 
-def _seasonal_terms(days: np.ndarray, last_known_day: int, swing: float = 0.5) -> dict[str, _Terms]:
-    """The terms of trend and seasons. ``swing`` is how far a season may plausibly move the log rate."""
-    years = (days - last_known_day) / _YEAR
-    span = -years[0]
-    bends = np.linspace(-span, 0, min(round(span), _MAX_TREND_BENDS) + 1)[1:-1]
-    trend = np.column_stack([np.ones(len(days)), years, np.minimum(years[:, None] - bends, 0)])
-    waves = np.arange(1, _YEARLY_WAVES + 1 if span >= 1.5 else 1)
-    angles = 2 * np.pi * years[:, None] * waves
+def _seasonal_terms(
+    days: np.ndarray, calendar: _Calendar, settings: FitSettings, swing: float = 0.5
+) -> dict[str, _Terms]:
+    """The terms of trend and seasons. ``swing`` is how far a season may plausibly move the log rate.
+
+    The trend has a level for each run of observed days, and its clock stands still between them.
+    """
+    observed = calendar.days[~calendar.in_gap]
+    restarts = observed[1:][np.diff(observed) > 1]
+    levels = np.searchsorted(restarts, days, "right")[:, None] == np.arange(len(restarts) + 1)
+    years = (np.searchsorted(observed, days, "right") - len(observed) + np.maximum(days - observed[-1], 0)) / _YEAR
+    bends = np.linspace(years[0], 0, round(len(observed) / settings.days_per_bend) + 1)[1:-1]
+    trend = np.column_stack([levels, years, np.minimum(years[:, None] - bends, 0)])
+    waves = np.arange(1, _YEARLY_WAVES + 1 if len(observed) >= settings.days_for_yearly_season else 1)
+    angles = 2 * np.pi * days[:, None] / _YEAR * waves
     return {
-        "trend": _Terms(trend, np.array([20, swing, *[0.05] * len(bends)])),
+        "trend": _Terms(trend, np.array([*[_ANY_LEVEL] * levels.shape[1], swing, *[0.05] * len(bends)])),
         "yearly": _Terms(np.hstack([np.sin(angles), np.cos(angles)]), np.tile(swing / waves**2, 2)),
         "weekly": _Terms(days[:, None] % 7 == np.arange(7), np.full(7, swing)),
     }
 
 
-def _fit(
-    counts: np.ndarray, terms: Mapping[str, _Terms], relevance: np.ndarray
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Iteratively reweighted Poisson regression. Returns each term's part of the log rate, and the days' weights."""
+def _fit(counts: np.ndarray, terms: Mapping[str, _Terms], relevance: np.ndarray, settings: FitSettings) -> _Fit:
+    """Iteratively reweighted Poisson regression."""
     design = np.hstack([term.columns for term in terms.values()])
     precision = np.concatenate([term.spread for term in terms.values()]) ** -2.0
     known = relevance > 0
     coefficients = np.zeros(design.shape[1])
-    # Capping the counts keeps a storm from spoiling the start.
-    capped = np.minimum(counts, 2 * np.quantile(counts[known], 0.9) + 2)
-    coefficients[0] = np.log((relevance @ capped + 0.5) / relevance.sum())
-    for _ in range(_FITTING_STEPS):
+    for level in np.flatnonzero(terms["trend"].spread == _ANY_LEVEL):
+        if len(own := counts[known & (design[:, level] > 0)]):
+            # Capping the counts keeps a storm from spoiling the start.
+            coefficients[level] = np.log((np.minimum(own, 2 * np.quantile(own, 0.9) + 2).sum() + 0.5) / len(own))
+    converged = False
+    for _ in range(settings.max_steps):
         rates = np.exp(design @ coefficients)
         surprise = 2 * np.abs(np.sqrt(counts + 3 / 8) - np.sqrt(rates + 3 / 8))
         scale = np.maximum(max(1.4826 * np.median(surprise[known]), 1), _LEAST_SCATTER * np.sqrt(rates))
@@ -186,10 +243,10 @@ def _fit(
         step = np.linalg.solve(curvature, design.T @ (weights * (counts - rates)) - precision * coefficients)
         largest_move = np.abs(design @ step).max()
         coefficients += step / max(largest_move, 1)
-        if largest_move < 1e-3:
+        if converged := bool(largest_move < 1e-3):
             break
     per_term = np.split(coefficients, np.cumsum([len(term.spread) for term in terms.values()]))
-    return {name: term.columns @ part for (name, term), part in zip(terms.items(), per_term)}, weights
+    return _Fit({name: term.columns @ part for (name, term), part in zip(terms.items(), per_term)}, weights, converged)
 
 
 def run_robust_seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,13 @@
 """Kinds of neighbourhood: k-means over each zip's mix of complaint types."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import has_text
-from kerbline.models.seeding import starting_labels
 from kerbline.sources.scratch import checkpointed
 from kerbline.sources.tables import empty_table, read_requests, read_table
 
 _RESULT_TYPES = {"zip": "string", "requests": "bigint", "segment": "int", "distance": "double"}
-
-# The start is found on at most this many zips and types. The passes that follow use all of both.
-SEED_ZIPS = 1000
-SEED_TYPES = 1000
 _MAX_PASSES = 200
 
 
@@ -40,19 +33,41 @@ def zip_complaint_segments(
     members = _starting_members(shares, segments)
     for _ in range(_MAX_PASSES):
         scored = checkpointed(_distances(shares, members))
-        if scored.where(f"segment IS NULL OR distance > array_min(distances) + {tolerance!r}").isEmpty():
+        if scored.where(f"distance > array_min(distances) + {tolerance!r}").isEmpty():
             return scored.select(*_RESULT_TYPES)
         members = _reassigned(scored)
     raise RuntimeError(f"zips were still changing segments after {_MAX_PASSES} passes")
 
 
 def _starting_members(shares: DataFrame, segments: int) -> DataFrame:
-    zips = shares.select("zip", "requests").distinct().orderBy(F.desc("requests"), "zip").limit(SEED_ZIPS)
-    types = shares.groupBy("complaint_type").count().orderBy(F.desc("count"), "complaint_type").limit(SEED_TYPES)
-    seeds = shares.join(zips, "zip", "left_semi").join(types, "complaint_type", "left_semi").toArrow().to_pandas()
-    profiles = seeds.pivot(index="zip", columns="complaint_type", values="share").fillna(0)
-    labels = starting_labels(profiles.to_numpy(), np.ones(len(profiles)), segments)
-    return shares.sparkSession.createDataFrame(pa.table({"zip": profiles.index.tolist(), "label": labels}))
+    """Start with one group, and keep halving the group whose share of some type varies most, at that share's mean.
+
+    All zips and types take part, so there are fewer groups than ``segments`` only if there are fewer profiles.
+    """
+    members = checkpointed(shares.selectExpr("zip", "0 AS label").distinct())
+    for new_label in range(1, segments):
+        sizes = members.groupBy("label").agg(F.count("*").alias("size"))
+        widest = (
+            shares.join(members, "zip")
+            .join(F.broadcast(sizes), "label")
+            .groupBy("label", "complaint_type", "size")
+            .agg(
+                F.expr("round(sum(share * share) - sum(share) * sum(share) / size, 10) AS spread"),
+                F.expr("round(sum(share) / size, 10) AS mean"),
+                F.expr("if(count(*) < size, 0, min(share)) AS low"),
+                F.expr("max(share) AS high"),
+            )
+            .where("low < high")
+            .orderBy(F.desc("spread"), "label", "complaint_type")
+            .first()
+        )
+        if not widest:
+            break
+        cut = widest.mean if widest.low <= widest.mean < widest.high else widest.low
+        above = shares.where((F.col("complaint_type") == widest.complaint_type) & (F.col("share") > cut))
+        label = f"if(label = {widest.label} AND share IS NOT NULL, {new_label}, label) AS label"
+        members = checkpointed(members.join(above, "zip", "left").selectExpr("zip", label))
+    return members
 
 
 def _distances(shares: DataFrame, members: DataFrame) -> DataFrame:
@@ -62,7 +77,7 @@ def _distances(shares: DataFrame, members: DataFrame) -> DataFrame:
     """
     groups = sorted(members.groupBy("label").agg(F.min("zip"), F.count("*")).collect(), key=lambda group: group[1])
     mean_shares = ", ".join(f"sum(if(label = {label}, share, 0)) / {size}" for label, _, size in groups)
-    labelled = shares.join(members, "zip", "left")
+    labelled = shares.join(members, "zip")
     means = checkpointed(labelled.groupBy("complaint_type").agg(F.expr(f"array({mean_shares}) AS means")))
     lengths = means.selectExpr(*(f"sum(means[{place}] * means[{place}])" for place in range(len(groups)))).first()
     distances = ", ".join(

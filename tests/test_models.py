@@ -115,6 +115,28 @@ def test_the_forecast_follows_a_recent_change_of_level(spark):
     assert forecasts["QUIET"].tolist() == [0] * 28
 
 
+@pytest.mark.parametrize("first_day, resumed", [("2020-01-01", "2023-10-01"), ("2021-01-01", "2023-12-04")])
+def test_both_sides_of_a_long_gap_are_fitted(spark, first_day, resumed):
+    days = [*pd.date_range(first_day, periods=730).repeat(20), *pd.date_range(resumed, "2023-12-31").repeat(100)]
+    requests = requests_of(spark, [{"borough": "A", "complaint_type": "Noise", "created_date": day} for day in days])
+    forecasts = seasonal.forecast_daily_volume(requests, requests.select("borough").limit(1)).toPandas()
+    assert np.allclose(forecasts.forecast, 100, rtol=0.05)
+
+    parts = seasonal.robust_seasonal_trend(requests).toPandas()
+    observed = parts[parts.complaint_count > 0]
+    assert set(observed.day_kind) == {"normal"} and set(parts.drop(observed.index).day_kind) <= {"lost"}
+    assert np.allclose(observed.trend, observed.complaint_count, rtol=0.05) and parts.converged.all()
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, city, caplog):
+    requests, hasty = read_requests(spark, city), seasonal.FitSettings(max_steps=1)
+    heat = seasonal.robust_seasonal_trend(requests.where("complaint_type = 'HEAT/HOT WATER'"), hasty)
+    assert not heat.where("NOT converged").isEmpty()
+    seasonal.forecast_daily_volume(requests, read_table(spark, city, "boroughs"), settings=hasty)
+    closing_time.fit_slow_closure(requests, max_steps=1)
+    assert caplog.text.count("had not converged after 1 steps") == 2
+
+
 def test_seasons_are_recovered_despite_storms_and_lost_days(spark):
     days = np.arange(800)
     trend = 60 * np.exp(days / 2000)
@@ -192,9 +214,9 @@ def test_few_positions_each_get_their_own_centre(spark):
     assert rows_of(result) == [(1, 30.9, -43.6, 1, 0), (2, 31.2, -44.0, 3, 0), (3, 31.2000001, -44.0, 1, 0)]
 
 
-@pytest.mark.parametrize("seed_zips", [1000, 12])
-def test_zip_segments_are_a_settled_clustering(spark, city, monkeypatch, seed_zips):
-    monkeypatch.setattr(zip_segments, "SEED_ZIPS", seed_zips)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_zip_segments_are_a_settled_clustering(spark, data_root, scale):
+    city = str(data_root / scale)
     requests = read_pandas(city)
     used = requests[requests.incident_zip.isin(read_pandas(city, "zip_areas").zip) & (requests.complaint_type != "")]
     counts = pd.crosstab(used.incident_zip, used.complaint_type)
@@ -211,6 +233,13 @@ def test_zip_segments_are_a_settled_clustering(spark, city, monkeypatch, seed_zi
     assert np.square(result.distance).sum() <= 0.8 * np.square(profiles - profiles.mean()).to_numpy().sum()
 
 
+def test_small_zips_get_segments_however_many_larger_ones_are_alike(spark):
+    zips = spark.range(1200).selectExpr("lpad(id, 5, '0') AS zip", "if(id < 1000, 8, id % 8) AS kind")
+    requests = zips.selectExpr("zip AS incident_zip", "string(kind) AS complaint_type", "explode(sequence(1, 20 + kind))")
+    result = zip_segments.zip_complaint_segments(requests, zips)
+    assert rows_of(result.select("segment").distinct()) == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_equal_profiles_share_a_segment(spark):
     mixes = {"00001": ["b"] * 20, "00002": ["a", "b"] * 10, "00003": ["b"] * 30, "00004": ["a"] * 19 + ["", None]}
     rows = [{"incident_zip": zip_code, "complaint_type": name} for zip_code, mix in mixes.items() for name in mix]
