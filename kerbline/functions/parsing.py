@@ -33,9 +33,10 @@ def parse_number(column: str) -> Column:
     return F.expr(f"if({_has_shape(column, _NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)")
 
 
-def is_blank(column: str) -> Column:
-    """Null, empty or only Unicode white space, which includes tabs and no-break spaces."""
-    return F.expr(rf"coalesce(`{column}` RLIKE r'\A\p{{IsWhite_Space}}*+\z', true)")
+def is_blank(column: str, or_separators: bool = False) -> Column:
+    """Null, empty or only Unicode white space, tabs and no-break spaces included, and if asked U+001C to U+001F."""
+    characters = r"\p{IsWhite_Space}" + (r"\x1C-\x1F" if or_separators else "")
+    return F.expr(rf"coalesce(`{column}` RLIKE r'\A[{characters}]*+\z', true)")
 
 
 def is_unset(column: str) -> Column:

@@ -7,7 +7,7 @@ WITH cells AS (
     FROM staged_rows
 )
 SELECT column_name, column_no, count(*) AS row_count,
-       count(*) FILTER (regexp_full_match(value, '[\t-\r\x{85}\pZ]*')) AS blank_count,
+       count(*) FILTER (regexp_full_match(value, '[\t-\r\x1C-\x1F\x{85}\pZ]*')) AS blank_count,
        max(length(value))::INT AS max_length
 FROM cells
 GROUP BY ALL

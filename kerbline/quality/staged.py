@@ -16,9 +16,12 @@ from kerbline.sources.tables import read_borough_names, read_table
 SUSPECTS_SHOWN = 20
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """One row per text column: the number of rows, of blank values, and the longest value in code points."""
-    blanks = F.array(*(F.count_if(is_blank(name)) for name in columns))
+def profile_columns(rows: DataFrame, columns: Sequence[str] = COLUMNS, blank_separators: bool = True) -> DataFrame:
+    """One row per text column: the number of rows, of blank values, and the longest value in code points.
+
+    With ``blank_separators``, the control characters U+001C to U+001F count as white space, as they do in Python.
+    """
+    blanks = F.array(*(F.count_if(is_blank(name, blank_separators)) for name in columns))
     lengths = F.array(*(F.expr(f"coalesce(max(length(`{name}`)), 0)") for name in columns))
     return (
         rows.agg(F.count("*").alias("row_count"), blanks.alias("blanks"), lengths.alias("lengths"))
@@ -42,7 +45,7 @@ def profile_sample(staged: DataFrame, sample_size: int = 200_000) -> DataFrame:
     table_rows = staged.count()
     if table_rows > sample_size:
         staged = staged.where(F.xxhash64("row_no") < 2**64 * sample_size // table_rows - 2**63)
-    return profile_columns(staged).selectExpr(
+    return profile_columns(staged, blank_separators=False).selectExpr(
         "column_name",
         f"{table_rows}L AS table_rows",
         "row_count AS sample_rows",
