@@ -99,6 +99,43 @@ def load_gap_days(requests: DataFrame) -> DataFrame:
     return gap_days(daily_counts(requests))
 
 
+def hourly_demand_profile(requests: DataFrame) -> DataFrame:
+    """All 168 hours of the week for each known borough and named type; ``weekday`` 1 is Monday.
+
+    Mean and maximum are over every such hour from the first to the last day of all these requests, quiet ones
+    included. They are null for a weekday that this span doesn't reach.
+    """
+    by = ["borough", "complaint_type"]
+    slots = (
+        requests.where(has_created_date() & has_known_borough() & has_text("complaint_type"))
+        .groupBy(*by, day_of("created_date").alias("day"), F.hour("created_date").alias("hour"))
+        .count()
+        .groupBy(*by, F.expr("24 * weekday(day) + hour AS slot"))
+        .agg(*map(F.expr, ("sum(count) AS total", "max(count) AS peak", "min(day) AS first", "max(day) AS last")))
+    )
+    span = F.weekday(F.min("first")), F.datediff(F.max("last"), F.min("first")) + 1
+    slots, first_weekday, days = measured_checkpoint(slots, *span)
+    occurrences = f"nullif(({days or 0} + 6 - pmod(slot div 24 - {first_weekday or 0}, 7)) div 7, 0)"
+    return (
+        slots.groupBy(*by)
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, struct(total, peak)))) AS week"))
+        .selectExpr(*by, "posexplode(transform(sequence(0, 167), slot -> week[slot])) AS (slot, counts)")
+        .selectExpr(
+            *by,
+            "int(slot div 24) + 1 AS weekday",
+            "slot % 24 AS hour",
+            "coalesce(counts.total, 0) AS complaint_count",
+            f"coalesce(counts.total, 0) / {occurrences} AS mean_count",
+            f"if({occurrences} IS NULL, NULL, coalesce(counts.peak, 0)) AS max_count",
+        )
+    )
+
+
+def run_hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which hours of the week each complaint comes in, so that crews can be rostered to match."""
+    return hourly_demand_profile(read_requests(spark, data_dir))
+
+
 def run_year_over_year_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth and decline with the seasons taken out."""
     return year_over_year_volume(read_requests(spark, data_dir))

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.catalog import data_folder_jobs, request_analyses
 from kerbline.operators.cleaning import conform
-from kerbline.plans import api_load, csv_load, feed_load, publish, request_table, staged_load
+from kerbline.plans import api_load, backfill, csv_load, curation, feed_load, publish, request_table, staged_load
 from kerbline.plans.request_table import DAY_LEDGER, REQUESTS
 from kerbline.quality import csv_profile
 from kerbline.schema import INPUT_TYPES, ddl
 from kerbline.session import build_session
-from kerbline.sources.api_fetch import SourceApi, fetch_pages
+from kerbline.sources.api_fetch import IncompleteDownload, SourceApi, land_download
 from kerbline.sources.api_pages import read_landed_pages, read_response_files
 from kerbline.sources.csv_files import LandedCsv
 from kerbline.sources.store import MissingTable, Store
+from kerbline.sources.tables import read_borough_names, read_table
 from kerbline.streaming import ingest, live_counts, monitors
 from kerbline.streaming.runner import read_stream
 
@@ -59,6 +60,13 @@ _ARGUMENTS = {
     "--through": {**_DAY, "help": "last day to load (default: yesterday)"},
     "--download": {"type": int, "required": True, "help": "a number higher than that of any earlier download"},
     "--bare": {"action": "store_true", "help": "each file is one saved response, not a file of landed pages"},
+    "--period": {
+        "nargs": 3,
+        "action": "append",
+        "required": True,
+        "metavar": ("NAME", "FIRST_DAY", "LAST_DAY"),
+        "help": "an export's name and its days; may be repeated",
+    },
     "--page-size": {"type": int, "default": SourceApi.page_size},
     "--chunks": {"type": int, "default": 1, "help": "number of commits to spread the load over"},
     "--boroughs": {"nargs": "+", "required": True, "help": "the city's boroughs, by which shifted rows are spotted"},
@@ -103,9 +111,9 @@ def import_table(spark: SparkSession, args: Namespace) -> None:
 
 @command("url", "pages", "--start-date", "--end-date", "--download", "--page-size")
 def fetch(spark: SparkSession, args: Namespace) -> None:
-    """Fetch a range of days from the source API and land the pages."""
+    """Fetch a range of days from the source API and land the pages. Fails if a day stays incomplete."""
     api = SourceApi(args.url, args.page_size)
-    fetch_pages(spark, api, args.start_date, args.end_date, args.download).write.json(args.pages, mode="append")
+    land_download(spark, api, args.start_date, args.end_date, args.download, args.pages)
 
 
 @command("store", "pages", "--start-date", "--end-date", "--bare")
@@ -139,6 +147,13 @@ def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_load.file_ledger(store)
 
 
+@command("store", "pages", "export", "--period", "--bare")
+def backfill_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export periods of landed pages into a folder as CSV, load it, and show the rows written and loaded."""
+    periods = {name: (date.fromisoformat(first), date.fromisoformat(last)) for name, first, last in args.period}
+    return backfill.backfill(Store(spark, args.store), _read_pages(spark, args), args.export, periods)
+
+
 @command("store", "csv", "--boroughs")
 def profile_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile CSV files, and store the report and their first suspicious records."""
@@ -173,6 +188,13 @@ def merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.refresh_monthly_volume(Store(spark, args.store), _read_feed(spark, args.parquet))
 
 
+@command("store", "data_dir")
+def curate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the stored requests and the data folder's staged rows as one repaired and enriched table."""
+    staged, zip_areas = (read_table(spark, args.data_dir, name) for name in ("staged_rows", "zip_areas"))
+    return curation.curate(Store(spark, args.store), staged, read_borough_names(spark, args.data_dir), zip_areas)
+
+
 @command("store")
 def refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the six dashboard datasets."""
@@ -264,7 +286,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
         result = args.function(SparkSession.getActiveSession() or build_session(args.master), args)
-    except MissingTable as error:
+    except (MissingTable, IncompleteDownload) as error:
         raise SystemExit(f"kerbline: {error}") from error
     if result is not None and args.save:
         result.write.parquet(args.save)

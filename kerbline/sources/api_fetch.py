@@ -8,10 +8,10 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,10 @@ Response = tuple[int | None, str | None]
 _DOWNLOAD_BITS, _DAY_BITS, _ATTEMPT_BITS = 23, 16, 24
 
 
+class IncompleteDownload(Exception):
+    """Some days never reached their closing empty page. What did come has landed."""
+
+
 def http_get(url: str) -> Response:
     """The status and body of a response, or two nulls if none came."""
     try:
@@ -96,6 +100,19 @@ def fetch_pages(spark: SparkSession, api: SourceApi, start_date: date, end_date:
     return runs.mapInArrow(fetch, schema)
 
 
+def land_download(
+    spark: SparkSession, api: SourceApi, start_date: date, end_date: date, download: int, landing: str
+) -> None:
+    """Add :func:`fetch_pages` to a landing folder, and then raise :class:`IncompleteDownload` if a day was given up."""
+    observation = Observation()
+    closed_days = F.expr(r"collect_set(if(http_status = 200 AND body RLIKE r'\A\s*\[\s*\]\s*\z', start_date, NULL))")
+    pages = fetch_pages(spark, api, start_date, end_date, download)
+    pages.observe(observation, closed_days.alias("days")).write.json(landing, mode="append")
+    days = {start_date + timedelta(number) for number in range((end_date - start_date).days + 1)}
+    if unfinished := sorted(days - set(observation.get["days"])):
+        raise IncompleteDownload(f"fetch these days again: {', '.join(map(str, unfinished))}")
+
+
 def _record_count(status: int | None, body: str | None) -> int | None:
     try:
         records = json.loads(body or "") if status == 200 else None

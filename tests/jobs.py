@@ -11,12 +11,24 @@ from kerbline.models import (
     zip_segments,
 )
 from kerbline.operators import cleaning
-from kerbline.plans import api_load, csv_load, feed_load, history, publish, request_table, staged_load
+from kerbline.plans import (
+    api_load,
+    backfill,
+    csv_load,
+    curation,
+    feed_load,
+    history,
+    publish,
+    request_table,
+    staged_load,
+)
 from kerbline.quality import api_audits, csv_profile, repair, staged, stored
 from kerbline.sources import api_pages, csv_files
 from kerbline.streaming import ingest, live_counts, monitors
 
 STATED_JOBS = {
+    backfill.run_csv_quarter_backfill: "plans/table_after_backfill",
+    trends.run_hourly_demand_profile: "analytics/hourly_demand_profile",
     areas.run_borough_scorecard: "analytics/borough_scorecard",
     areas.run_monthly_borough_ranking: "analytics/monthly_borough_ranking",
     areas.run_complaint_family_share: "analytics/complaint_family_share",
@@ -106,5 +118,6 @@ OPEN_ENDED_JOBS = [
     zip_effects.run_adjusted_response_effects,
     zip_segments.run_zip_complaint_segments,
     repair.run_repair_shifted_rows,
+    curation.run_curated_request_table,
     staged.run_profile_sample_estimates,
 ]

@@ -81,6 +81,15 @@ def test_saved_responses_load_in_the_order_of_their_numbers(spark, kerbline, tmp
     assert rows_of(Store(spark, str(tmp_path / "store")).read("service_requests"), "descriptor") == [("page 9",)]
 
 
+def test_a_second_download_with_the_same_file_names_loads(spark, kerbline, tmp_path):
+    (tmp_path / "pages").mkdir()
+    for key in "12":
+        (tmp_path / "pages" / "page_00001.json").write_text(json.dumps([{"unique_key": key}]))
+        kerbline("load-pages", tmp_path / "store", tmp_path / "pages", "--bare")
+    assert kerbline("load-pages", tmp_path / "store", tmp_path / "pages", "--bare").count("loaded") == 2
+    assert rows_of(Store(spark, str(tmp_path / "store")).read("service_requests"), "unique_key") == [(1,), (2,)]
+
+
 def test_running_a_job_and_asking_for_a_missing_table(kerbline, odd_city, tmp_path):
     assert "total_requests" in kerbline("run", "summary_kpis", odd_city)
     with pytest.raises(SystemExit, match="has no table 'heat_share'"):

@@ -4,10 +4,12 @@ import json
 from datetime import date
 from urllib.parse import parse_qs, urlparse
 
+import pytest
+
 from kerbline.plans.api_load import load_pages
 from kerbline.plans.request_table import REQUESTS
 from kerbline.quality.api_audits import paging_audit
-from kerbline.sources.api_fetch import SourceApi, fetch_pages
+from kerbline.sources.api_fetch import IncompleteDownload, SourceApi, land_download
 from kerbline.sources.api_pages import read_landed_pages
 from tests.support import rows_of
 
@@ -27,7 +29,8 @@ def test_fetched_pages_load_and_show_the_day_that_failed(spark, store, tmp_path)
         return 200, json.dumps([{"unique_key": f"{day.day}{n}"} for n in range(5)][offset : offset + 2])
 
     api = SourceApi("https://city.example/requests.json", page_size=3, pause_seconds=0, get=unreliable_source)
-    fetch_pages(spark, api, date(2024, 1, 1), date(2024, 1, 3), download=7).write.json(str(tmp_path / "pages"))
+    with pytest.raises(IncompleteDownload, match="again: 2024-01-03$"):
+        land_download(spark, api, date(2024, 1, 1), date(2024, 1, 3), 7, str(tmp_path / "pages"))
     pages = read_landed_pages(spark, str(tmp_path / "pages"))
     load_pages(store, pages)
 

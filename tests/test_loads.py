@@ -5,13 +5,23 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from kerbline.analytics.dashboard import monthly_volume
 from kerbline.plans.api_load import QUARTER_END, QUARTER_START, export_range, load_pages, load_range, page_ledger
+from kerbline.plans.backfill import backfill
 from kerbline.plans.csv_load import ChunkRefused, file_ledger, load_csv
 from kerbline.plans.feed_load import FEED_QUARANTINE, insert_feed, load_days, merge_feed
 from kerbline.plans.publish import MONTHLY_VOLUME, dashboard_measures, load_and_publish, refresh_monthly_volume
-from kerbline.plans.request_table import DAY_LEDGER, REQUESTS, reset_request_table, working_copy, write_requests
+from kerbline.plans.request_table import (
+    DAY_LEDGER,
+    REQUESTS,
+    ensure_request_table,
+    mirror_files,
+    reset_request_table,
+    working_copy,
+    write_requests,
+)
 from kerbline.plans.staged_load import STAGED_QUARANTINE, load_staged
 from kerbline.quality.csv_profile import CSV_SUSPECTS, write_profile
 from kerbline.schema import COLUMNS
@@ -129,8 +139,63 @@ def test_files_load_again_after_a_reset_or_a_new_download(store, tmp_path):
     load_csv(store, landing)
     reset_request_table(store)
     load_csv(store, landing)
-    load_csv(store, write_csv(tmp_path / "in", 1, "22"))
-    assert rows_of(store.read(REQUESTS), "unique_key") == [(1,), (22,)]
+    load_csv(store, write_csv(tmp_path / "in", 1, "2"))
+    assert rows_of(store.read(REQUESTS), "unique_key") == [(1,), (2,)]
+
+
+def test_files_of_any_names_load_in_name_order(store, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, keys in {"q2_2024.csv": "12", "q1_2024.csv": "1", "q4_2023.csv": "123"}.items():
+        (tmp_path / "in" / name).write_text("\n".join([",".join(COLUMNS), *(f"{key},,,{name}" for key in keys)]))
+    load_csv(store, str(tmp_path / "in"))
+    loaded = rows_of(store.read(REQUESTS), "unique_key", "agency")
+    assert loaded == [(1, "q1_2024.csv"), (2, "q2_2024.csv"), (3, "q4_2023.csv")]
+
+
+def test_a_backfill_loads_by_name_whatever_the_digits_and_only_once(store, pages, tmp_path):
+    periods = {"day_9.csv": (date(2024, 1, 2),) * 2, "day_10.csv": (date(2024, 1, 3),) * 2}
+    reports = [rows_of(backfill(store, pages, str(tmp_path / "exports"), periods)) for _ in range(2)]
+    assert reports == [[("day_10.csv", 1, loaded), ("day_9.csv", 2, 0)] for loaded in (1, 0)]
+    assert rows_of(store.read(REQUESTS), "created_date", "source_file") == [(at("2024-01-03"), "day_10.csv")]
+    assert (store.read(API_QUARANTINE).count(), store.read(CSV_QUARANTINE).count()) == (3, 1)
+
+
+def test_a_table_with_a_column_of_origin_takes_every_other_load(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        ensure_request_table(transaction, {"page_id": "bigint"})
+    insert_feed(store, frame(spark, "request_feed", [sighting(1, 1)]))
+    load_csv(store, write_csv(tmp_path / "in", 1, "2"))
+    load_staged(store, frame(spark, "staged_rows", [{"row_no": 1, "unique_key": "3"}]))
+    merge_feed(store, frame(spark, "request_feed", [sighting(2, 4)]))
+    assert rows_of(store.read(REQUESTS), "unique_key", "page_id") == [(key, None) for key in (1, 2, 3, 4)]
+
+
+def test_a_body_cannot_hide_text_after_its_array(spark, store):
+    # These damaged responses are made up for the test.
+    bodies = ['[{"unique_key":"1"}],[]] junk', '[{"unique_key":"2"}],[{"unique_key":"0"}]]', '[{"unique_key":"3"}] ']
+    rows = [{"page_id": n, "run_id": 1, "http_status": 200, "body": body} for n, body in enumerate(bodies)]
+    load_pages(store, frame(spark, "api_pages", rows))
+    assert rows_of(store.read(REQUESTS), "unique_key") == [(3,)]
+    assert rows_of(store.read(API_QUARANTINE), "page_id", "fault") == [(0, "unreadable_body"), (1, "unreadable_body")]
+
+
+@pytest.mark.parametrize("side", ["source", "copy"])
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda rows: rows.withColumnRenamed("agency", "office"),
+        lambda rows: rows.select(*reversed(rows.columns)),
+        lambda rows: rows.withColumn("latitude", rows["latitude"].cast("float")),
+    ],
+    ids=["renamed", "reordered", "retyped"],
+)
+def test_a_mirror_checks_the_columns_in_the_files(spark, store, tmp_path, monkeypatch, side, alter):
+    requests = requests_of(spark, [{"agency": "X"}])
+    (alter(requests) if side == "source" else requests).write.parquet(str(tmp_path / "source"))
+    monkeypatch.setattr(type(requests), "write", property(lambda rows: DataFrameWriter(alter(rows))))
+    with pytest.raises(ValueError, match="found the columns"):
+        mirror_files(str(tmp_path / "source"), store)
+    assert REQUESTS not in store.snapshot()
 
 
 def test_a_profile_keeps_the_first_twenty_suspects_of_each_file(store, tmp_path):
@@ -161,6 +226,14 @@ def test_days_load_alike_singly_or_together_and_only_once(spark, odd_city):
     assert_same_rows(rows_of(store.read(DAY_LEDGER)), stated_result("plans/day_ledger", odd_city)[1])
 
 
+def test_a_day_that_turns_up_late_is_loaded_once(spark, store):
+    days = [sighting(day, day, landed_at=at(f"2024-02-0{day}")) for day in (1, 3, 2)]
+    for landed in (2, 3, 3):
+        load_days(store, frame(spark, "request_feed", days[:landed]), date(2024, 2, 3))
+    ledger = rows_of(store.read(DAY_LEDGER), "load_day", "inserted", "table_rows")
+    assert ledger == [(date(2024, 2, 1), 1, 1), (date(2024, 2, 2), 1, 3), (date(2024, 2, 3), 1, 2)]
+
+
 def test_merging_again_changes_nothing(spark, odd_city):
     store = working_copy(spark, odd_city)
     feed = read_table(spark, odd_city, "request_feed")
