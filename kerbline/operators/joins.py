@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from kerbline.sources.scratch import measured_checkpoint
 
@@ -30,7 +30,7 @@ def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         item_bytes = _bytes("item", data_type.elementType)
         return f"coalesce(aggregate({value}, 16L, (so_far, item) -> so_far + {item_bytes}), 16L)"
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"
     return "16L"
 

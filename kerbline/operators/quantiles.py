@@ -35,7 +35,11 @@ def exact_quantiles(
 
 
 def cube_quantiles(
-    rows: DataFrame, dimensions: Sequence[str], value: str, quantiles: Mapping[str, float], max_bucket_rows: int = 50_000
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    max_bucket_rows: int = 50_000,
 ) -> DataFrame:
     """:func:`exact_quantiles` for every subset of the dimensions, each with its ``level`` as in :func:`at_levels`.
 

@@ -33,7 +33,9 @@ class LandedCsv(LandedFiles):
     by as many tasks as they have splits. Both ways give the same records.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_whole_file_bytes: int = _BYTES_PER_TASK, by_name: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, max_whole_file_bytes: int = _BYTES_PER_TASK, by_name: bool = False
+    ):
         super().__init__(spark, path, by_name)
         self._by_line = F.expr(f"file_size > {max_whole_file_bytes:d} OR {_IS_COMPRESSED}")
 

@@ -44,7 +44,8 @@ class LandedFiles:
     def lines(self) -> DataFrame:
         """Like :meth:`contents`, but each ``line``, with the offset of the split that reads it as ``block``."""
         scan = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
-        return scan.select(*self._file_columns(), F.expr("_metadata.file_block_start AS block"), F.expr("value AS line"))
+        block = F.col("_metadata.file_block_start").alias("block")
+        return scan.select(*self._file_columns(), block, F.col("value").alias("line"))
 
     def _file_columns(self) -> list[Column]:
         """Filters on these skip whole files."""

@@ -118,7 +118,8 @@ class Snapshot:
     def file_types(self, name: str) -> list[tuple[str, str]]:
         """The columns and types that the footers of a table's files state, whatever the commit declares."""
         table = self._table(name)
-        paths = [part if part in table.linked else self._folder(name, part) for part, size in table.parts.items() if size]
+        filled = [part for part, size in table.parts.items() if size]
+        paths = [part if part in table.linked else self._folder(name, part) for part in filled]
         if not paths:
             return list(table.types.items())
         return self.store.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).dtypes

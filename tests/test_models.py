@@ -235,7 +235,8 @@ def test_zip_segments_are_a_settled_clustering(spark, data_root, scale):
 
 def test_small_zips_get_segments_however_many_larger_ones_are_alike(spark):
     zips = spark.range(1200).selectExpr("lpad(id, 5, '0') AS zip", "if(id < 1000, 8, id % 8) AS kind")
-    requests = zips.selectExpr("zip AS incident_zip", "string(kind) AS complaint_type", "explode(sequence(1, 20 + kind))")
+    copies = "explode(sequence(1, 20 + kind))"
+    requests = zips.selectExpr("zip AS incident_zip", "string(kind) AS complaint_type", copies)
     result = zip_segments.zip_complaint_segments(requests, zips)
     assert rows_of(result.select("segment").distinct()) == [(1,), (2,), (3,), (4,), (5,)]
 

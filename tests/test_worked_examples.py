@@ -41,7 +41,7 @@ def staged_rows(*rows: dict) -> list[dict]:
 
 
 def test_borough_options(report):
-    requests = [request("b"), request("B", ""), request("Z", filed=None), request("Unspecified"), request(""), request(None)]
+    requests = [request("b"), request("B", ""), request("Z", filed=None), *map(request, ("Unspecified", "", None))]
     assert report(dashboard.run_borough_options, requests) == [
         ("top_types", "Z", 1, True),
         ("top_types", "b", 2, False),
@@ -58,7 +58,8 @@ def test_a_tie_at_the_cut_of_25_overrepresented_types_goes_by_borough_and_type(r
 
 
 def test_borough_scorecard(report):
-    requests = [request("A", HEAT, hours=24), request("A", hours=48), request("A", hours=720), request("B", ""), request("")]
+    requests = [request("A", HEAT, hours=24), request("A", hours=48), request("A", hours=720)]
+    requests += [request("B", ""), request("")]
     assert report(areas.run_borough_scorecard, requests) == [
         ("A", 3, 75, "Noise", Decimal("33.33"), Decimal("1.5"), None),
         ("B", 1, 25, None, 0, None, None),
@@ -66,7 +67,8 @@ def test_borough_scorecard(report):
 
 
 def test_monthly_borough_ranking(report):
-    requests = [request("A", HEAT), request("B"), *[request("A", filed="2024-02-29")] * 3, request("A", filed="2024-04-01")]
+    requests = [request("A", HEAT), request("B"), request("A", filed="2024-04-01")]
+    requests += [request("A", filed="2024-02-29")] * 3
     assert report(areas.run_monthly_borough_ranking, requests) == [
         (JANUARY, "A", 1, 1, 50, None, 100),
         (JANUARY, "B", 1, 1, 50, None, 0),
@@ -86,7 +88,8 @@ def test_complaint_family_share(report):
 
 
 def test_zip_overrepresentation(report):
-    groups = [("00001", "Noise", 10), ("00001", "Rats", 9), ("00001", None, 1), ("00002", "Rats", 10), ("1", "Noise", 50)]
+    groups = [("00001", "Noise", 10), ("00001", "Rats", 9), ("00001", None, 1)]
+    groups += [("00002", "Rats", 10), ("1", "Noise", 50)]
     requests = [request("A", name, incident_zip=code) for code, name, count in groups for _ in range(count)]
     assert report(areas.run_zip_overrepresentation, requests) == [
         ("00001", "Noise", 10, Decimal("1.5"), 1),
@@ -146,7 +149,8 @@ def test_volume_cube(report):
 
 
 def test_response_exclusion_audit(report):
-    requests = [request(filed=None, status="Closed"), request(), *(request(hours=hours) for hours in (-1, 0, 719.9, 720))]
+    requests = [request(filed=None, status="Closed"), request()]
+    requests += [request(hours=hours) for hours in (-1, 0, 719.9, 720)]
     result = report(response_times.run_response_exclusion_audit, requests)
     assert result == [(None, 6, 1, 1, 1, 1, 2, 1, 1, Decimal("33.33"))]
 
@@ -169,15 +173,18 @@ def test_open_backlog_daily(report):
 def test_closure_curve(report):
     # The last request sets the cut-off, so it is open at age 0 and the third is open at age 4.
     requests = [request(hours=23), request(hours=48), request(hours=500), request(filed="2024-01-05")]
-    assert_same_rows(report(response_times.run_closure_curve, requests), [(None, 0, 4, 1, 0.75), (None, 2, 2, 1, 0.375)])
+    result = report(response_times.run_closure_curve, requests)
+    assert_same_rows(result, [(None, 0, 4, 1, 0.75), (None, 2, 2, 1, 0.375)])
 
 
 def test_hourly_demand_profile(report):
     # From Sunday to the Monday after next there are two Sundays and Mondays, and one of every other day.
     times = ["2024-01-07", "2024-01-08 09:00", "2024-01-08 09:59:59", "2024-01-15 09:30", "2024-01-10 23:00"]
-    result = report(trends.run_hourly_demand_profile, [*(request(filed=time) for time in times), request("", filed="2020-01-01")])
+    requests = [*(request(filed=time) for time in times), request("", filed="2020-01-01")]
+    result = report(trends.run_hourly_demand_profile, requests)
     assert len(result) == 168
-    assert [row[2:] for row in result if row[4:] != (0, 0, 0)] == [(1, 9, 3, 1.5, 2), (3, 23, 1, 1, 1), (7, 0, 1, 0.5, 1)]
+    busy = [row[2:] for row in result if row[4:] != (0, 0, 0)]
+    assert busy == [(1, 9, 3, 1.5, 2), (3, 23, 1, 1, 1), (7, 0, 1, 0.5, 1)]
 
 
 def test_weekdays_that_never_came_have_no_mean(report):
