@@ -77,7 +77,8 @@ def fit_machine(
         return FactorizationMachine(np.log(odds), np.zeros(count), np.zeros((count, rank)))
 
     def unpacked(parameters: np.ndarray) -> FactorizationMachine:
-        return FactorizationMachine(parameters[0], parameters[1 : 1 + count], parameters[1 + count :].reshape(count, rank))
+        (bias,), weights, factors = np.split(parameters, [1, 1 + count])
+        return FactorizationMachine(bias, weights, factors.reshape(count, rank))
 
     random = np.random.default_rng(0)
     parameters = np.concatenate([np.zeros(1 + count), random.normal(0, _INITIAL_SPREAD, count * rank)])

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import bounded_runs, lists_of, offsets_of, share, sizes_of, sliced_udf, structs_of
 from kerbline.llm.corpus import in_fold, read_texts
-from kerbline.llm.terms import TermCounts, letter_grams
+from kerbline.llm.terms import SLICE_BYTES, TermCounts, letter_grams
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 GRAM_BITS = 16
 
-_SLICE_BYTES = 2**17
 _KMEANS_STEPS = 6
 _TEXTS_PER_CENTROID = 10
 _LENGTH_CLASSES = 33
@@ -86,11 +85,8 @@ def fit_language_model(
     """
     labelled = docs.select("text", F.col("lang").cast("string")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     sizes, idf = _corpus_statistics(labelled)
-    languages = tuple(sorted(sizes, key=lambda language: (-sizes[language], language)))
-    centroids = [
-        _spherical_kmeans(vectors, centroids_per_language)
-        for vectors in _sample_vectors(labelled, {language: sizes[language] for language in languages}, idf, sample_size)
-    ]
+    languages, samples = tuple(sizes), _sample_vectors(labelled, sizes, idf, sample_size)
+    centroids = [_spherical_kmeans(vectors, centroids_per_language) for vectors in samples]
     model = LanguageModel(
         languages,
         idf,
@@ -102,12 +98,12 @@ def fit_language_model(
 
 
 def _corpus_statistics(labelled: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """The number of texts of each language and the inverse document frequency of each n-gram, in one scan."""
+    """Each language's number of texts, the largest first, and each n-gram's inverse document frequency."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = np.zeros(2**GRAM_BITS, np.int64)
         for batch in batches:
-            for run in bounded_runs(sizes_of(batch["text"]), _SLICE_BYTES):
+            for run in bounded_runs(sizes_of(batch["text"]), SLICE_BYTES):
                 np.add.at(frequencies, letter_grams(batch["text"][run], GRAM_BITS)[0].terms, 1)
             languages, sizes = batch["lang"].value_counts().flatten()
             yield pa.record_batch({"lang": languages, "gram": pa.nulls(len(sizes), pa.int64()), "texts": sizes})
@@ -119,6 +115,7 @@ def _corpus_statistics(labelled: DataFrame) -> tuple[dict[str, int], np.ndarray]
     languages, grams = totals.select(["lang", "texts"]).drop_null(), totals.select(["gram", "texts"]).drop_null()
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    languages = languages.sort_by([("texts", "descending"), ("lang", "ascending")])
     sizes = dict(zip(languages["lang"].to_pylist(), languages["texts"].to_pylist()))
     frequencies = np.bincount(grams["gram"].to_numpy(), grams["texts"].to_numpy(), 2**GRAM_BITS)
     return sizes, (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
@@ -142,7 +139,7 @@ def _sample_vectors(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray,
     while missing:
         drawn = labelled.where(F.col("lang").isin(missing)).withColumn("place", draw * size)
         chosen = drawn.where(F.col("place") < reach).distinct().orderBy("place").limit(quota * len(missing))
-        vector = sliced_udf(vectors, "array<struct<gram int, weight float>>", _SLICE_BYTES)("text")
+        vector = sliced_udf(vectors, "array<struct<gram int, weight float>>", SLICE_BYTES)("text")
         sample = chosen.select("lang", "place", vector.alias("vector")).toArrow().sort_by("place")
         for language in sample["lang"].unique().to_pylist():
             samples[language] = sample.filter(pc.field("lang") == language)["vector"].combine_chunks()
@@ -203,7 +200,7 @@ def _low_cosines(labelled: DataFrame, model: LanguageModel, outlier_share: float
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     shared = share(docs.sparkSession, model)
-    return sliced_udf(lambda texts: shared.value.predict(texts), _PREDICTION, _SLICE_BYTES)("text")
+    return sliced_udf(lambda texts: shared.value.predict(texts), _PREDICTION, SLICE_BYTES)("text")
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

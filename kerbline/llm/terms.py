@@ -1,13 +1,17 @@
 """Hashed words and letter n-grams of many texts at once, in any script and regardless of case."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from kerbline.llm.batches import offsets_of, run_starts
+from kerbline.llm.batches import offsets_of, run_starts, sizes_of
 
+SLICE_BYTES = 2**17
+
+_PIECE = re.compile(rf".{{1,{SLICE_BYTES}}}\w*", re.DOTALL)
 _BASE = 0x9E3779B97F4A7C15
 _GRAM_FACTOR = np.uint32(0x9E3779B1)
 
@@ -42,8 +46,29 @@ def count_terms(texts: np.ndarray, terms: np.ndarray, text_count: int, term_bits
     return TermCounts(offsets, (distinct & (2**term_bits - 1)).astype(np.int64), np.diff(firsts, append=len(keys)))
 
 
+def is_one_long_text(texts: pa.Array) -> bool:
+    return len(texts) == 1 and sizes_of(texts)[0] > SLICE_BYTES
+
+
+def pieces_of(text: pa.StringScalar) -> Iterator[pa.Array]:
+    """A long text cut between words, so that the arrays for its characters never have to exist all at once."""
+    return (pa.array([piece[0]]) for piece in _PIECE.finditer(text.as_py()))
+
+
 def letter_grams(texts: pa.Array, bits: int) -> tuple[TermCounts, np.ndarray]:
     """The hashed 1-, 2- and 3-grams within words, whose edges count as a character, and each text's letters."""
+    if not is_one_long_text(texts):
+        return _letter_grams(texts, bits)
+    totals, letters = np.zeros(2**bits, np.int64), np.zeros(1, np.int64)
+    for piece in pieces_of(texts[0]):
+        counted, piece_letters = _letter_grams(piece, bits)
+        totals[counted.terms] += counted.counts
+        letters += piece_letters
+    terms = np.flatnonzero(totals)
+    return TermCounts(np.array([0, len(terms)]), terms, totals[terms]), letters
+
+
+def _letter_grams(texts: pa.Array, bits: int) -> tuple[TermCounts, np.ndarray]:
     points, sizes = _folded(texts, str.isalpha)
     owners = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
     before, letter, after = points[:-2], points[1:-1], points[2:]

@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import lists_of, offsets_of, ranges, share, sizes_of, sliced_udf, structs_of
 from kerbline.llm.corpus import in_fold, read_corpus_table, read_texts, text_or_empty
 from kerbline.llm.factorization import FactorizationMachine, SparseRows, fit_machine
-from kerbline.llm.terms import Occurrences, count_terms, words_and_stems
+from kerbline.llm.terms import SLICE_BYTES, Occurrences, count_terms, is_one_long_text, pieces_of, words_and_stems
 from kerbline.sources.scratch import measured_checkpoint
 
 THRESHOLD = 0.7
 STEM_LENGTH = 5
 PASSAGE_CHARS = 2000
 
-_SLICE_BYTES = 2**18
 # The G statistic that one in a thousand unrelated terms reaches by chance.
 _CUE_EVIDENCE = 10.83
 _PENALTY = 0.01
@@ -60,11 +59,16 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def scores(self, texts: pa.Array) -> pa.Array:
+        if is_one_long_text(texts):
+            return pa.array(max(map(self._worst_passages, pieces_of(texts[0]))))
+        return pa.array(self._worst_passages(texts))
+
+    def _worst_passages(self, texts: pa.Array) -> np.ndarray:
         found = words_and_stems(texts, STEM_LENGTH)
         passages = -(-found.text_sizes // PASSAGE_CHARS)
         equal_shares = ranges(found.text_sizes, passages) // np.repeat(passages, passages)
         scores = self.machine.probabilities(self.vocabulary.features(found._replace(text_sizes=equal_shares)))
-        return pa.array(np.maximum.reduceat(scores, offsets_of(passages)[:-1]))
+        return np.maximum.reduceat(scores, offsets_of(passages)[:-1])
 
 
 def fit_toxicity_model(
@@ -89,9 +93,10 @@ def fit_toxicity_model(
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         offsets, features, values = vocabulary.features(words_and_stems(texts, STEM_LENGTH))
-        return lists_of(np.diff(offsets), structs_of(feature=features.astype(np.int32), value=values.astype(np.float32)))
+        entries = structs_of(feature=features.astype(np.int32), value=values.astype(np.float32))
+        return lists_of(np.diff(offsets), entries)
 
-    features = sliced_udf(feature_lists, "array<struct<feature int, value float>>", _SLICE_BYTES)("text")
+    features = sliced_udf(feature_lists, "array<struct<feature int, value float>>", SLICE_BYTES)("text")
     sample = examples.select("toxic", F.xxhash64("text", "toxic").alias("draw"), features.alias("features"))
     if total > 2 * rows_per_label:
         sample = sample.orderBy("draw").limit(2 * rows_per_label)
@@ -123,7 +128,7 @@ def _choose_terms(
         counted = count_terms(found.texts(), found.terms, len(texts), 32)
         return lists_of(np.diff(counted.offsets), counted.terms)
 
-    terms = sliced_udf(distinct_terms, "array<bigint>", _SLICE_BYTES)("text")
+    terms = sliced_udf(distinct_terms, "array<bigint>", SLICE_BYTES)("text")
     counts = examples.select("toxic", F.explode(terms).alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
 
@@ -144,7 +149,7 @@ def _choose_terms(
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = share(docs.sparkSession, model)
-    return sliced_udf(lambda texts: shared.value.scores(texts), "double", _SLICE_BYTES)("text")
+    return sliced_udf(lambda texts: shared.value.scores(texts), "double", SLICE_BYTES)("text")
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

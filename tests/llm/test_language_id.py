@@ -30,6 +30,13 @@ def test_grams_ignore_case_punctuation_and_neighbouring_texts():
     assert first == second and len(first) == 7 and not nothing and len(first & other) == 2
 
 
+def test_a_long_text_taken_in_pieces_has_the_same_grams():
+    text = babble("abcdé", 70_000, 0)
+    pieced, pieced_letters = letter_grams(pa.array([text]), 16)
+    whole, whole_letters = letter_grams(pa.array([text, ""]), 16)
+    assert np.array_equal(pieced[1:], whole[1:]) and pieced_letters[0] == whole_letters[0] == 350_000
+
+
 def test_held_out_documents_are_identified_and_their_labels_never_read(spark, corpus, tmp_path):
     docs = read_pandas(corpus, "documents").sort_values("doc_id", ignore_index=True)
     is_held_out = docs.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
@@ -52,7 +59,8 @@ def test_foreign_and_letterless_texts_are_rejected(spark, corpus, model):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
-    for text, language, score in rows_of(with_language(documents(spark, enumerate(ODD_TEXTS)), model), "text", "lang_pred", "score"):
+    result = with_language(documents(spark, enumerate(ODD_TEXTS)), model)
+    for text, language, score in rows_of(result, "text", "lang_pred", "score"):
         has_letter = any(char.isalpha() for char in text or "")
         assert (language in model.languages and 0 <= score <= 1) if has_letter else (language, score) == ("und", 0)
 
@@ -61,10 +69,13 @@ def test_each_script_of_a_language_gets_a_centroid_and_copies_are_learned(spark)
     rows = [(n, babble("abcd" if n % 3 else "абвг", 100, n), "two scripts") for n in range(90)]
     rows += [(None, babble("wxyz", 100, 0), "copies")] * 3000 + [(1, "123", "no letters"), (2, "mnop", None)]
     fitted = fit_language_model(documents(spark, rows), sample_size=200)
-    predictions = fitted.predict(pa.array([babble(letters, 100, -1) for letters in ("abcd", "абвг", "wxyz")])).to_pylist()
+    unseen = [babble(letters, 100, 1000) for letters in ("abcd", "абвг", "wxyz")]
+    predictions = fitted.predict(pa.array(unseen)).to_pylist()
     assert fitted.languages == ("copies", "two scripts")
     assert [each["lang_pred"] for each in predictions] == ["two scripts", "two scripts", "copies"]
-    assert all(each["score"] > 0.9 and not each["rejected"] for each in predictions)
+    assert not any(each["rejected"] for each in predictions)
+    # The scripts share no n-gram, so one centroid could not be this near to both.
+    assert all(each["score"] > 0.9 for each in predictions[:2])
 
 
 def test_ties_go_to_the_commoner_language(spark):

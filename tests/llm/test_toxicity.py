@@ -53,11 +53,9 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     """Each adjective insults one group and flatters the other, so no single word tells anything."""
     draw = random.Random(0)
     pairs = {("slimy", "elves"): 1, ("dainty", "trolls"): 1, ("slimy", "trolls"): 0, ("dainty", "elves"): 0}
-    cases = [
-        (" ".join([*pair, *draw.sample(["the", "were", "all", "some", "here", "there", "now", "very"], 3), str(n)]), toxic)
-        for n, (pair, toxic) in enumerate(list(pairs.items()) * 150)
-    ]
-    texts, truth = zip(*cases)
+    fillers = "the were all some here there now very".split()
+    texts = [" ".join([*pair, *draw.sample(fillers, 3), str(n)]) for n, pair in enumerate(list(pairs) * 150)]
+    truth = list(pairs.values()) * 150
     docs, known = documents(spark, enumerate(texts[:400])), labels(spark, enumerate(truth[:400]))
 
     def accuracy(rank: int) -> float:
