@@ -26,8 +26,7 @@ class ShardFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        # Arrow knows Hadoop's s3a as s3.
-        self._uri = re.sub(r"^s3a:", "s3:", FileSystem(spark, path).uri(f"{path}/files"))
+        self._uri = FileSystem(spark, path).uri(f"{path}/files")
 
     def commit(self, manifest: DataFrame) -> None:
         """Run the tasks that write files and describe them. Raises ``FileExistsError`` if there is a manifest."""
@@ -36,12 +35,8 @@ class ShardFolder:
         manifest.write.mode("append").parquet(f"{self.path}/manifest")
 
     def manifest(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/manifest")
-
-    def reader_count(self, spark: SparkSession) -> int:
-        """How many tasks should share the reading of the files."""
-        count, size = self.manifest(spark).agg(F.count("*"), F.sum("bytes")).first()
-        return max(1, min(count, max(spark.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_READER)))
+        """The manifest, with each ``file`` as a full URI. It stores only names, so the folder can be moved."""
+        return spark.read.parquet(f"{self.path}/manifest").withColumn("file", F.concat(F.lit(f"{self._uri}/"), "file"))
 
     @staticmethod
     def new_name(number: int, suffix: str) -> str:
@@ -50,11 +45,23 @@ class ShardFolder:
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
-        files, folder = arrow_fs.FileSystem.from_uri(self._uri)
+        files, folder = _locate(self._uri)
         files.create_dir(folder)
         with files.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as stream:
             yield stream
 
-    def open(self, name: str) -> pa.NativeFile:
-        files, folder = arrow_fs.FileSystem.from_uri(self._uri)
-        return files.open_input_file(f"{folder}/{name}")
+
+def open_file(uri: str) -> pa.NativeFile:
+    files, path = _locate(uri)
+    return files.open_input_file(path)
+
+
+def reader_count(files: DataFrame) -> int:
+    """How many tasks should share the reading of some files, given their ``bytes``."""
+    count, size = files.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
+    return max(1, min(count, max(files.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_READER)))
+
+
+def _locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow knows Hadoop's s3a as s3."""
+    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))

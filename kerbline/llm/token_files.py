@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from kerbline.llm import simple8b
 from kerbline.llm.batches import SLICE_SIZE, bounded_runs, lists_of, offsets_of, share, sizes_of
 from kerbline.llm.corpus import read_corpus_table, tokenizer_path
-from kerbline.llm.shard_files import ShardFolder
+from kerbline.llm.shard_files import ShardFolder, open_file, reader_count
 from kerbline.llm.tokenizing import TEXT_SLICE_BYTES, JsonTokenizer, TextEncoder
 from kerbline.operators.ordered import with_running_total
 from kerbline.sources.scratch import scratch_folder
@@ -168,11 +168,11 @@ def read_token_files(spark: SparkSession, path: str, as_uint32: bool = False) ->
     With ``as_uint32`` the ids come as bytes, four little-endian ones each, as training loaders take them;
     an id that doesn't fit then fails the job.
     """
-    folder = ShardFolder(spark, path)
+    manifest = ShardFolder(spark, path).manifest(spark)
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with folder.open(entry["file"]) as stream:
+            with open_file(entry["file"]) as stream:
                 file = TokenFile(stream)
                 sizes = np.diff(file.doc_offsets)
                 for run in bounded_runs(sizes + 1, SLICE_SIZE // 4):
@@ -183,9 +183,9 @@ def read_token_files(spark: SparkSession, path: str, as_uint32: bool = False) ->
 
     id_type = "binary" if as_uint32 else "array<bigint>"
     return (
-        with_running_total(folder.manifest(spark), "through", "n_tokens", "place", order_bits=44)
+        with_running_total(manifest, "through", "n_tokens", "place", order_bits=44)
         .selectExpr("file", "through - n_tokens AS start")
-        .repartition(folder.reader_count(spark))
+        .repartition(reader_count(manifest))
         .mapInArrow(read_partition, f"doc_id bigint, start bigint, n_tokens bigint, token_ids {id_type}")
     )
 

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.corpus import match_keys, read_texts, text_or_empty
-from kerbline.llm.shard_files import ShardFolder
+from kerbline.llm.corpus import match_keys, read_texts
+from kerbline.llm.shard_files import ShardFolder, open_file, reader_count
 from kerbline.operators.joins import lookup_side
+from kerbline.operators.keys import last_per_key
 from kerbline.sources.scratch import checkpointed, scratch_folder
 
 MIN_REVISIT_BYTES = 1000
@@ -36,7 +37,7 @@ _RECORDS = pa.schema({"file": pa.string(), "header": pa.string(), "http_header":
 
 
 def deduplicated_records(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """One record for each row of ``pages`` (page_id, url, html), whose payload is the whole html.
+    """One record for each row of ``pages`` (page_id, url, html), whose payload is the whole html, text or bytes.
 
     Of equal payloads with at least ``min_bytes``, that of the largest ``page_id`` is the response, and the others
     have no ``payload`` but name it as their ``original``. A null id ranks lowest and the larger url breaks ties.
@@ -45,7 +46,7 @@ def deduplicated_records(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -
     captures = pages.select(
         F.col("page_id").cast("bigint"),
         _header_safe(F.coalesce("url", F.lit(UNKNOWN_URL))).alias("url"),
-        text_or_empty("html").cast("binary").alias("payload"),
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).selectExpr("*", "sha1(payload) AS digest", "bigint(length(payload)) AS payload_bytes")
 
     headers = checkpointed(captures.drop("payload").where(F.col("payload_bytes") >= min_bytes))
@@ -56,8 +57,8 @@ def deduplicated_records(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -
         .drop("copies")
     )
     revisits = headers.join(lookup_side(originals), "digest").where("struct(page_id, url) < original")
-    responses = match_keys(captures, revisits, {name: F.col(name) for name in ("page_id", "url", "digest")}, "left_anti")
-    return responses.unionByName(revisits, allowMissingColumns=True)
+    keys = {name: F.col(name) for name in ("page_id", "url", "digest")}
+    return match_keys(captures, revisits, keys, "left_anti").unionByName(revisits, allowMissingColumns=True)
 
 
 def _header_safe(url: Column) -> Column:
@@ -131,19 +132,28 @@ def _base32(sha1: str) -> Column:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of a set of archives: its main fields, its whole ``header``, ``http_header`` and ``payload``.
+    """Every record that :func:`write_archives` wrote: its main fields, ``header``, ``http_header`` and ``payload``.
 
     A damaged or cut-off archive fails the job rather than losing records.
     """
-    folder = ShardFolder(spark, path)
+    return _records_of(ShardFolder(spark, path).manifest(spark))
 
+
+def read_warc_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Like :func:`read_archives` for the plain or gzipped archives of any tool, whose records have no page id."""
+    listing = spark.read.format("binaryFile").load(pattern)
+    return _records_of(listing.selectExpr("_metadata.file_path AS file", "length AS bytes"))
+
+
+def _records_of(files: DataFrame) -> DataFrame:
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            with folder.open(name) as file:
-                for header, block in _cut_records(io.BufferedReader(pa.CompressedInputStream(file, "gzip"), 2**20)):
-                    http_header, _, payload = block.partition(_SECTION_END)
-                    rows.append({"file": name, "header": header, "http_header": http_header, "payload": payload})
+        for uri in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+            with pa.input_stream(open_file(uri), "gzip" if uri.endswith(".gz") else None) as stream:
+                for header, block in _cut_records(io.BufferedReader(stream, 2**20)):
+                    is_http = block.startswith(b"HTTP/")
+                    http_header, _, payload = block.partition(_SECTION_END) if is_http else (None, None, block)
+                    rows.append({"file": uri, "header": header, "http_header": http_header, "payload": payload})
                     size += len(header) + len(block)
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
@@ -151,11 +161,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     def field(name: str) -> Column:
-        from_value = F.get(F.split("header", f"{_LINE_END}{name}: ", 2), 1)
+        from_value = F.get(F.split("header", f"(?i){_LINE_END}{name}: *", 2), 1)
         return F.substring_index(from_value, _LINE_END, 1)
 
-    files = folder.manifest(spark).select("file").repartition(folder.reader_count(spark))
-    return files.mapInArrow(read_partition, "file string, header string, http_header binary, payload binary").select(
+    schema = "file string, header string, http_header binary, payload binary"
+    return files.select("file").repartition(reader_count(files)).mapInArrow(read_partition, schema).select(
         field("WARC-Type").alias("record_type"),
         field("WARC-Record-ID").alias("record_id"),
         field("WARC-Page-ID").cast("bigint").alias("page_id"),
@@ -175,22 +185,21 @@ def _cut_records(stream: io.BufferedReader) -> Iterator[tuple[str, bytes]]:
         block = stream.read(int(stated[1])) if stated else b""
         if not header.startswith(b"WARC/") or stream.read(len(_SECTION_END)) != _SECTION_END:
             raise ValueError(f"damaged WARC record: {header[:200]!r}")
-        yield header.decode(), block
+        yield header.decode(errors="replace"), block
 
 
 def resolve_revisits(records: DataFrame, carried: tuple[str, ...] = ("payload",)) -> DataFrame:
     """Give each revisit the ``carried`` columns of its response, and add that one's page id as ``refers_to``.
 
-    Only revisits and the responses they name are joined. A revisit whose response is missing gets nulls.
+    Revisits join responses by payload digest, so they need not name a record. Of several responses with one
+    digest the largest page id counts, and a revisit without any gets nulls. Other records are not shuffled.
     """
     revisits, others = records.where("record_type = 'revisit'"), records.where("NOT record_type <=> 'revisit'")
-    keys = {"stated_digest": F.col("stated_digest"), "original_record_id": F.col("record_id")}
-    originals = (
-        match_keys(others, revisits.select(*keys).distinct(), keys, "left_semi")
-        .select(*(value.alias(name) for name, value in keys.items()), F.col("page_id").alias("refers_to"), *carried)
-        .dropDuplicates(list(keys))
-    )
-    resolved = revisits.drop("refers_to", *carried).join(lookup_side(originals), list(keys), "left")
+    responses = records.where("record_type = 'response'").selectExpr("stated_digest", "page_id AS refers_to", *carried)
+    key = {"stated_digest": F.col("stated_digest")}
+    revisited = match_keys(responses, revisits.select(*key).dropna().distinct(), key, "left_semi")
+    originals = lookup_side(last_per_key(revisited, list(key), ["refers_to"]))
+    resolved = revisits.drop("refers_to", *carried).join(originals, list(key), "left")
     return others.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(resolved)
 
 
@@ -199,6 +208,6 @@ def run_warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "archives")
     write_archives(deduplicated_records(read_texts(spark, data_dir, "pages")), path)
     measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
-    identity = ["record_type", "record_id", "page_id", "stated_digest", "original_record_id"]
+    identity = ["record_type", "page_id", "stated_digest"]
     records = checkpointed(read_archives(spark, path).withColumns(measures).select(*identity, *measures))
     return resolve_revisits(records, tuple(measures)).select("page_id", *measures, "record_type", "refers_to")

@@ -7,7 +7,14 @@ import hashlib
 import pytest
 from pyspark.errors import PythonException
 
-from kerbline.llm.warc import deduplicated_records, read_archives, resolve_revisits, run_warc_revisits, write_archives
+from kerbline.llm.warc import (
+    deduplicated_records,
+    read_archives,
+    read_warc_files,
+    resolve_revisits,
+    run_warc_revisits,
+    write_archives,
+)
 from tests.llm.odd_texts import ODD_TEXTS, table
 from tests.support import assert_same_rows, rows_of
 
@@ -75,6 +82,20 @@ def test_archives_are_plain_warc_and_a_cut_off_one_is_refused(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_revisits_resolve_across_the_archives_of_another_tool(spark, tmp_path):
+    def record(kind: str, url: str, digest: str, block: str) -> bytes:
+        fields = f"warc-type:{kind}\r\nWARC-Target-URI: {url}\r\nWARC-Payload-Digest: {digest}"
+        return f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+    ok = "HTTP/1.1 200 OK\r\n\r\n"
+    first_crawl = record("warcinfo", "a", "", "a\r\n\r\nb") + record("response", "b", "sha1:X", f"{ok}page")
+    second_crawl = record("revisit", "c", "sha1:X", ok) + record("revisit", "d", "sha1:LOST", "")
+    (tmp_path / "first crawl.warc").write_bytes(first_crawl)
+    (tmp_path / "second.warc.gz").write_bytes(gzip.compress(second_crawl))
+    resolved = resolve_revisits(read_warc_files(spark, str(tmp_path)))
+    assert rows_of(resolved, "url", "payload") == [("a", b"a\r\n\r\nb"), ("b", b"page"), ("c", b"page"), ("d", None)]
+
+
 def test_an_empty_table(spark, tmp_path):
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert run_warc_revisits(spark, str(tmp_path)).isEmpty()
