@@ -35,7 +35,9 @@ _BLOCKS = _HEADINGS | set(
     form header hgroup hr legend li main menu nav ol p pre search section summary table td th tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CONTROLS = {"button", "input", "label", "select", "textarea"}
 _FRAME = {"html", "head", "body"}
 # The open blocks that a start tag ends. Every block also ends a paragraph.
@@ -86,7 +88,7 @@ class _Open(NamedTuple):
 def parse_page(html: str | None) -> Page:
     """The first node stands for the whole page, and exists even if that is null or has no text."""
     parser = _BlockParser()
-    parser.feed(_ENDLESS_REFERENCE.sub("�", html or "").removeprefix("﻿"))
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or "").removeprefix("\ufeff"))
     return parser.finish()
 
 

@@ -24,6 +24,7 @@ _TAG_GROUPS = (
     TEXT_TAG,
 )
 _TAG_KINDS = {tag: kind for kind, group in enumerate(_TAG_GROUPS) for tag in group.split()}
+_INHERITED = ("is_article", "is_main", "is_nav", "is_blockquote", "named_content", "named_header", "named_furniture")
 _SENTENCE_ENDS = tuple(".!?…。！？")
 _DIGITS = re.compile(r"\d+$")
 _MIN_OPENING_CHARS = 40
@@ -84,8 +85,7 @@ def _markup(forest: Forest) -> dict[str, np.ndarray]:
     features = {f"is_{group.split()[0]}": kinds == kind for kind, group in enumerate(_TAG_GROUPS)}
     features |= {f"named_{role}": roles & bit > 0 for role, bit in ROLE_BITS.items()}
     features["named_furniture"] = roles & FURNITURE_BITS > 0
-    for name in ("is_article", "is_main", "is_nav", "is_blockquote", "named_content", "named_header", "named_furniture"):
-        features[f"within_{name}"] = forest.above(features[name])
+    features |= {f"within_{name}": forest.above(features[name]) for name in _INHERITED}
     return features | {"depth": forest.above(forest.is_child)}
 
 
@@ -96,7 +96,8 @@ def _density(forest: Forest) -> dict[str, np.ndarray]:
         + (bool(node.text), node.text.endswith(_SENTENCE_ENDS), "©" in node.text)
         for node in forest.nodes
     ]
-    chars, link_chars, furniture_chars, elements, controls, leaves, sentences, marks = map(forest.below, np.array(own).T)
+    sums = map(forest.below, np.array(own).T)
+    chars, link_chars, furniture_chars, elements, controls, leaves, sentences, marks = sums
     link_density = _ratio(link_chars, chars)
     return {
         "chars": chars,

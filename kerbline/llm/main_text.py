@@ -20,7 +20,7 @@ from kerbline.llm.html_features import Forest, node_features
 from kerbline.llm.page_layouts import layout_pages
 from kerbline.sources.scratch import measured_checkpoint
 
-LAYOUT_PAGES = 1500
+LAYOUT_PAGES = 2400
 
 
 def fit_extractor(labelled: DataFrame, max_nodes: int = 120_000, trees: int = 80, depth: int = 6) -> BoostedTrees:
@@ -34,8 +34,8 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 120_000, trees: int = 80
         for batch in batches:
             for pages in (batch[run] for run in bounded_runs(sizes_of(batch["html"]), SLICE_SIZE)):
                 forest = Forest(pages["html"].to_pylist())
-                lines = [{" ".join(line.split()) for line in text.split("\n")} for text in pages["text"].to_pylist()]
-                is_main = [bool(node.text) and node.text in lines[page] for node, page in zip(forest.nodes, forest.page)]
+                blocks = [_blocks_of(text) for text in pages["text"].to_pylist()]
+                is_main = [node.text in blocks[page] for node, page in zip(forest.nodes, forest.page)]
                 features = node_features(forest).T
                 yield pa.record_batch(
                     {
@@ -58,6 +58,10 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 120_000, trees: int = 80
     return fit_trees(matrix, sample["label"].to_numpy()[order], trees, depth)
 
 
+def _blocks_of(main_text: str) -> set[str]:
+    return {" ".join(line.split()) for line in main_text.split("\n")} - {""}
+
+
 def default_extractor(spark: SparkSession) -> BoostedTrees:
     """An extractor trained on common page layouts. Labelled pages of the sites at hand make a better one."""
     return fit_extractor(layout_pages(spark, LAYOUT_PAGES))

@@ -16,7 +16,7 @@ from kerbline.llm.html_dom import ROLE_WORDS
 _PAGES_PER_TASK = 200
 _ROLE_TAGS = {"content": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 _NAMINGS = {"tags": 4, "classes": 3, "opaque": 2, "bare": 1}
-_WRAPPER_NAMES = ("page", "wrapper", "container", "row", "site-content", "has-sidebar", "content-sidebar-wrap", "no-ads")
+_WRAPPER_NAMES = ("page", "wrapper", "container", "site-content", "has-sidebar", "content-sidebar-wrap", "no-ads")
 
 
 def layout_pages(spark: SparkSession, count: int, first_seed: int = 0) -> DataFrame:
@@ -66,11 +66,15 @@ class _Layout:
         if not self._clutter and self._chance(0.25):
             return self._pick(self._paragraph, lambda: self._kept(self._prose(1, self._paragraph_words)))()
         tag = self._pick("h1", "h1", "h1", "h1", "h1", "h2", "h2", "div")
-        heading = self._maybe(0.88, lambda: f"<{tag}>{self._kept(headline)}</{tag}>")
+        linked = "<a href=x>{}</a>" if self._chance(0.08) else "{}"
+        heading = self._maybe(0.88, lambda: self._block(tag, linked.format(self._kept(headline))))
         heading += self._maybe(0.15, lambda: self._part("meta", self._words(2, 6), told=True))
         if self._chance(0.2):
             heading = self._part("header", heading)
-        body = self._repeat(1, self._pick(1, 3, 8, 20), self._article_block)
+        if self._chance(0.07):
+            body = self._kept(self._prose(5, 8 * self._paragraph_words))
+        else:
+            body = self._repeat(1, self._pick(1, 3, 8, 20), self._article_block)
         if self._chance(0.2):
             body += self._repeat(1, 4, self._section)
         if self._chance(0.3):
@@ -78,6 +82,10 @@ class _Layout:
         body += self._some({self._share_bar: 0.15, lambda: self._comments(told=True): 0.1})
         if self._chance(0.1):
             return heading + self._part("content", body)
+        if self._chance(0.04):
+            # Publishing systems list an article's topics and options among its classes.
+            topic = self._pick(*" ".join(ROLE_WORDS.values()).split())
+            return f'<div class="post tag-{topic}">{heading}{body}</div>'
         return heading + body if self._chance(0.06 if self._clutter else 0.5) else self._part("content", heading + body)
 
     def _section(self) -> str:
@@ -140,8 +148,10 @@ class _Layout:
         return self._pick(form, self._part("form", self._maybe(0.5, self._caption) + form, told))
 
     def _sidebar(self, told: bool = False) -> str:
+        teaser_tag = self._pick("div", "div", "li", "article")
+
         def teaser() -> str:
-            return self._block("div", self._block("h4", self._link(8)) + self._line(self._prose(5, 30)))
+            return self._block(teaser_tag, self._block("h4", self._link(8)) + self._line(self._prose(5, 30)))
 
         def widget() -> str:
             kinds = self._links, lambda: self._links(9), lambda: self._repeat(2, 4, teaser), self._blurb

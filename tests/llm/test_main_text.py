@@ -51,8 +51,8 @@ LAYOUTS = {
     "furniture in the article": f"""<article><h1>{HEADLINE}</h1><p>{FIRST}</p><aside>{ABOUT}</aside><p>{SECOND}</p>
         {SIGN_UP}<p>{THIRD}</p><div class=comments>{THREAD}</div></article>""",
 }
-MARKUP = ["<p>", "</p>", "<div>", "</div>", "<b>", "</b>", "<li>", "<td>", "<tr>", "<h1>", "<hr>", "<br>", "<svg>", "</svg>"]
-MARKUP += ["<p hidden>", "<a href=x>", "</a>", "<x-y>", "<![", "<!--", "-->", "<", "&#", "word", " ", "</body>", "<title>"]
+MARKUP = "<p> </p> <div> </div> <b> </b> <li> <td> <tr> <h1> <hr> <br> <svg> </svg> </a> <x-y> </body> <title>".split()
+MARKUP += ["<p hidden>", "<a href=x>", "<![", "<!--", "-->", "<", "&#", "word", " "]
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +94,11 @@ def test_decoding_finds_the_best_consistent_choice(draws):
     logits = np.array([logit for _, logit in draws], float)
     children = [[child for child in range(1, len(draws)) if parents[child] == node] for node in range(len(draws))]
     choices = product([False, True], repeat=len(draws))
-    consistent = [kept for kept in choices if all(kept[n] == any(kept[c] for c in own) for n, own in enumerate(children) if own)]
+    consistent = [
+        kept
+        for kept in choices
+        if all(kept[node] == any(kept[child] for child in own) for node, own in enumerate(children) if own)
+    ]
     chosen = tuple(consistent_choice(parents, logits))
     assert chosen in consistent
     assert logits @ chosen == max(logits @ kept for kept in consistent)
