@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, word for word, with suffix arrays.
 
 Each task cuts its documents into shards, builds a suffix array of each, and searches it for every suffix of
-the benchmark. The documents are never shuffled. A benchmark too large to broadcast is taken in blocks, one
-scan for each.
+the benchmark that is long enough to matter. The documents are never shuffled. A benchmark too large to broadcast
+is taken in blocks, one scan for each.
 
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case. A *window*
 is a run of ``window`` words of an item; a shorter item is one window, and one without words has none.
@@ -19,8 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import bounded_runs, lists_of, offsets_of, ranges, run_starts, share, sizes_of
-from kerbline.llm.batches import sliced_udf, structs_of
+from kerbline.llm.batches import (
+    bounded_runs,
+    lists_of,
+    offsets_of,
+    ranges,
+    run_starts,
+    share,
+    sizes_of,
+    sliced_udf,
+    structs_of,
+)
 from kerbline.llm.corpus import match_keys, read_corpus_table, read_texts, text_or_empty
 from kerbline.llm.suffix_array import Matches, SuffixArray
 from kerbline.operators.joins import join_null_safe, lookup_side
@@ -233,4 +242,5 @@ def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
         "coalesce(array_max(matches.length), 0) AS longest_match",
+        "array_min(transform(matches, found -> struct(-found.length, found.doc_start AS at))).at AS longest_match_at",
     )

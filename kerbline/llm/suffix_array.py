@@ -74,15 +74,18 @@ class SuffixArray:
 
     def _match_ends(self, test: np.ndarray, starts: np.ndarray, found: Found, beside: np.ndarray) -> Matches:
         """The occurrences of windows whose word at offset ``beside`` is not the test's, along each diagonal."""
+        # Equal windows share one list of occurrences.
         distinct_key = found.low * (len(test) + 1) + found.length
         _, samples, kinds = np.unique(distinct_key, return_index=True, return_inverse=True)
         counts = (found.high - found.low)[samples]
         places = self.order[ranges(found.low[samples], counts)]
         base = int(max(test.max(), self.codes.max())) + 2
-        keys = np.repeat(np.arange(len(samples)), counts) * base + self.codes[places + np.repeat(beside[samples], counts)]
+        neighbours = self.codes[places + np.repeat(beside[samples], counts)]
+        keys = np.repeat(np.arange(len(samples)), counts) * base + neighbours
         by_key = np.argsort(keys)
         keys, places = keys[by_key], places[by_key]
 
+        # Each window's occurrences are now sorted by that word, and those that agree with the test are one run.
         same = kinds * base + test[starts + beside]
         first = np.searchsorted(keys, np.concatenate([kinds * base, same + 1]))
         sizes = np.searchsorted(keys, np.concatenate([same, (kinds + 1) * base])) - first

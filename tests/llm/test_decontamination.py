@@ -42,7 +42,7 @@ def test_the_sample_corpus_matches_a_scan_of_all_windows(spark, corpus):
     docs, items = read_pandas(corpus, "documents"), read_pandas(corpus, "benchmark")
     found = brute_force.contamination(zip(docs.doc_id, docs.text), zip(items.item_id, items.text), 10)
     expected = [(*counts, len(ids), brute_force.sha256(",".join(ids)), counts[2] > 0) for *counts, ids in found]
-    assert rows_of(run_contamination(spark, corpus).drop("longest_match")) == sorted(expected)
+    assert rows_of(run_contamination(spark, corpus).drop("longest_match", "longest_match_at")) == sorted(expected)
     assert 0 < sum(row[-1] for row in expected) < len(expected)
 
 
@@ -52,10 +52,12 @@ def test_odd_documents_and_items_however_they_are_cut_up(spark, shard_bytes, blo
     docs = list(enumerate(ODD_TEXTS + [" ".join(draw.choices("abc", k=draw.randrange(30))) for _ in range(60)]))
     docs += [(None, "One, TWO words!"), docs[5], (5, "another text under the same id")]
     items = [(1, None), (2, " ! "), (None, "one"), (9, "two words"), (9, "two words"), (10, "TWO-words"), (11, "àéî")]
-    items += [(12, "words in a long line many words"), *((n, " ".join(draw.choices("abc", k=7))) for n in range(20, 26))]
+    items += [(12, "words in a long line many words")]
+    items += [(n, " ".join(draw.choices("abc", k=7))) for n in range(20, 26)]
 
     result = contamination(documents(spark, docs), benchmark(spark, items), 4, shard_bytes, block_bytes)
-    assert_same_rows(rows_of(result, "doc_id", "n_words", "n_hit", "item_ids"), brute_force.contamination(docs, items, 4))
+    expected = brute_force.contamination(docs, items, 4)
+    assert_same_rows(rows_of(result, "doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
 def test_matches_are_located_and_never_span_two_documents(spark):
