@@ -71,7 +71,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         .selectExpr("fingerprint ^ mask AS variant", "mask")
         .withColumn("hub_mask", F.first("mask").over(nearest_first.rowsBetween(Window.unboundedPreceding, 0)))
         .where(f"bit_count(mask ^ hub_mask) BETWEEN 1 AND {max_distance}")
-        .selectExpr("least(variant ^ mask, variant ^ hub_mask) AS a", "greatest(variant ^ mask, variant ^ hub_mask) AS b")
+        .selectExpr("variant ^ mask AS member", "variant ^ hub_mask AS hub")
+        .selectExpr("least(member, hub) AS a", "greatest(member, hub) AS b")
         .distinct()
     )
 

@@ -39,7 +39,8 @@ def token_counts(docs: DataFrame, tokenizers: Mapping[str, TextEncoder]) -> Data
         counts = np.column_stack([sizes_of(tokenizer.encode(texts)) for tokenizer in shared.value])
         return lists_of(np.full(len(texts), counts.shape[1]), counts.ravel())
 
-    by_version = F.map_from_arrays(F.lit(list(tokenizers)), sliced_udf(count, "array<bigint>", TEXT_SLICE_BYTES)("text"))
+    counted = sliced_udf(count, "array<bigint>", TEXT_SLICE_BYTES)("text")
+    by_version = F.map_from_arrays(F.lit(list(tokenizers)), counted)
     return docs.select("doc_id", "source", "lang", F.explode(by_version).alias("tokenizer", "n_tokens"))
 
 
@@ -59,16 +60,16 @@ def commit_batch(store: Store, batch: str, counts: DataFrame | None = None, dele
         transaction.ensure(JOURNAL, {"doc_id": "bigint"} | _CELL | _MEASURES, key=_KEY, sort_by=["doc_id"])
         if not transaction.read(BATCHES).where(F.col("batch") == batch).isEmpty():
             return False
-        nothing = empty_table(spark, _COUNT)
-        deltas = _signed_deltas(transaction, nothing if counts is None else counts, nothing if deleted is None else deleted)
-        written = transaction.append(JOURNAL, deltas)
-        transaction.replace(TOTALS, add_counts(transaction.read(TOTALS), written.drop("doc_id"), list(_CELL)))
+        counts, deleted = (empty_table(spark, _COUNT) if rows is None else rows for rows in (counts, deleted))
+        deltas = transaction.append(JOURNAL, _signed_deltas(transaction, counts, deleted))
+        transaction.replace(TOTALS, add_counts(transaction.read(TOTALS), deltas.drop("doc_id"), list(_CELL)))
         transaction.append(BATCHES, spark.range(1, numPartitions=1).select(F.lit(batch).alias("batch")))
     return True
 
 
 def _signed_deltas(transaction: Transaction, counts: DataFrame, deleted: DataFrame) -> DataFrame:
-    counts = checkpointed(counts.select(*(F.col(name).cast(kind) for name, kind in _COUNT.items())).fillna(0, "n_tokens"))
+    counts = counts.select(*(F.col(name).cast(kind) for name, kind in _COUNT.items()))
+    counts = checkpointed(counts.fillna({"n_tokens": 0}))
     deleted = deleted.select(F.col("doc_id").cast("bigint"))
     latest = last_per_key(counts.where("doc_id IS NOT NULL"), _KEY, ["n_tokens", "source", "lang"])
     entering = latest.union(counts.where("doc_id IS NULL")).withColumn("n_docs", F.lit(1).cast("bigint"))

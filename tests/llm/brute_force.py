@@ -55,8 +55,8 @@ def maximal_matches(left, right) -> set[tuple[int, int, int]]:
     found = set()
     for first in range(len(left)):
         for second in range(len(right)):
-            length = 0
-            while length < min(len(left) - first, len(right) - second) and left[first + length] == right[second + length]:
+            length, room = 0, min(len(left) - first, len(right) - second)
+            while length < room and left[first + length] == right[second + length]:
                 length += 1
             if length and not (first and second and left[first - 1] == right[second - 1]):
                 found.add((first, second, length))

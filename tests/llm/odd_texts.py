@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "Two  words ",
     "ends in spaces  ",
     "it's  we'll 'd I'M 12 3.4\n\n  x\r\n",
-    "ÀÉÎ İstanbul ΟΔΟΣ straße é ́a J̌",
-    "漢字かな 😀👍🏽  no　break   line \x1c\x1f\x85 \x00nul ﻿▁Ā",
+    "ÀÉÎ İstanbul ΟΔΟΣ straße é \u0301a J\u030c",
+    "漢字かな 😀👍🏽  no\u3000break   line \x1c\x1f\x85 \x00nul \ufeff▁Ā",
     "<|endoftext|> a<|startoftext|>b <unk> </w>",
     "a" * 5000,
     "many words in a long line " * 4000,
@@ -30,8 +30,10 @@ CLASHING_NAMES = ["score", "fingerprint", "n_tokens", "token_ids", "text_hash",
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Columns beyond the end of a row are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(2)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(2)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.odd_texts import ODD_TEXTS, documents
 from tests.support import read_pandas, rows_of
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = st.text(st.sampled_from("  \n\t\r'stdlmé漢1٣.!\x00\x1c\x85\xa0  　“§😀"), max_size=25)
+TRICKY = st.text(st.sampled_from("  \n\t\r'stdlmé漢1٣.!\x00\x1c\x85\xa0  \u3000“§😀"), max_size=25)
 
 
 @given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=5))
@@ -63,4 +63,5 @@ def test_the_sample_corpus_has_the_digests_of_tiktoken(spark, corpus):
     docs = read_pandas(corpus, "documents").sort_values("doc_id")
     ids = [rank_encoding().encode_ordinary(text) for text in docs.text]
     digests = [sha256(" ".join(map(str, each))) for each in ids]
-    assert rows_of(run_byte_bpe(spark, corpus)) == list(zip(docs.doc_id, map(len, ids), digests, map(sha256, docs.text)))
+    expected = zip(docs.doc_id, map(len, ids), digests, map(sha256, docs.text))
+    assert rows_of(run_byte_bpe(spark, corpus)) == list(expected)

@@ -35,7 +35,7 @@ def test_each_stage_removes_its_planted_documents_and_clean_ones_stay(spark, cor
     kept = result.merge(all_docs[["doc_id", "text"]])
     assert set(kept.doc_id) & planted.keys() == {10_001}
     assert kept.text.is_unique and kept.round_trips.all()
-    assert all(list(row.token_ids) == brute_force.rank_encoding().encode_ordinary(row.text) for row in kept.itertuples())
+    assert list(map(list, kept.token_ids)) == list(map(brute_force.rank_encoding().encode_ordinary, kept.text))
 
     hits = brute_force.contamination(zip(docs.doc_id, docs.text), zip(items.item_id, items.text), 10)
     contaminated = {doc_id for doc_id, _, n_hit, _ in hits if n_hit}

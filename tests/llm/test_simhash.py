@@ -8,8 +8,8 @@ from tests.llm.odd_texts import ODD_TEXTS, documents, table
 from tests.support import read_pandas, rows_of
 
 
-def expected_groups(docs: list[tuple], shingle_words: int = 3) -> list[tuple]:
-    prints = {doc_id: brute_force.simhash(text, shingle_words) for doc_id, text in docs}
+def expected_groups(docs: list[tuple]) -> list[tuple]:
+    prints = {doc_id: brute_force.simhash(text) for doc_id, text in docs}
     groups = brute_force.components(prints, brute_force.close_pairs(prints, 2))
     return sorted((doc_id, prints[doc_id], groups[doc_id]) for doc_id, _ in docs)
 
@@ -17,7 +17,8 @@ def expected_groups(docs: list[tuple], shingle_words: int = 3) -> list[tuple]:
 def test_the_sample_corpus_matches_a_comparison_of_all_pairs(spark, data_root):
     corpus = str(data_root / "sf0.001")
     docs = read_pandas(corpus, "documents")
-    expected = [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in expected_groups(list(zip(docs.doc_id, docs.text)))]
+    groups = expected_groups(list(zip(docs.doc_id, docs.text)))
+    expected = [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in groups]
     assert rows_of(run_simhash_groups(spark, corpus)) == expected
     assert any(doc_id != group for doc_id, _, group in expected)
 

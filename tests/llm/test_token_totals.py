@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of
 
 
 def counts(spark, rows):
-    return table(spark, "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint, n_docs int", rows)
+    return table(spark, "doc_id bigint, source string, lang string, tokenizer string, n_tokens int, n_docs int", rows)
 
 
 def ids(spark, values):
@@ -24,7 +24,8 @@ def ids(spark, values):
 def test_every_version_counts_every_whole_text(spark, codec):
     tokenizers = {"bytes": codec, "words": JsonTokenizer(tokenizer_path("word_bpe_49k.json"))}
     result = token_counts(documents(spark, enumerate(ODD_TEXTS)), tokenizers)
-    expected = [(n, "bytes", len(brute_force.rank_encoding().encode_ordinary(text or ""))) for n, text in enumerate(ODD_TEXTS)]
+    encode = brute_force.rank_encoding().encode_ordinary
+    expected = [(n, "bytes", len(encode(text or ""))) for n, text in enumerate(ODD_TEXTS)]
     expected += [(n, "words", len(brute_force.json_ids(text))) for n, text in enumerate(ODD_TEXTS)]
     assert rows_of(result, "doc_id", "tokenizer", "n_tokens") == sorted(expected)
 

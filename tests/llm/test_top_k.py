@@ -16,7 +16,7 @@ def vectors(spark, rows):
 def test_the_sample_embeddings_match_a_full_scan(spark, data_root):
     corpus = str(data_root / "sf0.1")
     embeddings = read_pandas(corpus, "embeddings")
-    rows = [(n, [math.floor(64 * float(x)) for x in vector]) for n, vector in zip(embeddings.vec_id, embeddings.embedding)]
+    rows = [(row.vec_id, [math.floor(64 * float(x)) for x in row.embedding]) for row in embeddings.itertuples()]
     expected = brute_force.top_inner_products([row for row in rows if row[0] % 20 == 0], rows, 20)
     assert rows_of(run_top_inner_products(spark, corpus)) == sorted(expected)
 
