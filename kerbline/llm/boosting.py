@@ -11,9 +11,9 @@ import numpy as np
 
 _BINS = 32
 _LEARNING_RATE = 0.25
-_LEAF_PENALTY = 2.0
-_EXAMPLES_PER_TREE = 6000
-_FEATURE_SHARE = 0.5
+_LEAF_PENALTY = 10.0
+_EXAMPLES_PER_TREE = 10_000
+_FEATURE_SHARE = 0.3
 
 
 class Tree(NamedTuple):
@@ -41,7 +41,7 @@ class BoostedTrees:
 
 
 def fit_trees(matrix: np.ndarray, labels: np.ndarray, count: int, depth: int) -> BoostedTrees:
-    """Newton boosting of the logistic loss. Each tree sees half the features, and examples drawn by their error."""
+    """Newton boosting of the logistic loss. Each tree sees some features, and examples drawn by their error."""
     random = np.random.default_rng(0)
     edges = np.array([_bin_edges(values) for values in matrix])
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, matrix)], np.uint8)

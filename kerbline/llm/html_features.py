@@ -57,6 +57,12 @@ class Forest:
     def of_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parent, values * self.is_child, len(self.place))
 
+    def sibling_kinds(self, names: Iterable[str]) -> np.ndarray:
+        """A number that siblings share if their names are equal."""
+        seen: dict[str, int] = {}
+        numbers = np.array([seen.setdefault(name, len(seen)) for name in names])
+        return np.unique(self.parent * len(seen) + numbers, return_inverse=True)[1]
+
     def best_of_page(self, values: np.ndarray) -> np.ndarray:
         """For each node, the first node of its page with the highest value."""
         return np.lexsort((-values, self.page))[self.root]
@@ -106,6 +112,8 @@ def _density(forest: Forest) -> dict[str, np.ndarray]:
         "is_leaf": forest.end == forest.place + 1,
         "chars_per_element": _ratio(chars, elements),
         "chars_per_leaf": _ratio(chars, leaves),
+        "elements_per_leaf": _ratio(elements, leaves),
+        "parent_elements_per_leaf": _ratio(elements - 1, leaves)[forest.parent],
         "link_density": link_density,
         "parent_link_density": link_density[forest.parent],
         "inline_furniture_density": _ratio(furniture_chars, chars),
@@ -120,9 +128,8 @@ def _density(forest: Forest) -> dict[str, np.ndarray]:
 
 def _siblings(forest: Forest, known: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """How a node compares with the other children of its parent. Comments and teasers come in look-alike rows."""
-    names: dict[str, int] = {}
-    name_numbers = np.array([names.setdefault(_DIGITS.sub("", node.name), len(names)) for node in forest.nodes])
-    _, kinds, counts = np.unique(forest.parent * len(names) + name_numbers, return_inverse=True, return_counts=True)
+    kinds = forest.sibling_kinds(_DIGITS.sub("", node.name) for node in forest.nodes)
+    counts = np.bincount(kinds)
     siblings = forest.of_children(1)[forest.parent]
     by_parent = np.argsort(forest.parent, kind="stable")
     previous = np.empty_like(by_parent)
@@ -160,6 +167,7 @@ def _landmarks(forest: Forest, known: dict[str, np.ndarray]) -> dict[str, np.nda
         for role in ("furniture", "header", "comments", "meta")
     }
     prose = known["is_leaf"] * known["plain_chars"] * ~features["under_furniture"]
+    prose_share = _ratio(forest.below(prose), forest.below(prose)[forest.root])
     mass = forest.of_children(prose)
     mass += forest.of_children(mass) / 2
     richest = forest.best_of_page(mass)
@@ -167,9 +175,10 @@ def _landmarks(forest: Forest, known: dict[str, np.ndarray]) -> dict[str, np.nda
     features |= {
         "title_match": title_match,
         "page_is_titled": is_titled,
-        "page_has_article": forest.below(known["is_article"] & ~features["under_furniture"])[forest.root] > 0,
-        "page_names_content": forest.below(known["named_content"] & ~features["under_furniture"])[forest.root] > 0,
-        "prose_share": _ratio(forest.below(prose), forest.below(prose)[forest.root]),
+        "headline_in_content": known["within_named_content"][headline],
+        "richest_in_content": known["within_named_content"][richest],
+        "prose_share": prose_share,
+        "parent_prose_share": prose_share[forest.parent],
         "mass": _ratio(mass, mass[richest]),
         "parent_mass": _ratio(mass, mass[richest])[forest.parent],
     }
@@ -179,7 +188,14 @@ def _landmarks(forest: Forest, known: dict[str, np.ndarray]) -> dict[str, np.nda
         features[f"branches_from_{name}"] = shared_branches[landmark] - shared_branches
         features[f"side_of_{name}"] = np.where(forest.holds(landmark), 0, np.sign(forest.place - landmark))
     around_both = forest.above(forest.holds(headline) & forest.holds(opening) & branches)
-    return features | {"branches_from_both": around_both[opening] - around_both}
+    features["branches_from_both"] = around_both[opening] - around_both
+    # An article often goes on in elements named just like the one it began in.
+    kinds = forest.sibling_kinds(node.name for node in forest.nodes)
+    begins = forest.holds(headline) | forest.holds(opening)
+    is_twin = (np.bincount(kinds, begins)[kinds] > 0) & ~begins & known["has_attributes"]
+    features["within_twin"] = forest.above(is_twin) > 0
+    features["within_other_article"] = forest.above(known["is_article"] & ~begins) > 0
+    return features
 
 
 def _overlap(text: str, title: str) -> float:

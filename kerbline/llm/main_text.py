@@ -23,7 +23,7 @@ from kerbline.sources.scratch import measured_checkpoint
 LAYOUT_PAGES = 2400
 
 
-def fit_extractor(labelled: DataFrame, max_nodes: int = 120_000, trees: int = 80, depth: int = 6) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, max_nodes: int = 120_000, trees: int = 100, depth: int = 6) -> BoostedTrees:
     """Learn from pages whose ``html`` comes with its ``main_text``, one block to a line.
 
     A node is positive if a block below it is such a line. The trees are fitted on at most ``max_nodes`` nodes,

@@ -40,7 +40,11 @@ class _Layout:
         self._paragraph_words = self._pick(12, 30, 60, 120)
         self._paragraph_tag = self._pick("p", "p", "p", "p", "p", "div")
         self._paragraph_class = self._maybe(0.2, lambda: f' class="{self._letters(4, 6)}"')
+        wrapper = f'<div class="{self._letters(4, 6)}">{{}}</div>'
+        self._block_wrapper = self._pick(*["{}"] * 15, wrapper, wrapper.format("<div>{}</div>"), "<div>{}</div>")
         self._clutter = self._pick(0, 0.3, 0.6, 1, 1, 1, 1, 1, 1, 1)
+        # Without an article to compare them with, parts that nothing names could not be told from one.
+        self._has_article = self._naming not in ("tags", "classes") or self._chance(0.93)
         self._lines: list[str] = []
 
     def page(self) -> dict[str, str]:
@@ -50,7 +54,7 @@ class _Layout:
         top.insert(self._random.randint(0, 2), self._some({self._notice: 0.35}))
         top.append(self._some({self._advert: 0.45, self._form: 0.1}))
 
-        column = self._some({self._menu: 0.2}) + self._maybe(0.93, lambda: self._article(headline))
+        column = self._some({self._menu: 0.2}) + (self._article(headline) if self._has_article else "")
         column += self._some({self._sidebar: 0.2, self._advert: 0.2, self._comments: 0.45, self._form: 0.15})
         columns = [self._pick(column, f"<div>{column}</div>", self._main(column))]
         for chance in (0.5, 0.15):
@@ -65,7 +69,7 @@ class _Layout:
     def _article(self, headline: str) -> str:
         if not self._clutter and self._chance(0.25):
             return self._pick(self._paragraph, lambda: self._kept(self._prose(1, self._paragraph_words)))()
-        tag = self._pick("h1", "h1", "h1", "h1", "h1", "h2", "h2", "div")
+        tag = self._pick(*["h1"] * 6, "h2", "h2", "div", "p")
         linked = "<a href=x>{}</a>" if self._chance(0.08) else "{}"
         heading = self._maybe(0.88, lambda: self._block(tag, linked.format(self._kept(headline))))
         heading += self._maybe(0.15, lambda: self._part("meta", self._words(2, 6), told=True))
@@ -75,11 +79,13 @@ class _Layout:
             body = self._kept(self._prose(5, 8 * self._paragraph_words))
         else:
             body = self._repeat(1, self._pick(1, 3, 8, 20), self._article_block)
+        if self._chance(0.1):
+            return self._interrupted(heading, body)
         if self._chance(0.2):
             body += self._repeat(1, 4, self._section)
         if self._chance(0.3):
             body = self._part("content", body, tag="div")
-        body += self._some({self._share_bar: 0.15, lambda: self._comments(told=True): 0.1})
+        body += self._some({self._share_bar: 0.15, self._named_line: 0.1, lambda: self._comments(told=True): 0.1})
         if self._chance(0.1):
             return heading + self._part("content", body)
         if self._chance(0.04):
@@ -88,6 +94,14 @@ class _Layout:
             return f'<div class="post tag-{topic}">{heading}{body}</div>'
         return heading + body if self._chance(0.06 if self._clutter else 0.5) else self._part("content", heading + body)
 
+    def _interrupted(self, heading: str, body: str) -> str:
+        """An article in several containers of one kind, with adverts between them."""
+        container = self._part("content", "{}", tag="div")
+        parts = self._pick([heading + body], [heading + body], [heading, body])
+        parts += [self._repeat(1, 6, self._article_block) for _ in range(self._pick(1, 1, 2))]
+        is_named = "=" in container
+        return "".join(container.format(part) + self._some({lambda: self._advert(not is_named): 0.7}) for part in parts)
+
     def _section(self) -> str:
         heading = self._maybe(0.7, lambda: self._kept_block("h2", 1, 8))
         tag = "section" if self._naming == "tags" else "div"
@@ -107,9 +121,10 @@ class _Layout:
             lambda: f"<table>{self._repeat(1, 4, table_row)}</table>": 2,
             lambda: f"{self._kept(self._prose(3, self._paragraph_words))}<hr>": 2,
             lambda: self._pick(self._advert, self._advert, self._sidebar, self._notice, self._form)(told=True): 6,
+            self._named_line: 3,
             self._links: 1,
         }
-        return self._random.choices(list(kinds), list(kinds.values()))[0]()
+        return self._block_wrapper.format(self._random.choices(list(kinds), list(kinds.values()))[0]())
 
     def _paragraph(self) -> str:
         words = self._kept(self._prose(1, self._pick(4, *[self._paragraph_words] * 4, 250))).split()
@@ -120,6 +135,13 @@ class _Layout:
             words[start:end] = [opening + " ".join(words[start:end]) + closing]
         return f"<{self._paragraph_tag}{self._paragraph_class}>{' '.join(words)}</{self._paragraph_tag}>"
 
+    def _named_line(self) -> str:
+        """Furniture that only its name tells from a paragraph."""
+        role = self._pick("advert", "notice", "footer", "meta", "comments", "sidebar")
+        tag = self._pick("p", "p", "div", "span")
+        line = self._part(role, self._prose(2, self._paragraph_words), told=True, tag=tag)
+        return self._line(line) if tag == "span" else line
+
     def _masthead(self, site: str) -> str:
         logo = self._block(self._pick("h1", "div", "div", "p"), self._pick(site, f"<a href=x>{site}</a>"))
         tagline = self._maybe(0.4, lambda: self._line(self._prose(3, 14)))
@@ -162,7 +184,8 @@ class _Layout:
 
     def _comments(self, told: bool = False) -> str:
         item = self._pick(self._part("comments", "{}"), "<div>{}</div>", "<li>{}</li>", "<article>{}</article>")
-        byline = self._pick("<div>{}</div>", "<div><a href=x>{}</a></div>", "<b>{}</b> ", "<h4>{}</h4>", "")
+        name = self._pick("{}", "{}", "<a href=x>{}</a>")
+        byline = self._pick(*(self._block(tag, name) for tag in ("div", "div", "span", "h4", "header", "footer")), "")
         body = self._pick("{}", "{}", self._part("content", "{}", tag="div"))
         has_reply, longest = self._chance(0.4), self._pick(15, 40, 120)
 
@@ -170,13 +193,18 @@ class _Layout:
             text = self._repeat(1, self._pick(1, 1, 2), lambda: self._block("p", self._prose(3, longest)))
             return item.format(byline.format(self._words(1, 4)) + body.format(text) + has_reply * self._link(1))
 
-        thread = self._repeat(1, 6, comment)
+        def one_liner() -> str:
+            return self._block("p", f"<b>{self._words(1, 3)}</b> {self._prose(3, longest)}")
+
+        thread = self._repeat(1, 6, one_liner if self._chance(0.2) else comment)
         inner = self._maybe(0.7, self._caption) + self._pick(thread, f"<div>{thread}</div>")
         return self._part("comments", inner + self._maybe(0.3, self._form), told)
 
     def _footer(self) -> str:
         notice = self._pick("&copy; ", "&copy; ", "") + self._prose(2, 30)
         extras = self._some({self._links: 0.4, self._blurb: 0.25, self._form: 0.05})
+        if self._chance(0.1):
+            return self._part("footer", notice, told=True, tag="p")
         return self._part("footer", extras + self._pick(notice, self._line(notice)))
 
     def _part(self, role: str, inner: str, told: bool = False, tag: str | None = None) -> str:

@@ -47,6 +47,11 @@ LAYOUTS = {
     "table": f"""<table><tr><td colspan=3><a href=/>Gazette</a><tr><td>{LINKS}<td><h1>{HEADLINE}</h1>
         {STORY}<td>{ABOUT}<tr><td colspan=3>{FINE_PRINT}</table>""",
     "whole page in a form": f"<form><div id=nav>{LINKS}</div><div id=content><h1>{HEADLINE}</h1>{STORY}</div></form>",
+    "wrapped paragraphs": f"""<div class=k>{LINKS}</div><div class=m><h1>{HEADLINE}</h1>
+        {"".join(f"<div class=w><div><p>{text}</p></div></div>" for text in ARTICLE[1:])}</div>
+        <div class=z>{FINE_PRINT}</div>""",
+    "interrupted": f"""<nav>{LINKS}</nav><div class=story><h1>{HEADLINE}</h1><p>{FIRST}</p></div>
+        <div class=promo>{ABOUT}</div><div class=story><p>{SECOND}</p><p>{THIRD}</p></div>""",
     "nothing else": f"<h1>{HEADLINE}</h1>{STORY}",
     "furniture in the article": f"""<article><h1>{HEADLINE}</h1><p>{FIRST}</p><aside>{ABOUT}</aside><p>{SECOND}</p>
         {SIGN_UP}<p>{THIRD}</p><div class=comments>{THREAD}</div></article>""",
