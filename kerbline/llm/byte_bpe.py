@@ -81,7 +81,10 @@ def _to_bytes(piece: str) -> bytes:
 
 
 class ByteBpe:
-    """Encodes and decodes Arrow arrays by a vocabulary of ranks. Special tokens are ordinary text."""
+    """Encodes and decodes Arrow arrays by a vocabulary of ranks. Special tokens are ordinary text.
+
+    What the pattern takes for a letter or a number follows the Unicode version of the regex package.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.model = serialise_model(ranks)
