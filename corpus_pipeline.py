@@ -1,6 +1,8 @@
 """From raw documents to token ids: drop toxic, unidentifiable, repeated and benchmark text, then encode the rest.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark`` tables.
+It judges whole texts of any length, gives no rows for no rows, and treats a null in any other column as a plain
+value. The first four return some of their rows unchanged, with all columns whatever their names.
 """
 
 from contextlib import ExitStack
@@ -14,27 +16,42 @@ from kerbline.sources.scratch import scratch_folder, spooled
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that score as toxic."""
+    """Learn toxicity from the labelled documents, and drop all that score 0.7 or more.
+
+    Null and empty texts score as texts without known terms, and repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, toxicity.training_labels(spark, sf_dir)))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents that are far from all of them."""
+    """Learn the corpus's languages, and drop the documents that are far from all of them.
+
+    Texts that are null or have no letter go. A row without ``lang`` teaches nothing but is judged like any other.
+    """
     return language_id.drop_unidentified(docs, language_id.fit_language_model(docs.where(~language_id.held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of 3-word shingles link at 2 bits or fewer."""
+    """Keep the smallest id of each group whose fingerprints of 3-word shingles link at 2 bits or fewer.
+
+    Null and blank texts form one group, a repeated row stays once, and a null id loses to any other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of the text, and say whether they decode to it again."""
+    """Put ``token_ids`` and ``n_tokens`` in place of the text, and say in ``round_trips`` whether they decode to it.
+
+    Every row stays, and a null text is empty. Columns of those names, or named ``decoded``, give way.
+    """
     round_trips = F.col("decoded") == text_or_empty("text").cast("binary")
     encoded = byte_bpe.with_round_trip(docs, byte_bpe.default_codec())
     encoded = encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": round_trips})
