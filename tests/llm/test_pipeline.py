@@ -1,9 +1,14 @@
+from collections import Counter
+
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
+from tests.llm.odd_texts import ODD_TEXTS, documents
 from tests.support import read_pandas
 
 
@@ -47,3 +52,22 @@ def test_each_stage_removes_its_planted_documents_and_clean_ones_stay(spark, cor
 def test_an_empty_corpus(spark, corpus, tmp_path):
     folder = write_folder(tmp_path, corpus, read_pandas(corpus, "documents").head(0))
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("toxicity", []),
+        ("language_id", [0, 1, 2, 3]),
+        ("simhash_near_dedup", [1, 2, 3, 4, 6, None]),
+        ("decontamination", []),
+        ("byte_bpe", []),
+    ],
+)
+def test_each_stage_takes_nulls_repeats_long_texts_and_clashing_columns(spark, corpus, name, dropped):
+    rows = [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (None, ODD_TEXTS[4])]
+    docs = documents(spark, rows).withColumn("doc_id", F.col("doc_id") + 10**6)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    kept = Counter(row.doc_id and row.doc_id - 10**6 for row in result.collect())
+    assert kept == Counter(doc_id for doc_id, _ in rows) - Counter(dropped)
+    assert result.columns == docs.columns or name == "byte_bpe"
