@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 GRAM_BITS = 16
 
+# Counts are damped only slightly, so that a text in two languages goes to the one that has more of it.
+_COUNT_POWER = 0.75
 _KMEANS_STEPS = 6
 _TEXTS_PER_CENTROID = 10
 _LENGTH_CLASSES = 33
@@ -59,7 +61,7 @@ class LanguageModel:
 
 
 def _unit_vectors(grams: TermCounts, idf: np.ndarray) -> TermCounts:
-    weights = (1 + np.log(grams.counts.astype(np.float32))) * idf[grams.terms]
+    weights = grams.counts.astype(np.float32) ** _COUNT_POWER * idf[grams.terms]
     sizes = np.diff(grams.offsets)
     norms = np.sqrt(np.add.reduceat(np.square(weights), grams.offsets[:-1][sizes > 0]))
     return grams._replace(counts=weights / np.repeat(norms, sizes[sizes > 0]))
@@ -160,15 +162,16 @@ def _spherical_kmeans(vectors: TermCounts, wanted: int) -> np.ndarray:
         sums = sums[:, members >= min(_TEXTS_PER_CENTROID, members.max())]
         return np.ascontiguousarray(sums / np.linalg.norm(sums, axis=0).clip(min=1e-12), np.float32)
 
-    # Each centroid starts as a text, drawn by its squared distance from those before it.
-    random = np.random.default_rng(0)
-    centroids, distances = np.zeros((2**GRAM_BITS, wanted), np.float32), np.ones(len(sizes))
-    for number in range(wanted):
-        odds = np.square(distances) + 1e-12
-        text = random.choice(len(sizes), p=odds / odds.sum())
-        run = slice(*vectors.offsets[text : text + 2])
-        centroids[vectors.terms[run], number] = vectors.counts[run]
-        distances = 1 - _cosines(vectors, centroids).max(axis=1).astype(np.float64)
+    # To start with, the largest cluster is halved again and again, by nearness to its first text.
+    clusters = np.zeros(len(sizes), np.intp)
+    for new in range(1, min(wanted, len(sizes) // _TEXTS_PER_CENTROID)):
+        members = np.flatnonzero(clusters == np.bincount(clusters).argmax())
+        first = slice(*vectors.offsets[members[0] : members[0] + 2])
+        anchor = np.bincount(vectors.terms[first], vectors.counts[first], 2**GRAM_BITS)
+        nearest_last = np.argsort(_cosines(vectors, anchor)[members], kind="stable")
+        clusters[members[nearest_last[len(members) // 2 :]]] = new
+
+    centroids = means(clusters)
     for _ in range(_KMEANS_STEPS):
         centroids = means(_cosines(vectors, centroids).argmax(axis=1))
     return centroids
