@@ -1,9 +1,14 @@
 """The staged rows here are deliberately shifted and scrambled for the test."""
 
-from kerbline.plans.curation import CURATION_QUARANTINE, curate
+import duckdb
+import pytest
+
+from kerbline.plans.curation import CURATION_QUARANTINE, curate, run_curated_request_table
 from kerbline.plans.request_table import REQUESTS, write_requests
+from kerbline.quality.repair import run_repair_shifted_rows
 from kerbline.schema import COLUMNS
-from tests.support import at, frame, requests_of, rows_of
+from kerbline.sql_statements import statement
+from tests.support import assert_same_rows, at, frame, requests_of, rows_of
 from tests.test_repair import rotated, with_values
 
 
@@ -35,3 +40,16 @@ def test_stored_and_staged_requests_are_repaired_filled_and_tied_together(spark,
     quarantined = rows_of(store.read(CURATION_QUARANTINE), "row_no", "unique_key", "reason")
     assert quarantined == [(1, "7", "unresolved"), (5, "NA", "bad_key"), (6, "", "no_key")]
     assert rows_of(store.read(REQUESTS)) == rows_of(stored)
+
+
+@pytest.mark.parametrize("data", ["city", "odd_city"])
+def test_all_steps_after_the_repair_do_what_their_statement_does(spark, request, data):
+    folder = request.getfixturevalue(data)
+    with duckdb.connect() as connection:
+        connection.register("repaired_rows", run_repair_shifted_rows(spark, folder).toArrow())
+        for table in ("service_requests", "zip_areas"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        expected = connection.sql(statement("plans/curated_requests"))
+        result = run_curated_request_table(spark, folder)
+        assert result.columns == expected.columns
+        assert_same_rows(rows_of(result), expected.fetchall())

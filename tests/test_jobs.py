@@ -5,10 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from kerbline.models import agency_routing, borough_imputation
+from kerbline.plans import curation
 from tests.jobs import OPEN_ENDED_JOBS, STATED_JOBS
 from tests.support import assert_same_rows, rows_of, stated_result, write_data_folder
 
 NEED_EXAMPLES = (agency_routing.run_predict_agency, borough_imputation.run_impute_borough)
+COPIED_COLUMNS = {curation.run_curated_request_table: ("latitude", "longitude")}
 ROWS_WITHOUT_INPUT = {
     "run_summary_kpis": 1,
     "run_dashboard_refresh": 4,
@@ -50,9 +52,10 @@ def test_job_returns_what_its_statement_does(runs, folders, data, job):
 @pytest.mark.parametrize("job", OPEN_ENDED_JOBS, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("data", ["odd_city"])
 def test_edge_cases_give_finite_figures(runs, data, job):
-    _, rows = runs[job, data].result()
+    columns, rows = runs[job, data].result()
+    figures = [value for row in rows for name, value in zip(columns, row) if name not in COPIED_COLUMNS.get(job, ())]
     assert rows
-    assert all(abs(value) < float("inf") for row in rows for value in row if isinstance(value, float))
+    assert all(abs(value) < float("inf") for value in figures if isinstance(value, float))
 
 
 @pytest.mark.parametrize("job", [*STATED_JOBS, *OPEN_ENDED_JOBS], ids=lambda job: job.__name__)
