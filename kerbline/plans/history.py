@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import HOUR, hour_number, micros_between
+from kerbline.functions.times import HOUR, epoch_micros, hour_number, micros_between
 from kerbline.operators.keys import last_per_key
 from kerbline.operators.quantiles import exact_quantiles
 from kerbline.operators.skew import split_hot_groups
@@ -48,7 +48,6 @@ def _turns(sightings: DataFrame, by: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(by)}"
     return (
         last_per_key(sightings, [KEY, "observed_at"], ["arrival_id"])
-        .withColumn("hour", hour_number("observed_at"))
         .selectExpr(
             *by,
             "observed_at",
@@ -64,9 +63,13 @@ def _turns(sightings: DataFrame, by: Sequence[str]) -> DataFrame:
 def _periods_hour_by_hour(sightings: DataFrame) -> DataFrame:
     """The periods of keys that are too large to sort in one piece.
 
-    Changes are found within each hour, and one summary row per hour ties the hours together.
+    Changes are found within each hour, and one summary row per hour ties the hours together. Hours are also
+    cut at the percentiles of time, so that a burst counts as many hours.
     """
-    turns = checkpointed(_turns(sightings, [KEY, "hour"]))
+    time = epoch_micros("observed_at")
+    (cuts,) = sightings.agg(F.percentile_approx(time, [step / 100 for step in range(1, 100)])).first()
+    cuts_passed = F.size(F.filter(F.lit(cuts), lambda cut: cut < time))
+    turns = checkpointed(_turns(sightings.withColumn("hour", hour_number("observed_at") + cuts_passed), [KEY, "hour"]))
     following = f"coalesce(lead(start) {_IN_HOUR}, later_start)"
     return (
         turns.join(_hour_context(turns), [KEY, "hour"])
