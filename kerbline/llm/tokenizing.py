@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -37,6 +38,7 @@ _WORD_SPLITTER = {
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
     ],
 }
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class TextEncoder(Protocol):
@@ -89,10 +91,11 @@ class JsonTokenizer:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         steps = json.loads(self._definition)
+        added_tokens = steps["added_tokens"]
         self._works_by_word = (
             steps["normalizer"] == _WORD_NORMALIZER
             and steps["pre_tokenizer"] == _WORD_SPLITTER
-            and not any(char.isspace() for token in steps["added_tokens"] for char in token["content"])
+            and all(re.fullmatch(r"<\S+", token["content"]) and not token["single_word"] for token in added_tokens)
         )
 
     def __getstate__(self) -> dict:
@@ -108,9 +111,29 @@ class JsonTokenizer:
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Latin letters that start a word go straight to the model, which takes a third of the time of all steps.
+
+        They are a pre-token of their own if only ASCII, such as a comma, comes next.
+        """
+        rests = [rest if (rest := word.lstrip(_LATIN_LETTERS)).isascii() else word for word in words]
+        distinct = list(set(rests))
+        rest_ids = dict(zip(distinct, self._encode_each(distinct)))
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        return [
+            [token.id for token in tokenize(word.removesuffix(rest).translate(spellings))] + rest_ids[rest]
+            for word, rest in zip(words, rests)
+        ]
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the steps before the model make of each Latin letter."""
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(normalize(letter))[0][0] for letter in _LATIN_LETTERS}
+
     @cached_property
     def _words(self) -> PieceCache:
-        return PieceCache(self._encode_each)
+        return PieceCache(self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -55,6 +55,12 @@ def test_texts_get_the_ids_of_the_library(name):
     assert tokenizer.encode(pa.array(ODD_TEXTS)[4:9]).to_pylist() == expected[4:9]
 
 
+def test_every_latin_character_gets_the_ids_of_the_library_in_any_place_of_a_word():
+    texts = [f"{char} a{char} {char}B É{char}'s x{char}<|endoftext|> {char}\u0301" for char in map(chr, range(0x180))]
+    ids = JsonTokenizer(tokenizer_path("word_bpe_49k.json")).encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(brute_force.json_ids, texts))
+
+
 def test_a_full_cache_forgets_idle_pieces_and_stays_right():
     asked = []
 
