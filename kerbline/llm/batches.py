@@ -33,8 +33,12 @@ def sliced_udf(
 ) -> Callable[[Column], Column]:
     """A column function that applies ``kernel`` to slices of texts or lists, whatever Spark's batch size is."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(values[run]) for run in bounded_runs(sizes_of(values), slice_size)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for run in bounded_runs(sizes_of(values), slice_size):
+                yield kernel(values[run])
+                # A worker outlives its task, and Arrow would otherwise hold on to its peak memory.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

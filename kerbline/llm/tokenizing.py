@@ -19,6 +19,7 @@ ID_LISTS = pa.list_(pa.int32())
 TEXT_SLICE_BYTES = 4 * 2**20
 _PIECES_PER_CALL = 4096
 _CACHE_BYTES = 64 * 2**20
+_MAX_CHUNKS = 256
 
 # The steps of word-end vocabularies. They drop white space and never look across it, so the ids of a text
 # are those of its words.
@@ -54,8 +55,7 @@ class PieceCache:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = _CACHE_BYTES):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
+        self._known = pa.table({"piece": pa.array([], pa.string()), "ids": pa.array([], ID_LISTS)})
         self._idle = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
@@ -65,24 +65,27 @@ class PieceCache:
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(sizes_of(texts))), ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        used = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[used]] = used
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-
+        wanted_as = pc.index_in(self._known["piece"], distinct)
+        is_used, hits = wanted_as.is_valid(), wanted_as.drop_null().to_numpy()
+        misses = np.flatnonzero(np.bincount(hits, minlength=len(distinct)) == 0)
+        new = distinct.take(misses)
         calls = (new[start : start + _PIECES_PER_CALL].to_pylist() for start in range(0, len(new), _PIECES_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(call), ID_LISTS) for call in calls)])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._idle = np.pad(self._idle + 1, (0, len(new)))
-        self._idle[used] = -1
-        ids = self._ids.take(places)
-
-        while self._pieces.nbytes + self._ids.nbytes > self._max_bytes and len(self._idle):
-            kept = np.sort(np.argsort(self._idle, kind="stable")[: len(self._idle) // 2])
-            self._pieces, self._ids, self._idle = self._pieces.take(kept), self._ids.take(kept), self._idle[kept]
-        return ids
+        encoded = [pa.array(self._encode(call), ID_LISTS) for call in calls]
+        new_ids = pa.chunked_array(encoded, ID_LISTS).combine_chunks()
+        ids = pa.concat_arrays([*self._known["ids"].filter(is_used).chunks, new_ids])
+
+        self._idle = np.pad(np.where(is_used, -1, self._idle + 1), (0, len(new)))
+        self._known = pa.concat_tables([self._known, pa.table({"piece": new, "ids": new_ids})])
+        self._tidy()
+        return ids.take(np.argsort(np.concatenate([hits, misses])))
+
+    def _tidy(self) -> None:
+        while self._known.nbytes > self._max_bytes and len(self._idle):
+            is_kept = np.zeros(len(self._idle), dtype=bool)
+            is_kept[np.argsort(self._idle, kind="stable")[: len(is_kept) // 2]] = True
+            self._known, self._idle = self._known.filter(is_kept), self._idle[is_kept]
+        if self._known["ids"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
 
 
 class JsonTokenizer:
