@@ -1,10 +1,11 @@
 """Intermediate results that survive the loss of executors, kept in the folder named by ``spark.checkpoint.dir``."""
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        local = Path(tempfile.gettempdir()).resolve().as_uri()
-        folder = FileSystem(spark, local).make_temporary_folder(local, "kerbline")
+        folder = tempfile.mkdtemp(prefix="kerbline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
     return folder
