@@ -51,7 +51,10 @@ _ENDED_BY = {
     "p": _HEADINGS,
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
+# An inline end tag is taken for a stray one if its element is not among this many of the innermost open ones.
+_INLINE_REACH = 64
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -108,7 +111,9 @@ class _BlockParser(HTMLParser):
         self._link_chars = self._furniture_chars = 0
 
     def finish(self) -> Page:
-        self.close()
+        # As in a browser, a tag or comment that never ends is no text. Retrying it as text would take quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._close_from(0)
         return Page(" ".join(self._title.split()), self._nodes)
 
@@ -157,7 +162,8 @@ class _BlockParser(HTMLParser):
             return
         # The end of an inline element doesn't end the blocks that began inside it.
         is_inline = not (tag in _BLOCKS or tag in _UNSEEN or "-" in tag)
-        for depth in range(len(self._stack) - 1, self._stack[-1].block_depth if is_inline else 0, -1):
+        floor = max(self._stack[-1].block_depth, len(self._stack) - _INLINE_REACH) if is_inline else 0
+        for depth in range(len(self._stack) - 1, floor, -1):
             if self._stack[depth].tag == tag:
                 self._close_from(depth)
                 return

@@ -78,6 +78,8 @@ def blocks(html: str) -> list[str]:
         ("<head><title>t</title><style>p{}</style><script>'</p>'</script><p>a<!-- b -->c", ["ac"]),
         ("<p hidden>a<p style='display: none'>b</p><svg><text>c</svg><p>d<noscript>e</noscript>", ["d"]),
         ("</div></b><ul><li>a<ul><li>b</ul><li>c</ul>1 < 2", ["a", "b", "c", "1 < 2"]),
+        ("<p>cut off &amp", ["cut off &"]),
+        pytest.param("<p>cut off" + "<a " * 30_000, ["cut off"], id="endless tag"),
     ],
 )
 def test_visible_text_is_cut_into_blocks(html, expected):
