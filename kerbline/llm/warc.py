@@ -168,7 +168,7 @@ def _records_of(files: DataFrame) -> DataFrame:
     return files.select("file").repartition(reader_count(files)).mapInArrow(read_partition, schema).select(
         field("WARC-Type").alias("record_type"),
         field("WARC-Record-ID").alias("record_id"),
-        field("WARC-Page-ID").cast("bigint").alias("page_id"),
+        field("WARC-Page-ID").try_cast("bigint").alias("page_id"),
         field("WARC-Target-URI").alias("url"),
         field("WARC-Payload-Digest").alias("stated_digest"),
         field("WARC-Refers-To").alias("original_record_id"),

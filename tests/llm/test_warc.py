@@ -84,7 +84,7 @@ def test_archives_are_plain_warc_and_a_cut_off_one_is_refused(spark, tmp_path):
 
 def test_revisits_resolve_across_the_archives_of_another_tool(spark, tmp_path):
     def record(kind: str, url: str, digest: str, block: str) -> bytes:
-        fields = f"warc-type:{kind}\r\nWARC-Target-URI: {url}\r\nWARC-Payload-Digest: {digest}"
+        fields = f"warc-type:{kind}\r\nWARC-Page-ID: p-1\r\nWARC-Target-URI: {url}\r\nWARC-Payload-Digest: {digest}"
         return f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
 
     ok = "HTTP/1.1 200 OK\r\n\r\n"
