@@ -64,10 +64,11 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, rank: int, steps: int
+    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, dropout: np.ndarray, rank: int, steps: int
 ) -> FactorizationMachine:
-    """Fit by Adam on batches that hold both labels equally often. ``penalties`` is each feature's L2 weight.
+    """Fit by Adam on batches that hold both labels equally often.
 
+    ``penalties`` is each feature's L2 weight, and ``dropout`` its chance to be hidden from a row of a batch.
     With rank 0 this is logistic regression. Unless both labels occur, it predicts their smoothed share.
     """
     count = len(penalties)
@@ -86,7 +87,9 @@ def fit_machine(
     momentum, variance = np.zeros((2, len(parameters)))
     for step in range(1, steps + 1):
         batch = np.concatenate([random.choice(members, _BATCH_ROWS // 2) for members in classes])
-        gradient = unpacked(parameters).gradient(rows.take(batch), labels[batch]) + decay * parameters
+        drawn = rows.take(batch)
+        shown = drawn._replace(values=drawn.values * (random.random(len(drawn.values)) >= dropout[drawn.features]))
+        gradient = unpacked(parameters).gradient(shown, labels[batch]) + decay * parameters
         momentum += 0.1 * (gradient - momentum)
         variance += 0.001 * (np.square(gradient) - variance)
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)

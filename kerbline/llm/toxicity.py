@@ -29,6 +29,8 @@ PASSAGE_CHARS = 2000
 # The G statistic that one in a thousand unrelated terms reaches by chance.
 _CUE_EVIDENCE = 10.83
 _PENALTY = 0.01
+# New texts have fewer known cues than those the cues were chosen from, so training hides this share of them.
+_CUE_DROPOUT = 0.15
 # One cue among this many terms weighs 1. Texts below the second length count as having it.
 _USUAL_TERMS, _FEWEST_TERMS = 300, 50
 
@@ -88,8 +90,8 @@ def fit_toxicity_model(
     """
     labelled = docs.select("doc_id", "text").join(F.broadcast(_sample_labels(labels, rows_per_label)), "doc_id")
     examples = labelled.select("toxic", text_or_empty("text").alias("text")).distinct()
-    examples, total, toxic = measured_checkpoint(examples, F.count("*"), F.count_if(F.col("toxic") == 1))
-    vocabulary, evidence = _choose_terms(examples, total, toxic, max_cues, max_context)
+    examples, total = measured_checkpoint(examples, F.count("*"))
+    vocabulary, evidence = _choose_terms(examples, max_cues, max_context)
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         offsets, features, values = vocabulary.features(words_and_stems(texts, STEM_LENGTH))
@@ -106,7 +108,8 @@ def fit_toxicity_model(
     # The stronger the evidence for a cue, the less its parameters are held to zero.
     penalties = np.full(len(vocabulary.terms), _PENALTY)
     penalties[: len(evidence)] *= (_CUE_EVIDENCE / evidence) ** 2
-    return ToxicityModel(vocabulary, fit_machine(rows, sample["toxic"].to_numpy(), penalties, rank, steps))
+    dropout = _CUE_DROPOUT * (np.arange(len(penalties)) < vocabulary.cue_count)
+    return ToxicityModel(vocabulary, fit_machine(rows, sample["toxic"].to_numpy(), penalties, dropout, rank, steps))
 
 
 def _sample_labels(labels: DataFrame, rows_per_label: int) -> DataFrame:
@@ -118,27 +121,39 @@ def _sample_labels(labels: DataFrame, rows_per_label: int) -> DataFrame:
     return clean.union(toxic)
 
 
-def _choose_terms(
-    examples: DataFrame, total: int, toxic: int, max_cues: int, max_context: int
-) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary, and the G statistic of each of its cues."""
+def _choose_terms(examples: DataFrame, max_cues: int, max_context: int) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary, and the G statistic of each of its cues.
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        found = words_and_stems(texts, STEM_LENGTH)
-        counted = count_terms(found.texts(), found.terms, len(texts), 32)
-        return lists_of(np.diff(counted.offsets), counted.terms)
+    The statistic compares a term's rate in toxic texts with that in clean ones, since a long text merely has
+    most terms. Repeats within a text are damped, and no single text can make a cue.
+    """
 
-    terms = sliced_udf(distinct_terms, "array<bigint>", SLICE_BYTES)("text")
-    counts = examples.select("toxic", F.explode(terms).alias("term")).groupBy("term")
-    counts = counts.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
+    def term_counts(texts: pa.Array) -> pa.Array:
+        found = words_and_stems(texts, STEM_LENGTH)
+        offsets, terms, counts = count_terms(found.texts(), found.terms, len(texts), 32)
+        return lists_of(np.diff(offsets), structs_of(term=terms, repeats=counts))
+
+    terms = sliced_udf(term_counts, "array<struct<term bigint, repeats bigint>>", SLICE_BYTES)("text")
+    # Decimals add up alike in any order, which keeps the fit reproducible.
+    damped = F.log2(1 + F.col("repeats")).cast("decimal(5, 3)")
+    counts = examples.select("toxic", F.inline(terms)).groupBy("term")
+    counts = counts.agg(
+        F.count("*").alias("texts"),
+        F.sum("toxic").alias("toxic_texts"),
+        F.sum(damped).alias("mass"),
+        F.coalesce(F.sum(F.when(F.col("toxic") == 1, damped)), F.lit(0)).alias("toxic_mass"),
+    )
+    counts, toxic_share = measured_checkpoint(
+        counts.where("texts > 1"), F.expr("try_divide(double(sum(toxic_mass)), double(sum(mass)))")
+    )
 
-    def likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0.0) for part in (hits, trials - hits))
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-    with_term = likelihood(F.col("toxic"), F.col("texts"))
-    without_term = likelihood(toxic - F.col("toxic"), total - F.col("texts"))
-    evidence = 2 * (with_term + without_term - likelihood(F.lit(toxic), F.lit(total)))
-    is_cue = (F.col("evidence") >= _CUE_EVIDENCE) & (F.col("toxic") * total > F.col("texts") * toxic)
+    mass, toxic_mass = (F.col(name).cast("double") for name in ("mass", "toxic_mass"))
+    by_chance = mass * F.lit(toxic_share)
+    evidence = 2 * (surprise(toxic_mass, by_chance) + surprise(mass - toxic_mass, mass - by_chance))
+    is_cue = (F.col("evidence") >= _CUE_EVIDENCE) & (toxic_mass > by_chance) & (F.col("toxic_texts") > 1)
     counts = counts.withColumn("evidence", evidence).withColumn("is_cue", is_cue)
     strongest = counts.where("is_cue").orderBy(F.desc("evidence"), "term").limit(max_cues)
     commonest = counts.where("NOT is_cue").orderBy(F.desc("texts"), "term").limit(max_context)

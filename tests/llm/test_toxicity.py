@@ -79,6 +79,27 @@ def test_held_out_labels_are_predicted_without_being_read(spark, data_root, tmp_
     assert result.predicted[result.toxic == 1].mean() >= 0.9
 
 
+def test_a_few_hundred_labels_find_most_abuse_in_another_corpus(spark, data_root, model):
+    corpus = str(data_root / "sf0.1")
+    scores = with_toxicity(read_texts(spark, corpus), model).select("doc_id", "score").toPandas()
+    result = read_pandas(corpus, "labels").merge(scores)
+    is_flagged = result.score >= 0.7
+    assert is_flagged[result.toxic == 1].mean() >= 0.7
+    assert result.toxic[is_flagged].mean() >= 0.97
+
+
+def test_a_cue_is_found_although_every_long_clean_text_mentions_it(spark):
+    draw = random.Random(0)
+    words = [f"w{n}" for n in range(300)]
+    toxic = [" ".join(["oaf"] * 3 + draw.choices(words, k=40)) for _ in range(21)]
+    clean = [" ".join(["oaf"] + draw.choices(words, k=2000)) for _ in range(20)]
+    docs = documents(spark, enumerate(toxic[1:] + clean))
+    fitted = fit_toxicity_model(docs, labels(spark, enumerate([1] * 20 + [0] * 20)))
+    cues = fitted.vocabulary.terms[: fitted.vocabulary.cue_count]
+    assert cues.to_pylist() == words_and_stems(pa.array(["oaf"]), 5).terms.tolist()
+    assert fitted.scores(pa.array(toxic[:1]))[0].as_py() >= 0.7
+
+
 def test_abuse_at_the_end_of_a_very_long_text_is_found(spark, model):
     harmless, abuse = "the and of that with " * 50_000, "you stupid idiot, you worthless moron"
     docs = documents(spark, [(1, harmless), (2, harmless + abuse), (3, abuse), (None, None), (5, ""), (5, "")])
