@@ -50,12 +50,11 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 120_000, trees: int = 10
     nodes = pages.mapInArrow(label_nodes, "page bigint, node bigint, label boolean, features array<float>")
     draw = F.shiftrightunsigned(F.xxhash64("page", "node"), 11) / 2**53
     nodes, count = measured_checkpoint(nodes.select(draw.alias("draw"), "label", "features"), F.count("*"))
-    sample = nodes.where(F.col("draw") * count < max_nodes).limit(max_nodes).toArrow()
+    sample = nodes.where(F.col("draw") * count < max_nodes).orderBy("draw", "label").limit(max_nodes).toArrow()
     if not len(sample):
         return BoostedTrees(())
-    order = np.argsort(sample["draw"].to_numpy())
-    matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1).T.take(order, axis=1)
-    return fit_trees(matrix, sample["label"].to_numpy()[order], trees, depth)
+    matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+    return fit_trees(np.ascontiguousarray(matrix.T), sample["label"].to_numpy(), trees, depth)
 
 
 def _blocks_of(main_text: str) -> set[str]:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from kerbline.llm.boosting import fit_trees
 from kerbline.llm.html_dom import parse_page
+from kerbline.llm.html_features import Forest, node_features
 from kerbline.llm.main_text import consistent_choice, default_extractor, fit_extractor, main_blocks
 from kerbline.llm.main_text import run_main_text, with_main_text
 from kerbline.llm.page_layouts import layout_pages
@@ -153,6 +154,18 @@ def test_null_empty_repeated_very_long_and_very_deep_pages(spark, model):
     assert with_main_text(table(spark, "html string", []), model).collect() == []
 
 
+def test_a_bounded_sample_gives_the_same_model_however_the_pages_are_partitioned(spark):
+    pages = layout_pages(spark, 12).collect()
+    features = node_features(Forest(page.html for page in pages))
+
+    def logits(rows: list, partitions: int, max_nodes: int) -> list[float]:
+        labelled = table(spark, "html string, main_text string", rows).repartition(partitions)
+        return fit_extractor(labelled, max_nodes, trees=3, depth=2).logits(features).tolist()
+
+    for max_nodes in (100, 200, 300):
+        assert logits(pages, 1, max_nodes) == logits(pages[::-1], 3, max_nodes)
+
+
 def test_a_model_without_examples_keeps_nothing(spark):
     blank = fit_extractor(table(spark, "html string, main_text string", []))
     assert main_blocks(pa.array([STORY]), blank).to_pylist() == [[]]
