@@ -26,14 +26,15 @@ _PAIRS_AT_ONCE = 2**19
 _COMPACT_BELOW = 0.03
 _SEEDS_PER_RESULT = 8
 _MIN_PAIRS_PER_TASK = 2**22
+_BIGINT = np.iinfo(np.int64)
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
-    """Each component x as floor(scale * x). One that is null, not finite or beyond 62 bits becomes null."""
+    """Each component x as floor(scale * x), or the nearest bigint. One that is null or not finite becomes null."""
 
     def to_integer(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        value = component.cast("double")
+        return F.when(F.abs(value) < math.inf, F.floor(value * scale))
 
     return F.transform(vector, to_integer)
 
@@ -45,8 +46,8 @@ def top_inner_products(
 
     Both sides have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to the smaller
     id, and with ``skip_own`` a query doesn't find its own id. A shorter vector ends in zeros. A row takes no part
-    if its id, its vector or a component is null, or if its squared norm is beyond a bigint, as scores then
-    could be. Repeated candidates each take a rank, and queries that share an id share one ranking.
+    if its id, its vector or a component is null. A score beyond the range of a bigint counts as the nearest
+    bigint. Repeated candidates each take a rank, and queries that share an id share one ranking.
     A tile or block holds about ``tile_values`` components.
     """
     if k < 1:
@@ -82,7 +83,7 @@ def top_inner_products(
 def _usable(rows: DataFrame, distinct: bool) -> tuple[DataFrame, int, int | None]:
     """The rows that take part, their number and the length of their longest vector."""
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    rows = rows.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2e18")
+    rows = rows.where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
     return measured_checkpoint(rows.distinct() if distinct else rows, F.count("*"), F.max(F.size("vector")))
 
 
@@ -126,19 +127,31 @@ class _Tile:
             if skip_own:
                 is_other = ids[query] != self._ids[candidate]
                 query, candidate = query[is_other], candidate[is_other]
-            scores = _products(group, query, self._exact, candidate)
-            order = np.lexsort((-scores, query))
+            scores = self._exact_scores(group, query, candidate)
+            # The complement reverses the order and, unlike the negative, can't overflow.
+            order = np.lexsort((~scores, query))
             best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
             found.append(np.stack([ids[query[best]], self._ids[candidate[best]], scores[best]]))
         return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
+    def _exact_scores(self, queries: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        """The scores of listed pairs. Those that might overflow are worked out in unbounded integers."""
+        scores = _products(queries, query, self._exact, candidate)
+        is_huge = _remaining_norms(queries, self._cuts)[0, query] * self._norms[0, candidate] >= _BIGINT.max
+        if is_huge.any():
+            unbounded = _products(queries.astype(object), query[is_huge], self._exact, candidate[is_huge])
+            scores[is_huge] = unbounded.clip(_BIGINT.min, _BIGINT.max)
+        return scores
+
     def _survivors(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ordered pairs of query and candidate numbers that include each query's ``k`` best and their ties."""
         cuts, norms = self._cuts, _remaining_norms(queries, self._cuts)
         # Before half of the mass is known, partial scores say too little to pick seeds or to prune.
         level = len(cuts) // 2
         partial = queries[: cuts[level]].T @ self._columns[: cuts[level]]
-        floors = self._kth_seed_score(queries, partial, k) - 1e-9 * norms[0] * self._norms[0].max()
+        floors = np.minimum(self._kth_seed_score(queries, partial, k), _BIGINT.max)
+        floors -= 1e-9 * norms[0] * self._norms[0].max()
+        floors[floors <= _BIGINT.min] = -np.inf
 
         while True:
             can_reach = partial + np.multiply.outer(norms[level], self._norms[level]) >= floors[:, None]

@@ -1,5 +1,6 @@
 import math
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -35,13 +36,30 @@ def test_ties_copies_and_uneven_vectors(spark, tile_values):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_rank(spark):
     rows = [(1, [1.0, -0.01]), (2, [0.5, 0.5]), (None, [1.0, 1.0]), (3, None), (4, [1.0, None])]
-    rows += [(5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [1e30, 1.0]), (8, [1e9, 1.0])]
+    rows += [(5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [1.0, math.inf])]
     embeddings = table(spark, "vec_id bigint, embedding array<float>", rows)
     usable = embeddings.select("vec_id", quantized("embedding", 64).alias("vector"))
     assert rows_of(top_inner_products(usable, usable, 20)) == [(1, 1, 2, 2016), (2, 1, 1, 2016)]
     assert rows_of(top_inner_products(usable, usable, 1, skip_own=False)) == [(1, 1, 1, 4097), (2, 1, 2, 2048)]
 
 
+@pytest.mark.parametrize("k", [2, 9])
+def test_huge_finite_vectors_take_part_and_scores_stop_at_the_ends_of_a_bigint(spark, k):
+    def nearest_bigint(value: int) -> int:
+        return max(-(2**63), min(value, 2**63 - 1))
+
+    components = [[1.0, 0.5], [1e9, 1.0], [1e9, 1e9], [1e9, -1e9], [2e9, 0.0], [3e9, 0.0], [1e30, 0.0], [1e308, 1.0]]
+    rows = list(enumerate([*components, [-1e9, 0.0], [-1e30, 0.0], [0.0, 1.0]]))
+    usable = table(spark, "vec_id bigint, x array<double>", rows).select("vec_id", quantized("x", 64).alias("vector"))
+    grid = [[nearest_bigint(math.floor(64 * Fraction(x))) for x in vector] for _, vector in rows]
+    expected = []
+    for query_id, query in enumerate(grid):
+        ranking = sorted((-nearest_bigint(math.sumprod(query, vector)), n) for n, vector in enumerate(grid))
+        others = [(n, -score) for score, n in ranking if n != query_id]
+        expected += [(query_id, rank, *other) for rank, other in enumerate(others[:k], start=1)]
+    assert rows_of(top_inner_products(usable, usable, k)) == expected
+
+
 def test_empty_tables(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(1, [1])])
     for queries, candidates in [(nothing, one), (one, nothing), (one, one)]:
