@@ -5,6 +5,8 @@ It judges whole texts of any length, gives no rows for no rows, and treats a nul
 value. The first four return some of their rows unchanged, with all columns whatever their names.
 """
 
+import argparse
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from kerbline.llm import byte_bpe, decontamination, language_id, simhash, toxicity
 from kerbline.llm.corpus import read_corpus_table, read_texts, text_or_empty
+from kerbline.session import build_session
+from kerbline.sources.filesystem import FileSystem
 from kerbline.sources.scratch import scratch_folder, spooled
 
 
@@ -67,17 +71,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads the Parquet files that the one before it wrote.
+def write_encoded(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Apply all stages to the folder's documents, write the result to a new folder, and count what each stage kept.
 
-    The files lie in the shared checkpoint folder, and go as soon as the next stage has written its own.
+    Each stage reads the Parquet files that the one before it wrote. They lie in the shared checkpoint folder,
+    and go as soon as the next stage has written its own. An ``output`` that exists is refused before any work.
     """
-    docs = read_texts(spark, sf_dir)
-    *filters, (_, last_stage) = STAGES
-    result = f"{scratch_folder(spark, 'corpus')}/encoded"
+    if FileSystem(spark, output).exists(output):
+        raise FileExistsError(f"{output} already exists")
+    docs, kept = read_texts(spark, sf_dir), {}
+    *filters, (last_name, last_stage) = STAGES
     with ExitStack() as in_use:
-        for _, stage in filters:
+        for name, stage in filters:
             with in_use.pop_all():
                 docs = in_use.enter_context(spooled(stage(spark, docs, sf_dir)))
-        last_stage(spark, docs, sf_dir).write.parquet(result)
-    return spark.read.parquet(result)
+            kept[name] = docs.count()
+        last_stage(spark, docs, sf_dir).write.parquet(output)
+    return kept | {last_name: spark.read.parquet(output).count()}
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of :func:`write_encoded`, from a folder that lasts as long as the application."""
+    output = f"{scratch_folder(spark, 'corpus')}/encoded"
+    write_encoded(spark, sf_dir, output)
+    return spark.read.parquet(output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write its token ids as Parquet.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, count in write_encoded(spark, args.corpus, args.output).items():
+        print(f"{name}: {count} documents kept")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pandas as pd
@@ -49,6 +50,18 @@ def test_each_stage_removes_its_planted_documents_and_clean_ones_stay(spark, cor
     assert spotless.doc_id.isin(kept.doc_id).mean() >= 0.95
 
 
+def test_the_command_reports_each_stage_and_never_overwrites(spark, data_root, tmp_path, capsys):
+    arguments = [str(data_root / "sf0.001"), str(tmp_path / "encoded")]
+    corpus_pipeline.main(arguments)
+    report = re.findall(r"(\w+): (\d+) documents kept", capsys.readouterr().out)
+    counts = [int(count) for _, count in report]
+    assert [name for name, _ in report] == [name for name, _ in corpus_pipeline.STAGES]
+    assert counts == sorted(counts, reverse=True)
+    assert 0 < len(pd.read_parquet(tmp_path / "encoded")) == counts[-1] < counts[0]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+
+
 def test_an_empty_corpus(spark, corpus, tmp_path):
     folder = write_folder(tmp_path, corpus, read_pandas(corpus, "documents").head(0))
     assert corpus_pipeline.run(spark, folder).isEmpty()
