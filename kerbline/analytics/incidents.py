@@ -60,8 +60,13 @@ def nearby_duplicate_reports(requests: DataFrame, radius_m: float = NEARBY_M, wi
     )
 
 
-def incident_clusters(requests: DataFrame, radius_m: float = NEARBY_M, window: int = SHORTLY) -> DataFrame:
-    """Each request's incident: all the reports that it is linked to through chains of nearby reports."""
+def incident_clusters(
+    requests: DataFrame, radius_m: float = NEARBY_M, window: int = SHORTLY, dated: bool = False
+) -> DataFrame:
+    """Each request's incident: all the reports that it is linked to through chains of nearby reports.
+
+    If ``dated``, the request's own ``created_date`` follows as a last column.
+    """
     # A report's earlier neighbours within one small cube are neighbours of each other, and so already
     # connected. One link per cube therefore gives the same incidents as all links would.
     side = chord_m(radius_m) / math.sqrt(3) * 0.999
@@ -78,8 +83,9 @@ def incident_clusters(requests: DataFrame, radius_m: float = NEARBY_M, window: i
     incidents = linked.groupBy("component").agg(
         F.min(KEY).alias("incident_key"), F.count("*").alias("reports"), F.min("created_date").alias("started")
     )
-    shared = linked.join(lookup_side(incidents), "component").select(KEY, "incident_key", "reports", "started")
-    return shared.union(labelled.where("component IS NULL").selectExpr(KEY, KEY, "1L", "created_date"))
+    date = ["created_date"] if dated else []
+    shared = linked.join(lookup_side(incidents), "component").select(KEY, "incident_key", "reports", "started", *date)
+    return shared.union(labelled.where("component IS NULL").selectExpr(KEY, KEY, "1L", "created_date", *date))
 
 
 def repeat_location_episodes(requests: DataFrame, max_gap: int = 7 * DAY) -> DataFrame:

@@ -81,9 +81,13 @@ def hotspot_regions(requests: DataFrame, cells_per_degree: int = 256, factor: in
     return labelled.join(lookup_side(regions), "component").drop("component", "node")
 
 
-def locate_zip_area(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    """Each request's zip area by its coordinates, and whether that fills in, confirms or contradicts its borough."""
-    points = requests.where(is_located()).select(KEY, "borough", "latitude", "longitude")
+def locate_zip_area(requests: DataFrame, zip_areas: DataFrame, dated: bool = False) -> DataFrame:
+    """Each request's zip area by its coordinates, and whether that fills in, confirms or contradicts its borough.
+
+    If ``dated``, the request's ``created_date`` follows as a last column.
+    """
+    date = ["created_date"] if dated else []
+    points = requests.where(is_located()).select(KEY, "borough", "latitude", "longitude", *date)
     finding = (
         F.when(F.expr("area IS NULL"), "outside")
         .when(~has_known_borough(), "filled")
@@ -91,7 +95,7 @@ def locate_zip_area(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:
         .otherwise("conflicts")
     )
     return with_containing_area(points, zip_areas, ["zip", "borough"]).select(
-        KEY, F.expr("area.zip AS area_zip"), F.expr("area.borough AS area_borough"), finding.alias("finding")
+        KEY, F.expr("area.zip AS area_zip"), F.expr("area.borough AS area_borough"), finding.alias("finding"), *date
     )
 
 

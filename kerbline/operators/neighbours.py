@@ -6,10 +6,10 @@ in reach is taken as one row, a box wholly out of reach is dropped, and any othe
 again. A million reports from one address thus cost each of them a few dozen rows, and the result is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import chord_m, earth_centred
@@ -18,6 +18,7 @@ from kerbline.sources.scratch import checkpointed, measured_checkpoint
 
 _AXES = ("x", "y", "z")
 _BOX = ["box", "kind"]
+_POINT = "struct(time, id, latitude, longitude, x, y, z)"
 
 # The first boxes measure this many radii and windows, so that an event visits fewer than two on average.
 _RADII_PER_BOX = 16
@@ -25,6 +26,11 @@ _WINDOWS_PER_BOX = 4
 _PARTS_PER_AXIS = 4
 _PARTS_IN_TIME = 32
 
+# A box next to a crowd counts as crowded too, once it has this many visitors for each member that a leaf may have.
+_VISITORS_PER_MEMBER = 4
+# Boxes form a district if their four cell numbers differ only in these bits.
+_WITHIN_DISTRICT = 0x0007_0007_0007_0007
+
 
 def earlier_neighbours(events: DataFrame, radius_m: float, window: int, leaf_size: int = 64) -> DataFrame:
     """Each event's earlier events of the same kind, at most ``window`` before it and ``radius_m`` away.
@@ -37,25 +43,46 @@ def earlier_neighbours(events: DataFrame, radius_m: float, window: int, leaf_siz
     a bundle are also all within ``window`` and ``radius_m`` of each other.
     """
     reach = _Reach(chord_m(radius_m), window)
-    points = events.withColumns(earth_centred("latitude", "longitude"))
-    point = "struct(time, id, latitude, longitude, x, y, z)"
-    members = reach.in_own_box(points).selectExpr(*_BOX, f"{point} AS member")
-    visitors = reach.in_reachable_boxes(points).selectExpr(*_BOX, f"{point} AS event")
+    points = events.where("kind IS NOT NULL").withColumns(earth_centred("latitude", "longitude"))
+    members = points.withColumn("box", reach.own_box()).selectExpr(*_BOX, f"{_POINT} AS member")
+    visitors = reach.in_reachable_boxes(points).withColumn("is_member", F.col("box") == reach.own_box())
 
-    crowded = members.groupBy(*_BOX).count().where(F.col("count") > leaf_size).drop("count")
+    is_crowded = F.expr(f"count_if(is_member) > {leaf_size} OR count(*) > {_VISITORS_PER_MEMBER * leaf_size}")
+    crowded = visitors.groupBy(*_BOX).agg(is_crowded.alias("is_crowded")).where("is_crowded").select(*_BOX)
     crowded, crowded_bytes = measured_checkpoint(crowded, total_bytes(crowded))
     if not crowded_bytes:
-        return reach.compare(visitors, members)
+        return _compare_in_quiet_boxes(reach, visitors)
     crowded = broadcast_if_small(crowded, crowded_bytes)
-    direct = reach.compare(visitors.join(crowded, _BOX, "left_anti"), members.join(crowded, _BOX, "left_anti"))
+    direct = _compare_in_quiet_boxes(reach, visitors.join(crowded, _BOX, "left_anti"))
     # A crowd tends to lie in few files, so it is dealt out by id before the work on it multiplies.
     tasks = events.sparkSession.sparkContext.defaultParallelism
     members = members.join(crowded, _BOX, "left_semi").selectExpr("box AS parent", "*")
     members = checkpointed(members.repartition(tasks, "member.id"))
-    visitors = checkpointed(visitors.join(crowded, _BOX, "left_semi").repartition(tasks, "event.id"))
+    visitors = visitors.join(crowded, _BOX, "left_semi").selectExpr(*_BOX, f"{_POINT} AS event")
+    visitors = checkpointed(visitors.repartition(tasks, "event.id"))
     return reduce(DataFrame.union, _descend(reach, visitors, members, leaf_size), direct)
 
 
+def _compare_in_quiet_boxes(reach: "_Reach", visitors: DataFrame) -> DataFrame:
+    """The members of a box are among its visitors, so one shuffle of the visitors brings all pairs together.
+
+    Nearly all events pass through that shuffle. They go without x, y and z, and by district, which keeps
+    an event's visits side by side, where they compress well. A district has few boxes, each with few visitors.
+    """
+    in_box = Window.partitionBy("district", *_BOX)
+    district = F.expr(f"box & ~{_WITHIN_DISTRICT}L AS district")
+    pairs = (
+        visitors.select(district, *_BOX, "is_member", "time", "id", "latitude", "longitude")
+        .repartition("district", "kind")
+        .sortWithinPartitions("district", *_BOX)
+        .withColumns(earth_centred("latitude", "longitude"))
+        .selectExpr("district", *_BOX, "is_member", f"{_POINT} AS event")
+        .withColumn("members", F.collect_list(F.expr("if(is_member, event, NULL)")).over(in_box))
+        .selectExpr("event", "explode(members) AS member")
+    )
+    return reach.neighbours_among(pairs)
+
+
 def _descend(reach: "_Reach", visitors: DataFrame, members: DataFrame, leaf_size: int) -> Iterator[DataFrame]:
     """Yield the bundles in crowded boxes, level by level, until no visitor is unsure about a crowded box."""
     is_leaf = F.col("size") <= leaf_size
@@ -81,26 +108,25 @@ class _Reach:
         self._chord = f"{chord!r}D"
         self._window = window
 
-    def in_own_box(self, points: DataFrame) -> DataFrame:
-        cells = {f"cell_{axis}": F.expr(self._cell(axis)) for axis in _AXES}
-        return _with_box(points.withColumns({**cells, "cell_time": F.expr(self._slab("time"))}))
+    def own_box(self) -> Column:
+        return _box([*map(self._cell, _AXES), self._slab("time")])
 
     def in_reachable_boxes(self, points: DataFrame) -> DataFrame:
         spans = {axis: [self._cell(f"{axis} {sign} 1.001 * {self._chord}") for sign in "-+"] for axis in _AXES}
         spans["time"] = [self._slab(f"time - {self._window}"), self._slab("time")]
         for name, (first, last) in spans.items():
             points = points.withColumn(f"cell_{name}", F.expr(f"explode(sequence({first}, {last}))"))
-        return _with_box(points)
+        return points.withColumn("box", _box([f"cell_{name}" for name in spans]))
 
     def compare(self, visitors: DataFrame, members: DataFrame) -> DataFrame:
         """Check the members of small boxes one by one."""
+        return self.neighbours_among(visitors.select(*_BOX, "event").join(members, _BOX))
+
+    def neighbours_among(self, pairs: DataFrame) -> DataFrame:
+        """A bundle of one for each pair whose ``member`` is an earlier neighbour of its ``event``."""
         is_near = self._is_short("member.{axis} - event.{axis}")
-        return (
-            visitors.select(*_BOX, "event")
-            .join(members, _BOX)
-            .where(f"member.time >= event.time - {self._window} AND member < event AND {is_near}")
-            .selectExpr("event", "1L AS size", "member AS earliest")
-        )
+        near = pairs.where(f"member.time >= event.time - {self._window} AND member < event AND {is_near}")
+        return near.selectExpr("event", "1L AS size", "member AS earliest")
 
     def visit(self, visitors: DataFrame, boxes: DataFrame) -> DataFrame:
         """Hold the visitors of a box against the outlines of its parts, and drop the parts out of reach."""
@@ -133,10 +159,9 @@ class _Reach:
         return f"{' + '.join(f'({length}) * ({length})' for length in lengths)} <= {self._chord} * {self._chord}"
 
 
-def _with_box(points: DataFrame) -> DataFrame:
+def _box(cells: Sequence[str]) -> Column:
     """Pack the four cell numbers into one. Far-apart cells may share a box, which only makes it larger."""
-    parts = [f"shiftleft(cell_{name} & 65535, {16 * place})" for place, name in enumerate([*_AXES, "time"])]
-    return points.withColumn("box", F.expr(" | ".join(parts)))
+    return F.expr(" | ".join(f"shiftleft(({cell}) & 65535, {16 * place})" for place, cell in enumerate(cells)))
 
 
 def _outlines(members: DataFrame) -> DataFrame:

@@ -1,27 +1,32 @@
 """One analysis-ready table of all stored and staged requests. The request table itself is only read."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.analytics.incidents import incident_clusters
 from kerbline.analytics.maps import locate_zip_area
 from kerbline.functions.parsing import is_unset, parse_key
 from kerbline.functions.rules import has_known_borough
+from kerbline.functions.times import month_of
 from kerbline.operators.cleaning import clean
-from kerbline.operators.joins import lookup_side
+from kerbline.operators.joins import join_null_safe
 from kerbline.operators.keys import first_per_key
 from kerbline.plans.request_table import REQUESTS, working_copy
 from kerbline.quality.repair import repair_shifted_rows
 from kerbline.schema import COLUMNS, KEY
-from kerbline.sources.scratch import spooled
+from kerbline.sources.scratch import measured_checkpoint, spooled
 from kerbline.sources.store import Store
 from kerbline.sources.tables import read_borough_names, read_table
 
 CURATED = "curated_requests"
 CURATION_QUARANTINE = "curation_quarantine"
 
+# This many requests are sorted without spilling.
+_REQUESTS_PER_TASK = 500_000
+
 
 def curate(store: Store, staged: DataFrame, boroughs: Sequence[str], zip_areas: DataFrame) -> DataFrame:
     """Publish the stored requests and the new staged ones in place of the earlier curated table, and return them.
@@ -45,17 +50,26 @@ def curate(store: Store, staged: DataFrame, boroughs: Sequence[str], zip_areas:
             requests = transaction.read(REQUESTS).selectExpr(*COLUMNS, "'stored' AS origin").unionByName(new)
             curated = _enriched(requests, zip_areas)
             transaction.ensure(CURATED, dict(curated.dtypes), key=[KEY], month_column="created_date")
-            transaction.replace(CURATED, curated)
+            transaction.replace(CURATED, curated, rebalance=False)
     return transaction.read(CURATED)
 
 
 def _enriched(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    """Only the requests that gain a borough or repeat another are joined, and by broadcast if they are few."""
-    located = locate_zip_area(requests.where(~has_known_borough()), zip_areas).where("area_borough IS NOT NULL")
-    repeats = incident_clusters(requests).where(f"incident_key != {KEY}")
+    """The requests with their boroughs and incidents, dealt out by month and so ready to be written.
+
+    A join would shuffle whole requests by key, and writing them would shuffle them again by month. Instead,
+    what a request gains travels as a row of its own to where the request is written, and is merged there.
+    """
+    located = locate_zip_area(requests.where(~has_known_borough()), zip_areas, dated=True)
+    filled = located.select(KEY, "created_date", "area_borough").dropna(subset=[KEY, "area_borough"])
+    incidents = incident_clusters(requests, dated=True)
+    repeats = incidents.select(KEY, "created_date", "incident_key").where(f"incident_key != {KEY}")
+    rows = requests.unionByName(filled, allowMissingColumns=True).unionByName(repeats, allowMissingColumns=True)
+    of_request = Window.partitionBy("task", KEY)
     return (
-        requests.join(lookup_side(located.select(KEY, "area_borough")), KEY, "left")
-        .join(lookup_side(repeats.select(KEY, "incident_key")), KEY, "left")
+        _dealt_by_month(rows, requests)
+        .withColumns({name: F.max(name).over(of_request) for name in ("area_borough", "incident_key")})
+        .where("origin IS NOT NULL")
         .withColumn("borough", F.coalesce("area_borough", "borough"))
         .selectExpr(
             *requests.columns,
@@ -65,6 +79,26 @@ def _enriched(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_by_month(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Partition rows by a ``task`` that follows from their month and key.
+
+    The requests are lined up by month, the undated ones first, and every task takes an equal stretch of the line.
+    Quiet months thus share a task, and a busy month is split over many.
+    """
+    month = month_of("created_date")
+    months, total = measured_checkpoint(requests.groupBy(month.alias("month")).count(), F.sum("count"))
+    total = total or 1
+    tasks = max(math.ceil(total / _REQUESTS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    # There is one row per calendar month, however many requests there are.
+    months = F.broadcast(months.withColumn("month_end", F.sum("count").over(Window.orderBy("month"))))
+    place = f"month_end - count + pmod(xxhash64({KEY}), count)"
+    return (
+        join_null_safe(rows.withColumn("month", month), months, ["month"])
+        .selectExpr(*rows.columns, f"int(({place}) * {tasks} div {total}) AS task")
+        .repartitionById(tasks, "task")
+    )
+
+
 def run_curated_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored and staged requests, with shifted rows recovered, boroughs filled in and incidents marked."""
     staged, zip_areas = read_table(spark, data_dir, "staged_rows"), read_table(spark, data_dir, "zip_areas")

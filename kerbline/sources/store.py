@@ -245,9 +245,12 @@ class Transaction(Snapshot):
         table.changes |= write
         return self._as_written(name, write, rows)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table, creating it if need be."""
-        write = self._write(name, rows)
+    def replace(self, name: str, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of a table, creating it if need be.
+
+        Rows that already lie by month in even partitions need no ``rebalance``, which saves a shuffle.
+        """
+        write = self._write(name, rows, rebalance)
         table = self.tables[name]
         table.linked, table.writes, table.changes = {}, write, {}
 
@@ -261,7 +264,7 @@ class Transaction(Snapshot):
         for job in jobs:
             job.result()
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
+    def _write(self, name: str, rows: DataFrame, rebalance: bool = True) -> dict[str, int]:
         """Write rows to a new folder, which is not part of the table yet, and return its name and size."""
         types = dict(rows.dtypes)
         self.ensure(name, types)
@@ -272,8 +275,10 @@ class Transaction(Snapshot):
         partition = []
         if table.month_column:
             partition = ["stored_month"]
-            # Rebalancing merges quiet months into few files and splits a busy month over many tasks.
-            rows = rows.withColumn("stored_month", month_of(table.month_column)).hint("rebalance", *partition)
+            rows = rows.withColumn("stored_month", month_of(table.month_column))
+            if rebalance:
+                # Rebalancing merges quiet months into few files and splits a busy month over many tasks.
+                rows = rows.hint("rebalance", *partition)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partition, *table.sort_by)
         write = f"{self.number:08d}-{next(self._write_numbers):03d}-{uuid.uuid4().hex}"

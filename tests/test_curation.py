@@ -3,7 +3,8 @@
 import duckdb
 import pytest
 
-from kerbline.plans.curation import CURATION_QUARANTINE, curate, run_curated_request_table
+from kerbline.plans import curation
+from kerbline.plans.curation import CURATED, CURATION_QUARANTINE, curate, run_curated_request_table
 from kerbline.plans.request_table import REQUESTS, write_requests
 from kerbline.quality.repair import run_repair_shifted_rows
 from kerbline.schema import COLUMNS
@@ -42,6 +43,36 @@ def test_stored_and_staged_requests_are_repaired_filled_and_tied_together(spark,
     assert rows_of(store.read(REQUESTS)) == rows_of(stored)
 
 
+def test_boroughs_and_incidents_reach_requests_of_any_month_or_none(spark, store):
+    corners = [{"latitude": y, "longitude": x} for y, x in [(31.0, -44.1), (31.0, -44.0), (31.1, -44.0), (31.1, -44.1)]]
+    zip_areas = frame(spark, "zip_areas", [{"zip": "21301", "borough": "KELDWICK", "boundary": corners}])
+    report = {"complaint_type": "Noise", "borough": "", "latitude": 31.04, "longitude": -44.06}
+    times = [at("2024-02-01 00:30"), at("2024-01-31 23:30"), at("2024-02-01 02:00"), None]
+    write_requests(store, requests_of(spark, [{**report, "created_date": time} for time in times]))
+
+    curated = curate(store, frame(spark, "staged_rows", []), ["KELDWICK"], zip_areas)
+    assert rows_of(curated, "unique_key", "borough", "incident_key") == [
+        (1, "KELDWICK", 1),
+        (2, "KELDWICK", 1),
+        (3, "KELDWICK", 1),
+        (4, "KELDWICK", 4),
+    ]
+    assert rows_of(store.snapshot().read(CURATED, last_day=times[1].date()), "unique_key") == [(2,)]
+
+
+def test_a_busy_month_is_written_by_many_tasks_and_a_quiet_one_by_few(spark, store, monkeypatch):
+    monkeypatch.setattr(curation, "_REQUESTS_PER_TASK", 100)
+    times = [at("2024-01-05")] * 2000 + [at("2024-02-05")] * 10
+    write_requests(store, requests_of(spark, [{"created_date": time} for time in times]))
+
+    curated = curate(store, frame(spark, "staged_rows", []), ["KELDWICK"], frame(spark, "zip_areas", []))
+    files = curated.selectExpr("month(created_date) AS month", "input_file_name() AS file").groupBy("month", "file")
+    sizes = rows_of(files.count(), "month", "count")
+    assert sum(size for _, size in sizes) == len(times)
+    assert max(size for _, size in sizes) < 150
+    assert sum(month == 2 for month, _ in sizes) <= 2
+
+
 @pytest.mark.parametrize("data", ["city", "odd_city"])
 def test_all_steps_after_the_repair_do_what_their_statement_does(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -11,6 +11,7 @@ import pytest
 from kerbline.analytics.incidents import incident_clusters, nearby_duplicate_reports, run_repeat_location_episodes
 from kerbline.operators import joins, keys, skew
 from kerbline.operators.components import connected_components
+from kerbline.operators.neighbours import earlier_neighbours
 from kerbline.operators.ordered import id_ranges, slice_by_position, with_running_total
 from kerbline.operators.polygons import with_containing_area
 from kerbline.operators.quantiles import exact_quantiles
@@ -181,6 +182,15 @@ def test_incidents_in_crowded_places_match_all_pairs(spark):
     assert_same_rows(rows_of(incident_clusters(requests_of(spark, reports))), expected)
 
 
+def test_a_crowd_takes_the_few_events_of_the_box_before_it_as_one_bundle(spark):
+    events = spark.range(1002).selectExpr(
+        "id", "'Noise' AS kind", "if(id < 2, 39L, 40L) AS time", "31.2D AS latitude", "-44D AS longitude"
+    )
+    bundles = earlier_neighbours(events, 100.0, 10).where("earliest.id < 2")
+    found = rows_of(bundles.selectExpr("event.id", "earliest.id AS earliest", "size"))
+    assert found == [(1, 0, 1), *((event, 0, 2) for event in range(2, 1002))]
+
+
 def test_points_in_a_self_crossing_star_follow_the_even_odd_rule(spark):
     star = [{"latitude": math.cos(0.8 * math.pi * n), "longitude": math.sin(0.8 * math.pi * n)} for n in range(5)]
     areas = frame(spark, "zip_areas", [{"zip": "00001", "boundary": star}])

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbline.analytics import dashboard, estimates, incidents, maps, response_times
-from kerbline.plans import history, request_table
+from kerbline.operators import joins
+from kerbline.operators.neighbours import earlier_neighbours
+from kerbline.plans import curation, history, request_table
 from kerbline.sources import api_pages, csv_files
 
 
@@ -21,6 +24,12 @@ def plan_of(spark, odd_city, capsys):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The columns that each shuffle of a formatted plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.mark.parametrize(
     "job, columns",
     [
@@ -63,6 +72,28 @@ def test_locating_requests_needs_no_shuffle(plan_of):
     assert "hashpartitioning" not in plan_of(maps.run_locate_zip_area)
 
 
+def test_curating_shuffles_whole_requests_once_even_if_nothing_fits_a_broadcast(plan_of, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        if f"/{curation.CURATED}/" in path:
+            writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    shuffles = shuffled_columns(plan_of(curation.run_curated_request_table))
+    assert sum("descriptor" in columns for columns in shuffles) == 1
+
+
+def test_scattered_events_are_shuffled_once_and_without_derived_coordinates(spark, plan_of):
+    events = spark.range(100).selectExpr(
+        "id", "if(id % 2 = 0, 'Noise', 'Rats') AS kind", "id * 3 AS time", "id / 2 AS latitude", "id / 3 AS longitude"
+    )
+    (columns,) = shuffled_columns(plan_of(lambda *_: earlier_neighbours(events, 100.0, 10)))
+    assert columns == {"district", "box", "kind", "is_member", "time", "id", "latitude", "longitude"}
+
+
 @pytest.mark.parametrize(
     "job",
     [
