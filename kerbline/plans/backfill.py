@@ -1,6 +1,7 @@
 """Backfilling whole periods by way of CSV exports, which stay behind for other tools."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from kerbline.functions.times import within_days
 from kerbline.plans.csv_load import SOURCE_FILE, load_csv
 from kerbline.plans.request_table import FILE_LEDGER, REQUESTS, ensure_request_table, working_copy
 from kerbline.sources.api_pages import page_entries, quarantine_entries
-from kerbline.sources.csv_export import write_export
+from kerbline.sources.csv_export import EXPORT_NO, write_export
 from kerbline.sources.scratch import scratch_folder, spooled
 from kerbline.sources.store import Store
 from kerbline.sources.tables import read_archive
@@ -22,6 +23,8 @@ QUARTERS = {
     "q2_2024.csv": (date(2024, 4, 1), date(2024, 6, 30)),
 }
 
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 Periods = Mapping[str, tuple[date, date]]
 
 
@@ -46,11 +49,40 @@ def backfill(store: Store, pages: DataFrame, folder: str, periods: Periods) -> D
 
 
 def _export_periods(entries: DataFrame, folder: str, periods: Periods) -> dict[str, int]:
-    counts = {}
-    for name, days in periods.items():
-        records = entries.where(within_days(parse_time("created_date"), *days)).orderBy("page_id", "record_no")
-        counts[name] = write_export(records, f"{folder}/{name}").rows
-    return counts
+    """One sort and one write serve all periods. A record goes to every period that it lies in."""
+    if not periods:
+        return {}
+    in_periods = F.array(*(within_days(F.col("created"), *days) for days in periods.values()))
+    records = (
+        entries.withColumn("created", parse_time("created_date"))
+        .select("*", F.posexplode(in_periods).alias(EXPORT_NO, "in_period"))
+        .where("in_period")
+        .orderBy(EXPORT_NO, "page_id", "record_no")
+    )
+    with _partitions_for(entries.sparkSession, len(periods)):
+        return write_export(records, folder, list(periods)).rows_by_name
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, exports: int) -> Iterator[None]:
+    """Give a shared sort the session's shuffle partitions once per export, to keep its tasks small.
+
+    Unlike a number passed to ``repartitionByRange``, this setting lets Spark merge the partitions that stay small.
+    """
+    given = spark.conf.getAll
+    usual = {name: int(value) for name in _PARTITION_SETTINGS if (value := spark.conf.get(name))}
+    # Beyond this many partitions tasks gather their shuffle output in memory, so a session below it stays below it.
+    limit = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    for name, partitions in usual.items():
+        spark.conf.set(name, exports * partitions if partitions > limit else min(exports * partitions, limit))
+    try:
+        yield
+    finally:
+        for name in usual:
+            if name in given:
+                spark.conf.set(name, given[name])
+            else:
+                spark.conf.unset(name)
 
 
 def run_csv_quarter_backfill(

@@ -7,6 +7,7 @@ where readers of the path and of its parent don't see it.
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from kerbline.schema import COLUMNS, RAW_TYPES, ddl
 from kerbline.sources.filesystem import FileSystem
+from kerbline.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
+EXPORT_NO = "export_no"
+
 # Doubled quotes instead of backslashes, and no trimming, so that any text survives.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -25,27 +29,65 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 class CsvExport:
     folder: str
     rows: int
+    rows_by_name: dict[str, int] | None = None
 
 
-def write_export(records: DataFrame, output: str) -> CsvExport:
+def write_export(records: DataFrame, output: str, names: Sequence[str] = ()) -> CsvExport:
     """Write raw records as CSV files with a header, which keep the records' order by their names.
 
+    With ``names``, one pass writes an export of each name into the folder ``output``. Each record then gives the
+    place of its export in ``names`` as ``export_no``, and the records are sorted by that column first.
+
     Null and '' both become an empty field. A folder that holds anything but an earlier export is refused.
     """
     files = FileSystem(records.sparkSession, output)
-    parent, name = files.qualified(output).rsplit("/", 1)
-    if files.count(f"{output}/[^._]*") > files.count(f"{output}/part-*"):
-        raise FileExistsError(f"{output} holds files that are not an export")
-    written, attempt = Observation(), uuid.uuid4().hex
-    draft = f"{parent}/.{name}.draft-{attempt}"
-    counted = records.select(*COLUMNS).observe(written, F.count("*").alias("rows"))
-    counted.write.csv(draft, emptyValue="", **_DIALECT)
+    paths = [f"{output}/{name}" for name in names] or [output]
+    for path in paths:
+        if files.count(f"{path}/[^._]*") > files.count(f"{path}/part-*"):
+            raise FileExistsError(f"{path} holds files that are not an export")
+    if not names:
+        draft, written = _hidden_beside(files, output, "draft"), Observation()
+        _write_csv(records.select(*COLUMNS).observe(written, F.count("*").alias("rows")), draft)
+        _publish(files, draft, output, written.get["rows"])
+        return CsvExport(output, written.get["rows"])
+    with files.working_folder(output, ".drafts") as folder:
+        drafts = _write_drafts(files, records, f"{folder}/rows", len(names))
+        for path, (draft, rows) in zip(paths, drafts.items()):
+            _publish(files, draft, path, rows)
+    return CsvExport(output, sum(drafts.values()), dict(zip(names, drafts.values())))
+
+
+def _write_drafts(files: FileSystem, records: DataFrame, folder: str, count: int) -> dict[str, int]:
+    """Write a complete export for each ``export_no`` below ``count``, and return their paths and numbers of rows."""
+    written = Observation()
+    counts = [F.count_if(F.col(EXPORT_NO) == number).alias(str(number)) for number in range(count)]
+    _write_csv(records.select(*COLUMNS, EXPORT_NO).observe(written, *counts), folder, EXPORT_NO)
+    rows_by_number = written.get
+    drafts = {f"{folder}/{EXPORT_NO}={number}": rows_by_number[str(number)] for number in range(count)}
+    # Spark marks only the outer folder as complete, and makes no inner folder for an export without rows.
+    for draft, rows in drafts.items():
+        if rows:
+            files.create_text(f"{draft}/_SUCCESS", "")
+        else:
+            _write_csv(empty_table(records.sparkSession, RAW_TYPES), draft)
+    return drafts
+
+
+def _write_csv(records: DataFrame, folder: str, *partition: str) -> None:
+    records.write.partitionBy(*partition).csv(folder, emptyValue="", **_DIALECT)
+
+
+def _publish(files: FileSystem, draft: str, output: str, rows: int) -> None:
     if files.exists(output):
-        files.move(output, f"{parent}/.{name}.replaced-{attempt}")
+        files.move(output, _hidden_beside(files, output, "replaced"))
+    files.make_parent(output)
     files.move(draft, output)
-    export = CsvExport(output, written.get["rows"])
-    logger.info("Wrote %d rows to %s", export.rows, export.folder)
-    return export
+    logger.info("Wrote %d rows to %s", rows, output)
+
+
+def _hidden_beside(files: FileSystem, path: str, purpose: str) -> str:
+    parent, name = files.qualified(path).rsplit("/", 1)
+    return f"{parent}/.{name}.{purpose}-{uuid.uuid4().hex}"
 
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:

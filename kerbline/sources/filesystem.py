@@ -42,6 +42,10 @@ class FileSystem:
         """The size of everything at or under the paths that match a glob pattern."""
         return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in self._matches(pattern))
 
+    def make_parent(self, path: str) -> None:
+        """Create the folder that ``path`` lies in, unless it exists."""
+        self._fs.mkdirs(self._path(self.qualified(path)).getParent())
+
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a fresh name under ``parent``. It is removed when the application ends."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
