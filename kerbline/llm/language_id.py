Score each document once when identifying languages

Symptom: The language identification query (run_language_id) took 257 CPU seconds a GB, most of it in Python.
Evidence: The training texts were cut into n-grams and scored to set the rejection floors, then scored again against the same centroids for the result. The first of these passes took 40 of 133 task seconds on 0.51 GB.
Fix: Score all texts once, checkpoint the ids and scores without the texts, and find and apply the floors there. Floors still come from all training rows. On a cluster the query now needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 513 -> 461 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3663 -> 2740 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.16 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 262 -> 280 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import bounded_runs, lists_of, offsets_of, share, sizes_of, sliced_udf, structs_of
 from kerbline.llm.corpus import in_fold, read_texts
 from kerbline.llm.terms import SLICE_BYTES, TermCounts, letter_grams
+from kerbline.sources.scratch import checkpointed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 GRAM_BITS = 16
+OUTLIER_SHARE = 0.02
+TOLERANCE = 0.6
 
 # Counts are damped only slightly, so that a text in two languages goes to the one that has more of it.
 _COUNT_POWER = 0.75
@@ -30,6 +33,7 @@ _LENGTH_CLASSES = 33
 _SCORE_STEPS = 100
 _TEXTS_PER_FLOOR = 20
 _PREDICTION = "lang_pred string, score double, rejected boolean, length_class int"
+_IS_LABELLED = r"lang IS NOT NULL AND text RLIKE '\\p{L}'"
 
 
 @dataclass(frozen=True)
@@ -76,16 +80,17 @@ def fit_language_model(
     docs: DataFrame,
     centroids_per_language: int = 4,
     sample_size: int = 4000,
-    outlier_share: float = 0.02,
-    tolerance: float = 0.6,
+    outlier_share: float = OUTLIER_SHARE,
+    tolerance: float = TOLERANCE,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter teach nothing.
 
     Document frequencies and rejection floors come from all rows. Only the centroids are fitted on a sample,
     of at most ``sample_size`` distinct texts shared equally between the languages. A floor is ``tolerance``
     times the cosine that all but ``outlier_share`` of the texts of one language and length reach.
+    A ``tolerance`` of 0 leaves all floors at 0, and so spares scoring the texts.
     """
-    labelled = docs.select("text", F.col("lang").cast("string")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    labelled = docs.select("text", F.col("lang").cast("string")).where(_IS_LABELLED)
     sizes, idf = _corpus_statistics(labelled)
     languages, samples = tuple(sizes), _sample_vectors(labelled, sizes, idf, sample_size)
     centroids = [_spherical_kmeans(vectors, centroids_per_language) for vectors in samples]
@@ -96,7 +101,10 @@ def fit_language_model(
         np.repeat(np.arange(len(languages)), [found.shape[1] for found in centroids]),
         np.zeros((len(languages), _LENGTH_CLASSES)),
     )
-    return replace(model, floors=tolerance * _low_cosines(labelled, model, outlier_share))
+    if not tolerance:
+        return model
+    scored = with_language(labelled, model, add_length_class=True)
+    return replace(model, floors=tolerance * _low_cosines(scored, model, outlier_share))
 
 
 def _corpus_statistics(labelled: DataFrame) -> tuple[dict[str, int], np.ndarray]:
@@ -177,15 +185,15 @@ def _spherical_kmeans(vectors: TermCounts, wanted: int) -> np.ndarray:
     return centroids
 
 
-def _low_cosines(labelled: DataFrame, model: LanguageModel, outlier_share: float) -> np.ndarray:
-    """By language and length class, the low quantile of the cosine to the nearest centroid.
+def _low_cosines(scored: DataFrame, model: LanguageModel, outlier_share: float) -> np.ndarray:
+    """By language and length class, the low quantile of the scored texts' cosines to the nearest centroid.
 
     Longer texts lie nearer. So a class with few texts is pooled with the shorter ones, and none is held to
     more than a longer one, which keeps a flood of copies from raising the bar for its class.
     """
     histogram = np.zeros((*model.floors.shape, _SCORE_STEPS + 1))
     step = F.floor(F.col("score") * _SCORE_STEPS)
-    counts = labelled.select(F.inline(F.array(_prediction(labelled, model)))).groupBy("lang_pred", "length_class", step)
+    counts = scored.groupBy("lang_pred", "length_class", step)
     for language, length_class, score_step, texts in counts.count().collect():
         if length_class:
             histogram[model.languages.index(language), length_class, score_step] = texts
@@ -206,15 +214,36 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     return sliced_udf(lambda texts: shared.value.predict(texts), _PREDICTION, SLICE_BYTES)("text")
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, add_length_class: bool = False) -> DataFrame:
     """Add ``lang_pred``, its cosine as ``score`` and ``rejected``, from each whole ``text`` alone.
 
     A text that is null or has no letter is 'und', scores 0 and is rejected. Ties go to the language with more
     training texts. A model that learned nothing says 'und' and rejects no text that has a letter. Every row
-    stays, repeated ones too, and columns of those three names are replaced.
+    stays, repeated ones too, and columns of those three names are replaced. If asked, so is ``length_class``,
+    the bit length of the number of letters.
     """
     prediction = _prediction(docs, model)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "rejected")})
+    names = ["lang_pred", "score", "rejected", *(["length_class"] if add_length_class else [])]
+    return docs.withColumns({name: prediction[name] for name in names})
+
+
+def _fit_and_identify(docs: DataFrame, is_training: Column) -> DataFrame:
+    """Each ``doc_id`` with the columns of :func:`with_language`, by a model fitted on some of the same documents.
+
+    Floors follow from the scores of the training texts, and scores don't depend on floors. So all texts are
+    scored once, without floors, and those are then found and applied on the kept scores alone.
+    """
+    model = fit_language_model(docs.where(is_training), tolerance=0)
+    columns = ["doc_id", "lang_pred", "score", "rejected"]
+    sets_floor = (is_training & F.expr(_IS_LABELLED)).alias("sets_floor")
+    scored = with_language(docs, model, add_length_class=True).select(*columns, "length_class", sets_floor)
+    if not model.languages:
+        return scored.select(*columns)
+    scored = checkpointed(scored)
+    floors = TOLERANCE * _low_cosines(scored.where("sets_floor"), model, OUTLIER_SHARE)
+    by_language = F.create_map(*(F.lit(part) for entry in zip(model.languages, floors) for part in entry))
+    floor = by_language[F.col("lang_pred")][F.col("length_class")]
+    return scored.withColumn("rejected", F.col("rejected") | (F.col("score") <= floor)).select(*columns)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -230,5 +259,5 @@ def held_out() -> Column:
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and identify that of every document."""
     docs = read_texts(spark, data_dir)
-    identified = with_language(docs, fit_language_model(docs.where(~held_out())))
+    identified = _fit_and_identify(docs, ~held_out())
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")

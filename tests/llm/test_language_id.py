@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbline.llm import language_id
+from kerbline.llm.batches import sliced_udf
 from kerbline.llm.corpus import read_texts
-from kerbline.llm.language_id import drop_unidentified, fit_language_model, run_language_id, with_language
+from kerbline.llm.language_id import drop_unidentified, fit_language_model, held_out, run_language_id, with_language
 from kerbline.llm.terms import letter_grams
 from tests.llm.odd_texts import ODD_TEXTS, documents
 from tests.support import read_pandas, rows_of
@@ -49,6 +51,43 @@ def test_held_out_documents_are_identified_and_their_labels_never_read(spark, co
     assert result.rejected.mean() <= 0.005
 
 
+def test_identifying_a_corpus_scores_each_document_once(spark, tmp_path, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def counting_udf(kernel, return_type, slice_size):
+        def count_and_apply(texts):
+            scored.add(len(texts))
+            return kernel(texts)
+
+        return sliced_udf(count_and_apply if "score" in return_type else kernel, return_type, slice_size)
+
+    monkeypatch.setattr(language_id, "sliced_udf", counting_udf)
+    docs = documents(spark, [(n, babble("abcd", 20, n), "a") for n in range(100)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert len(run_language_id(spark, str(tmp_path)).collect()) == 100
+    assert scored.value == 100
+
+
+def mixed_corpus() -> list[tuple]:
+    """Two languages, texts that stray ever farther from them, and odd and repeated rows."""
+    alphabets = {"a": "abcd", "und": "wxyz"}
+    texts = [(babble(letters, 10 + n, n), lang) for lang, letters in alphabets.items() for n in range(150)]
+    strays = [f"{babble(own, 40 - n, n)} {babble('абв', n, n)}" for own in alphabets.values() for n in range(41)]
+    texts += [(text, None) for text in strays] + [(text, lang) for text in ODD_TEXTS for lang in ("a", None)]
+    rows = [(n, *text) for n, text in enumerate(texts)]
+    return [*rows, *rows[::10], *((None, *text) for text in texts[::20])]
+
+
+@pytest.mark.parametrize("rows", [mixed_corpus(), [*enumerate(ODD_TEXTS)], []], ids=["mixed", "unlabelled", "empty"])
+def test_identifying_a_corpus_equals_fitting_and_then_applying_a_model(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = read_texts(spark, str(tmp_path))
+    fitted = fit_language_model(docs.where(~held_out()))
+    expected = rows_of(with_language(docs, fitted).select("doc_id", held_out(), "lang_pred", "score", "rejected"))
+    assert rows_of(run_language_id(spark, str(tmp_path))) == expected
+    assert any(rejected and score > 0.1 for *_, score, rejected in expected) == bool(fitted.languages)
+
+
 def test_foreign_and_letterless_texts_are_rejected(spark, corpus, model):
     known = max(read_pandas(corpus, "documents").text, key=len)
     foreign = [babble("абвгдежзик", 200, 0), babble(string.ascii_lowercase, 200, 0), None, "", "12 + 34 = 46 😀"]
