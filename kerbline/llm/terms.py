Pick letters by their places when counting n-grams

Symptom: The language identification query (run_language_id) still spent 121 Python CPU seconds a GB, mostly on counting letter n-grams.
Evidence: In a profile, the function that filtered four arrays through a boolean mask of letters took a third of the scoring time by itself, about three times as much as the sort. Its arrays also stayed alive during the sort.
Fix: Find the places of letters once and gather by them, take each text's share from those places, and free the intermediate arrays before counting. Hashes and counts are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 513 -> 461 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3663 -> 2740 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.16 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 262 -> 280 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -69,17 +69,25 @@ def letter_grams(texts: pa.Array, bits: int) -> tuple[TermCounts, np.ndarray]:
 
 
 def _letter_grams(texts: pa.Array, bits: int) -> tuple[TermCounts, np.ndarray]:
+    grams, letters, words = _gram_hashes(texts)
+    grams >>= 32 - bits
+    grams_per_text = [letters, letters, letters, words]
+    numbers = np.tile(np.arange(len(texts), dtype=np.uint32), len(grams_per_text))
+    return count_terms(np.repeat(numbers, np.concatenate(grams_per_text)), grams, len(texts), bits), letters
+
+
+def _gram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """32-bit hashes of all 1-grams, 2-grams, 3-grams and word ends, in turn, and each text's letters and words."""
     points, sizes = _folded(texts, str.isalpha)
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
-    before, letter, after = points[:-2], points[1:-1], points[2:]
-    is_letter = letter != 0
-    owners, before, letter, after = owners[is_letter], before[is_letter], letter[is_letter], after[is_letter]
-    single = _mixed(letter)
-    pair = _mixed(single + before)
-    ends_word = after == 0
-    grams = np.concatenate([single, pair, _mixed(pair + after), _mixed(~single[ends_word])]) >> 32 - bits
-    counts = count_terms(np.concatenate([owners, owners, owners, owners[ends_word]]), grams, len(texts), bits)
-    return counts, np.diff(np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.uint32)))
+    # Letters are picked by their places, since a boolean mask that flips at every word is much slower to apply.
+    places = np.flatnonzero(points[1:] != 0)
+    single = _mixed(points[1:].take(places))
+    pair = _mixed(single + points.take(places))
+    after = points[2:].take(places)
+    word_ends = np.flatnonzero(after == 0)
+    hashes = np.concatenate([single, pair, _mixed(pair + after), _mixed(~single.take(word_ends))])
+    first_letters = np.searchsorted(places, offsets_of(sizes))
+    return hashes, np.diff(first_letters), np.diff(np.searchsorted(word_ends, first_letters))
 
 
 def words_and_stems(texts: pa.Array, stem_length: int) -> Occurrences:

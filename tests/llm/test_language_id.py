@@ -1,6 +1,8 @@
 import random
 import string
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,41 @@ def test_grams_ignore_case_punctuation_and_neighbouring_texts():
     assert first == second and len(first) == 7 and not nothing and len(first & other) == 2
 
 
+def grams_word_by_word(text: str) -> list[tuple[int, int]]:
+    def mixed(value: int) -> int:
+        value %= 2**32
+        return (value ^ value >> 15) * 0x9E3779B1 % 2**32
+
+    hashes = []
+    for word in "".join(char.lower()[0] if char.isalpha() else " " for char in text).split():
+        points = [0, *map(ord, word), 0]
+        for before, letter, after in zip(points, points[1:], points[2:]):
+            pair = mixed(mixed(letter) + before)
+            hashes += [mixed(letter), pair, mixed(pair + after)]
+        hashes.append(mixed(~mixed(ord(word[-1]))))
+    return sorted(Counter(value >> 16 for value in hashes).items())
+
+
+@pytest.mark.parametrize("texts", [ODD_TEXTS, ["a", None, "b", "", "cd"], [None, "12"], []])
+def test_grams_equal_a_count_word_by_word(texts):
+    grams, letters = letter_grams(pa.array(texts, pa.string()), 16)
+    runs = map(slice, grams.offsets[:-1], grams.offsets[1:])
+    counted = [list(zip(grams.terms[run], grams.counts[run])) for run in runs]
+    assert counted == [grams_word_by_word(text or "") for text in texts]
+    assert letters.tolist() == [sum(map(str.isalpha, text or "")) for text in texts]
+
+
+def test_counting_grams_holds_under_fifty_bytes_per_character():
+    texts = pa.array([babble("abcd", 500, n) for n in range(40)])
+    tracemalloc.start()
+    try:
+        letter_grams(texts, 16)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * texts.nbytes
+
+
 def test_a_long_text_taken_in_pieces_has_the_same_grams():
     text = babble("abcdé", 70_000, 0)
     pieced, pieced_letters = letter_grams(pa.array([text]), 16)
